@@ -62,7 +62,7 @@ def block_edges(blocks: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def block_carries(edges: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row per block with the values for its leading gaps, from stored ``block_edges``.
+    """Per block, the values ``_carry_<column>`` for its leading gaps, from stored ``block_edges``.
 
     If even the summaries are too many for one task, the same idea is applied to slices of them.
     """

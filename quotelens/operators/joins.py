@@ -16,6 +16,10 @@ DEFAULT_SMALL_TABLE_BYTES = 16 * 1024 * 1024
 # A key is salted if it may hold this share of the rows, which at most 1 / share keys can do.
 HOT_KEY_SHARE = 0.001
 
+# Salts land on partitions by hash, so it takes several per partition to fill them evenly.
+_SALTS_PER_PARTITION = 32
+_MAX_SALTS = 8192
+
 
 def is_small(frame: DataFrame, times: int = 1) -> bool:
     """Whether ``frame`` is known to be within ``times`` the small-table limit.
@@ -43,16 +47,19 @@ def join_dimension(
 ) -> DataFrame:
     """Left or inner join of facts to a dimension that grows with the data.
 
-    A small dimension is broadcast. Otherwise the facts of each frequent or null key are spread
-    over all shuffle partitions by a hash of ``spread_by``, and only the dimension rows of those
-    keys are repeated to meet them.
+    A small dimension is broadcast. Otherwise the facts of each frequent key are spread over the
+    shuffle partitions by a hash of ``spread_by``, and only the dimension rows of those keys are
+    repeated to meet them. Facts with a null key meet nothing, so they may go anywhere.
     """
     if is_small(dimension):
         return facts.join(F.broadcast(dimension), key, how)
     frequent = facts.select(key).dropna().stat.freqItems([key], HOT_KEY_SHARE).first()[0]
     partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = F.when(F.col(key).isNull() | F.col(key).isin(frequent), partitions).otherwise(1)
-    spread = facts.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), salts).cast("int"))
+    is_hot = F.col(key).isin(frequent)
+    salts = F.when(is_hot, min(_SALTS_PER_PARTITION * partitions, _MAX_SALTS)).otherwise(1)
+    draw = F.hash(*spread_by)
+    salt = F.when(F.col(key).isNull(), draw).otherwise(F.pmod(draw, salts))
+    spread = facts.withColumn("_salt", salt)
     repeated = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return spread.join(repeated, [key, "_salt"], how).drop("_salt")
 

@@ -85,19 +85,22 @@ class IncrementalQuotes:
     def _new_carries(self, batch: int, added: DataFrame) -> DataFrame:
         self._edges.write(batch, gap_fill.block_edges(added, INDEX_COLUMNS))
         carries = gap_fill.block_carries(self._edges.read(_up_to(batch)), INDEX_COLUMNS)
-        return _store_version(self._carries, batch, carries, "carry_is_new")
+        return _store_version(self._carries, batch, carries, gap_fill.BLOCK_KEY)
 
     def _new_medians(self, batch: int, added: DataFrame) -> DataFrame:
         self._prices.write(batch, value_counts(self._keep_valid(added), _COMPONENT, "unit_price"))
         prices = self._prices.read(_up_to(batch))
         medians = quantiles_of_counts(prices, _COMPONENT, median_price=0.5)
-        return _store_version(self._medians, batch, medians, "median_is_new")
+        return _store_version(self._medians, batch, medians, _COMPONENT)
 
     def _affected_rows(self, batch: int, carries: DataFrame, medians: DataFrame) -> DataFrame:
-        """Blocks never span batches, so the batch's own rows are among those with a new carry."""
+        """The batch's own rows, and the older ones whose median or borrowed reading moved."""
         valid = self._keep_valid(self._ledger.read(_up_to(batch)))
-        clean = gap_fill.apply_carries(valid, lookup(carries), INDEX_COLUMNS)
-        affected = with_features(clean, medians).where("carry_is_new OR median_is_new")
+        gaps = derive(valid, **{f"_lacks_{name}": f"{name} IS NULL" for name in INDEX_COLUMNS})
+        clean = gap_fill.apply_carries(gaps, lookup(carries), INDEX_COLUMNS)
+        reasons = [f"batch = {batch}", "median_price_moved"]
+        reasons += [f"(_lacks_{name} AND _carry_{name}_moved)" for name in INDEX_COLUMNS]
+        affected = with_features(clean, medians).where(" OR ".join(reasons))
         return affected.selectExpr(
             "IF(batch = 0, 'history', 'upload') AS origin",
             "row_no AS source_no",
@@ -109,11 +112,11 @@ def _up_to(batch: int) -> list[int]:
     return list(range(batch + 1))
 
 
-def _store_version(versions: BatchLog, batch: int, summary: DataFrame, flag: str) -> DataFrame:
-    """Store a summary, with ``flag`` on the rows that its previous version does not have."""
-    if not batch:
-        return versions.write(batch, derive(summary, **{flag: "true"}))
-    whole_row = f"struct({', '.join(summary.columns)})"
-    previous = versions.read([batch - 1]).selectExpr(f"{whole_row} AS _row", f"false AS {flag}")
-    compared = derive(summary, _row=whole_row).join(lookup(previous), "_row", "left")
-    return versions.write(batch, compared.drop("_row").fillna({flag: True}))
+def _store_version(versions: BatchLog, batch: int, summary: DataFrame, key: list[str]) -> DataFrame:
+    """Store a summary, with a flag ``<column>_moved`` where a value differs from the last one."""
+    values = [name for name in summary.columns if name not in key]
+    previous = versions.read([batch - 1]) if batch else summary.limit(0)
+    previous = previous.selectExpr(*key, f"struct({', '.join(values)}) AS previous")
+    flags = {f"{name}_moved": f"NOT {name} <=> previous.{name}" for name in values}
+    compared = derive(summary.join(lookup(previous), key, "left"), **flags)
+    return versions.write(batch, compared.drop("previous"))
