@@ -83,10 +83,16 @@ class ModelSettings:
 
 @dataclass(frozen=True)
 class RunConfig:
-    """Everything that a run of the six stages depends on."""
+    """Everything that a run of the six stages depends on.
+
+    ``series_files`` and ``quote_files`` name folders of CSV files to read in place of the tables
+    ``market_series`` and ``supplier_quotes``.
+    """
 
     data_dir: str
     output_dir: str
+    series_files: str | None = None
+    quote_files: str | None = None
     window: AnalysisWindow = AnalysisWindow()
     metal_weights: Mapping[str, float] = field(default_factory=METAL_WEIGHTS.copy)
     score_weights: ScoreWeights = ScoreWeights()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -36,6 +37,8 @@ NUMERIC_FEATURES = [
 # MLlib's exact least-squares solver takes up to 4,096 features.
 MAX_LEVELS = 4096 - len(NUMERIC_FEATURES)
 
+logger = logging.getLogger(__name__)
+
 
 class NoTrainingRowsError(ValueError):
     """There is nothing to learn from."""
@@ -54,11 +57,16 @@ def with_split(quotes: DataFrame, settings: ModelSettings = ModelSettings()) ->
 
 
 def model_rows(quotes: DataFrame, settings: ModelSettings = ModelSettings()) -> DataFrame:
-    """The training and test rows of clean quotes, stored once for the many passes of a fit."""
+    """The training and test rows of clean quotes, stored once for the many passes of a fit.
+
+    Logs how many quotes are left out because they lack a numeric feature.
+    """
     identity = ["row_no", "quote_id", "supplier_id", "year", "month", "split"]
     columns = [*identity, "unit_price", *CATEGORICAL_FEATURES, *NUMERIC_FEATURES]
-    modelled = with_split(quotes, settings).where("is_modelled")
-    return materialize(modelled.selectExpr(*columns), "model-rows")
+    stored = materialize(with_split(quotes, settings).selectExpr(*columns), "model-rows")
+    n_excluded = stored.where("split = 'excluded'").count()
+    logger.info("%d quotes are excluded from the models for missing features", n_excluded)
+    return stored.where("split != 'excluded'")
 
 
 @dataclass(frozen=True)

@@ -8,9 +8,17 @@ from pyspark.sql import DataFrame
 
 from quotelens.functions.frames import aggregate, derive, null_non_finite
 from quotelens.functions.numeric import positive
-from quotelens.operators.joins import join_dimension, lookup
+from quotelens.operators.joins import lookup
 from quotelens.schemas import INDEX_COLUMNS, PROCESSED_COLUMNS, QUOTE_COLUMNS
 
+_CLAIMS = [
+    "supplier_id",
+    "supplier_name",
+    "country",
+    "region",
+    "component_type",
+    "component_category",
+]
 _MASTER_DATA_CHECKS = {
     "unknown_supplier": "supplier IS NULL",
     "name_differs": "supplier IS NOT NULL AND NOT supplier_name <=> supplier.supplier_name",
@@ -42,17 +50,21 @@ def _profile(frame: DataFrame, stage: str, columns: Sequence[str]) -> DataFrame:
 def audit_master_data(
     quotes: DataFrame, register: DataFrame, countries: DataFrame, components: DataFrame
 ) -> DataFrame:
-    """One row per check, with the number of quotes and of suppliers that fail it."""
+    """One row per check, with the number of quotes and of suppliers that fail it.
+
+    Quotes that make the same claims are counted first, and then checked as one.
+    """
+    claims = aggregate(quotes, _CLAIMS, n="count(*)")
     suppliers = register.selectExpr(
         "supplier_id", "struct(supplier_name, country, served_components) AS supplier"
     )
     regions = countries.selectExpr("country", "region AS listed_region")
     joined = (
-        join_dimension(quotes, suppliers, "supplier_id", "left", spread_by=["row_no"])
+        claims.join(lookup(suppliers), "supplier_id", "left")
         .join(lookup(regions), "country", "left")
         .join(lookup(components.select("component_type", "category")), "component_type", "left")
     )
-    failures = {name: f"count_if({fails})" for name, fails in _MASTER_DATA_CHECKS.items()}
+    failures = {name: f"sum(IF({fails}, n, 0))" for name, fails in _MASTER_DATA_CHECKS.items()}
     per_supplier = aggregate(joined, ["supplier_id"], **failures)
     totals = {
         name: f"struct(coalesce(sum({name}), 0) AS n_quotes, count_if({name} > 0) AS n_suppliers)"

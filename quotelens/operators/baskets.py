@@ -41,7 +41,8 @@ def member_months(members: DataFrame, means: DataFrame, window: AnalysisWindow)
     """Each row of ``choose_sources`` in each month, with its ``value`` and its ``contribution``."""
     series = complete_series(means, window).withColumnRenamed("feed", "source")
     slots = derive(members, date=f"explode({months_of(window)})")
-    joined = slots.join(series, ["series_id", "source", "date"], "left")
+    # The planner does not count the months that were filled in, and might broadcast the series.
+    joined = slots.join(series.hint("merge"), ["series_id", "source", "date"], "left")
     return derive(joined, contribution=f"{finite('weight')} * rebased")
 
 

@@ -46,17 +46,19 @@ def enrich(
     supplier_register: DataFrame | None = None,
     supplier_archetypes: DataFrame | None = None,
     region_priors: DataFrame | None = None,
+    origin: DataFrame | None = None,
 ) -> DataFrame:
     """Add the attributes of whichever tables are given; archetypes need the register.
 
     Unmatched attributes are null, except that the two supplier offsets and the region's prior
-    are zero. Non-finite numbers become null on both sides.
+    are zero. Non-finite numbers become null on both sides. For cleaned quotes, pass the raw log
+    as ``origin``, where the dominant suppliers are cheaper to find.
     """
     enriched = null_non_finite(quotes)
     if supplier_register is not None:
         # The only join that may shuffle comes first, while the rows are still narrow.
         suppliers = null_non_finite(supplier_register.select(*_SUPPLIER_COLUMNS))
-        enriched = join_dimension(enriched, suppliers, "supplier_id", "left", spread_by=["row_no"])
+        enriched = join_dimension(enriched, suppliers, "supplier_id", "left", ["row_no"], origin)
         enriched = enriched.fillna(0.0, ["price_offset", "quality_offset"])
     if supplier_archetypes is not None:
         archetypes = supplier_archetypes.withColumnRenamed("price_mult", "archetype_price_mult")

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from quotelens.functions.calendar import month_start, quarter_label
 from quotelens.functions.frames import aggregate, derive
@@ -31,15 +34,15 @@ def with_order_value(quotes: DataFrame) -> DataFrame:
     )
 
 
-def with_geography(quotes: DataFrame) -> DataFrame:
+def with_geography(
+    quotes: DataFrame,
+    home_region: str = HOME_REGION,
+    euro_countries: Sequence[str] = EURO_COUNTRIES,
+) -> DataFrame:
     """Add ``is_eur_zone`` and ``is_overseas``. An unknown region counts as overseas."""
-    at_home = f"region <=> '{HOME_REGION}'"
-    euro_countries = ", ".join(f"'{country}'" for country in EURO_COUNTRIES)
-    return derive(
-        quotes,
-        is_eur_zone=f"({at_home} AND country IN ({euro_countries})) IS TRUE",
-        is_overseas=f"NOT {at_home}",
-    )
+    at_home = F.col("region").eqNullSafe(home_region)
+    uses_euro = F.col("country").isin(*euro_countries).eqNullSafe(True)
+    return quotes.withColumns({"is_eur_zone": at_home & uses_euro, "is_overseas": ~at_home})
 
 
 def component_medians(quotes: DataFrame) -> DataFrame:

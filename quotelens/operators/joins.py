@@ -43,17 +43,26 @@ def measured_lookup(summary: DataFrame) -> DataFrame:
 
 
 def join_dimension(
-    facts: DataFrame, dimension: DataFrame, key: str, how: str, spread_by: Sequence[str]
+    facts: DataFrame,
+    dimension: DataFrame,
+    key: str,
+    how: str,
+    spread_by: Sequence[str],
+    origin: DataFrame | None = None,
 ) -> DataFrame:
     """Left or inner join of facts to a dimension that grows with the data.
 
     A small dimension is broadcast. Otherwise the facts of each frequent key are spread over the
     shuffle partitions by a hash of ``spread_by``, and only the dimension rows of those keys are
     repeated to meet them. Facts with a null key meet nothing, so they may go anywhere.
+
+    Finding the frequent keys takes a pass over the key column. If the facts are costly to compute,
+    name the stored table that they come from as ``origin``, and the pass reads that instead.
     """
     if is_small(dimension):
         return facts.join(F.broadcast(dimension), key, how)
-    frequent = facts.select(key).dropna().stat.freqItems([key], HOT_KEY_SHARE).first()[0]
+    keys = (facts if origin is None else origin).select(key).dropna()
+    frequent = keys.stat.freqItems([key], HOT_KEY_SHARE).first()[0]
     partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     is_hot = F.col(key).isin(frequent)
     salts = F.when(is_hot, min(_SALTS_PER_PARTITION * partitions, _MAX_SALTS)).otherwise(1)

@@ -74,9 +74,9 @@ def market_indices(
 
 
 def index_table(market: DataFrame, index: MarketIndex) -> DataFrame:
-    """One index of ``market_indices`` as a table of its own, in calendar order."""
+    """One index of ``market_indices`` as a table of its own: its few months, in order."""
     measures = [*index.series, index.column, f"{index.source_column} AS source"]
-    return market.selectExpr(*MONTH_COLUMNS, *measures).orderBy("date")
+    return market.selectExpr(*MONTH_COLUMNS, *measures).coalesce(1).sortWithinPartitions("date")
 
 
 def side_by_side(tables: Mapping[MarketIndex, DataFrame]) -> DataFrame:

@@ -5,10 +5,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotelens.functions.frames import aggregate, derive
+from quotelens.operators.joins import is_small, with_totals
 from quotelens.session import materialize
 
 
@@ -36,6 +37,17 @@ def number_rows(frame: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     return numbered.drop("_slice", "_place", "_shift")
 
 
+def number_within(
+    frame: DataFrame, keys: Sequence[str], order: Sequence[str], name: str
+) -> DataFrame:
+    """Number the rows of each group from 1. Only in a small table is a group sorted by one task."""
+    if is_small(frame):
+        window = Window.partitionBy(*keys).orderBy(*map(F.asc_nulls_last, order))
+        return frame.withColumn(name, F.row_number().over(window).cast("bigint"))
+    overall = with_totals(number_rows(frame, [*keys, *order], name), keys, _first=f"min({name})")
+    return derive(overall, **{name: f"{name} - _first + 1"}).select(*frame.columns, name)
+
+
 def best_per_group(
     frame: DataFrame, keys: Sequence[str], order: str, count: int, rank: str
 ) -> DataFrame:

@@ -1,4 +1,7 @@
-"""Descriptive reports on quoted prices."""
+"""Descriptive reports on quoted prices.
+
+A window without a partition is used here only on one row per catalogued component or per month.
+"""
 
 from __future__ import annotations
 
@@ -8,6 +11,7 @@ from pyspark.sql import functions as F
 from quotelens.functions.frames import aggregate, derive
 from quotelens.functions.numeric import finite, rounded
 from quotelens.operators.joins import lookup
+from quotelens.operators.ordering import number_within
 from quotelens.operators.outliers import FENCES
 from quotelens.operators.quantiles import (
     QUARTILES,
@@ -42,8 +46,9 @@ def rank_medians(quotes: DataFrame) -> DataFrame:
     )
     medians = exact_quantiles(labelled, ["kind", "label"], "unit_price", median_price=0.5)
     shown = derive(medians, median_price=rounded("median_price", 0))
-    rank = "row_number() OVER (PARTITION BY kind ORDER BY median_price DESC, label)"
-    return derive(shown, price_rank=f"bigint({rank})")
+    keyed = derive(shown, dearest_first="-median_price")
+    ranked = number_within(keyed, ["kind"], ["dearest_first", "label"], "price_rank")
+    return ranked.drop("dearest_first")
 
 
 def price_boxes(quotes: DataFrame) -> DataFrame:

@@ -81,16 +81,17 @@ def profile_categories(scorecard: DataFrame) -> DataFrame:
     )
 
 
-def spend_by_category(scorecard: DataFrame) -> DataFrame:
-    """Suppliers, mean score, spend and share of all spend per category."""
-    categories = aggregate(
+def spend_shares(scorecard: DataFrame, by: str) -> DataFrame:
+    """Suppliers, mean score, spend and share of all spend per value of a scorecard column."""
+    groups = aggregate(
         scorecard,
-        ["supplier_category"],
+        [by],
         n_suppliers="count(*)",
         avg_final_score="avg(final_supplier_score)",
         total_spend="sum(total_spend)",
     )
-    return derive(categories, spend_share="try_divide(total_spend, sum(total_spend) OVER ())")
+    all_spend = scorecard.selectExpr("sum(total_spend)").scalar()
+    return groups.withColumn("spend_share", F.try_divide("total_spend", all_spend))
 
 
 def categories_by_archetype(scorecard: DataFrame, register: DataFrame) -> DataFrame:

@@ -6,12 +6,19 @@ import logging
 from collections.abc import Mapping
 from datetime import UTC, datetime
 from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotelens.config import METAL_WEIGHTS, AnalysisWindow
-from quotelens.operators.market import MARKET_INDICES, index_table, market_indices, side_by_side
+from quotelens.operators.market import (
+    MARKET_INDICES,
+    MarketIndex,
+    index_table,
+    market_indices,
+    side_by_side,
+)
 from quotelens.operators.series import parse_observations
 from quotelens.session import run_together
 from quotelens.sources.filesystem import write_json
@@ -23,43 +30,66 @@ PROVENANCE_FILE = "provenance.json"
 logger = logging.getLogger(__name__)
 
 
-def publish_market(
+def publish_indices(
     downloads: DataFrame,
-    countries: DataFrame,
     output: OutputFolder,
     window: AnalysisWindow = AnalysisWindow(),
     metal_weights: Mapping[str, float] = METAL_WEIGHTS,
-) -> None:
-    """Write the three index tables, the country table and the provenance record."""
+) -> list[dict[str, Any]]:
+    """Write the three index tables, and return the provenance of each."""
     market = market_indices(parse_observations(downloads), window, metal_weights)
-    tables = {index.table: index_table(market, index) for index in MARKET_INDICES}
-    tables["country_reference"] = countries
-    run_together(output.spark, [partial(output.write, *named) for named in tables.items()])
 
-    any_month = market.first()
-    datasets = [
-        {
+    def publish(index: MarketIndex) -> dict[str, Any]:
+        table = index_table(market, index)
+        output.write(index.table, table)
+        return {
             "table": index.table,
-            "source": any_month[index.source_column],
+            "source": table.first().source,
             "series": {series: metal_weights.get(series, 1.0) for series in index.series},
             "rows": window.n_months,
+            "columns": table.columns,
         }
-        for index in MARKET_INDICES
-    ]
-    datasets.append(
-        {"table": "country_reference", "source": "curated", "series": {}, "rows": countries.count()}
+
+    return run_together(output.spark, [partial(publish, index) for index in MARKET_INDICES])
+
+
+def publish_countries(countries: DataFrame, output: OutputFolder) -> dict[str, Any]:
+    """Write the country table, and return its provenance."""
+    output.write("country_reference", countries)
+    return {
+        "table": "country_reference",
+        "source": "curated",
+        "series": {},
+        "rows": countries.count(),
+        "columns": countries.columns,
+    }
+
+
+def publish_market(
+    downloads: DataFrame,
+    countries: DataFrame,
+    output: OutputFolder,
+    window: AnalysisWindow = AnalysisWindow(),
+    metal_weights: Mapping[str, float] = METAL_WEIGHTS,
+) -> None:
+    """Write the three index tables, the country table and the provenance record."""
+    indices, geography = run_together(
+        output.spark,
+        [
+            partial(publish_indices, downloads, output, window, metal_weights),
+            partial(publish_countries, countries, output),
+        ],
     )
-    for dataset in datasets:
-        dataset["columns"] = tables[dataset["table"]].columns
-        logger.info("%(table)s: %(rows)d rows, source %(source)s", dataset)
     record = {
         "generated_at": _now(),
         "window_start": window.start,
         "window_end": window.end,
         "index_base_date": window.start,
-        "datasets": datasets,
+        "datasets": [*indices, geography],
     }
     write_json(output.spark, output.path(PROVENANCE_FILE), record)
+    for dataset in record["datasets"]:
+        logger.info("%(table)s: %(rows)d rows, source %(source)s", dataset)
 
 
 def read_market(output: OutputFolder) -> DataFrame:

@@ -19,7 +19,7 @@ from quotelens.session import materialize, run_together
 from quotelens.sources.filesystem import write_json
 from quotelens.sources.inputs import read_table
 from quotelens.sources.outputs import OutputFolder
-from quotelens.sources.text_files import accepted_quotes, parse_quote_lines
+from quotelens.sources.text_files import parse_quote_lines
 
 logger = logging.getLogger(__name__)
 
@@ -39,8 +39,13 @@ class QuoteLog:
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> QuoteLog:
         """The log and the two catalogues of an input folder."""
-        names = ("supplier_quotes", "component_catalog", "contract_terms")
-        return cls(*(read_table(spark, data_dir, name) for name in names))
+        return cls.of(read_table(spark, data_dir, "supplier_quotes"), data_dir)
+
+    @classmethod
+    def of(cls, raw: DataFrame, data_dir: str) -> QuoteLog:
+        """Quotes from anywhere, with the two catalogues of an input folder."""
+        components = read_table(raw.sparkSession, data_dir, "component_catalog")
+        return cls(raw, components, read_table(raw.sparkSession, data_dir, "contract_terms"))
 
     @cached_property
     def distinct(self) -> DataFrame:
@@ -98,11 +103,3 @@ def load_quote_lines(lines: DataFrame, output: OutputFolder) -> DataFrame:
     parsed = materialize(parsed, "parsed-lines")
     output.write("malformed_lines", parsed.where("status = 'malformed'"))
     return parsed.selectExpr("line_id", "file_name", "line_no", "status", *QUOTE_COLUMNS)
-
-
-def publish_processed_uploads(
-    lines: DataFrame, components: DataFrame, contracts: DataFrame, output: OutputFolder
-) -> dict[str, Any]:
-    """Prepare uploaded lines as a log of their own and write it as ``processed_uploads``."""
-    log = QuoteLog(accepted_quotes(load_quote_lines(lines, output)), components, contracts)
-    return publish_processed(log, output, "processed_uploads")

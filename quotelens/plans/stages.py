@@ -13,13 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from quotelens.config import RunConfig
 from quotelens.plans.acquisition import INDEX_TABLES, publish_market
 from quotelens.plans.assembly import publish_supplier_master
-from quotelens.plans.preparation import QuoteLog, publish_processed
+from quotelens.plans.preparation import QuoteLog, load_quote_lines, publish_processed
 from quotelens.plans.pricing import publish_price_models
 from quotelens.plans.reporting import REPORTS, publish_reports, table_sizes
 from quotelens.plans.scoring import publish_scorecard
 from quotelens.sources.filesystem import exists, read_json, write_json
 from quotelens.sources.inputs import read_table
 from quotelens.sources.outputs import OutputFolder
+from quotelens.sources.text_files import accepted_quotes, read_quote_lines, read_series_files
 
 logger = logging.getLogger(__name__)
 
@@ -38,7 +39,10 @@ class Stage:
 
 
 def _acquire(output: OutputFolder, config: RunConfig) -> None:
-    downloads = read_table(output.spark, config.data_dir, "market_series")
+    if config.series_files:
+        downloads = read_series_files(output.spark, config.series_files)
+    else:
+        downloads = read_table(output.spark, config.data_dir, "market_series")
     countries = read_table(output.spark, config.data_dir, "country_reference")
     publish_market(downloads, countries, output, config.window, config.metal_weights)
 
@@ -50,7 +54,12 @@ def _register(output: OutputFolder, config: RunConfig) -> None:
 
 
 def _prepare(output: OutputFolder, config: RunConfig) -> None:
-    publish_processed(QuoteLog.read(output.spark, config.data_dir), output)
+    if config.quote_files:
+        lines = read_quote_lines(output.spark, config.quote_files)
+        raw = accepted_quotes(load_quote_lines(lines, output))
+    else:
+        raw = read_table(output.spark, config.data_dir, "supplier_quotes")
+    publish_processed(QuoteLog.of(raw, config.data_dir), output)
 
 
 def _model(output: OutputFolder, config: RunConfig) -> None:
@@ -67,10 +76,16 @@ STAGES = (
         "market indices",
         _acquire,
         tables=(*INDEX_TABLES, "country_reference"),
-        settings=("data_dir", "window", "metal_weights"),
+        settings=("data_dir", "series_files", "window", "metal_weights"),
     ),
     Stage(2, "supplier master", _register, tables=("supplier_master",), settings=("data_dir",)),
-    Stage(3, "processed quotes", _prepare, tables=("processed_quotes",), settings=("data_dir",)),
+    Stage(
+        3,
+        "processed quotes",
+        _prepare,
+        tables=("processed_quotes",),
+        settings=("data_dir", "quote_files"),
+    ),
     Stage(
         4,
         "price models",
@@ -116,7 +131,7 @@ def run_stages(
             continue
         basis = {name: repr(getattr(config, name)) for name in stage.settings}
         basis |= {f"stage {n}": _read_receipt(output, n).get("run_id") for n in stage.after}
-        is_complete = all(map(output.has, stage.tables + stage.side_tables))
+        is_complete = output.has(*stage.tables, *stage.side_tables)
         if is_complete and not redo and _read_receipt(output, stage.number).get("basis") == basis:
             logger.info("Stage %d (%s) is already finished", stage.number, stage.name)
             continue

@@ -132,7 +132,8 @@ def _raw_with(spark: SparkSession, data_dir: str, *tables: str) -> DataFrame:
 
 
 def _clean_with(spark: SparkSession, data_dir: str, *tables: str) -> DataFrame:
-    return enrich(QuoteLog.read(spark, data_dir).clean, **read_tables(spark, data_dir, *tables))
+    log = QuoteLog.read(spark, data_dir)
+    return enrich(log.clean, origin=log.raw, **read_tables(spark, data_dir, *tables))
 
 
 def _costed(spark: SparkSession, data_dir: str, model: CostModel) -> DataFrame:

@@ -12,12 +12,7 @@ from quotelens.operators.star_schema import offer_coverage
 from quotelens.plans.acquisition import INDEX_TABLES
 from quotelens.plans.assembly import publish_quote_facts, publish_supplier_master
 from quotelens.plans.incremental import IncrementalQuotes
-from quotelens.plans.preparation import (
-    QuoteLog,
-    load_quote_lines,
-    publish_processed,
-    publish_processed_uploads,
-)
+from quotelens.plans.preparation import QuoteLog, load_quote_lines, publish_processed
 from quotelens.queries.market import market_acquisition, series_ingest
 from quotelens.sources.inputs import read_table
 from quotelens.sources.outputs import OutputFolder
@@ -39,7 +34,7 @@ def quote_fact_assembly(
     The indices are read from ``output_dir``, and are published there first if they are missing.
     """
     output = OutputFolder.at(spark, output_dir)
-    if not all(map(output.has, [*INDEX_TABLES, "country_reference"])):
+    if not output.has(*INDEX_TABLES, "country_reference"):
         market_acquisition(spark, data_dir, output.root)
     submitted = read_table(spark, data_dir, "supplier_quotes")
     register = read_table(spark, data_dir, "supplier_register")
@@ -77,7 +72,10 @@ def quote_files_load(
 
     With ``files_dir``, the lines come from a folder of CSV files.
     """
-    lines = _uploaded_lines(spark, data_dir, files_dir)
+    if files_dir:
+        lines = read_quote_lines(spark, files_dir)
+    else:
+        lines = read_table(spark, data_dir, "quote_file_lines")
     return load_quote_lines(lines, OutputFolder.at(spark, output_dir))
 
 
@@ -89,10 +87,8 @@ def quote_files_preprocess(
     With ``files_dir``, the lines come from a folder of CSV files.
     """
     output = OutputFolder.at(spark, output_dir)
-    lines = _uploaded_lines(spark, data_dir, files_dir)
-    components = read_table(spark, data_dir, "component_catalog")
-    contracts = read_table(spark, data_dir, "contract_terms")
-    publish_processed_uploads(lines, components, contracts, output)
+    uploads = accepted_quotes(quote_files_load(spark, data_dir, output.root, files_dir))
+    publish_processed(QuoteLog.of(uploads, data_dir), output, "processed_uploads")
     return output.read("processed_uploads")
 
 
@@ -162,9 +158,3 @@ def quote_coverage(
     """How regularly each supplier quotes each component that it offers."""
     register = read_table(spark, data_dir, "supplier_register")
     return offer_coverage(QuoteLog.read(spark, data_dir).valid, register, window)
-
-
-def _uploaded_lines(spark: SparkSession, data_dir: str, files_dir: str | None) -> DataFrame:
-    if files_dir:
-        return read_quote_lines(spark, files_dir)
-    return read_table(spark, data_dir, "quote_file_lines")

@@ -7,9 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from quotelens.config import ModelSettings, RunConfig
 from quotelens.models.comparison import current_run
 from quotelens.models.encoding import model_rows
-from quotelens.plans.pricing import publish_run
+from quotelens.plans.acquisition import INDEX_TABLES, publish_indices
+from quotelens.plans.preparation import QuoteLog, publish_processed
+from quotelens.plans.pricing import MODEL_TABLES, publish_run
 from quotelens.plans.reporting import REPORTS, publish_reports, table_sizes
+from quotelens.plans.scoring import publish_scorecard
 from quotelens.plans.stages import run_stages, stage_tables
+from quotelens.sources.inputs import read_table
 from quotelens.sources.outputs import OutputFolder
 
 
@@ -19,11 +23,21 @@ def report_tables(
     output_dir: str | None = None,
     settings: ModelSettings = ModelSettings(),
 ) -> DataFrame:
-    """Publish the ten tables behind the figures, after what they rest on; one row per table."""
+    """Publish the ten tables behind the figures; one row per table.
+
+    They are built from the stored output of the earlier stages. What ``output_dir`` does not hold
+    yet is published there first.
+    """
     output = OutputFolder.at(spark, output_dir)
-    run_stages(spark, RunConfig(data_dir, output.root), only=[1, 3, 5])
-    rows = model_rows(output.read("processed_quotes"), settings)
-    publish_run(current_run(rows, settings), output)
+    if not output.has(*INDEX_TABLES):
+        publish_indices(read_table(spark, data_dir, "market_series"), output)
+    if not output.has("processed_quotes"):
+        publish_processed(QuoteLog.read(spark, data_dir), output)
+    quotes = output.read("processed_quotes")
+    if not output.has("supplier_scorecard_exact"):
+        publish_scorecard(quotes, output)
+    if not output.has(*MODEL_TABLES):
+        publish_run(current_run(model_rows(quotes, settings), settings), output)
     publish_reports(output)
     return table_sizes(output, list(enumerate(REPORTS, start=1)), "figure")
 

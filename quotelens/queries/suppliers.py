@@ -64,7 +64,17 @@ def category_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_spend_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """How suppliers and spend divide among the categories."""
-    return supplier_reports.spend_by_category(_scorecard(spark, data_dir))
+    return supplier_reports.spend_shares(_scorecard(spark, data_dir), by="supplier_category")
+
+
+def action_spend_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many suppliers, and how much of the spend, each recommended action concerns."""
+    return supplier_reports.spend_shares(_scorecard(spark, data_dir), by="recommended_action")
+
+
+def country_spend_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each country's suppliers score, beside the share of the spend that they hold."""
+    return supplier_reports.spend_shares(_scorecard(spark, data_dir), by="country")
 
 
 def archetype_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -101,12 +101,21 @@ SELECT supplier_category,
     avg(sustainability_score_norm) AS avg_sustainability
 FROM ({SUPPLIER_SCORECARD}) GROUP BY supplier_category"""
 
-CATEGORY_SPEND_SHARE = f"""
-WITH card AS ({SUPPLIER_SCORECARD})
-SELECT supplier_category, count(*) AS n_suppliers, avg(final_supplier_score) AS avg_final_score,
-    sum(card.total_spend) AS total_spend,
-    sum(card.total_spend) / nullif((SELECT sum(total_spend) FROM card), 0) AS spend_share
-FROM card GROUP BY supplier_category"""
+
+def _spend_shares(by: str) -> str:
+    return f"""
+    WITH card AS ({SUPPLIER_SCORECARD})
+    SELECT {by}, count(*) AS n_suppliers, avg(final_supplier_score) AS avg_final_score,
+        sum(card.total_spend) AS total_spend,
+        sum(card.total_spend) / nullif((SELECT sum(total_spend) FROM card), 0) AS spend_share
+    FROM card GROUP BY {by}"""
+
+
+CATEGORY_SPEND_SHARE = _spend_shares("supplier_category")
+
+ACTION_SPEND_SHARE = _spend_shares("recommended_action")
+
+COUNTRY_SPEND_SHARE = _spend_shares("country")
 
 ARCHETYPE_CROSSTAB = f"""
 SELECT archetype,

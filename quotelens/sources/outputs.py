@@ -65,9 +65,9 @@ class OutputFolder:
         """Where a table or file lies."""
         return f"{self.root}/{name}"
 
-    def has(self, name: str) -> bool:
-        """Whether a table has been written completely."""
-        return is_committed(self.spark, self.path(name))
+    def has(self, *names: str) -> bool:
+        """Whether all these tables have been written completely."""
+        return all(is_committed(self.spark, self.path(name)) for name in names)
 
     def require(self, *names: str) -> None:
         """Fail, naming all of them, if any of the tables is absent or half-written."""

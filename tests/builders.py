@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 from datetime import UTC, datetime
+from pathlib import Path
 from typing import Any
 
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from quotelens.config import ModelSettings
@@ -71,6 +73,12 @@ def master_data(spark: SparkSession) -> dict[str, DataFrame]:
     return {name: table(spark, name) for name in MASTER_ROWS}
 
 
+def write_master_data(spark: SparkSession, folder: Path) -> None:
+    """Store all master tables as an input folder."""
+    for name, frame in master_data(spark).items():
+        pq.write_table(frame.toArrow(), folder / f"{name}.parquet")
+
+
 def catalogues(spark: SparkSession) -> tuple[DataFrame, DataFrame]:
     """The known components and contracts."""
     return table(spark, "component_catalog"), table(spark, "contract_terms")

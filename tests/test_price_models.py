@@ -84,9 +84,10 @@ class TestSplitAndEncoding:
         np.testing.assert_array_equal(vectors[:, 3:8], np.eye(6, 5))
         np.testing.assert_array_equal(vectors[0, 9:], [3, 0, 0, 0, 0, 0, 0, 0])
 
-    def test_nothing_to_learn_from_is_a_clear_error(self, spark):
-        with pytest.raises(NoTrainingRowsError):
-            train_models(model_rows(quotes(spark, [{"logistics_cost": None}])))
+    def test_excluded_quotes_are_reported_and_cannot_be_learned_from(self, spark, caplog):
+        with caplog.at_level("INFO", "quotelens"), pytest.raises(NoTrainingRowsError):
+            train_models(model_rows(quotes(spark, [{"logistics_cost": None}] * 2)))
+        assert "2 quotes are excluded" in caplog.text
 
 
 def test_linear_model_is_the_exact_least_squares_fit(spark, medium_data, clean, features):

@@ -9,13 +9,14 @@ import pytest
 
 from quotelens.functions.frames import literal_table
 from quotelens.operators.series import parse_observations
-from quotelens.plans.preparation import publish_processed_uploads
+from quotelens.queries.quotes import quote_files_preprocess
 from quotelens.schemas import QUOTE_COLUMNS
 from quotelens.sources.batch_tables import BatchLog, KeyedTable
 from quotelens.sources.csv import read_csv, write_csv
+from quotelens.sources.filesystem import read_json
 from quotelens.sources.outputs import MissingTableError, OutputFolder
 from quotelens.sources.text_files import read_quote_lines, read_series_files
-from tests.builders import catalogues, quote_line
+from tests.builders import quote_line, write_master_data
 
 HEADER = ",".join(QUOTE_COLUMNS)
 
@@ -79,13 +80,14 @@ def test_a_folder_of_uploads_is_processed_around_its_bad_lines(spark, tmp_path):
     (uploads / "2.csv.gz").write_bytes(gzip.compress("\n".join(second).encode()))
     output = OutputFolder(spark, str(tmp_path / "out"))
 
-    lines = read_quote_lines(spark, str(uploads))
-    report = publish_processed_uploads(lines, *catalogues(spark), output)
+    write_master_data(spark, tmp_path)
+    processed = quote_files_preprocess(spark, str(tmp_path), output.root, files_dir=str(uploads))
 
-    kept = output.read("processed_uploads").select("quote_id", "supplier_name", "order_volume")
+    kept = processed.select("quote_id", "supplier_name", "order_volume")
     assert sorted(kept.collect()) == [("A", 'Nuts, "Bolts" \\', 1200), ("B", "Example Works", 1000)]
     set_aside = output.read("malformed_lines").drop("line_id")
     assert sorted(set_aside.collect()) == [("1.csv", 3, first[2]), ("1.csv", 6, first[5])]
+    report = read_json(spark, output.path("processed_uploads_quality.json"))
     assert (report["raw"]["rows"], report["duplicates_dropped"]) == (5, 2)
 
 
