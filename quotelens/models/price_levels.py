@@ -27,6 +27,9 @@ _OF_SUPPLIER = "OVER (PARTITION BY supplier_id)"
 # Solving ends when no cell's mean residual, in log points, is larger than this.
 _TOLERANCE = 1e-10
 
+# One step per cell is enough in exact arithmetic, and well-linked markets need a dozen in all.
+_MAX_STEPS_PER_CELL = 10
+
 
 def price_levels(quotes: DataFrame) -> DataFrame:
     """One ``price_level`` per supplier id; 1.05 means 5% dearer than its peers.
@@ -84,14 +87,16 @@ def _conjugate_gradients(
     solution = start
     residual = target - apply_system(start)
     direction = residual / scale
-    while np.abs(residual / scale).max() > _TOLERANCE:
+    for _ in range(_MAX_STEPS_PER_CELL * len(start)):
+        if np.abs(residual / scale).max() <= _TOLERANCE:
+            return solution
         image = apply_system(direction)
         remaining = residual @ (residual / scale)
         step = remaining / (direction @ image)
         solution = solution + step * direction
         residual = residual - step * image
         direction = residual / scale + (residual @ (residual / scale)) / remaining * direction
-    return solution
+    raise RuntimeError("The price levels did not converge")
 
 
 def _linked_groups(links: DataFrame, n_cells: int) -> np.ndarray:

@@ -75,7 +75,7 @@ def audit_master_data(
 
 
 def audit_index_readings(quotes: DataFrame, market: DataFrame) -> DataFrame:
-    """Per month of ``market`` and index: how the readings on raw quotes compare to the final one."""
+    """Per month of ``market`` and index: how raw quotes' readings compare to the final one."""
     usable = derive(quotes, **{name: positive(name) for name in INDEX_COLUMNS})
     summaries = {
         name: f"""struct(count(*) AS n_quotes, count({name}) AS n_usable, avg({name}) AS mean,

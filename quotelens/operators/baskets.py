@@ -33,7 +33,9 @@ def choose_sources(baskets: DataFrame, delivered: DataFrame) -> DataFrame:
 def chosen_observations(observations: DataFrame, baskets: DataFrame) -> DataFrame:
     """The observations behind each dataset, all from the dataset's own source."""
     members = materialize(choose_sources(baskets, observations), "basket-members")
-    joined = join_dimension(observations, members, "series_id", "inner", ["date", "value"])
+    # Observations have no key, so copies of one are told apart by the task that read them.
+    spread_by = ["date", "value", "spark_partition_id()"]
+    joined = join_dimension(observations, members, "series_id", "inner", spread_by)
     return joined.where("feed = source").select("dataset", "series_id", "source", "date", "value")
 
 

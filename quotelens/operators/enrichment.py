@@ -50,11 +50,11 @@ def enrich(
 ) -> DataFrame:
     """Add the attributes of whichever tables are given; archetypes need the register.
 
-    Unmatched attributes are null, except that the two supplier offsets and the region's prior
-    are zero. Non-finite numbers become null on both sides. For cleaned quotes, pass the raw log
-    as ``origin``, where the dominant suppliers are cheaper to find.
+    Unmatched or non-finite attributes are null, except that the two supplier offsets and the
+    region's prior are zero. For cleaned quotes, pass the raw log as ``origin``, where the dominant
+    suppliers are cheaper to find.
     """
-    enriched = null_non_finite(quotes)
+    enriched = quotes
     if supplier_register is not None:
         # The only join that may shuffle comes first, while the rows are still narrow.
         suppliers = null_non_finite(supplier_register.select(*_SUPPLIER_COLUMNS))

@@ -1,7 +1,8 @@
 """Benchmarks for everything on a quote other than its price.
 
-Each function takes quotes from ``enrichment.enrich`` and adds what one would expect of such a
-supplier and order, and the gap: observed minus expected. A missing input gives null.
+Each function takes quotes from ``enrichment.enrich`` whose numbers are finite or null. It adds what
+one would expect of such a supplier and order, and the gap: observed minus expected. A null input
+gives null.
 """
 
 from __future__ import annotations

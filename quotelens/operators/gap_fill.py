@@ -20,14 +20,14 @@ from quotelens.session import materialize
 BLOCK_KEY = ["_stretch", "_period"]
 
 # Row numbers are unique, so a block holds at most 2 ** BLOCK_BITS rows.
-BLOCK_BITS = 15
+BLOCK_BITS = 12
 
 _ROWS_BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 _ALL_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 
 
 def fill_gaps(rows: DataFrame, columns: Sequence[str], period: Sequence[str]) -> DataFrame:
-    """Fill ``columns`` along the order of ``period`` (nulls last) and then the unique ``row_no``."""
+    """Fill ``columns`` in the order of ``period`` (nulls last), then of the unique ``row_no``."""
     blocks = with_blocks(rows, period)
     carries = block_carries(materialize(block_edges(blocks, columns), "edges"), columns)
     filled = apply_carries(fill_within_blocks(blocks, columns), lookup(carries), columns)

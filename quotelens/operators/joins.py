@@ -53,8 +53,8 @@ def join_dimension(
     """Left or inner join of facts to a dimension that grows with the data.
 
     A small dimension is broadcast. Otherwise the facts of each frequent key are spread over the
-    shuffle partitions by a hash of ``spread_by``, and only the dimension rows of those keys are
-    repeated to meet them. Facts with a null key meet nothing, so they may go anywhere.
+    shuffle partitions by a hash of the expressions ``spread_by``, and only the dimension rows of
+    those keys are repeated to meet them. Facts with a null key meet nothing and may go anywhere.
 
     Finding the frequent keys takes a pass over the key column. If the facts are costly to compute,
     name the stored table that they come from as ``origin``, and the pass reads that instead.
@@ -66,7 +66,7 @@ def join_dimension(
     partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     is_hot = F.col(key).isin(frequent)
     salts = F.when(is_hot, min(_SALTS_PER_PARTITION * partitions, _MAX_SALTS)).otherwise(1)
-    draw = F.hash(*spread_by)
+    draw = F.hash(*map(F.expr, spread_by))
     salt = F.when(F.col(key).isNull(), draw).otherwise(F.pmod(draw, salts))
     spread = facts.withColumn("_salt", salt)
     repeated = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))

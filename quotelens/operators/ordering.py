@@ -27,7 +27,10 @@ def ordered_slices(frame: DataFrame, order: Sequence[str]) -> DataFrame:
 
 
 def number_rows(frame: DataFrame, order: Sequence[str], name: str) -> DataFrame:
-    """Number all rows from 1, without gaps, along a unique ``order``."""
+    """Number all rows from 1, without gaps, along a unique ``order``.
+
+    Only the sizes of the slices are added up in one task and broadcast.
+    """
     slices = ordered_slices(frame, order)
     sizes = aggregate(slices, ["_slice"], size="count(*)", first_place="min(_place)")
     shifts = sizes.selectExpr(

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quotelens.config import OVERPRICE_THRESHOLD, CostModel
+from quotelens.functions.frames import null_non_finite
 from quotelens.operators import expectations
 from quotelens.operators.enrichment import ATTRIBUTE_COLUMNS, enrich
 from quotelens.operators.features import with_calendar, with_order_value
@@ -127,7 +128,7 @@ def supplier_benchmark_gaps(
 
 
 def _raw_with(spark: SparkSession, data_dir: str, *tables: str) -> DataFrame:
-    raw = read_table(spark, data_dir, "supplier_quotes")
+    raw = null_non_finite(read_table(spark, data_dir, "supplier_quotes"))
     return enrich(raw, **read_tables(spark, data_dir, *tables))
 
 

@@ -58,9 +58,17 @@ def parse_quote_lines(lines: DataFrame) -> DataFrame:
 
 
 def coerce_numbers(quotes: DataFrame) -> DataFrame:
-    """Type the numeric quote columns of a table that holds them as text."""
-    numbers = {name: kind for name, kind in QUOTE_FIELDS.items() if kind in _PARSERS}
-    return derive(quotes, **{name: _PARSERS[kind](name) for name, kind in numbers.items()})
+    """Type the numeric quote columns of a table that holds them as text.
+
+    The columns of one type share one lambda. Spelt out per column, the parsers would become a
+    generated method too large for the JVM to compile.
+    """
+    for kind, parse in _PARSERS.items():
+        names = [name for name in QUOTE_COLUMNS if QUOTE_FIELDS[name] == kind]
+        numbers = f"transform(array({', '.join(names)}), text -> {parse('text')})"
+        columns = {name: f"_numbers[{position}]" for position, name in enumerate(names)}
+        quotes = derive(derive(quotes, _numbers=numbers), **columns).drop("_numbers")
+    return quotes
 
 
 def accepted_quotes(parsed: DataFrame) -> DataFrame:

@@ -50,5 +50,5 @@ def small_data() -> str:
 
 @pytest.fixture(scope="session")
 def medium_data() -> str:
-    """Enough quotes to judge a model by."""
+    """Enough quotes to measure the accuracy of a model."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")

@@ -77,8 +77,8 @@ class TestSplitAndEncoding:
     def test_odd_levels_get_slots_and_unseen_ones_do_not(self, spark):
         regions = ["", "null", "Ａ", "\U0001f697", None]
         encoding = fit_encoding(quotes(spark, [{"region": region} for region in regions[::-1]]))
-        fresh = quotes(spark, [{"region": name, "order_volume": 1003} for name in [*regions, "new"]])
-        encoded = encoding.transformer.transform(fresh).select("row_no", "features")
+        fresh = [{"region": name, "order_volume": 1003} for name in [*regions, "new"]]
+        encoded = encoding.transformer.transform(quotes(spark, fresh)).select("row_no", "features")
         vectors = np.array([vector.toArray() for vector in column(encoded, "features")])
         assert encoding.slot_names[3:8] == [f"cat__region_{name}" for name in [*regions[:4], "nan"]]
         np.testing.assert_array_equal(vectors[:, 3:8], np.eye(6, 5))
