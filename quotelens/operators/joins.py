@@ -11,7 +11,7 @@ from quotelens.functions.frames import aggregate
 from quotelens.session import materialize
 
 SMALL_TABLE_SETTING = "spark.quotelens.smallTableBytes"
-DEFAULT_SMALL_TABLE_BYTES = 16 * 1024 * 1024
+DEFAULT_SMALL_TABLE_BYTES = 10 * 1024 * 1024
 
 # A key is salted if it may hold this share of the rows, which at most 1 / share keys can do.
 HOT_KEY_SHARE = 0.001

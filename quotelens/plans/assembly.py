@@ -1,4 +1,4 @@
-"""Stage 2: publish the supplier dimension and the quote fact table."""
+"""Publish the star schema: the supplier dimension (stage 2) and, on demand, the quote facts."""
 
 from __future__ import annotations
 

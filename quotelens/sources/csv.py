@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from quotelens.sources.filesystem import replacing
+
 _DIALECT = {
     "header": True,
     "quote": '"',
@@ -22,7 +24,7 @@ _DIALECT = {
 
 def write_csv(frame: DataFrame, folder: str) -> None:
     """Replace a folder of CSV files. If ``frame`` is sorted, the files are in name order."""
-    frame.write.mode("overwrite").options(**_DIALECT).csv(folder)
+    replacing(frame).options(**_DIALECT).csv(folder)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

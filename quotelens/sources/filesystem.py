@@ -1,11 +1,11 @@
-"""Small files and folder listings, through the session's Hadoop file systems."""
+"""Small files, folder listings and commit markers, through the session's Hadoop file systems."""
 
 from __future__ import annotations
 
 import json
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -14,8 +14,17 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
+def replacing(frame: DataFrame) -> DataFrameWriter:
+    """A writer that replaces a whole table and marks its end, whatever the cluster's defaults."""
+    return (
+        frame.write.mode("overwrite")
+        .option("partitionOverwriteMode", "static")
+        .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+    )
+
+
 def is_committed(spark: SparkSession, folder: str) -> bool:
-    """Whether a Spark write to ``folder`` ran to its end."""
+    """Whether a ``replacing`` write to ``folder`` ran to its end."""
     return exists(spark, f"{folder}/_SUCCESS")
 
 

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from quotelens import schemas
 from quotelens.session import scratch_path
 from quotelens.sources.csv import read_csv, write_csv
-from quotelens.sources.filesystem import is_committed
+from quotelens.sources.filesystem import is_committed, replacing
 
 
 @dataclass(frozen=True)
@@ -86,8 +86,7 @@ class OutputFolder:
         if layout.format == "csv":
             write_csv(frame, self.path(name))
         else:
-            writer = frame.write.mode("overwrite").option("partitionOverwriteMode", "static")
-            writer.save(self.path(name), layout.format, partitionBy=layout.partition_by)
+            replacing(frame).save(self.path(name), layout.format, partitionBy=layout.partition_by)
 
     def read(self, name: str) -> DataFrame:
         """A published table, with its columns in the declared order."""

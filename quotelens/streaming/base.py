@@ -63,7 +63,8 @@ class InboxJob(ABC):
     def replay(self, history: DataFrame, n_deliveries: int = 3) -> DataFrame:
         """Feed a stored table through the job in order of arrival, and return the final table.
 
-        Each delivery gets its own start and stop, as it would under a scheduler.
+        Each delivery gets its own start and stop, as it would under a scheduler. A table that is
+        replayed twice counts twice.
         """
         inbox = f"{self.root}/inbox"
         arrival = f"unix_micros({self.arrival_column})"

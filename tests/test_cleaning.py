@@ -6,9 +6,10 @@ from datetime import date
 
 from quotelens.operators.cleaning import index_donors, rejections
 from quotelens.operators.duplicates import audit_duplicates
-from quotelens.plans.preparation import publish_processed
+from quotelens.plans.preparation import QuoteLog, publish_processed
 from quotelens.sources.outputs import OutputFolder
 from tests.builders import catalogues, column, quote_log, quotes
+from tests.comparing import assert_same_rows
 
 
 def test_an_invalid_first_copy_hides_a_valid_later_one(either_spark):
@@ -80,6 +81,19 @@ def test_copies_conflict_only_if_a_value_differs(spark):
     assert audit_duplicates(raw).collect() == [(1, None, 3, 2)]
 
 
+def test_cleaning_a_shuffled_clean_log_changes_nothing(spark, small_data):
+    once = QuoteLog.read(spark, small_data).clean
+    twice = QuoteLog.of(once.repartition(5), small_data).clean
+    assert_same_rows(twice.toArrow(), once.toArrow())
+
+
+def test_every_raw_row_is_either_kept_or_rejected(spark, small_data):
+    log = QuoteLog.read(spark, small_data)
+    rejected = rejections(log.raw, log.components, log.contracts)
+    both = column(log.clean, "row_no") + column(rejected, "row_no")
+    assert sorted(both) == column(log.raw, "row_no")
+
+
 def test_derived_columns(spark):
     processed = quote_log(
         spark,

@@ -12,6 +12,18 @@ from tests.builders import quotes
 from tests.comparing import run_sql
 
 
+@pytest.fixture(scope="module")
+def exact(medium_data):
+    """The processed quotes according to SQL."""
+    return run_sql(PROCESSED_QUOTES, medium_data).to_pandas()
+
+
+def log_log_fit(inputs, price):
+    design = np.column_stack([np.log(inputs), np.ones(len(price))])
+    slopes, (squares,), *_ = np.linalg.lstsq(design, np.log(price))
+    return len(price), *slopes[:4], 1 - squares / len(price) / np.var(np.log(price))
+
+
 def trim(values):
     kept, n_rounds = np.array(values), 0
     while True:
@@ -40,6 +52,14 @@ def test_trimming_goes_on_until_nothing_is_removed(spark, max_prices_per_task):
     assert found["heavy tail"][1] > 1
 
 
+def test_trimmed_benchmarks_of_a_whole_log(spark, medium_data, exact):
+    found = prices.trimmed_price_benchmark(spark, medium_data).collect()
+    groups = exact.groupby(["component_type", "quarter"]).unit_price
+    assert {row[:2]: row[2:] for row in found} == {
+        key: pytest.approx(trim(values)) for key, values in groups
+    }
+
+
 def test_elasticities_equal_least_squares_or_are_null(spark):
     draw = np.random.default_rng(6)
     inputs = np.column_stack([draw.uniform(70, 130, (200, 3)), draw.integers(1, 5000, 200)])
@@ -59,16 +79,23 @@ def test_elasticities_equal_least_squares_or_are_null(spark):
     changes = [row | {"component_type": name} for name, rows in groups.items() for row in rows]
     fits = {row[0]: row[1:] for row in elasticities(quotes(spark, changes)).collect()}
 
-    design = np.column_stack([np.log(inputs), np.ones(200)])
-    slopes, (squares,), *_ = np.linalg.lstsq(design, np.log(price))
-    r2 = 1 - squares / 200 / np.log(price).var()
-    assert fits["sound"] == pytest.approx((200, *slopes[:4], r2))
+    assert fits["sound"] == pytest.approx(log_log_fit(inputs, price))
     assert fits["constant price"] == pytest.approx((200, 0, 0, 0, 0, None))
     assert fits["five quotes"][-1] == pytest.approx(1)
     for name in ("constant index", "collinear", "four quotes"):
         assert fits[name][1:] == (None,) * 5, name
 
 
+def test_elasticities_of_a_whole_log(spark, medium_data, exact):
+    found = prices.price_elasticities(spark, medium_data).collect()
+    inputs = list(ELASTICITIES.values())
+    usable = exact[exact.unit_price > 0.01].dropna(subset=inputs)
+    assert {row[0]: row[1:] for row in found} == {
+        component: pytest.approx(log_log_fit(rows[inputs], rows.unit_price))
+        for component, rows in usable.groupby("component_type")
+    }
+
+
 def test_bands_agree_with_resampling(spark):
     draw = np.random.default_rng(7)
     x = draw.uniform(70, 110, 1500)
@@ -89,23 +116,35 @@ def test_bands_agree_with_resampling(spark):
     assert (abs(bands.band_high - high) < 0.25 * lines.std(axis=0)).all()
 
 
+def test_bands_of_a_whole_log_have_the_width_that_the_residuals_imply(spark, medium_data, exact):
+    bands = prices.material_sensitivity_bands(spark, medium_data).toPandas()
+    assert len(bands) == 100 * exact.component_type.nunique()
+    for component, band in bands.groupby("component_type"):
+        rows = exact[exact.component_type == component]
+        x, y = rows.raw_material_index.to_numpy(), rows.unit_price.to_numpy()
+        influence = np.vander(band.raw_material_index, 2) @ np.linalg.pinv(np.vander(x, 2))
+        residuals = y - np.polyval(np.polyfit(x, y, 1), x)
+        margin = 1.96 * np.linalg.norm(influence * residuals, axis=1)
+        np.testing.assert_allclose(band.band_low, influence @ y - margin)
+        np.testing.assert_allclose(band.band_high, influence @ y + margin)
+
+
 def assert_near_quantile(values, estimate, probability, rank_error):
     assert values.min() <= estimate <= values.max()
     assert (values < estimate).sum() <= (probability + rank_error) * len(values) + 1
     assert (values > estimate).sum() <= (1 - probability + rank_error) * len(values) + 1
 
 
-def test_sketched_medians_are_close_and_shared_by_a_components_quotes(spark, medium_data):
+def test_sketched_medians_are_close_and_shared_by_a_components_quotes(spark, medium_data, exact):
     ratios = prices.approx_price_ratio(spark, medium_data).toArrow().to_pandas()
-    assert len(ratios) == run_sql(PROCESSED_QUOTES, medium_data).num_rows
+    assert len(ratios) == len(exact)
     assert ratios.price_ratio.equals((ratios.unit_price / ratios.approx_median).round(4))
     for _, group in ratios.groupby("component_type"):
         (median,) = group.approx_median.unique()
         assert_near_quantile(group.unit_price, median, 0.5, rank_error=0.001)
 
 
-def test_sketched_market_profile_is_close(spark, medium_data):
-    exact = run_sql(PROCESSED_QUOTES, medium_data).to_pandas()
+def test_sketched_market_profile_is_close(spark, medium_data, exact):
     groups = dict(list(exact.groupby(["component_type", "quarter"])))
     groups |= {(component, "all"): rows for component, rows in exact.groupby("component_type")}
     profile = prices.approx_market_profile(spark, medium_data).collect()
