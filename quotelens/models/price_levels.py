@@ -20,6 +20,7 @@ from quotelens.functions.numeric import double
 from quotelens.operators.cleaning import PRICE_FLOOR
 from quotelens.operators.joins import measured_lookup
 from quotelens.session import materialize
+from quotelens.sizing import partitions_for
 
 _CELL = ["component_type", "date"]
 _OF_SUPPLIER = "OVER (PARTITION BY supplier_id)"
@@ -37,8 +38,10 @@ def price_levels(quotes: DataFrame) -> DataFrame:
     Peers are all suppliers that are linked through shared cells. Over their quotes, the supplier
     effects average zero.
     """
-    links = _links(quotes)
-    by_supplier = links.repartition("supplier_id").sortWithinPartitions("supplier_id").persist()
+    pairs = _supplier_cells(quotes)
+    links = _number_cells(pairs)
+    by_supplier = links.repartition(partitions_for(pairs), "supplier_id")
+    by_supplier = by_supplier.sortWithinPartitions("supplier_id").persist()
     try:
         effects = _cell_effects(by_supplier)
     finally:
@@ -51,13 +54,17 @@ def price_levels(quotes: DataFrame) -> DataFrame:
     )
 
 
-def _links(quotes: DataFrame) -> DataFrame:
-    """One row per supplier and ``cell`` number, so no supplier has more rows than cells exist."""
+def _supplier_cells(quotes: DataFrame) -> DataFrame:
+    """One row per supplier and cell, so no supplier has more rows than there are cells."""
     usable = quotes.where(f"date IS NOT NULL AND unit_price > {double(PRICE_FLOOR)}")
     pairs = aggregate(
         usable, ["supplier_id", *_CELL], n="count(*)", log_price="avg(ln(unit_price))"
     )
-    pairs = materialize(pairs, "links")
+    return materialize(pairs, "links")
+
+
+def _number_cells(pairs: DataFrame) -> DataFrame:
+    """Replace component and month by a ``cell`` number from 0."""
     number = f"row_number() OVER (ORDER BY {', '.join(_CELL)}) - 1"
     cells = derive(pairs.select(*_CELL).distinct(), cell=number)
     return pairs.join(measured_lookup(cells), _CELL).drop(*_CELL)

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotelens.functions.frames import aggregate, derive, null_non_finite
-from quotelens.operators.joins import is_small
 from quotelens.operators.ordering import best_per_group
 from quotelens.schemas import QUOTE_COLUMNS
 from quotelens.session import materialize
+from quotelens.sizing import is_small
 
 # In a log of more than this many small tables, the repeated ids are not expected to fit in one.
 _LISTABLE_LOG_SIZE = 64

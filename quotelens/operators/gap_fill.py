@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotelens.functions.frames import aggregate, derive
-from quotelens.operators.joins import is_small, lookup
+from quotelens.operators.joins import lookup
 from quotelens.operators.ordering import ordered_slices
 from quotelens.session import materialize
+from quotelens.sizing import is_small
 
 BLOCK_KEY = ["_stretch", "_period"]
 

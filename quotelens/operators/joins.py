@@ -9,9 +9,7 @@ from pyspark.sql import functions as F
 
 from quotelens.functions.frames import aggregate
 from quotelens.session import materialize
-
-SMALL_TABLE_SETTING = "spark.quotelens.smallTableBytes"
-DEFAULT_SMALL_TABLE_BYTES = 10 * 1024 * 1024
+from quotelens.sizing import SHUFFLE_PARTITIONS_SETTING, is_small
 
 # A key is salted if it may hold this share of the rows, which at most 1 / share keys can do.
 HOT_KEY_SHARE = 0.001
@@ -21,17 +19,6 @@ _SALTS_PER_PARTITION = 32
 _MAX_SALTS = 8192
 
 
-def is_small(frame: DataFrame, times: int = 1) -> bool:
-    """Whether ``frame`` is known to be within ``times`` the small-table limit.
-
-    This runs no job. It uses the planner's estimate, which starts from the size of the files
-    read and gives no credit for filters or grouping; an unknown size counts as large.
-    """
-    limit = int(frame.sparkSession.conf.get(SMALL_TABLE_SETTING, str(DEFAULT_SMALL_TABLE_BYTES)))
-    estimate = frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(estimate)) <= times * limit
-
-
 def lookup(frame: DataFrame) -> DataFrame:
     """Mark a join side for broadcast if it is small; otherwise leave the join to the planner."""
     return F.broadcast(frame) if is_small(frame) else frame
@@ -63,7 +50,7 @@ def join_dimension(
         return facts.join(F.broadcast(dimension), key, how)
     keys = (facts if origin is None else origin).select(key).dropna()
     frequent = keys.stat.freqItems([key], HOT_KEY_SHARE).first()[0]
-    partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = int(facts.sparkSession.conf.get(SHUFFLE_PARTITIONS_SETTING))
     is_hot = F.col(key).isin(frequent)
     salts = F.when(is_hot, min(_SALTS_PER_PARTITION * partitions, _MAX_SALTS)).otherwise(1)
     draw = F.hash(*map(F.expr, spread_by))

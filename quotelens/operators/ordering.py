@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotelens.functions.frames import aggregate, derive
-from quotelens.operators.joins import is_small, with_totals
+from quotelens.operators.joins import with_totals
 from quotelens.session import materialize
+from quotelens.sizing import is_small
 
 
 def ordered_slices(frame: DataFrame, order: Sequence[str]) -> DataFrame:

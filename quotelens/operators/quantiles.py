@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame
 
 from quotelens.functions.frames import aggregate, derive
 from quotelens.functions.numeric import double
-from quotelens.operators.joins import is_small, lookup
+from quotelens.operators.joins import lookup
 from quotelens.session import materialize
+from quotelens.sizing import is_small
 
 QUARTILES = {"q1": 0.25, "median_price": 0.5, "q3": 0.75}
 

@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +11,8 @@ from pyspark.sql.types import StructType
 
 from quotelens.operators.ordering import consecutive_parts
 from quotelens.schemas import INPUT_TABLES
+from quotelens.session import temporary_settings
+from quotelens.sizing import SHUFFLE_PARTITIONS_SETTING, partitions_for
 
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -46,8 +46,17 @@ class InboxJob(ABC):
     def read(self) -> DataFrame:
         """The stored table as of the last finished micro-batch."""
 
-    def start(self, inbox: str, interval: str | None = None) -> StreamingQuery:
-        """Go on from the checkpoint: every ``interval``, or without one until the inbox is read."""
+    def start(
+        self, inbox: str, interval: str | None = None, partitions: int | None = None
+    ) -> StreamingQuery:
+        """Go on from the checkpoint: every ``interval``, or without one until the inbox is read.
+
+        The first start fixes the number of ``partitions`` of the state, by default the session's.
+        State is never evicted, so it is kept on disk unless the session names a store of its own.
+        """
+        settings = {_STATE_STORE_SETTING: self.spark.conf.get(_STATE_STORE_SETTING, _ROCKSDB)}
+        if partitions:
+            settings[SHUFFLE_PARTITIONS_SETTING] = str(partitions)
         schema = StructType([INPUT_TABLES[self.source_table][name] for name in self.columns])
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = (
@@ -57,7 +66,7 @@ class InboxJob(ABC):
             .foreachBatch(self.store)
             .trigger(**trigger)
         )
-        with _state_on_disk(self.spark):
+        with temporary_settings(self.spark, settings):
             return writer.start()
 
     def replay(self, history: DataFrame, n_deliveries: int = 3) -> DataFrame:
@@ -70,18 +79,5 @@ class InboxJob(ABC):
         arrival = f"unix_micros({self.arrival_column})"
         for delivery in consecutive_parts(history, arrival, n_deliveries):
             delivery.selectExpr(*self.columns).write.mode("append").parquet(inbox)
-            self.start(inbox).awaitTermination()
+            self.start(inbox, partitions=partitions_for(history)).awaitTermination()
         return self.read()
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """State that is never evicted must not live on the heap, unless the session asks for that."""
-    if spark.conf.get(_STATE_STORE_SETTING, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE_SETTING, _ROCKSDB)
-    try:
-        yield
-    finally:
-        spark.conf.unset(_STATE_STORE_SETTING)

@@ -7,8 +7,8 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
-from quotelens.operators.joins import SMALL_TABLE_SETTING
 from quotelens.session import build_session
+from quotelens.sizing import SMALL_TABLE_SETTING
 
 pytest.register_assert_rewrite("tests.comparing")
 

@@ -6,8 +6,9 @@ import pytest
 
 from quotelens.operators.duplicates import first_copies
 from quotelens.operators.gap_fill import BLOCK_BITS, BLOCK_KEY, with_blocks
-from quotelens.operators.joins import is_small, lookup
+from quotelens.operators.joins import lookup
 from quotelens.queries import benchmarks, catalogue, suppliers
+from quotelens.sizing import is_small, partitions_for
 from quotelens.sources.inputs import read_table
 
 
@@ -35,6 +36,13 @@ def test_only_tables_of_a_known_small_size_are_broadcast(spark, small_data):
     assert not is_small(huge.groupBy("id").count()) and lookup(huge) is huge
 
 
+def test_only_a_large_table_gets_all_shuffle_partitions(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "20000")
+    assert partitions_for(session.range(100)) == spark.sparkContext.defaultParallelism
+    assert partitions_for(session.range(10**12)) == 20_000
+
+
 def test_enrichment_shuffles_only_once_the_master_data_is_large(
     spark, spark_at_scale, small_data, plan_of
 ):

@@ -80,6 +80,15 @@ def test_a_revision_years_late_updates_its_month(spark, tmp_path):
     ]
 
 
+def test_state_is_kept_on_disk_without_changing_the_session(spark, tmp_path):
+    before = spark.conf.getAll
+    downloads(spark, [("tin", "live", "2022-01-05", 1)]).write.parquet(f"{tmp_path}/inbox")
+    MonthlyMeans(spark, str(tmp_path)).start(f"{tmp_path}/inbox", partitions=2).awaitTermination()
+    assert "RocksDB" in (tmp_path / "checkpoint" / "offsets" / "0").read_text()
+    assert len(list((tmp_path / "checkpoint" / "state" / "0").glob("[0-9]"))) == 2
+    assert spark.conf.getAll == before
+
+
 def test_a_replay_has_three_batches_even_if_all_rows_arrived_at_once(spark, tmp_path):
     job = PriceAlerts(spark, str(tmp_path), master_data(spark))
     assert column(job.replay(quotes(spark, [{"unit_price": 150.0}] * 2)), "row_no") == [1, 2]
