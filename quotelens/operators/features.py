@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from quotelens.functions.calendar import month_start, quarter_label
 from quotelens.functions.frames import aggregate, derive
 from quotelens.functions.numeric import rounded
-from quotelens.operators.joins import lookup
+from quotelens.operators.joins import measured_lookup
 from quotelens.operators.quantiles import exact_quantiles
 from quotelens.session import materialize
 
@@ -61,7 +61,7 @@ def estimated_medians(quotes: DataFrame, accuracy: int = 10_000) -> DataFrame:
 
 def with_price_ratio(quotes: DataFrame, medians: DataFrame) -> DataFrame:
     """Add ``median_price`` and the price relative to it, which is comparable across components."""
-    joined = quotes.join(lookup(medians), "component_type", "left")
+    joined = quotes.join(measured_lookup(medians), "component_type", "left")
     return derive(joined, price_ratio_vs_median=rounded("unit_price / median_price", 4))
 
 

@@ -44,7 +44,10 @@ def nulls_last_key(columns: Sequence[str]) -> str:
 def with_blocks(rows: DataFrame, period: Sequence[str]) -> DataFrame:
     """Assign each row to its block: a period, and a stretch of row numbers within it."""
     stretch = f"shiftright(row_no, {BLOCK_BITS})"
-    return derive(rows, _period=nulls_last_key(period), _stretch=stretch)
+    blocks = derive(rows, _period=nulls_last_key(period), _stretch=stretch)
+    # Stored summaries have nullable fields. Unless the rows' key has them too, the join casts it
+    # and shuffles the rows a second time.
+    return derive(blocks, _period=f"cast(_period AS {dict(blocks.dtypes)['_period']})")
 
 
 def fill_within_blocks(blocks: DataFrame, columns: Sequence[str]) -> DataFrame:

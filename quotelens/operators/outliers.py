@@ -32,7 +32,7 @@ _FINAL_FENCES = (
 def outlying_quotes(quotes: DataFrame) -> DataFrame:
     """The quotes outside their component's fences, with the ``side`` and the ``fence`` passed."""
     quartiles = exact_quantiles(quotes, ["component_type"], "unit_price", q1=0.25, q3=0.75)
-    fenced = quotes.join(lookup(derive(quartiles, **FENCES)), "component_type")
+    fenced = quotes.join(measured_lookup(derive(quartiles, **FENCES)), "component_type")
     return derive(
         fenced.where("unit_price NOT BETWEEN low_fence AND high_fence"),
         side="IF(unit_price < low_fence, 'low', 'high')",

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from quotelens.functions.frames import aggregate, derive
 from quotelens.functions.numeric import finite, rounded
-from quotelens.operators.joins import lookup
+from quotelens.operators.joins import measured_lookup
 from quotelens.operators.ordering import number_within
 from quotelens.operators.outliers import FENCES
 from quotelens.operators.quantiles import (
@@ -57,7 +57,7 @@ def price_boxes(quotes: DataFrame) -> DataFrame:
     counts = materialize(value_counts(quotes, component, "unit_price"), "value-counts")
     fences = derive(quantiles_of_counts(counts, component, **QUARTILES), **FENCES)
     boxes = aggregate(
-        counts.join(lookup(fences), component),
+        counts.join(measured_lookup(fences), component),
         component,
         n_quotes="sum(n)",
         **{name: f"max({name})" for name in QUARTILES},

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import logging
+import time
 import uuid
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
@@ -135,11 +136,7 @@ def run_stages(
         if is_complete and not redo and _read_receipt(output, stage.number).get("basis") == basis:
             logger.info("Stage %d (%s) is already finished", stage.number, stage.name)
             continue
-        logger.info("Stage %d (%s) starts", stage.number, stage.name)
-        receipt = _receipt_path(output, stage.number)
-        write_json(spark, receipt, {})
-        stage.run(output, config)
-        write_json(spark, receipt, {"run_id": uuid.uuid4().hex, "basis": basis})
+        _execute(stage, output, config, basis)
         executed.append(stage.number)
     return executed
 
@@ -150,6 +147,22 @@ def stage_tables(output: OutputFolder) -> DataFrame:
     return table_sizes(output, tables, "stage").drop("n_columns")
 
 
+def stage_seconds(output: OutputFolder) -> dict[str, float | None]:
+    """How long each stage took, by name; None for one that is not finished."""
+    return {stage.name: _read_receipt(output, stage.number).get("seconds") for stage in STAGES}
+
+
+def _execute(stage: Stage, output: OutputFolder, config: RunConfig, basis: dict) -> None:
+    """The old receipt is emptied first, so that a stage that breaks off has none."""
+    logger.info("Stage %d (%s) starts", stage.number, stage.name)
+    path = _receipt_path(output, stage.number)
+    write_json(output.spark, path, {})
+    started = time.monotonic()
+    stage.run(output, config)
+    seconds = round(time.monotonic() - started, 1)
+    write_json(output.spark, path, {"run_id": uuid.uuid4().hex, "basis": basis, "seconds": seconds})
+
+
 def _receipt_path(output: OutputFolder, number: int) -> str:
     return output.path(f"receipts/stage_{number}.json")
 

@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from quotelens.operators.cleaning import fill_indices
 from quotelens.operators.duplicates import first_copies
 from quotelens.operators.gap_fill import BLOCK_BITS, BLOCK_KEY, with_blocks
 from quotelens.operators.joins import lookup
@@ -75,6 +76,13 @@ def test_a_narrow_report_reads_only_its_columns(either_spark, small_data, plan_o
     }
 
 
+def test_filling_gaps_shuffles_the_quotes_once(spark_at_scale, small_data, plan_of):
+    plan = plan_of(fill_indices(read_table(spark_at_scale, small_data, "supplier_quotes")))
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)
+    assert "SortMergeJoin" in plan
+    assert sum("unit_price" in columns for columns in shuffled) == 1
+
+
 def test_a_single_huge_month_is_cut_into_bounded_blocks(spark):
     one_month = spark.range(200_000).selectExpr("id AS row_no", "1 AS month")
     sizes = with_blocks(one_month, ["month"]).groupBy(*BLOCK_KEY).count()

@@ -1,5 +1,6 @@
 """The shared scratch space, and jobs that run side by side."""
 
+from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
@@ -21,6 +22,12 @@ def test_intermediate_tables_go_below_the_configured_folder(spark, tmp_path):
     assert all(str(tmp_path) in file for file in stored.inputFiles())
 
 
+def test_a_local_session_without_the_setting_gets_a_temporary_folder():
+    context = Mock(master="local[2]", getCheckpointDir=lambda: None)
+    shared_dir(Mock(sparkContext=context, conf={}))
+    assert Path(*context.setCheckpointDir.call_args.args).is_dir()
+
+
 def test_a_cluster_never_gets_a_local_folder():
     context = Mock(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_DIR_SETTING):
