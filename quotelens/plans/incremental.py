@@ -94,10 +94,15 @@ class IncrementalQuotes:
         return _store_version(self._medians, batch, medians, _COMPONENT)
 
     def _affected_rows(self, batch: int, carries: DataFrame, medians: DataFrame) -> DataFrame:
-        """The batch's own rows, and the older ones whose median or borrowed reading moved."""
+        """The batch's own rows, and the older ones whose median or borrowed reading moved.
+
+        Only rows with a gap meet the carries, which in a long history are too many to broadcast.
+        """
         valid = self._keep_valid(self._ledger.read(_up_to(batch)))
-        gaps = derive(valid, **{f"_lacks_{name}": f"{name} IS NULL" for name in INDEX_COLUMNS})
-        clean = gap_fill.apply_carries(gaps, lookup(carries), INDEX_COLUMNS)
+        lacks = {f"_lacks_{name}": f"{name} IS NULL" for name in INDEX_COLUMNS}
+        gaps = derive(valid, **lacks).where(" OR ".join(lacks))
+        filled = gap_fill.apply_carries(gaps, lookup(carries), INDEX_COLUMNS)
+        clean = filled.unionByName(valid.dropna(subset=INDEX_COLUMNS), allowMissingColumns=True)
         reasons = [f"batch = {batch}", "median_price_moved"]
         reasons += [f"(_lacks_{name} AND _carry_{name}_moved)" for name in INDEX_COLUMNS]
         affected = with_features(clean, medians).where(" OR ".join(reasons))
