@@ -57,7 +57,7 @@ _PERSONAL = {
 # Formats that are personal data only after a word that says so.
 _AMBIGUOUS = {
     "email": ("~~~~.~~~~~~ at ~~~~~~.com (~~~~)",),
-    "card": ("4### #### #### ####",),
+    "card": ("#### #### #### ####", "####-####-####-####", "################"),
     "phone": ("N#########", "0N#########", "N## ### ###", "N## ### ####"),
 }
 
@@ -66,7 +66,17 @@ _AMBIGUOUS = {
 _HARMLESS = {
     "email": ("~~~~ at N.## (~~~)", "~~~~~ @ N#.##", "~~~~~ at ~~~~~~.## (~~~~)", "~~~ @ v#.#.#"),
     "ip": ("1#:3#:4#", "N:#:#", "HH:HH:HH:HH:HH:HH", "N.#.9##.N##", "7##.###.###.###"),
-    "card": ("1############", "20##1#2#1#3#4#", "~H~#############~H", "20##/20##/20##/20##", "9###-####-####-##"),
+    "card": (
+        "1############",
+        "20##1#2#1#3#4#",
+        "###############",
+        "##################",
+        "################ ################",
+        "###-#### ################",
+        "~H~#############~H",
+        "20##/20##/20##/20##",
+        "9###-####-####-##",
+    ),
     "phone": (
         "20##0N1#",
         "1#########",

@@ -58,9 +58,11 @@ def packed_row() -> Column:
 
 def unpack_row(frame: DataFrame, /, **added: Column) -> DataFrame:
     """The columns of ``packed_row`` again. Added ones replace their namesakes or follow."""
+    computed = frame.select("row", *(column.alias(f"new_{name}") for name, column in added.items()))
+    new = {name: computed[f"new_{name}"] for name in added}
     names = frame.schema["row"].dataType.names
-    own = [added.pop(name.lower(), F.col("row")[name]).alias(name) for name in names]
-    return frame.select(*own, *(column.alias(name) for name, column in added.items()))
+    own = [new.pop(name.lower(), computed["row"][name]).alias(name) for name in names]
+    return computed.select(*own, *(column.alias(name) for name, column in new.items()))
 
 
 def vector_norm() -> Column:
