@@ -76,8 +76,12 @@ class MinHashSettings:
 
 
 def inverse_frequency(frequency: np.ndarray, n_texts: int) -> np.ndarray:
-    """The smoothed IDF of a shingle that ``frequency`` of the ``n_texts`` distinct texts hold."""
-    return 1 + np.log((1 + n_texts) / (1 + frequency))
+    """The smoothed IDF of a shingle that ``frequency`` of the ``n_texts`` distinct texts hold.
+
+    A second logarithm damps it. The shingles of a much-copied text are frequent just because it is
+    copied, so with the plain IDF a few edits would outweigh them in the largest groups of all.
+    """
+    return 1 + np.log1p(np.log((1 + n_texts) / (1 + frequency)))
 
 
 def duplicate_classes(docs: DataFrame, settings: MinHashSettings = MinHashSettings()) -> DataFrame:

@@ -27,7 +27,8 @@ def near_duplicate_classes(texts: Mapping[int, str | None], threshold: float = 0
     for number, own in counts.items():
         for shingle in own:
             holders[shingle].append(number)
-    idf = {s: 1 + math.log((1 + len(firsts)) / (1 + len(held))) for s, held in holders.items()}
+    rarity = {s: math.log((1 + len(firsts)) / (1 + len(held))) for s, held in holders.items()}
+    idf = {shingle: 1 + math.log(1 + value) for shingle, value in rarity.items()}
     totals = {number: sum(n * idf[s] for s, n in own.items()) for number, own in counts.items()}
     overlaps = Counter()
     for shingle, held in holders.items():
