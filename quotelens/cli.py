@@ -10,10 +10,11 @@ from collections.abc import Sequence
 from pathlib import Path
 
 from quotelens.config import RunConfig
+from quotelens.plans.acquisition import publish_series_files
 from quotelens.plans.stages import ALL_STAGES, STAGES, run_stages
 from quotelens.queries import catalogue
 from quotelens.session import build_session
-from quotelens.sources.outputs import MissingTableError
+from quotelens.sources.outputs import MissingTableError, OutputFolder
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -52,8 +53,15 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--data-dir", required=True, help="folder of the input tables")
     query.add_argument("--output-dir", help="folder to publish into, for a query that publishes")
     query.add_argument("--files-dir", help="folder of CSV files, for a query that loads files")
+    query.add_argument("--model-dir", help="folder of a training run, for a query that prices")
     query.add_argument("--save", help="new folder in which to store the result as Parquet")
 
+    indices = commands.add_parser("indices", help="build the index tables from series files")
+    indices.set_defaults(command=_indices)
+    indices.add_argument("--download-dir", required=True, help="folder of one CSV file per series")
+    indices.add_argument("--backup-dir", help="folder of files to use where a download failed")
+    indices.add_argument("--output-dir", required=True, help="folder to publish into")
+
     commands.add_parser("list", help="list the queries").set_defaults(command=_list)
     return parser
 
@@ -69,7 +77,7 @@ def _run(arguments: argparse.Namespace) -> None:
 
 def _query(arguments: argparse.Namespace) -> None:
     query = catalogue()[arguments.name]
-    options = _given(arguments, "output_dir", "files_dir")
+    options = _given(arguments, "output_dir", "files_dir", "model_dir")
     if unknown := options.keys() - inspect.signature(query).parameters:
         raise SystemExit(f"{arguments.name} takes no {' or '.join(sorted(unknown))}")
     result = query(build_session(), arguments.data_dir, **options)
@@ -79,6 +87,11 @@ def _query(arguments: argparse.Namespace) -> None:
         result.show()
 
 
+def _indices(arguments: argparse.Namespace) -> None:
+    output = OutputFolder(build_session(), arguments.output_dir)
+    publish_series_files(arguments.download_dir, arguments.backup_dir, output)
+
+
 def _list(_: argparse.Namespace) -> None:
     for name, query in catalogue().items():
         print(f"{name:28} {inspect.getdoc(query).splitlines()[0]}")

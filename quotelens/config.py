@@ -74,7 +74,6 @@ class ModelSettings:
     forest_trees: int = 300
     forest_depth: int = 8
     forest_min_leaf_rows: int = 2
-    forest_shards: int = 10
     boosting_trees: int = 400
     boosting_depth: int = 3
     learning_rate: float = 0.05
@@ -86,13 +85,15 @@ class RunConfig:
     """Everything that a run of the six stages depends on.
 
     ``series_files`` and ``quote_files`` name folders of CSV files to read in place of the tables
-    ``market_series`` and ``supplier_quotes``.
+    ``market_series`` and ``supplier_quotes``. ``backup_series_files`` stands in for the series
+    files that are broken or missing.
     """
 
     data_dir: str
     output_dir: str
     series_files: str | None = None
     quote_files: str | None = None
+    backup_series_files: str | None = None
     window: AnalysisWindow = AnalysisWindow()
     metal_weights: Mapping[str, float] = field(default_factory=METAL_WEIGHTS.copy)
     score_weights: ScoreWeights = ScoreWeights()

@@ -8,7 +8,6 @@ from dataclasses import dataclass
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexerModel, VectorAssembler
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from quotelens.config import ModelSettings
 from quotelens.functions.frames import aggregate, derive
@@ -33,9 +32,7 @@ NUMERIC_FEATURES = [
     "logistics_cost",
     "sustainability_score",
 ]
-
-# MLlib's exact least-squares solver takes up to 4,096 features.
-MAX_LEVELS = 4096 - len(NUMERIC_FEATURES)
+HAS_ALL_NUMBERS = " AND ".join(f"{name} IS NOT NULL" for name in NUMERIC_FEATURES)
 
 logger = logging.getLogger(__name__)
 
@@ -52,8 +49,8 @@ def with_split(quotes: DataFrame, settings: ModelSettings = ModelSettings()) ->
     """
     draw = f"shiftrightunsigned(xxhash64({settings.seed}, row_no), 11) / {double(2**53)}"
     side = f"IF({draw} < {double(settings.test_share)}, 'test', 'train')"
-    complete = " AND ".join(f"{name} IS NOT NULL" for name in NUMERIC_FEATURES)
-    return derive(quotes, is_modelled=complete, split=f"IF({complete}, {side}, 'excluded')")
+    split = f"IF({HAS_ALL_NUMBERS}, {side}, 'excluded')"
+    return derive(quotes, is_modelled=HAS_ALL_NUMBERS, split=split)
 
 
 def model_rows(quotes: DataFrame, settings: ModelSettings = ModelSettings()) -> DataFrame:
@@ -125,10 +122,9 @@ def _indexer(name: str, levels: list[str | None]) -> StringIndexerModel:
 
 
 def _levels(train: DataFrame) -> dict[str, list[str | None]]:
-    distinct = train.unpivot([], CATEGORICAL_FEATURES, "feature", "level").distinct()
-    rows = distinct.orderBy(F.asc_nulls_last("level")).take(MAX_LEVELS + 1)
-    if len(rows) > MAX_LEVELS:
-        raise ValueError(f"The categorical features have more than {MAX_LEVELS} distinct values")
+    """All values of each feature. They are part of the model, as its coefficients are."""
+    rows = train.unpivot([], CATEGORICAL_FEATURES, "feature", "level").distinct().collect()
+    rows.sort(key=lambda row: (row.level is None, row.level or ""))
     return {
         name: [row.level for row in rows if row.feature == name] for name in CATEGORICAL_FEATURES
     }

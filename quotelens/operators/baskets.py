@@ -12,7 +12,7 @@ from quotelens.functions.calendar import months_of
 from quotelens.functions.frames import aggregate, derive
 from quotelens.functions.numeric import finite, rounded
 from quotelens.functions.statistics import pearson, steady_mean
-from quotelens.operators.joins import join_dimension, lookup, measured_lookup
+from quotelens.operators.joins import join_dimension, join_salted, measured_lookup
 from quotelens.operators.ordering import best_per_group
 from quotelens.operators.series import SERIES_KEY, complete_series
 from quotelens.session import materialize
@@ -25,14 +25,16 @@ def choose_sources(baskets: DataFrame, delivered: DataFrame) -> DataFrame:
     without live data moves its whole dataset to the fallback, so an index never mixes feeds.
     """
     live = aggregate(delivered.where("feed = 'live'"), ["series_id"], is_live="true")
-    members = baskets.join(lookup(live), "series_id", "left").fillna({"is_live": False})
+    members = join_dimension(baskets, live, "series_id", "left", spread_by=["dataset"])
+    members = members.fillna({"is_live": False})
     sources = aggregate(members, ["dataset"], source="IF(bool_and(is_live), 'live', 'fallback')")
-    return members.join(sources, "dataset")
+    chosen = join_dimension(members, sources, "dataset", "inner", ["series_id"], origin=baskets)
+    return materialize(chosen, "basket-members")
 
 
 def chosen_observations(observations: DataFrame, baskets: DataFrame) -> DataFrame:
     """The observations behind each dataset, all from the dataset's own source."""
-    members = materialize(choose_sources(baskets, observations), "basket-members")
+    members = choose_sources(baskets, observations)
     # Observations have no key, so copies of one are told apart by the task that read them.
     spread_by = ["date", "value", "spark_partition_id()"]
     joined = join_dimension(observations, members, "series_id", "inner", spread_by)
@@ -44,7 +46,9 @@ def member_months(members: DataFrame, means: DataFrame, window: AnalysisWindow)
     series = complete_series(means, window).withColumnRenamed("feed", "source")
     slots = derive(members, date=f"explode({months_of(window)})")
     # The planner does not count the months that were filled in, and might broadcast the series.
-    joined = slots.join(series.hint("merge"), ["series_id", "source", "date"], "left")
+    joined = join_salted(
+        slots, series.hint("merge"), "series_id", "left", ["dataset"], members, ["source", "date"]
+    )
     return derive(joined, contribution=f"{finite('weight')} * rebased")
 
 
@@ -67,8 +71,9 @@ def describe_baskets(
 ) -> DataFrame:
     """One row per dataset that says where its index came from and how complete it is."""
     sizes = aggregate(means, SERIES_KEY, n="sum(n_observations)")
+    sizes = sizes.withColumnRenamed("feed", "source")
     origins = aggregate(
-        members.join(sizes.withColumnRenamed("feed", "source"), ["series_id", "source"], "left"),
+        join_dimension(members, sizes, "series_id", "left", ["dataset"], also_on=["source"]),
         ["dataset", "source"],
         series_ids="sort_array(collect_list(series_id))",
         failed_series="sort_array(collect_list(IF(is_live, NULL, series_id)))",

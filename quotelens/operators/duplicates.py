@@ -17,16 +17,18 @@ _LISTABLE_LOG_SIZE = 64
 _IS_LATER_COPY = "quote_id <=> _repeated_id AND row_no > _first_row_no"
 
 
-def first_copies(quotes: DataFrame) -> DataFrame:
+def first_copies(quotes: DataFrame, for_several_passes: bool = False) -> DataFrame:
     """Keep the first row of every quote id.
 
     If the repeated ids can be broadcast, the quotes themselves are not shuffled. Otherwise each
-    task sends only its own first copy of an id, so even a flood of copies stays balanced.
+    task sends only its own first copy of an id, so even a flood of copies stays balanced. A result
+    that is meant ``for_several_passes`` is then stored, so that this shuffle runs only once.
     """
     repeats = _broadcast_repeats(quotes)
     if repeats is not None:
         return quotes.join(repeats, F.expr(_IS_LATER_COPY), "left_anti")
-    return best_per_group(quotes, ["quote_id"], "row_no", 1, "_copy").drop("_copy")
+    firsts = best_per_group(quotes, ["quote_id"], "row_no", 1, "_copy").drop("_copy")
+    return materialize(firsts, "first-copies") if for_several_passes else firsts
 
 
 def mark_later_copies(quotes: DataFrame) -> DataFrame:

@@ -1,8 +1,8 @@
 """Fill nulls from the nearest earlier row of a whole table, or else from the nearest later one.
 
-The order is cut into blocks of bounded size. Gaps are filled within each block, and what is left
-at the start of a block takes the value carried over from the blocks before it. The carries come
-from one summary row per block, so a month with a third of all rows is as parallel as any other.
+Only the columns of the order and those to fill are sorted. They are cut into ranges of equal size,
+whatever the row numbers look like, and each range takes one carried value from the ranges before
+it, so a month with a third of all rows is as parallel as any other.
 """
 
 from __future__ import annotations
@@ -13,26 +13,47 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotelens.functions.frames import aggregate, derive
-from quotelens.operators.joins import lookup
 from quotelens.operators.ordering import ordered_slices
 from quotelens.session import materialize
 from quotelens.sizing import is_small
 
-BLOCK_KEY = ["_stretch", "_period"]
-
-# Row numbers are unique, so a block holds at most 2 ** BLOCK_BITS rows.
-BLOCK_BITS = 12
-
 _ROWS_BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 _ALL_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 
 
 def fill_gaps(rows: DataFrame, columns: Sequence[str], period: Sequence[str]) -> DataFrame:
-    """Fill ``columns`` in the order of ``period`` (nulls last), then of the unique ``row_no``."""
-    blocks = with_blocks(rows, period)
-    carries = block_carries(materialize(block_edges(blocks, columns), "edges"), columns)
-    filled = apply_carries(fill_within_blocks(blocks, columns), lookup(carries), columns)
-    return filled.drop(*BLOCK_KEY)
+    """Fill ``columns`` in the order of ``period`` (nulls last), then of the unique ``row_no``.
+
+    The fills are broadcast if they are few. Otherwise only the rows with a gap go to meet them.
+    """
+    has_gap = " OR ".join(f"{name} IS NULL" for name in columns)
+    carries = [f"_carry_{name}" for name in columns]
+    carried = with_carries(rows.select("row_no", *period, *columns), columns, [*period, "row_no"])
+    fills = materialize(carried.where(has_gap).select("row_no", *carries), "fills")
+
+    def apply(part: DataFrame, fills: DataFrame) -> DataFrame:
+        filled = {name: f"coalesce({name}, _carry_{name})" for name in columns}
+        return derive(part.join(fills, "row_no", "left"), **filled).select(*rows.columns)
+
+    if is_small(fills):
+        return apply(rows, F.broadcast(fills))
+    return rows.where(f"NOT ({has_gap})").union(apply(rows.where(has_gap), fills))
+
+
+def fill_within_periods(
+    rows: DataFrame, columns: Sequence[str], period: Sequence[str]
+) -> DataFrame:
+    """Like ``fill_gaps``, but a gap stays unless its own period has an earlier value."""
+    own_period = nulls_last_key(period)
+    tagged = {
+        name: f"IF({name} IS NULL, NULL, struct({own_period} AS period, row_no, {name} AS value))"
+        for name in columns
+    }
+    values = {
+        name: f"IF({name}.period = {own_period} AND {name}.row_no <= row_no, {name}.value, NULL)"
+        for name in columns
+    }
+    return derive(fill_gaps(derive(rows, **tagged), columns, period), **values)
 
 
 def nulls_last_key(columns: Sequence[str]) -> str:
@@ -41,69 +62,44 @@ def nulls_last_key(columns: Sequence[str]) -> str:
     return f"struct({fields})"
 
 
-def with_blocks(rows: DataFrame, period: Sequence[str]) -> DataFrame:
-    """Assign each row to its block: a period, and a stretch of row numbers within it."""
-    stretch = f"shiftright(row_no, {BLOCK_BITS})"
-    blocks = derive(rows, _period=nulls_last_key(period), _stretch=stretch)
-    # Stored summaries have nullable fields. Unless the rows' key has them too, the join casts it
-    # and shuffles the rows a second time.
-    return derive(blocks, _period=f"cast(_period AS {dict(blocks.dtypes)['_period']})")
-
-
-def fill_within_blocks(blocks: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Fill the gaps that have an earlier value in their own block."""
-    so_far = "PARTITION BY _stretch, _period ORDER BY row_no ROWS UNBOUNDED PRECEDING"
-    return derive(blocks, **{name: f"last({name}, true) OVER ({so_far})" for name in columns})
-
-
-def block_edges(blocks: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row per block with the first and the last value of each column."""
-    edges = {}
-    for name in columns:
-        edges[f"_first_{name}"] = _edge("min_by", name, "row_no")
-        edges[f"_last_{name}"] = _edge("max_by", name, "row_no")
-    return aggregate(blocks, BLOCK_KEY, **edges)
-
-
-def block_carries(edges: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Per block, the values ``_carry_<column>`` for its leading gaps, from stored ``block_edges``.
+def with_carries(
+    rows: DataFrame, columns: Sequence[str], order: Sequence[str], first_prefix: str = ""
+) -> DataFrame:
+    """Add ``_carry_<column>``: its last value in an earlier row, or else its first value of all.
 
-    If even the summaries are too many for one task, the same idea is applied to slices of them.
+    ``order`` must be unique. Where a row sums up many, as those of ``edges`` do, its first value
+    is in the column with ``first_prefix`` before its name.
     """
-    if is_small(edges):
-        return edges.selectExpr(*BLOCK_KEY, *_carries(columns, "_period, _stretch"))
-    slices = ordered_slices(edges, ["_period", "_stretch"])
-    slice_edges = aggregate(
-        slices,
-        ["_slice"],
-        **{f"_first_{name}": _edge("min_by", f"_first_{name}", "_place") for name in columns},
-        **{f"_last_{name}": _edge("max_by", f"_last_{name}", "_place") for name in columns},
-    )
-    slice_carries = slice_edges.selectExpr("_slice", *_carries(columns, "_slice"))
+    if is_small(rows):
+        ascending = ", ".join(f"{name} NULLS LAST" for name in order)
+        return derive(rows, **_carries(columns, ascending, first_prefix))
+    slices = ordered_slices(rows, order)
+    per_slice = aggregate(slices, ["_slice"], **edges(columns, "_place", first_prefix))
+    carries = _carries(columns, "_slice", "_first_")
+    from_outside = derive(per_slice, **carries).select("_slice", *carries)
     before = f"PARTITION BY _slice ORDER BY _place {_ROWS_BEFORE}"
-    carries = [
-        f"coalesce(last(_last_{name}, true) OVER ({before}), _carry_{name}) AS _carry_{name}"
+    nearest = {
+        f"_carry_{name}": f"coalesce(last({name}, true) OVER ({before}), _carry_{name})"
         for name in columns
-    ]
-    return slices.join(F.broadcast(slice_carries), "_slice").selectExpr(*BLOCK_KEY, *carries)
+    }
+    joined = slices.join(F.broadcast(from_outside), "_slice")
+    return derive(joined, **nearest).drop("_slice", "_place")
 
 
-def apply_carries(blocks: DataFrame, carries: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Fill the gaps that ``fill_within_blocks`` left. A shuffle join reuses its partitioning."""
-    joined = blocks.join(carries, BLOCK_KEY, "left")
-    filled = derive(joined, **{name: f"coalesce({name}, _carry_{name})" for name in columns})
-    return filled.drop(*(f"_carry_{name}" for name in columns))
+def edges(columns: Sequence[str], position: str, first_prefix: str = "") -> dict[str, str]:
+    """Aggregates: each column's last value under its own name, its first as ``_first_<name>``."""
 
+    def edge(pick: str, value: str) -> str:
+        return f"{pick}({value}, IF({value} IS NULL, NULL, {position}))"
 
-def _edge(pick: str, value: str, position: str) -> str:
-    return f"{pick}({value}, IF({value} IS NULL, NULL, {position}))"
+    firsts = {f"_first_{name}": edge("min_by", first_prefix + name) for name in columns}
+    return firsts | {name: edge("max_by", name) for name in columns}
 
 
-def _carries(columns: Sequence[str], order: str) -> list[str]:
-    return [
-        f"""coalesce(
-            last(_last_{name}, true) OVER (ORDER BY {order} {_ROWS_BEFORE}),
-            first(_first_{name}, true) OVER (ORDER BY {order} {_ALL_ROWS})
-        ) AS _carry_{name}"""
+def _carries(columns: Sequence[str], order: str, first_prefix: str) -> dict[str, str]:
+    return {
+        f"_carry_{name}": f"""coalesce(
+            last({name}, true) OVER (ORDER BY {order} {_ROWS_BEFORE}),
+            first({first_prefix}{name}, true) OVER (ORDER BY {order} {_ALL_ROWS}))"""
         for name in columns
-    ]
+    }

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from quotelens.functions.frames import aggregate
+from quotelens.functions.frames import aggregate, literal_table
 from quotelens.session import materialize
 from quotelens.sizing import SHUFFLE_PARTITIONS_SETTING, is_small
 
-# A key is salted if it may hold this share of the rows, which at most 1 / share keys can do.
+# A key is salted if it holds this share of the rows, which at most 1 / share keys can do.
 HOT_KEY_SHARE = 0.001
 
 # Salts land on partitions by hash, so it takes several per partition to fill them evenly.
@@ -36,28 +38,63 @@ def join_dimension(
     how: str,
     spread_by: Sequence[str],
     origin: DataFrame | None = None,
+    also_on: Sequence[str] = (),
 ) -> DataFrame:
     """Left or inner join of facts to a dimension that grows with the data.
 
-    A small dimension is broadcast. Otherwise the facts of each frequent key are spread over the
-    shuffle partitions by a hash of the expressions ``spread_by``, and only the dimension rows of
-    those keys are repeated to meet them. Facts with a null key meet nothing and may go anywhere.
-
-    Finding the frequent keys takes a pass over the key column. If the facts are costly to compute,
-    name the stored table that they come from as ``origin``, and the pass reads that instead.
+    A small dimension is broadcast; any other is left to ``join_salted``.
     """
     if is_small(dimension):
-        return facts.join(F.broadcast(dimension), key, how)
-    keys = (facts if origin is None else origin).select(key).dropna()
-    frequent = keys.stat.freqItems([key], HOT_KEY_SHARE).first()[0]
-    partitions = int(facts.sparkSession.conf.get(SHUFFLE_PARTITIONS_SETTING))
-    is_hot = F.col(key).isin(frequent)
-    salts = F.when(is_hot, min(_SALTS_PER_PARTITION * partitions, _MAX_SALTS)).otherwise(1)
-    draw = F.hash(*map(F.expr, spread_by))
+        return facts.join(F.broadcast(dimension), [key, *also_on], how)
+    return join_salted(facts, dimension, key, how, spread_by, origin, also_on)
+
+
+def join_salted(
+    facts: DataFrame,
+    dimension: DataFrame,
+    key: str,
+    how: str,
+    spread_by: Sequence[str],
+    origin: DataFrame | None = None,
+    also_on: Sequence[str] = (),
+) -> DataFrame:
+    """Left or inner join on ``key`` and ``also_on`` that stays balanced if a key is hot.
+
+    The facts of a hot key are spread over the shuffle partitions by a hash of the expressions
+    ``spread_by``, and only the dimension rows of such keys are repeated to meet them. Facts with a
+    null key meet nothing and may go anywhere. A small table of facts needs none of this.
+
+    Finding the hot keys takes two passes over the key column. If the facts are costly to compute,
+    name the stored table that they come from as ``origin``, and the passes read that instead.
+    """
+    origin = facts if origin is None else origin
+    if is_small(origin):
+        return facts.join(dimension, [key, *also_on], how)
+    schema = StructType([origin.schema[key]]).add("_salts", "integer")
+    hot = F.broadcast(literal_table(facts.sparkSession, salts_per_key(origin, key).items(), schema))
+    salts, draw = F.coalesce("_salts", F.lit(1)), F.hash(*map(F.expr, spread_by))
     salt = F.when(F.col(key).isNull(), draw).otherwise(F.pmod(draw, salts))
-    spread = facts.withColumn("_salt", salt)
-    repeated = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return spread.join(repeated, [key, "_salt"], how).drop("_salt")
+    spread = facts.join(hot, key, "left").withColumn("_salt", salt).drop("_salts")
+    each_salt = F.explode(F.sequence(F.lit(0), salts - 1))
+    repeated = dimension.join(hot, key, "left").withColumn("_salt", each_salt).drop("_salts")
+    return spread.join(repeated, [key, "_salt", *also_on], how).drop("_salt")
+
+
+def salts_per_key(facts: DataFrame, key: str) -> dict[object, int]:
+    """Into how many parts each hot key is cut, in proportion to its share of the facts.
+
+    A sketch names candidates, among which are cold keys too, and an exact count decides.
+    """
+    candidates = facts.select(key).dropna().stat.freqItems([key], HOT_KEY_SHARE).first()[0]
+    candidate = F.when(F.col(key).isin(candidates), F.col(key))
+    counts = dict(facts.groupBy(candidate).count().collect())
+    total = sum(counts.values())
+    partitions = int(facts.sparkSession.conf.get(SHUFFLE_PARTITIONS_SETTING))
+    return {
+        value: min(math.ceil(_SALTS_PER_PARTITION * partitions * count / total), _MAX_SALTS)
+        for value, count in counts.items()
+        if value is not None and count >= HOT_KEY_SHARE * total
+    }
 
 
 def with_totals(frame: DataFrame, keys: Sequence[str], /, **aggregates: str) -> DataFrame:

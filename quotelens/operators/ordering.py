@@ -41,6 +41,18 @@ def number_rows(frame: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     return numbered.drop("_slice", "_place", "_shift")
 
 
+def running_total(frame: DataFrame, order: Sequence[str], amount: str, name: str) -> DataFrame:
+    """Give each row the sum of the integer column ``amount`` in all rows before it."""
+    slices = ordered_slices(frame, order)
+    earlier = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    shifts = aggregate(slices, ["_slice"], total=f"sum({amount})").selectExpr(
+        "_slice", f"coalesce(sum(total) OVER (ORDER BY _slice {earlier}), 0) AS _shift"
+    )
+    within = f"coalesce(sum({amount}) OVER (PARTITION BY _slice ORDER BY _place {earlier}), 0)"
+    summed = derive(slices.join(F.broadcast(shifts), "_slice"), **{name: f"_shift + {within}"})
+    return summed.drop("_slice", "_place", "_shift")
+
+
 def number_within(
     frame: DataFrame, keys: Sequence[str], order: Sequence[str], name: str
 ) -> DataFrame:
@@ -65,15 +77,19 @@ def best_per_group(
 
 
 def consecutive_parts(frame: DataFrame, position: str, n_parts: int) -> list[DataFrame]:
-    """Split a table into equal ranges of a non-null integer ``position``, in ascending order.
+    """Split a table into equal, ascending ranges of a non-null integer or timestamp column.
 
-    Every row is in exactly one part, and the same table is always split in the same way.
+    Every row is in exactly one part, and the same table is always split in the same way. The
+    parts filter on the column itself, so that a scan can skip what lies outside their range.
     """
-    low, high = aggregate(frame, [], low=f"min({position})", high=f"max({position})").first()
+    is_time = dict(frame.dtypes)[position] == "timestamp"
+    number = f"unix_micros({position})" if is_time else position
+    bound = "timestamp_micros({})" if is_time else "{}"
+    low, high = aggregate(frame, [], low=f"min({number})", high=f"max({number})").first()
     if low is None:
         return [frame] * n_parts
     starts = [low + (high - low + 1) * part // n_parts for part in range(n_parts + 1)]
     return [
-        frame.where(f"{position} >= {start} AND {position} < {end}")
+        frame.where(f"{position} >= {bound.format(start)} AND {position} < {bound.format(end)}")
         for start, end in pairwise(starts)
     ]

@@ -5,8 +5,6 @@ from __future__ import annotations
 import itertools
 from functools import reduce
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from quotelens.functions.frames import aggregate, derive
@@ -24,9 +22,6 @@ _MARGIN = f"({double(FENCE_WIDTH)} * (q3 - q1) + {double(FENCE_TOLERANCE)})"
 FENCES = {"low_fence": f"q1 - {_MARGIN}", "high_fence": f"q3 + {_MARGIN}"}
 
 _GROUP = ["component_type", "quarter"]
-_FINAL_FENCES = (
-    "component_type string, quarter string, n_rounds bigint, low_fence double, high_fence double"
-)
 
 
 def outlying_quotes(quotes: DataFrame) -> DataFrame:
@@ -40,20 +35,15 @@ def outlying_quotes(quotes: DataFrame) -> DataFrame:
     )
 
 
-def trimmed_benchmarks(quotes: DataFrame, max_prices_per_task: int = 2_000_000) -> DataFrame:
+def trimmed_benchmarks(quotes: DataFrame) -> DataFrame:
     """The mean price per component and quarter, after removing outliers until none is left.
 
-    Trimming works on the count of each distinct price. Prices come in cents, so these counts are
-    few however many quotes there are, and each group is trimmed in one task. Should a group have
-    more than ``max_prices_per_task`` distinct prices, every pass runs as a distributed job instead.
+    Trimming works on the count of each distinct price, so the quotes are read only once. Every
+    pass is a distributed job over the counts of the groups that still have outliers.
     """
     dated = quotes.where("quarter IS NOT NULL")
     counts = materialize(value_counts(dated, _GROUP, "unit_price"), "value-counts")
-    sizes = aggregate(counts, _GROUP, n_prices="count(*)")
-    if sizes.where(f"n_prices > {max_prices_per_task}").isEmpty():
-        fences = _fences_per_task(counts)
-    else:
-        fences = _fences_by_passes(counts)
+    fences = _final_fences(counts)
     fenced = derive(
         counts.join(measured_lookup(fences), _GROUP),
         kept="IF(value BETWEEN low_fence AND high_fence, value, NULL)",
@@ -71,32 +61,8 @@ def trimmed_benchmarks(quotes: DataFrame, max_prices_per_task: int = 2_000_000)
     )
 
 
-def _fences_per_task(counts: DataFrame) -> DataFrame:
+def _final_fences(counts: DataFrame) -> DataFrame:
     """Per group, the range of the prices that survive, and how many passes removed some."""
-
-    def trim(group: pa.Table) -> pa.Table:
-        ordered = group.sort_by("value")
-        prices, weights = ordered["value"].to_numpy(), ordered["n"].to_numpy()
-        for n_rounds in itertools.count():
-            reach = np.cumsum(weights)
-            ranks = np.array([0.25, 0.75]) * (reach[-1] - 1)
-            below = prices[np.searchsorted(reach, np.floor(ranks), side="right")]
-            above = prices[np.searchsorted(reach, np.ceil(ranks), side="right")]
-            q1, q3 = below + (above - below) * (ranks - np.floor(ranks))
-            margin = FENCE_WIDTH * (q3 - q1) + FENCE_TOLERANCE
-            inside = (prices >= q1 - margin) & (prices <= q3 + margin)
-            if inside.all():
-                break
-            prices, weights = prices[inside], weights[inside]
-        key = {name: group[name][0].as_py() for name in _GROUP}
-        span = {"n_rounds": n_rounds, "low_fence": prices[0], "high_fence": prices[-1]}
-        return pa.Table.from_pylist([key | span])
-
-    return counts.groupBy(*_GROUP).applyInArrow(trim, _FINAL_FENCES)
-
-
-def _fences_by_passes(counts: DataFrame) -> DataFrame:
-    """Like ``_fences_per_task``. A group leaves the loop with the first pass that spares it."""
     settled = []
     for n_rounds in itertools.count():
         fences = derive(quantiles_of_counts(counts, _GROUP, q1=0.25, q3=0.75), **FENCES)

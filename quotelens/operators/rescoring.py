@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotelens.config import WEIGHT_SUM_TOLERANCE, ScoreWeights
-from quotelens.functions.frames import aggregate, derive
+from quotelens.functions.frames import aggregate, derive, null_non_finite
 from quotelens.functions.numeric import double
 from quotelens.operators.joins import measured_lookup
 from quotelens.operators.ordering import best_per_group
@@ -20,9 +20,6 @@ from quotelens.operators.scorecard import (
 )
 from quotelens.session import materialize
 
-# Scenarios are settings that buyers write by hand, and every supplier is scored under each.
-MAX_SCENARIOS = 10_000
-
 _WEIGHTS = [dimension.weight for dimension in DIMENSIONS]
 _BY_SUPPLIER = ", ".join(SUPPLIER_KEY)
 
@@ -30,20 +27,19 @@ _BY_SUPPLIER = ", ".join(SUPPLIER_KEY)
 def validate_scenarios(proposals: DataFrame) -> tuple[DataFrame, list[str]]:
     """The usable weight sets, and the names of the refused ones.
 
-    Five nulls stand for the default weights. Any other set must be complete and add up to 1.
+    A weight that is not finite counts as null. Five nulls stand for the default weights. Any other
+    set must be complete and add up to 1.
     """
     blank = f"coalesce({', '.join(_WEIGHTS)}) IS NULL"
     defaults = ScoreWeights()
     completed = derive(
-        proposals,
+        null_non_finite(proposals),
         **{name: f"IF({blank}, {double(getattr(defaults, name))}, {name})" for name in _WEIGHTS},
     )
     adds_up = f"abs({' + '.join(_WEIGHTS)} - 1) <= {double(WEIGHT_SUM_TOLERANCE)}"
     checked = derive(completed, is_valid=f"({adds_up}) IS TRUE")
-    verdicts = checked.select("scenario", "is_valid").take(MAX_SCENARIOS + 1)
-    if len(verdicts) > MAX_SCENARIOS:
-        raise ValueError(f"More than {MAX_SCENARIOS} weight scenarios; score them in several runs")
-    refused = sorted(row.scenario for row in verdicts if not row.is_valid)
+    invalid = checked.where("NOT is_valid").select("scenario")
+    refused = sorted(row.scenario for row in invalid.collect())
     return checked.where("is_valid").drop("is_valid"), refused
 
 

@@ -27,7 +27,13 @@ RELIABLE_BUT_EXPENSIVE = "Reliable but Expensive"
 COST_EFFICIENT = "Cost Efficient"
 HIGH_RISK = "High Risk"
 NEEDS_IMPROVEMENT = "Needs Improvement"
+
+PRIORITIZE = "Prioritize for long-term contract"
+DEVELOP = "Develop as strategic partner"
 RENEGOTIATE = "Renegotiate price"
+BACKUP = "Keep as backup supplier"
+MONITOR = "Monitor quality risk"
+REDUCE = "Reduce dependency"
 
 # The categories in the order in which reports show them.
 CATEGORIES = [
@@ -78,6 +84,8 @@ _MEANS = {
     "avg_sustainability_score": "sustainability_score",
 }
 
+SUMMED_MEASURES = (*_MEANS.values(), "final_awarded", "total_order_value")
+
 _PREMIUM = f"(({DELIVERY} >= 62 AND {QUALITY} >= 62) IS TRUE)"
 
 # The sourcing policy as category, condition and action. The first condition that holds decides,
@@ -86,28 +94,28 @@ _POLICY = (
     (
         HIGH_RISK,
         f"({RISK} < 40 AND NOT {_PREMIUM}) OR ({QUALITY} < 38 AND {RISK} < 58)",
-        "'Reduce dependency'",
+        f"'{REDUCE}'",
     ),
     (
         STRATEGIC_PARTNER,
         f"""final_supplier_score >= 72
             AND {COST} >= 50 AND {DELIVERY} >= 50 AND {QUALITY} >= 50 AND {RISK} >= 50""",
-        "'Prioritize for long-term contract'",
+        f"'{PRIORITIZE}'",
     ),
     (
         RELIABLE_BUT_EXPENSIVE,
         f"{_PREMIUM} AND {COST} < 55",
-        f"IF({RISK} < 45, 'Reduce dependency', '{RENEGOTIATE}')",
+        f"IF({RISK} < 45, '{REDUCE}', '{RENEGOTIATE}')",
     ),
     (
         COST_EFFICIENT,
         f"{COST} >= 58 AND {RISK} >= 45",
-        f"IF({QUALITY} >= 50, 'Develop as strategic partner', 'Monitor quality risk')",
+        f"IF({QUALITY} >= 50, '{DEVELOP}', '{MONITOR}')",
     ),
     (
         NEEDS_IMPROVEMENT,
         "true",
-        f"IF({QUALITY} < 50, 'Monitor quality risk', 'Keep as backup supplier')",
+        f"IF({QUALITY} < 50, '{MONITOR}', '{BACKUP}')",
     ),
 )
 
@@ -132,28 +140,34 @@ def roll_up(quotes: DataFrame, pool: Sequence[str] = ()) -> DataFrame:
     Summing per category first keeps the pass over the quotes in Spark's fast fixed-width
     aggregation; the list of categories is then built from the far fewer subtotals.
     """
-    keys = [*pool, *SUPPLIER_KEY]
-    measures = [*_MEANS.values(), "final_awarded"]
-    subtotals = aggregate(
-        quotes.where("supplier_name IS NOT NULL"),
-        [*keys, "component_category"],
-        **{f"sum_{name}": f"sum(double({name}))" for name in measures},
-        **{f"n_{name}": f"count({name})" for name in measures},
-        n_ids="count(quote_id)",
-        spend="sum(total_order_value)",
-    )
+    named = quotes.where("supplier_name IS NOT NULL")
+    keys = [*pool, *SUPPLIER_KEY, "component_category"]
+    return roll_up_subtotals(aggregate(named, keys, **subtotals(SUMMED_MEASURES)), pool)
+
+
+def subtotals(measures: Sequence[str], weight: str = "1") -> dict[str, str]:
+    """Aggregates that can be added up later. A quote counts ``weight`` times, or is taken back."""
+    return {
+        **{f"sum_{name}": f"sum({weight} * double({name}))" for name in measures},
+        **{f"n_{name}": f"sum(IF({name} IS NULL, 0, {weight}))" for name in measures},
+        "n_ids": f"sum(IF(quote_id IS NULL, 0, {weight}))",
+    }
+
+
+def roll_up_subtotals(per_category: DataFrame, pool: Sequence[str] = ()) -> DataFrame:
+    """Like ``roll_up``, from the ``subtotals`` per supplier and component category."""
 
     def mean(name: str) -> str:
         return f"try_divide(sum(sum_{name}), sum(n_{name}))"
 
     return aggregate(
-        subtotals,
-        keys,
+        per_category,
+        [*pool, *SUPPLIER_KEY],
         component_categories_served="concat_ws('; ', sort_array(collect_list(component_category)))",
         **{average: mean(name) for average, name in _MEANS.items()},
         n_quotes="sum(n_ids)",
         awarded_rate=mean("final_awarded"),
-        total_spend="coalesce(sum(spend), 0)",
+        total_spend="IF(sum(n_total_order_value) > 0, sum(sum_total_order_value), 0)",
     )
 
 
@@ -193,7 +207,14 @@ def assess_suppliers(
     quotes: DataFrame, weights: ScoreWeights = ScoreWeights(), pool: Sequence[str] = ()
 ) -> DataFrame:
     """From processed quotes to measures, unrounded scores, the final score and the decision."""
-    scores = with_dimension_scores(roll_up(quotes, pool), pool)
+    return assess_rollup(roll_up(quotes, pool), weights, pool)
+
+
+def assess_rollup(
+    rollup: DataFrame, weights: ScoreWeights = ScoreWeights(), pool: Sequence[str] = ()
+) -> DataFrame:
+    """Like ``assess_suppliers``, from the suppliers' measures."""
+    scores = with_dimension_scores(rollup, pool)
     final = weighted_score({name: double(weight) for name, weight in asdict(weights).items()})
     return with_decisions(derive(scores, final_supplier_score=final))
 

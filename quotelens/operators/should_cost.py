@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from quotelens.config import OVERPRICE_THRESHOLD, CostModel
+from quotelens.config import OVERPRICE_THRESHOLD, AnalysisWindow, CostModel
 from quotelens.functions.frames import aggregate, derive
 from quotelens.functions.numeric import clip, double, rounded
 from quotelens.functions.statistics import error_metrics
@@ -85,23 +85,62 @@ def formula_accuracy(quotes: DataFrame) -> DataFrame:
 
 def attribute_spend(quotes: DataFrame, model: CostModel = CostModel()) -> DataFrame:
     """Per component and quarter, the spend that would vanish with each index back at 100."""
-    factors = market_factors(model)
-    usable = (
-        derive(quotes, **factors)
-        .where("quarter IS NOT NULL AND total_order_value IS NOT NULL")
-        .where(" AND ".join(f"{name} > 0" for name in factors))
-    )
 
     def effect(factor: str) -> str:
         return f"sum(total_order_value * (1 - 1 / ({factor})))"
 
     return aggregate(
-        usable,
+        _with_market_factors(quotes, model),
         ["component_type", "quarter"],
         n_quotes="count(*)",
         spend="sum(total_order_value)",
         material_effect=effect("material_factor"),
         energy_effect=effect("energy_factor"),
         fx_effect=effect("fx_factor"),
-        market_effect=effect(" * ".join(factors)),
+        market_effect=effect("market_factor"),
+    )
+
+
+def bridge_spend(
+    quotes: DataFrame, window: AnalysisWindow = AnalysisWindow(), model: CostModel = CostModel()
+) -> DataFrame:
+    """Per supplier, component and later year of the window: why spend moved from the year before.
+
+    The change splits into volume at the old price, the price move that the markets explain, and
+    the rest. For business that is new or lost, all of it is volume.
+    """
+    years = f"year BETWEEN {window.start.year} AND {window.end.year}"
+    real = quotes.where(f"unit_price > {double(PRICE_FLOOR)} AND {years}")
+    key = ["supplier_id", "component_type", "year"]
+    volume = "sum(double(order_volume))"
+    totals = f"""struct({volume} AS volume, sum(total_order_value) AS spend,
+        sum(total_order_value) / {volume} AS price,
+        sum(order_volume * market_factor) / {volume} AS market)"""
+    yearly = aggregate(_with_market_factors(real, model), key, totals=totals)
+    in_both_roles = yearly.selectExpr(
+        *key[:2], "totals", "stack(2, year, true, year + 1, false) AS (year, is_current)"
     )
+    paired = aggregate(
+        in_both_roles.where(f"{years} AND year > {window.start.year}"),
+        key,
+        old="max(IF(is_current, NULL, totals))",
+        new="max(IF(is_current, totals, NULL))",
+    )
+    moved = "new.market / old.market"
+    return paired.selectExpr(
+        *key,
+        "IF(old IS NULL, 'new', IF(new IS NULL, 'lost', 'continued')) AS status",
+        "coalesce(old.spend, 0) AS previous_spend",
+        "coalesce(new.spend, 0) AS spend",
+        "coalesce((new.volume - old.volume) * old.price, new.spend, -old.spend) AS volume_effect",
+        f"coalesce(new.volume * old.price * ({moved} - 1), 0) AS market_effect",
+        f"coalesce(new.volume * (new.price - old.price * {moved}), 0) AS unexplained_effect",
+    )
+
+
+def _with_market_factors(quotes: DataFrame, model: CostModel) -> DataFrame:
+    """The dated quotes with a value whose three factors are positive, and the factors' product."""
+    factors = market_factors(model)
+    dated = quotes.where("quarter IS NOT NULL AND total_order_value IS NOT NULL")
+    usable = derive(dated, **factors).where(" AND ".join(f"{name} > 0" for name in factors))
+    return derive(usable, market_factor=" * ".join(factors))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -56,19 +58,23 @@ def quote_facts(
 
 
 def possible_quotes(
-    register: DataFrame, market: DataFrame, window: AnalysisWindow = AnalysisWindow()
+    register: DataFrame,
+    market: DataFrame,
+    window: AnalysisWindow = AnalysisWindow(),
+    attributes: Sequence[str] = (),
 ) -> DataFrame:
     """One row per supplier, offered component and month, with that month's indices.
 
-    A supplier that offers nothing keeps its months, with a null component.
+    A supplier that offers nothing keeps its months, with a null component. ``attributes`` names
+    further columns of the register to hand on.
     """
     offers = register.selectExpr(
-        "supplier_id", f"explode_outer({_OFFERED_COMPONENTS}) AS component_type"
+        "supplier_id", *attributes, f"explode_outer({_OFFERED_COMPONENTS}) AS component_type"
     )
     slots = derive(offers, date=f"explode({months_of(window)})")
     months = F.broadcast(market.where(in_window("date", window)))
     return slots.join(months, "date").select(
-        "supplier_id", "component_type", "year", "month", *INDEX_COLUMNS
+        "supplier_id", "component_type", "year", "month", *INDEX_COLUMNS, *attributes
     )
 
 

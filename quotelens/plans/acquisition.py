@@ -23,6 +23,7 @@ from quotelens.operators.series import parse_observations
 from quotelens.session import run_together
 from quotelens.sources.filesystem import write_json
 from quotelens.sources.outputs import OutputFolder
+from quotelens.sources.text_files import read_series_feeds
 
 INDEX_TABLES = tuple(index.table for index in MARKET_INDICES)
 PROVENANCE_FILE = "provenance.json"
@@ -80,16 +81,22 @@ def publish_market(
             partial(publish_countries, countries, output),
         ],
     )
-    record = {
-        "generated_at": _now(),
-        "window_start": window.start,
-        "window_end": window.end,
-        "index_base_date": window.start,
-        "datasets": [*indices, geography],
-    }
-    write_json(output.spark, output.path(PROVENANCE_FILE), record)
-    for dataset in record["datasets"]:
-        logger.info("%(table)s: %(rows)d rows, source %(source)s", dataset)
+    _record_provenance([*indices, geography], output, window)
+
+
+def publish_series_files(
+    download_dir: str,
+    backup_dir: str | None,
+    output: OutputFolder,
+    window: AnalysisWindow = AnalysisWindow(),
+    metal_weights: Mapping[str, float] = METAL_WEIGHTS,
+) -> None:
+    """Write the three index tables and the provenance record from folders of series files.
+
+    An index with a broken or missing download takes all its series from the backup.
+    """
+    downloads = read_series_feeds(output.spark, download_dir, backup_dir)
+    _record_provenance(publish_indices(downloads, output, window, metal_weights), output, window)
 
 
 def read_market(output: OutputFolder) -> DataFrame:
@@ -102,5 +109,18 @@ def publish_basket_manifest(descriptions: DataFrame, output: OutputFolder) -> No
     output.write("basket_manifest", descriptions.withColumn("generated_at", F.lit(_now())))
 
 
+def _record_provenance(datasets: list[dict], output: OutputFolder, window: AnalysisWindow) -> None:
+    record = {
+        "generated_at": _now(),
+        "window_start": window.start,
+        "window_end": window.end,
+        "index_base_date": window.start,
+        "datasets": datasets,
+    }
+    write_json(output.spark, output.path(PROVENANCE_FILE), record)
+    for dataset in datasets:
+        logger.info("%(table)s: %(rows)d rows, source %(source)s", dataset)
+
+
 def _now() -> str:
     return datetime.now(UTC).isoformat(timespec="seconds")

@@ -1,8 +1,9 @@
 """Keep the processed table current batch by batch, so that it always equals a full rebuild.
 
-A new quote can change old rows in two ways: it may fill the leading index gaps of the next month,
-and it may move its component's median. Both follow from small summaries that each batch adds to,
-so the history is scanned for the rows that they affect but never cleaned or sorted again.
+A new quote can change old rows in two ways. It may move its component's median, so rows are stored
+without their price ratio, and a reader joins the current medians. And it may become the reading
+that the leading index gaps of the next month borrow, so those few rows are kept aside, and are
+written again when their reading changes. Of the history, a batch reads only the quote ids.
 """
 
 from __future__ import annotations
@@ -12,28 +13,30 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quotelens.functions.frames import derive
-from quotelens.operators import gap_fill
+from quotelens.functions.frames import aggregate, derive
+from quotelens.operators import features, gap_fill
 from quotelens.operators.cleaning import FILL_PERIOD, clip_values, keep_valid
 from quotelens.operators.duplicates import first_copies
-from quotelens.operators.features import with_features
 from quotelens.operators.joins import lookup, matching, not_matching
 from quotelens.operators.quantiles import quantiles_of_counts, value_counts
 from quotelens.schemas import INDEX_COLUMNS, PROCESSED_COLUMNS, QUOTE_COLUMNS
-from quotelens.session import materialize, run_together
-from quotelens.sources.batch_tables import BatchLog, KeyedTable
+from quotelens.session import materialize, run_together, scratch_scope
+from quotelens.sources.batch_tables import BatchLog, KeyedTable, SummedTable
 
 _COMPONENT = ["component_type"]
+_KEY = ["origin", "source_no"]
+_STORED_COLUMNS = [name for name in PROCESSED_COLUMNS if name != "price_ratio_vs_median"]
+_HAS_GAP = " OR ".join(f"{name} IS NULL" for name in INDEX_COLUMNS)
 
 logger = logging.getLogger(__name__)
 
 
 class IncrementalQuotes:
-    """A processed quote table that takes the history as batch 0 and uploads as later batches.
+    """A processed quote table that takes a history once, and then any number of uploads.
 
-    Within a batch, ``row_no`` gives the order; it must not repeat across uploads. A batch counts
-    as loaded once its upsert, the last of its writes, is complete. After a stop, offer the batches
-    again: the loaded ones are skipped and a half-done one is redone.
+    Uploads come in the order of their ``row_no``. Each batch records the range of numbers that it
+    covers, and counts as loaded once its upsert, the last of its writes, is complete. After a stop,
+    offer the uploads again, cut in any way: what is loaded is skipped and the rest is merged.
     """
 
     def __init__(
@@ -41,87 +44,115 @@ class IncrementalQuotes:
     ) -> None:
         self._spark = spark
         self._keep_valid = partial(keep_valid, components=components, contracts=contracts)
-        self._ledger = BatchLog(spark, f"{root}/first_copies")
-        self._edges = BatchLog(spark, f"{root}/index_edges")
-        self._carries = BatchLog(spark, f"{root}/index_carries")
-        self._prices = BatchLog(spark, f"{root}/price_counts")
+        self._ranges = BatchLog(spark, f"{root}/ranges")
+        self._ids = BatchLog(spark, f"{root}/quote_ids")
+        self._borrowers = BatchLog(spark, f"{root}/leading_gaps")
+        self._months = BatchLog(spark, f"{root}/month_readings")
         self._medians = BatchLog(spark, f"{root}/medians")
-        self._table = KeyedTable(spark, f"{root}/table", key=["origin", "source_no"])
+        self._prices = SummedTable(spark, f"{root}/price_counts", [*_COMPONENT, "value"])
+        self._table = KeyedTable(spark, f"{root}/table", _KEY)
 
     def read(self) -> DataFrame:
         """The processed quotes, each with its ``origin`` and its ``source_no`` there."""
-        return self._table.read()
-
-    def next_batch(self) -> int:
-        """The number of the batch that is due."""
-        last = self._table.last_batch()
-        return 0 if last is None else last + 1
-
-    def load(self, batch: int, quotes: DataFrame) -> bool:
-        """Merge raw quotes in. Returns False, and does nothing, if the batch is already loaded."""
-        due = self.next_batch()
-        if batch < due:
-            logger.info("Batch %d is already loaded", batch)
+        rows = self._table.read()
+        medians = self._medians.read([self._table.last_batch()])
+        return features.with_price_ratio(rows, medians).select(*_KEY, *PROCESSED_COLUMNS)
+
+    def loaded_through(self) -> int | None:
+        """The highest ``row_no`` of the uploads loaded so far, or None before the first."""
+        batch = self._table.last_batch()
+        return self._ranges.read([batch]).first().last_row_no if batch else None
+
+    def load_history(self, quotes: DataFrame) -> bool:
+        """Start the table from a raw log. Returns False, and does nothing, if it is started."""
+        if self._table.last_batch() is not None:
+            logger.info("The history is already loaded")
             return False
-        if batch > due:
-            raise ValueError(f"Batch {due} must be loaded before batch {batch}")
-        added = self._record_unseen(batch, quotes.selectExpr("row_no", *QUOTE_COLUMNS))
-        updates = [partial(step, batch, added) for step in (self._new_carries, self._new_medians)]
-        carries, medians = run_together(self._spark, updates)
-        self._table.upsert(batch, self._affected_rows(batch, carries, medians))
+        self._load(0, quotes)
         return True
 
-    def _record_unseen(self, batch: int, quotes: DataFrame) -> DataFrame:
-        """Store the first copies of new ids, invalid ones too: they hide copies and fill gaps."""
+    def load_uploads(self, quotes: DataFrame) -> bool:
+        """Merge the raw quotes beyond ``loaded_through``. Returns False if there are none."""
+        last_batch, mark = self._table.last_batch(), self.loaded_through()
+        if last_batch is None:
+            raise ValueError("The history must be loaded before any upload")
+        fresh = quotes if mark is None else quotes.where(f"row_no > {mark}")
+        if fresh.isEmpty():
+            logger.info("Nothing to load beyond row %s", mark)
+            return False
+        self._load(last_batch + 1, fresh)
+        return True
+
+    def _load(self, batch: int, quotes: DataFrame) -> None:
+        with scratch_scope(self._spark):
+            added = self._prepare(batch, quotes.selectExpr("row_no", *QUOTE_COLUMNS))
+            valid = self._keep_valid(added)
+            covered = aggregate(quotes, [], first_row_no="min(row_no)", last_row_no="max(row_no)")
+            writes = [
+                partial(self._update_months, batch, added),
+                partial(self._update_medians, batch, valid),
+                partial(self._ranges.write, batch, covered),
+                partial(self._ids.write, batch, added.select("quote_id")),
+                partial(self._borrowers.write, batch, valid.where(_HAS_GAP)),
+            ]
+            months, *_ = run_together(self._spark, writes)
+            settled = derive(valid.where(f"NOT ({_HAS_GAP})"), batch=str(batch))
+            borrowing = self._borrowing_rows(batch, months).select(*settled.columns)
+            self._table.upsert(batch, _as_stored(settled.union(borrowing)))
+
+    def _prepare(self, batch: int, quotes: DataFrame) -> DataFrame:
+        """The first copies of new ids, with the fills that come from their own month.
+
+        Invalid quotes are among them, since they hide later copies and lend their readings.
+        """
         unseen = first_copies(quotes)
         if batch:
-            known = self._ledger.read(_up_to(batch - 1)).select("quote_id")
-            resent = materialize(matching(known, unseen, ["quote_id"]), "resent-ids")
+            known = self._ids.read(list(range(batch))).select("quote_id")
+            resent = materialize(matching(known, quotes, ["quote_id"]), "resent-ids")
             unseen = not_matching(unseen, resent, ["quote_id"])
-        numbered = derive(clip_values(unseen), batch=str(batch))
-        blocks = gap_fill.with_blocks(numbered, [*FILL_PERIOD, "batch"]).drop("batch")
-        return self._ledger.write(batch, gap_fill.fill_within_blocks(blocks, INDEX_COLUMNS))
-
-    def _new_carries(self, batch: int, added: DataFrame) -> DataFrame:
-        self._edges.write(batch, gap_fill.block_edges(added, INDEX_COLUMNS))
-        carries = gap_fill.block_carries(self._edges.read(_up_to(batch)), INDEX_COLUMNS)
-        return _store_version(self._carries, batch, carries, gap_fill.BLOCK_KEY)
-
-    def _new_medians(self, batch: int, added: DataFrame) -> DataFrame:
-        self._prices.write(batch, value_counts(self._keep_valid(added), _COMPONENT, "unit_price"))
-        prices = self._prices.read(_up_to(batch))
-        medians = quantiles_of_counts(prices, _COMPONENT, median_price=0.5)
-        return _store_version(self._medians, batch, medians, _COMPONENT)
-
-    def _affected_rows(self, batch: int, carries: DataFrame, medians: DataFrame) -> DataFrame:
-        """The batch's own rows, and the older ones whose median or borrowed reading moved.
-
-        Only rows with a gap meet the carries, which in a long history are too many to broadcast.
-        """
-        valid = self._keep_valid(self._ledger.read(_up_to(batch)))
-        lacks = {f"_lacks_{name}": f"{name} IS NULL" for name in INDEX_COLUMNS}
-        gaps = derive(valid, **lacks).where(" OR ".join(lacks))
-        filled = gap_fill.apply_carries(gaps, lookup(carries), INDEX_COLUMNS)
-        clean = filled.unionByName(valid.dropna(subset=INDEX_COLUMNS), allowMissingColumns=True)
-        reasons = [f"batch = {batch}", "median_price_moved"]
-        reasons += [f"(_lacks_{name} AND _carry_{name}_moved)" for name in INDEX_COLUMNS]
-        affected = with_features(clean, medians).where(" OR ".join(reasons))
-        return affected.selectExpr(
-            "IF(batch = 0, 'history', 'upload') AS origin",
-            "row_no AS source_no",
-            *PROCESSED_COLUMNS,
-        )
-
-
-def _up_to(batch: int) -> list[int]:
-    return list(range(batch + 1))
-
-
-def _store_version(versions: BatchLog, batch: int, summary: DataFrame, key: list[str]) -> DataFrame:
-    """Store a summary, with a flag ``<column>_moved`` where a value differs from the last one."""
-    values = [name for name in summary.columns if name not in key]
-    previous = versions.read([batch - 1]) if batch else summary.limit(0)
-    previous = previous.selectExpr(*key, f"struct({', '.join(values)}) AS previous")
-    flags = {f"{name}_moved": f"NOT {name} <=> previous.{name}" for name in values}
-    compared = derive(summary.join(lookup(previous), key, "left"), **flags)
-    return versions.write(batch, compared.drop("previous"))
+        unseen = materialize(clip_values(unseen), "unseen")
+        filled = gap_fill.fill_within_periods(unseen, INDEX_COLUMNS, FILL_PERIOD)
+        filled = derive(filled, _period=gap_fill.nulls_last_key(FILL_PERIOD))
+        if batch:
+            latest = f"struct({', '.join(INDEX_COLUMNS)}) AS _latest"
+            before = self._months.read([batch - 1]).selectExpr("_period", latest)
+            fills = {name: f"coalesce({name}, _latest.{name})" for name in INDEX_COLUMNS}
+            filled = derive(filled.join(lookup(before), "_period", "left"), **fills).drop("_latest")
+        return materialize(filled, "added")
+
+    def _update_months(self, batch: int, added: DataFrame) -> DataFrame:
+        """Per month: its first and last readings, those that it borrows, and if these moved."""
+        months = aggregate(added, ["_period"], **gap_fill.edges(INDEX_COLUMNS, "row_no"))
+        borrowed = {f"_was_{name}": "double(NULL)" for name in INDEX_COLUMNS}
+        months = derive(months, **borrowed)
+        if batch:
+            both = self._months.read([batch - 1]).unionByName(
+                derive(months, batch=str(batch)), allowMissingColumns=True
+            )
+            borrowed = {f"_was_{name}": f"max(_carry_{name})" for name in INDEX_COLUMNS}
+            merged = gap_fill.edges(INDEX_COLUMNS, "batch", "_first_")
+            months = aggregate(both, ["_period"], **merged, **borrowed)
+        months = materialize(months, "months")
+        carried = gap_fill.with_carries(months, INDEX_COLUMNS, ["_period"], "_first_")
+        moved = {f"_moved_{name}": f"NOT _carry_{name} <=> _was_{name}" for name in INDEX_COLUMNS}
+        return self._months.write(batch, derive(carried, **moved).drop(*borrowed))
+
+    def _update_medians(self, batch: int, valid: DataFrame) -> None:
+        self._prices.add(batch, value_counts(valid, _COMPONENT, "unit_price"))
+        counts = self._prices.terms()
+        self._medians.write(batch, quantiles_of_counts(counts, _COMPONENT, median_price=0.5))
+
+    def _borrowing_rows(self, batch: int, months: DataFrame) -> DataFrame:
+        """The batch's rows with a leading gap, and the older ones whose borrowed reading moved."""
+        carries = lookup(months.drop(*INDEX_COLUMNS))
+        joined = self._borrowers.read(list(range(batch + 1))).join(carries, "_period")
+        moved = " OR ".join(f"({name} IS NULL AND _moved_{name})" for name in INDEX_COLUMNS)
+        fills = {name: f"coalesce({name}, _carry_{name})" for name in INDEX_COLUMNS}
+        return derive(joined.where(f"batch = {batch} OR {moved}"), **fills)
+
+
+def _as_stored(clean: DataFrame) -> DataFrame:
+    derived = features.with_geography(features.with_order_value(features.with_calendar(clean)))
+    return derived.selectExpr(
+        "IF(batch = 0, 'history', 'upload') AS origin", "row_no AS source_no", *_STORED_COLUMNS
+    )

@@ -49,24 +49,27 @@ class QuoteLog:
 
     @cached_property
     def distinct(self) -> DataFrame:
-        """The first copy of every quote, valid or not, with its values clipped."""
-        return clip_values(first_copies(self.raw))
+        """The first copy of every quote, valid or not, clipped, and cheap to read again."""
+        quotes = self.raw.selectExpr("row_no", *QUOTE_COLUMNS)
+        return clip_values(first_copies(quotes, for_several_passes=True))
 
     @cached_property
     def valid(self) -> DataFrame:
-        """The rows that survive cleaning, with ``date`` and ``quarter`` but without the indices."""
-        unindexed = self.distinct.drop(*INDEX_COLUMNS)
-        return with_calendar(keep_valid(unindexed, self.components, self.contracts))
+        """The rows that survive cleaning, with ``date`` and ``quarter`` but without the indices.
+
+        Nothing wide is stored for this view, so one pass over it reads only its own columns.
+        """
+        return self._validated(clip_values(first_copies(self.raw)))
 
     @cached_property
     def medians(self) -> DataFrame:
         """The median price of each component."""
-        return component_medians(self.valid)
+        return component_medians(self._validated(self.distinct))
 
     @cached_property
     def priced(self) -> DataFrame:
         """``valid`` with all derived columns and the component's ``median_price``."""
-        return with_features(self.valid, self.medians)
+        return with_features(self._validated(self.distinct), self.medians)
 
     @cached_property
     def clean(self) -> DataFrame:
@@ -79,6 +82,10 @@ class QuoteLog:
         """``clean`` with all derived columns."""
         return with_features(self.clean, self.medians).selectExpr(*PROCESSED_QUOTES.names)
 
+    def _validated(self, distinct: DataFrame) -> DataFrame:
+        unindexed = distinct.drop(*INDEX_COLUMNS)
+        return with_calendar(keep_valid(unindexed, self.components, self.contracts))
+
 
 def publish_processed(
     log: QuoteLog, output: OutputFolder, table: str = "processed_quotes"

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 import logging
 import time
 import uuid
@@ -15,13 +14,13 @@ from quotelens.config import RunConfig
 from quotelens.plans.acquisition import INDEX_TABLES, publish_market
 from quotelens.plans.assembly import publish_supplier_master
 from quotelens.plans.preparation import QuoteLog, load_quote_lines, publish_processed
-from quotelens.plans.pricing import publish_price_models
+from quotelens.plans.pricing import HELD_OUT_TABLE, publish_price_models
 from quotelens.plans.reporting import REPORTS, publish_reports, table_sizes
 from quotelens.plans.scoring import publish_scorecard
-from quotelens.sources.filesystem import exists, read_json, write_json
+from quotelens.sources.filesystem import read_record, write_json
 from quotelens.sources.inputs import read_table
 from quotelens.sources.outputs import OutputFolder
-from quotelens.sources.text_files import accepted_quotes, read_quote_lines, read_series_files
+from quotelens.sources.text_files import accepted_quotes, read_quote_lines, read_series_feeds
 
 logger = logging.getLogger(__name__)
 
@@ -40,8 +39,8 @@ class Stage:
 
 
 def _acquire(output: OutputFolder, config: RunConfig) -> None:
-    if config.series_files:
-        downloads = read_series_files(output.spark, config.series_files)
+    if config.series_files or config.backup_series_files:
+        downloads = read_series_feeds(output.spark, config.series_files, config.backup_series_files)
     else:
         downloads = read_table(output.spark, config.data_dir, "market_series")
     countries = read_table(output.spark, config.data_dir, "country_reference")
@@ -77,7 +76,7 @@ STAGES = (
         "market indices",
         _acquire,
         tables=(*INDEX_TABLES, "country_reference"),
-        settings=("data_dir", "series_files", "window", "metal_weights"),
+        settings=("data_dir", "series_files", "backup_series_files", "window", "metal_weights"),
     ),
     Stage(2, "supplier master", _register, tables=("supplier_master",), settings=("data_dir",)),
     Stage(
@@ -92,7 +91,7 @@ STAGES = (
         "price models",
         _model,
         tables=("price_model_comparison",),
-        side_tables=("price_predictions", "feature_importance"),
+        side_tables=("price_predictions", "feature_importance", HELD_OUT_TABLE),
         settings=("models",),
         after=(3,),
     ),
@@ -169,8 +168,4 @@ def _receipt_path(output: OutputFolder, number: int) -> str:
 
 def _read_receipt(output: OutputFolder, number: int) -> dict:
     """A stage's receipt, which is empty if the stage or the writing of the receipt broke off."""
-    path = _receipt_path(output, number)
-    try:
-        return read_json(output.spark, path) if exists(output.spark, path) else {}
-    except json.JSONDecodeError:
-        return {}
+    return read_record(output.spark, _receipt_path(output, number))

@@ -9,16 +9,20 @@ from quotelens.functions.frames import null_non_finite
 from quotelens.operators import expectations
 from quotelens.operators.enrichment import ATTRIBUTE_COLUMNS, enrich
 from quotelens.operators.features import with_calendar, with_order_value
+from quotelens.operators.price_book import target_prices
 from quotelens.operators.should_cost import (
     COST_TABLES,
     attribute_spend,
+    bridge_spend,
     formula_accuracy,
     overpriced,
     price_factors,
     with_should_cost,
 )
+from quotelens.plans.acquisition import INDEX_TABLES, publish_indices, read_market
 from quotelens.plans.preparation import QuoteLog
 from quotelens.sources.inputs import read_table, read_tables
+from quotelens.sources.outputs import OutputFolder
 
 _SUPPLIER_TABLES = ("supplier_register", "supplier_archetypes")
 
@@ -63,6 +67,30 @@ def market_cost_attribution(
     return attribute_spend(with_order_value(with_calendar(quotes)), model)
 
 
+def spend_bridge(spark: SparkSession, data_dir: str, model: CostModel = CostModel()) -> DataFrame:
+    """Each supplier's yearly change in spend, split into volume, market moves and the rest."""
+    quotes = _clean_with(spark, data_dir, "component_catalog", "country_reference")
+    return bridge_spend(with_order_value(with_calendar(quotes)), model=model)
+
+
+def target_price_book(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model: CostModel = CostModel(),
+) -> DataFrame:
+    """Publish the price, freight and lead time to expect of every supplier before it quotes.
+
+    The indices are read from ``output_dir``, and are published there first if they are missing.
+    """
+    output = OutputFolder.at(spark, output_dir)
+    if not output.has(*INDEX_TABLES):
+        publish_indices(read_table(spark, data_dir, "market_series"), output)
+    master_data = read_tables(spark, data_dir, *COST_TABLES)
+    output.write("price_book", target_prices(master_data, read_market(output), model=model))
+    return output.read("price_book")
+
+
 def expected_logistics(
     spark: SparkSession, data_dir: str, model: CostModel = CostModel()
 ) -> DataFrame:

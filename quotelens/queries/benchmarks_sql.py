@@ -1,6 +1,7 @@
 """The benchmark queries in DuckDB SQL."""
 
 from quotelens.queries.common_sql import clip, finite, median, rounded
+from quotelens.queries.market_sql import COVERAGE_GRID
 from quotelens.queries.quotes_sql import CLEAN_QUOTES, PROCESSED_QUOTES, RAW_QUOTES
 
 
@@ -126,6 +127,52 @@ WHERE quarter IS NOT NULL AND total_order_value IS NOT NULL
     AND material_factor > 0 AND energy_factor > 0 AND fx_factor > 0
 GROUP BY ALL"""
 
+SPEND_BRIDGE = f"""
+WITH yearly AS (
+    SELECT supplier_id, component_type, year, sum(order_volume)::DOUBLE AS v,
+        sum(total_order_value) AS s, s / v AS p,
+        sum(order_volume * (material_factor * energy_factor * fx_factor)) / v AS m
+    FROM ({costed(PROCESSED_QUOTES)})
+    WHERE quarter IS NOT NULL AND total_order_value IS NOT NULL AND unit_price > 0.01
+        AND material_factor > 0 AND energy_factor > 0 AND fx_factor > 0
+    GROUP BY supplier_id, component_type, year)
+SELECT supplier_id, component_type, year,
+    CASE WHEN a.v IS NULL THEN 'new' WHEN b.v IS NULL THEN 'lost' ELSE 'continued' END AS status,
+    coalesce(a.s, 0) AS previous_spend, coalesce(b.s, 0) AS spend,
+    coalesce((b.v - a.v) * a.p, spend - previous_spend) AS volume_effect,
+    coalesce(b.v * a.p * (b.m / a.m - 1), 0) AS market_effect,
+    coalesce(b.v * (b.p - a.p * b.m / a.m), 0) AS unexplained_effect
+FROM (SELECT * REPLACE (year + 1 AS year) FROM yearly) a
+FULL JOIN yearly b USING (supplier_id, component_type, year)
+WHERE year IN (2023, 2024)"""
+
+_SLOTS = f"""
+SELECT g.supplier_id, component_type, contract_type, year, month, country, NULL::TEXT AS region,
+    CASE WHEN raw_material_index > 0 THEN raw_material_index END AS raw_material_index,
+    CASE WHEN energy_cost_index > 0 THEN energy_cost_index END AS energy_cost_index,
+    CASE WHEN exchange_rate_index > 0 THEN exchange_rate_index END AS exchange_rate_index,
+    {clip(rounded("base_volume * volume_mult", 0), 10)}::BIGINT AS order_volume,
+    {rounded(clip(f"{finite('base_capacity')} + {_SEASON}", 0.55, 0.99), 3)} AS {_LOAD},
+    NULL::DOUBLE AS unit_price
+FROM ({COVERAGE_GRID}) g JOIN component_catalog USING (component_type)
+JOIN supplier_register USING (supplier_id), contract_terms"""
+
+TARGET_PRICE_BOOK = f"""
+WITH book AS (
+    SELECT *, {rounded("expected_price + expected_logistics_cost / planned_volume", 2)}
+        AS landed_unit_cost
+    FROM (
+        SELECT supplier_id, component_type, contract_type, year, month,
+            order_volume AS planned_volume, {_LOAD} AS planned_utilization, expected_price,
+            {rounded(_FREIGHT, 2)} AS expected_logistics_cost,
+            {rounded(clip(_LEAD, 3, 120), 0)}::BIGINT AS expected_lead_days
+        FROM ({costed(_SLOTS)}))),
+medians AS (
+    SELECT component_type, contract_type, year, month, {median("landed_unit_cost")} AS middle
+    FROM book GROUP BY ALL)
+SELECT book.*, landed_unit_cost / nullif(middle, 0) AS cost_ratio
+FROM book JOIN medians USING (component_type, contract_type, year, month)"""
+
 EXPECTED_LOGISTICS = f"SELECT row_no, expected_logistics_cost, logistics_gap FROM ({_RAW})"
 
 PLANNED_VOLUME_CAPACITY = f"""

@@ -1,7 +1,7 @@
 """Queries that fit the price and award models, and report on them.
 
-The queries that fit a model always train. The reports on the best price model describe the
-application's last training run if its rows and settings are the same, and train otherwise.
+The queries that fit a model always train. The reports on the best price model describe the run
+with the same settings that is stored in ``output_dir``; if there is none, they train and store one.
 """
 
 from __future__ import annotations
@@ -15,11 +15,11 @@ from quotelens.functions.frames import literal_table
 from quotelens.models import diagnostics
 from quotelens.models.awards import AWARD_FEATURES, fit_award_odds, with_fitted_chance
 from quotelens.models.backtest import backtest_year
-from quotelens.models.comparison import TrainingRun, current_run
-from quotelens.models.encoding import fit_encoding, model_rows, with_split
-from quotelens.models.regressors import BOOSTED, FOREST, LINEAR, PREDICTION, REGRESSORS, TrainingSet
+from quotelens.models.encoding import NoTrainingRowsError, fit_encoding, model_rows, with_split
+from quotelens.models.regressors import BOOSTED, FOREST, LINEAR, PREDICTION, TrainingSet, fit_model
+from quotelens.plans import pricing
 from quotelens.plans.preparation import QuoteLog
-from quotelens.plans.pricing import load_best_model, publish_price_models, save_best_model
+from quotelens.queries.quotes import quote_files_preprocess
 from quotelens.schemas import AWARD_COEFFICIENTS
 from quotelens.session import materialize
 from quotelens.sources.outputs import OutputFolder
@@ -38,9 +38,12 @@ def price_features(
 ) -> DataFrame:
     """The feature row of each modelled quote, encoded by what the training rows alone show."""
     rows = _rows(spark, data_dir, settings)
-    encoded = fit_encoding(rows.where("split = 'train'")).transformer.transform(rows)
-    features = vector_to_array("features").alias("features")
-    return encoded.select("row_no", "split", "unit_price", features)
+    try:
+        rows = fit_encoding(rows.where("split = 'train'")).transformer.transform(rows)
+        features = vector_to_array("features")
+    except NoTrainingRowsError:
+        features = F.lit(None).cast("array<double>")
+    return rows.select("row_no", "split", "unit_price", features.alias("features"))
 
 
 def linear_price_model(
@@ -70,46 +73,65 @@ def price_model_comparison(
     output_dir: str | None = None,
     settings: ModelSettings = ModelSettings(),
 ) -> DataFrame:
-    """Train the three price models, and publish their test metrics, predictions and importances."""
-    output = OutputFolder.at(spark, output_dir)
-    return publish_price_models(QuoteLog.read(spark, data_dir).clean, output, settings).comparison()
+    """Train the three price models; publish metrics, predictions, importances and the best one."""
+    quotes, output = QuoteLog.read(spark, data_dir).clean, OutputFolder.at(spark, output_dir)
+    return pricing.publish_price_models(quotes, output, settings).comparison()
 
 
 def price_predictions(
-    spark: SparkSession, data_dir: str, settings: ModelSettings = ModelSettings()
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: ModelSettings = ModelSettings(),
 ) -> DataFrame:
     """Actual and predicted price of each held-out quote under the best model."""
-    return _run(spark, data_dir, settings).predictions()
+    return _stored_run(spark, data_dir, output_dir, settings).read("price_predictions")
 
 
 def feature_importance(
-    spark: SparkSession, data_dir: str, settings: ModelSettings = ModelSettings()
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: ModelSettings = ModelSettings(),
 ) -> DataFrame:
     """All features ranked by how much of the price they explain in the best tree model."""
-    return _run(spark, data_dir, settings).importances()
+    return _stored_run(spark, data_dir, output_dir, settings).read("feature_importance")
 
 
 def top_features(
-    spark: SparkSession, data_dir: str, settings: ModelSettings = ModelSettings(), count: int = 12
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: ModelSettings = ModelSettings(),
+    count: int = 12,
 ) -> DataFrame:
     """The most important price features, with readable labels."""
-    return diagnostics.leading_features(feature_importance(spark, data_dir, settings), count)
+    importances = feature_importance(spark, data_dir, output_dir, settings)
+    return diagnostics.leading_features(importances, count)
 
 
 def residual_histogram(
-    spark: SparkSession, data_dir: str, settings: ModelSettings = ModelSettings()
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: ModelSettings = ModelSettings(),
 ) -> DataFrame:
     """How the best model's errors on held-out quotes are distributed."""
-    run = _run(spark, data_dir, settings)
-    return diagnostics.bin_residuals(run.held_out()).withColumn("model", F.lit(run.best_name))
+    run = _stored_run(spark, data_dir, output_dir, settings)
+    bins = diagnostics.bin_residuals(run.read(pricing.HELD_OUT_TABLE).dropna(subset=[PREDICTION]))
+    return bins.withColumn("model", F.lit(pricing.run_record(run)["model"]).cast("string"))
 
 
 def fit_summary(
-    spark: SparkSession, data_dir: str, settings: ModelSettings = ModelSettings()
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: ModelSettings = ModelSettings(),
 ) -> DataFrame:
     """The best model's metrics, and the range of its actual and predicted test prices."""
-    run = _run(spark, data_dir, settings)
-    return diagnostics.summarize_fit(run.comparison(), run.predictions())
+    run = _stored_run(spark, data_dir, output_dir, settings)
+    comparison, predictions = run.read("price_model_comparison"), run.read("price_predictions")
+    return diagnostics.summarize_fit(comparison, predictions)
 
 
 def model_overpriced_quotes(
@@ -120,10 +142,9 @@ def model_overpriced_quotes(
     threshold: float = OVERPRICE_THRESHOLD,
 ) -> DataFrame:
     """Save the best model, and with the loaded copy flag quotes well above their expected price."""
-    output = OutputFolder.at(spark, output_dir)
-    run = _run(spark, data_dir, settings)
-    save_best_model(run, output)
-    return diagnostics.flag_overpriced(run.rows, load_best_model(output), threshold).select(
+    model = pricing.load_best_model(_stored_run(spark, data_dir, output_dir, settings))
+    rows = _rows(spark, data_dir, settings)
+    return diagnostics.flag_overpriced(rows, model.predictor, threshold).select(
         "row_no",
         "quote_id",
         "supplier_id",
@@ -131,10 +152,31 @@ def model_overpriced_quotes(
         "expected_price",
         "excess",
         "is_overpriced",
-        F.lit(run.best_name).alias("model"),
+        F.lit(model.name).cast("string").alias("model"),
     )
 
 
+def new_quote_pricing(
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str | None = None,
+    output_dir: str | None = None,
+    files_dir: str | None = None,
+    threshold: float = OVERPRICE_THRESHOLD,
+) -> DataFrame:
+    """Price the uploaded quotes with a stored model, and flag those well above that price.
+
+    With ``model_dir``, the folder of a finished training run, nothing is trained and the quote log
+    is not read. Without it, such a run is made first. With ``files_dir``, the uploads come from a
+    folder of CSV files.
+    """
+    output = OutputFolder.at(spark, output_dir)
+    model_dir = model_dir or _stored_run(spark, data_dir, output.root, ModelSettings()).root
+    model = pricing.load_best_model(OutputFolder(spark, model_dir))
+    uploads = quote_files_preprocess(spark, data_dir, output.root, files_dir)
+    return pricing.publish_priced_quotes(uploads, model, output, threshold)
+
+
 def price_forecast_backtest(
     spark: SparkSession, data_dir: str, year: int = AnalysisWindow().end.year
 ) -> DataFrame:
@@ -158,13 +200,18 @@ def _rows(spark: SparkSession, data_dir: str, settings: ModelSettings) -> DataFr
     return model_rows(QuoteLog.read(spark, data_dir).clean, settings)
 
 
-def _run(spark: SparkSession, data_dir: str, settings: ModelSettings) -> TrainingRun:
-    return current_run(_rows(spark, data_dir, settings), settings)
+def _stored_run(
+    spark: SparkSession, data_dir: str, output_dir: str | None, settings: ModelSettings
+) -> OutputFolder:
+    output = OutputFolder.at(spark, output_dir)
+    if not pricing.has_run(output, settings):
+        price_model_comparison(spark, data_dir, output.root, settings)
+    return output
 
 
 def _fit_and_predict(
     spark: SparkSession, data_dir: str, name: str, settings: ModelSettings
 ) -> DataFrame:
     rows = _rows(spark, data_dir, settings)
-    model = REGRESSORS[name](TrainingSet.of(rows), settings)
+    model = fit_model(name, TrainingSet.of(rows), settings)
     return model.predictor.transform(rows).select("row_no", "split", "unit_price", PREDICTION)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from quotelens.config import AnalysisWindow
@@ -98,19 +100,22 @@ def incremental_quote_load(
     """Merge the uploads into the processed history batch by batch; the stored table at the end.
 
     Each batch is loaded as a scheduled job would do it: the table is opened afresh and offered the
-    batch before as well, in case that one was cut short. A finished batch is skipped.
+    batch before as well, in case that one was cut short. Lines that ``output_dir`` already holds
+    are skipped, however the batches were cut then.
     """
     output = OutputFolder.at(spark, output_dir)
     log = QuoteLog.read(spark, data_dir)
-    uploads = accepted_quotes(quote_files_load(spark, data_dir, output.root))
-    batches = [log.raw, *consecutive_parts(uploads, "row_no", n_batches)]
     root = output.path("incremental_quotes")
+    open_table = partial(IncrementalQuotes, spark, root, log.components, log.contracts)
+    open_table().load_history(log.raw)
+    uploads = accepted_quotes(quote_files_load(spark, data_dir, output.root))
+    batches = consecutive_parts(uploads, "row_no", n_batches)
     for number, quotes in enumerate(batches):
-        table = IncrementalQuotes(spark, root, log.components, log.contracts)
+        table = open_table()
         if number:
-            table.load(number - 1, batches[number - 1])
-        table.load(number, quotes)
-    return table.read()
+            table.load_uploads(batches[number - 1])
+        table.load_uploads(quotes)
+    return open_table().read()
 
 
 def index_fill_lineage(spark: SparkSession, data_dir: str) -> DataFrame:

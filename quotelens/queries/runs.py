@@ -5,11 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quotelens.config import ModelSettings, RunConfig
-from quotelens.models.comparison import current_run
-from quotelens.models.encoding import model_rows
 from quotelens.plans.acquisition import INDEX_TABLES, publish_indices
 from quotelens.plans.preparation import QuoteLog, publish_processed
-from quotelens.plans.pricing import MODEL_TABLES, publish_run
+from quotelens.plans.pricing import has_run, publish_price_models
 from quotelens.plans.reporting import REPORTS, publish_reports, table_sizes
 from quotelens.plans.scoring import publish_scorecard
 from quotelens.plans.stages import run_stages, stage_tables
@@ -36,8 +34,8 @@ def report_tables(
     quotes = output.read("processed_quotes")
     if not output.has("supplier_scorecard_exact"):
         publish_scorecard(quotes, output)
-    if not output.has(*MODEL_TABLES):
-        publish_run(current_run(model_rows(quotes, settings), settings), output)
+    if not has_run(output, settings):
+        publish_price_models(quotes, output, settings)
     publish_reports(output)
     return table_sizes(output, list(enumerate(REPORTS, start=1)), "figure")
 

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from quotelens.config import ScoreWeights
 from quotelens.models.price_levels import price_levels
 from quotelens.models.segments import segment_suppliers
-from quotelens.operators import rescoring, scorecard, supplier_reports
+from quotelens.operators import rescoring, scorecard, sourcing, supplier_reports
+from quotelens.operators.features import with_order_value
 from quotelens.operators.scorecard import DECISION_COLUMNS, SCORE_COLUMNS, SUPPLIER_KEY
 from quotelens.plans.preparation import QuoteLog
 from quotelens.plans.scoring import publish_scorecard
@@ -118,6 +119,17 @@ def high_risk_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     return supplier_reports.high_risk_spend(quotes, scorecard.build_scorecard(quotes))
 
 
+def dependency_reduction_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the volume of the suppliers to rely on less moves to better ones, and at what cost."""
+    quotes = _priced(spark, data_dir)
+    return sourcing.reallocate_volume(quotes, scorecard.build_scorecard(quotes))
+
+
+def award_savings_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The awards that passed over a rival's cheaper and no worse quote, with the saving missed."""
+    return sourcing.missed_savings(with_order_value(QuoteLog.read(spark, data_dir).valid))
+
+
 def scorecard_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
     """All suppliers rescored and ranked under each valid proposal for the weights."""
     proposals = read_table(spark, data_dir, "weight_scenarios")

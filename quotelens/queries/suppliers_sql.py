@@ -184,6 +184,45 @@ SELECT country, component_type, count(DISTINCT supplier_id) AS n_suppliers,
 FROM ({PROCESSED_QUOTES}) JOIN ({SUPPLIER_DECISIONS}) USING ({_SUPPLIER})
 GROUP BY country, component_type"""
 
+DEPENDENCY_REDUCTION_PLAN = f"""
+WITH parties AS (
+    SELECT component_type, {_SUPPLIER}, final_supplier_score AS score,
+        recommended_action = 'Reduce dependency' AS gives,
+        coalesce(sum(CASE WHEN recommended_action = 'Reduce dependency' THEN order_volume
+            ELSE floor(order_volume * (1 - supplier_capacity_utilization))::BIGINT END), 0) AS units,
+        sum(order_volume * landed_unit_cost)
+            / sum(order_volume) FILTER (landed_unit_cost IS NOT NULL) AS cost
+    FROM ({PROCESSED_QUOTES}) JOIN ({SUPPLIER_DECISIONS}) USING ({_SUPPLIER})
+    WHERE order_volume IS NOT NULL
+        AND recommended_action NOT IN ('Renegotiate price', 'Monitor quality risk')
+    GROUP BY ALL),
+queued AS (
+    SELECT *, sum(units) OVER (PARTITION BY component_type, gives
+        ORDER BY CASE WHEN gives THEN score ELSE -score END NULLS LAST, {_SUPPLIER}) AS reach,
+        coalesce(sum(units) FILTER (NOT gives) OVER (PARTITION BY component_type), 0) AS room
+    FROM parties)
+SELECT g.component_type, g.supplier_id AS from_supplier_id, g.supplier_name AS from_supplier_name,
+    g.country AS from_country, t.supplier_id AS to_supplier_id, t.supplier_name AS to_supplier_name,
+    t.country AS to_country,
+    (least(g.reach, t.reach) - greatest(g.reach - g.units, t.reach - t.units))::BIGINT AS volume,
+    volume * (t.cost - g.cost) AS cost_change
+FROM queued g JOIN queued t USING (component_type) WHERE g.gives AND NOT t.gives AND volume > 0
+UNION ALL
+SELECT component_type, {_SUPPLIER}, NULL, NULL, NULL, least(units, reach - room)::BIGINT, NULL
+FROM queued WHERE gives AND reach > room"""
+
+AWARD_SAVINGS_AUDIT = f"""
+WITH usable AS (FROM ({PROCESSED_QUOTES}) WHERE unit_price > 0.01)
+SELECT a.row_no, a.quote_id, a.supplier_id, a.component_type, a.date, a.landed_unit_cost,
+    b.row_no AS alternative_row_no, b.supplier_id AS alternative_supplier_id,
+    b.landed_unit_cost AS alternative_landed_unit_cost,
+    (a.landed_unit_cost - b.landed_unit_cost) * a.order_volume AS missed_saving
+FROM usable a JOIN usable b USING (component_type, contract_type, date)
+WHERE a.final_awarded = 1 AND b.final_awarded = 0 AND b.supplier_id != a.supplier_id
+    AND b.landed_unit_cost < a.landed_unit_cost
+    AND b.on_time_delivery_rate >= a.on_time_delivery_rate AND b.defect_rate <= a.defect_rate
+QUALIFY row_number() OVER (PARTITION BY a.row_no ORDER BY b.landed_unit_cost, b.row_no) = 1"""
+
 _SCORES_PER_SCENARIO = f"""
     FROM ({_scores()}), (
         SELECT scenario, cost_competitiveness AS w1, delivery_reliability AS w2,
@@ -191,8 +230,7 @@ _SCORES_PER_SCENARIO = f"""
         FROM weight_scenarios WHERE abs(w1 + w2 + w3 + w4 + w5 - 1) <= 0.00001
         UNION ALL
         SELECT scenario, 0.30, 0.25, 0.20, 0.15, 0.10 FROM weight_scenarios
-        WHERE coalesce(cost_competitiveness, delivery_reliability, quality_performance,
-            risk_exposure, sustainability) IS NULL)"""
+        WHERE isfinite(COLUMNS(* EXCLUDE (scenario))) IS NOT TRUE)"""
 _SCENARIO_BLEND = "w1 * cost + w2 * delivery + w3 * quality + w4 * risk + w5 * green"
 
 SCORECARD_SCENARIOS = f"""

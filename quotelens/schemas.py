@@ -174,6 +174,31 @@ PRICE_PREDICTIONS = _schema(
 FEATURE_IMPORTANCE = _schema(
     feature=TEXT, importance=DOUBLE, importance_rank=LONG, source_model=TEXT
 )
+PRICE_BOOK = _schema(
+    supplier_id=TEXT,
+    component_type=TEXT,
+    contract_type=TEXT,
+    year=LONG,
+    month=LONG,
+    planned_volume=LONG,
+    planned_utilization=DOUBLE,
+    expected_price=DOUBLE,
+    expected_logistics_cost=DOUBLE,
+    expected_lead_days=LONG,
+    landed_unit_cost=DOUBLE,
+    cost_ratio=DOUBLE,
+)
+PRICED_QUOTES = _schema(
+    row_no=LONG,
+    quote_id=TEXT,
+    supplier_id=TEXT,
+    component_type=TEXT,
+    unit_price=DOUBLE,
+    status=TEXT,
+    model=TEXT,
+    expected_price=DOUBLE,
+    is_overpriced=FLAG,
+)
 AWARD_COEFFICIENTS = _schema(term=TEXT, coefficient=DOUBLE)
 SCORECARD = _schema(
     supplier_id=TEXT,

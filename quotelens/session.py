@@ -10,18 +10,22 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 from urllib.parse import urlparse
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from quotelens.sources.filesystem import remove_own_folder
+
 CHECKPOINT_DIR_SETTING = "spark.checkpoint.dir"
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
+    "spark.scheduler.mode": "FAIR",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -29,6 +33,7 @@ SESSION_DEFAULTS = {
 Result = TypeVar("Result")
 
 _settings_lock = threading.RLock()
+_scoped_paths: ContextVar[list[str] | None] = ContextVar("scoped_paths", default=None)
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -80,7 +85,23 @@ def _local_scratch_dir(master: str) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A path in the shared scratch space that nothing else uses."""
-    return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex}"
+    path = f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex}"
+    if (paths := _scoped_paths.get()) is not None:
+        paths.append(path)
+    return path
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch tables that are made within the block, such as one batch, when it ends."""
+    paths: list[str] = []
+    token = _scoped_paths.set(paths)
+    try:
+        yield
+    finally:
+        _scoped_paths.reset(token)
+        for path in paths:
+            remove_own_folder(spark, path)
 
 
 def materialize(frame: DataFrame, label: str) -> DataFrame:
@@ -105,5 +126,5 @@ def run_together(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> l
     """Submit independent Spark jobs at once, so that short ones do not leave the cluster idle."""
     targets = [inheritable_thread_target(spark)(job) for job in jobs]
     with ThreadPoolExecutor(max_workers=max(len(targets), 1)) as pool:
-        futures = [pool.submit(target) for target in targets]
+        futures = [pool.submit(copy_context().run, target) for target in targets]
         return [future.result() for future in futures]

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
-    filesystem, location = _resolve(spark, path)
+    filesystem, location = resolve(spark, path)
     return filesystem.exists(location)
 
 
@@ -30,7 +30,7 @@ def is_committed(spark: SparkSession, folder: str) -> bool:
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside a folder; none if it does not exist."""
-    filesystem, location = _resolve(spark, folder)
+    filesystem, location = resolve(spark, folder)
     if not filesystem.exists(location):
         return []
     return [status.getPath().getName() for status in filesystem.listStatus(location)]
@@ -38,7 +38,7 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def write_json(spark: SparkSession, path: str, document: Any) -> None:
     """Replace one JSON file. Dates are written in ISO form."""
-    filesystem, location = _resolve(spark, path)
+    filesystem, location = resolve(spark, path)
     stream = filesystem.create(location, True)
     try:
         stream.write(json.dumps(document, indent=2, default=str).encode())
@@ -48,7 +48,7 @@ def write_json(spark: SparkSession, path: str, document: Any) -> None:
 
 def read_json(spark: SparkSession, path: str) -> Any:
     """Parse one JSON file."""
-    filesystem, location = _resolve(spark, path)
+    filesystem, location = resolve(spark, path)
     stream = filesystem.open(location)
     try:
         return json.loads(bytes(stream.readAllBytes()))
@@ -56,6 +56,21 @@ def read_json(spark: SparkSession, path: str) -> Any:
         stream.close()
 
 
-def _resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
+def read_record(spark: SparkSession, path: str) -> dict:
+    """A JSON object that marks finished work; empty if it is absent or its writing broke off."""
+    try:
+        return read_json(spark, path) if exists(spark, path) else {}
+    except json.JSONDecodeError:
+        return {}
+
+
+def remove_own_folder(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that the caller itself has created in this run."""
+    filesystem, location = resolve(spark, folder)
+    filesystem.delete(location, True)
+
+
+def resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    """The Hadoop file system of a path, and the path as its object."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -39,6 +39,8 @@ LAYOUTS = {
     "price_model_comparison": Layout("csv", schemas.MODEL_COMPARISON),
     "price_predictions": Layout("csv", schemas.PRICE_PREDICTIONS),
     "feature_importance": Layout("csv", schemas.FEATURE_IMPORTANCE),
+    "priced_quotes": Layout("parquet", schemas.PRICED_QUOTES),
+    "price_book": Layout("parquet", schemas.PRICE_BOOK, partition_by="year"),
     "award_coefficients": Layout("csv", schemas.AWARD_COEFFICIENTS),
     "supplier_scorecard": Layout("csv", schemas.SCORECARD),
     "supplier_scorecard_exact": Layout("parquet", schemas.SCORECARD),

@@ -8,12 +8,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotelens.functions.frames import aggregate, derive
+from quotelens.functions.frames import aggregate, derive, literal_table
 from quotelens.functions.parsing import csv_fields, parse_double, parse_long
 from quotelens.operators.joins import join_dimension
 from quotelens.operators.ordering import number_rows
-from quotelens.schemas import DOUBLE, LONG, QUOTE_COLUMNS, QUOTE_FIELDS
+from quotelens.schemas import DOUBLE, INPUT_TABLES, LONG, QUOTE_COLUMNS, QUOTE_FIELDS
 from quotelens.session import materialize
+from quotelens.sources.filesystem import exists
 
 _PARSERS = {LONG: parse_long, DOUBLE: parse_double}
 
@@ -80,9 +81,11 @@ def read_series_files(spark: SparkSession, folder: str, feed: str = "live") -> D
     """Downloads like those in ``market_series``, from one CSV file per series, named after it.
 
     The two columns are date and value, whatever their headers say. The header is kept as a row
-    that ``series.parse_observations`` drops like any other unusable one.
+    that ``series.parse_observations`` drops like any other unusable one. A file that cannot be
+    read, or that is no such CSV file, gives no observations.
     """
-    lines = spark.read.text(folder).selectExpr(
+    reader = spark.read.options(ignoreCorruptFiles=True, ignoreMissingFiles=True)
+    lines = reader.text(folder).selectExpr(
         rf"regexp_replace({_FILE_NAME}, r'(?i)\.csv(\.\w+)?$', '') AS series_id",
         f"{csv_fields('value')} AS fields",
         "_metadata.file_modification_time AS fetched_at",
@@ -98,3 +101,14 @@ def read_series_files(spark: SparkSession, folder: str, feed: str = "live") -> D
             "fetched_at",
         )
     )
+
+
+def read_series_feeds(
+    spark: SparkSession, download_dir: str | None, backup_dir: str | None
+) -> DataFrame:
+    """The files of two folders as the feeds ``live`` and ``fallback``. Either may be missing."""
+    feeds = literal_table(spark, [], INPUT_TABLES["market_series"])
+    for feed, folder in (("live", download_dir), ("fallback", backup_dir)):
+        if folder and exists(spark, folder):
+            feeds = feeds.unionByName(read_series_files(spark, folder, feed))
+    return feeds

@@ -11,12 +11,14 @@ from pyspark.sql.types import StructType
 
 from quotelens.operators.ordering import consecutive_parts
 from quotelens.schemas import INPUT_TABLES
-from quotelens.session import temporary_settings
+from quotelens.session import scratch_scope, temporary_settings
 from quotelens.sizing import SHUFFLE_PARTITIONS_SETTING, partitions_for
 
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+MAX_BATCH_BYTES = 8 << 30
+
 
 class InboxJob(ABC):
     """Reads Parquet files from an inbox folder, and keeps a table below ``root`` current.
@@ -47,23 +49,34 @@ class InboxJob(ABC):
         """The stored table as of the last finished micro-batch."""
 
     def start(
-        self, inbox: str, interval: str | None = None, partitions: int | None = None
+        self,
+        inbox: str,
+        interval: str | None = None,
+        partitions: int | None = None,
+        max_batch_bytes: int = MAX_BATCH_BYTES,
     ) -> StreamingQuery:
         """Go on from the checkpoint: every ``interval``, or without one until the inbox is read.
 
         The first start fixes the number of ``partitions`` of the state, by default the session's.
         State is never evicted, so it is kept on disk unless the session names a store of its own.
+        A backlog is read in micro-batches of about ``max_batch_bytes`` of files.
         """
+
+        def store_and_tidy(rows: DataFrame, batch: int) -> None:
+            with scratch_scope(self.spark):
+                self.store(rows, batch)
+
         settings = {_STATE_STORE_SETTING: self.spark.conf.get(_STATE_STORE_SETTING, _ROCKSDB)}
         if partitions:
             settings[SHUFFLE_PARTITIONS_SETTING] = str(partitions)
         schema = StructType([INPUT_TABLES[self.source_table][name] for name in self.columns])
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
+        reader = self.spark.readStream.schema(schema).option("maxBytesPerTrigger", max_batch_bytes)
         writer = (
-            self.updates(self.spark.readStream.schema(schema).parquet(inbox))
+            self.updates(reader.parquet(inbox))
             .writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.root}/checkpoint")
-            .foreachBatch(self.store)
+            .foreachBatch(store_and_tidy)
             .trigger(**trigger)
         )
         with temporary_settings(self.spark, settings):
@@ -76,8 +89,7 @@ class InboxJob(ABC):
         replayed twice counts twice.
         """
         inbox = f"{self.root}/inbox"
-        arrival = f"unix_micros({self.arrival_column})"
-        for delivery in consecutive_parts(history, arrival, n_deliveries):
+        for delivery in consecutive_parts(history, self.arrival_column, n_deliveries):
             delivery.selectExpr(*self.columns).write.mode("append").parquet(inbox)
             self.start(inbox, partitions=partitions_for(history)).awaitTermination()
         return self.read()

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 from pathlib import Path
 from typing import Any
 
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quotelens.config import ModelSettings
 from quotelens.functions.frames import literal_table
 from quotelens.plans.preparation import QuoteLog
-from quotelens.schemas import INPUT_TABLES, QUOTE_COLUMNS
+from quotelens.schemas import INDEX_COLUMNS, INPUT_TABLES, QUOTE_COLUMNS, SCORECARD
 
 MOMENT = datetime(2025, 1, 1, tzinfo=UTC)
 
@@ -99,6 +99,19 @@ def quote_log(spark: SparkSession, changes: Iterable[Mapping[str, Any]]) -> Quot
     return QuoteLog(quotes(spark, changes), *catalogues(spark))
 
 
+def scorecard(spark: SparkSession, changes: Iterable[Mapping[str, Any]]) -> DataFrame:
+    """One scorecard row per entry: the sound quote's supplier and nulls, with the entry applied."""
+    records = [[(SOUND_QUOTE | change).get(name) for name in SCORECARD.names] for change in changes]
+    return literal_table(spark, records, SCORECARD)
+
+
+def market(spark: SparkSession, readings: Iterable[tuple]) -> DataFrame:
+    """The three indices for the first months of 2022."""
+    rows = [(date(2022, month, 1), 2022, month, *own) for month, own in enumerate(readings, 1)]
+    indices = ", ".join(f"{name} double" for name in INDEX_COLUMNS)
+    return literal_table(spark, rows, f"date date, year bigint, month bigint, {indices}")
+
+
 def quote_line(**fields: str) -> str:
     """A sound quote as a CSV line, with some fields replaced by literal text."""
     return ",".join(str((SOUND_QUOTE | fields)[name]) for name in QUOTE_COLUMNS)

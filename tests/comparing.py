@@ -1,4 +1,4 @@
-"""Compare Spark results with the DuckDB definitions of the queries."""
+"""Compare Spark results with hand-worked rows and with the DuckDB definitions of the queries."""
 
 from __future__ import annotations
 
@@ -8,6 +8,8 @@ import importlib.util
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pytest
+from pyspark.sql import DataFrame
 
 from quotelens.queries import catalogue
 from quotelens.schemas import INPUT_TABLES
@@ -48,3 +50,12 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     for name in doubles:
         assert actual[name].is_null() == expected[name].is_null(), name
         np.testing.assert_allclose(actual[name], expected[name], rtol=1e-9, atol=1e-9, err_msg=name)
+
+
+def assert_rows(frame: DataFrame, expected: list[tuple]) -> None:
+    """Exactly these rows, which are given in ascending order with nulls first."""
+    rows = sorted(frame.collect(), key=lambda row: [(value is not None, value) for value in row])
+    assert len(rows) == len(expected), rows
+    for row, wanted in zip(rows, expected, strict=True):
+        close = [pytest.approx(x, rel=1e-9) if isinstance(x, float | int) else x for x in wanted]
+        assert list(row) == close

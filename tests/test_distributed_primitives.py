@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 
 from quotelens.functions.frames import literal_table
 from quotelens.operators.gap_fill import fill_gaps
-from quotelens.operators.joins import join_dimension, matching, not_matching, with_totals
+from quotelens.operators.joins import (
+    join_dimension,
+    matching,
+    not_matching,
+    salts_per_key,
+    with_totals,
+)
 from quotelens.operators.ordering import consecutive_parts, number_rows
 from quotelens.operators.quantiles import exact_quantiles
 from tests.builders import column
@@ -98,6 +104,12 @@ def test_salted_join_spreads_a_hot_key(spark_at_scale, hot_key):
     assert max(row["count"] for row in per_task) < 6_000
 
 
+def test_only_hot_keys_are_copied_and_each_by_its_share(spark_at_scale):
+    key = "CASE WHEN id < 10000 THEN 'half' WHEN id < 12500 THEN 'eighth' ELSE string(id) END"
+    facts = spark_at_scale.range(20_000).selectExpr(f"{key} AS key")
+    assert salts_per_key(facts, "key") == {"half": 64, "eighth": 16}
+
+
 def test_null_keys_match_each_other(either_spark):
     rows = [(1, "a"), (2, None), (3, "c")]
     frame = literal_table(either_spark, rows, "row_no bigint, key string")

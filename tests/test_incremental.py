@@ -2,10 +2,15 @@
 
 import pytest
 
+from quotelens.operators.ordering import consecutive_parts
 from quotelens.plans.incremental import IncrementalQuotes
+from quotelens.plans.preparation import QuoteLog
+from quotelens.queries.quotes import incremental_quote_load, quote_files_load
+from quotelens.queries.quotes_sql import INCREMENTAL_QUOTE_LOAD
 from quotelens.sources.batch_tables import BatchLog
+from quotelens.sources.text_files import accepted_quotes
 from tests.builders import catalogues, column, quote_log, quotes
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, run_sql
 
 HISTORY = [
     {"month": 1, "energy_cost_index": 90.0, "raw_material_index": None},
@@ -17,8 +22,10 @@ HISTORY = [
 UPLOADS = [
     [{"quote_id": "rejected"}, {"quote_id": None}, {"month": 12, "raw_material_index": 77.0}],
     [{"month": 1, "energy_cost_index": 95.0, "raw_material_index": 77.0, "country": None}],
-    [],
-    [{"month": 12, "component_type": "Mirror", "unit_price": 30.0}],
+    [
+        {"month": 1, "energy_cost_index": None, "raw_material_index": 77.0}
+        | {"component_type": "Mirror", "unit_price": 30.0}
+    ],
 ]
 
 
@@ -29,30 +36,50 @@ def numbered(batch):
     ]
 
 
-def test_each_batch_matches_a_rebuild_and_rewrites_only_what_changed(spark, tmp_path):
+def assert_equals_rebuild(spark, stored, changes):
+    found = stored.read().drop("origin").withColumnRenamed("source_no", "row_no")
+    assert_same_rows(found.toArrow(), quote_log(spark, changes).processed.toArrow())
+
+
+def test_each_batch_matches_a_rebuild_and_rewrites_only_changed_fills(spark, tmp_path):
     so_far = []
     for batch in range(len(UPLOADS) + 1):
         stored = IncrementalQuotes(spark, str(tmp_path), *catalogues(spark))
-        assert stored.load(batch, quotes(spark, numbered(batch)))
+        load = stored.load_uploads if batch else stored.load_history
+        assert load(quotes(spark, numbered(batch)))
         so_far += numbered(batch)
-        found = stored.read().drop("origin").withColumnRenamed("source_no", "row_no")
-        assert_same_rows(found.toArrow(), quote_log(spark, so_far).processed.toArrow())
+        assert_equals_rebuild(spark, stored, so_far)
 
+    # The last batch moves the median of the mirrors, yet the older mirror is not written again.
     changes = BatchLog(spark, str(tmp_path / "table" / "changes"))
-    rewritten = {n: column(changes.read([n]), "source_no", order="source_no") for n in (2, 3, 4)}
-    assert rewritten == {2: [1], 3: [], 4: [2, 40]}
+    rewritten = {n: column(changes.read([n]), "source_no", order="source_no") for n in (2, 3)}
+    assert rewritten == {2: [1], 3: [30]}
+    assert not stored.load_uploads(quotes(spark, []))
 
 
-def test_a_finished_batch_is_skipped_and_a_broken_one_redone(spark, tmp_path):
+def test_a_finished_batch_is_skipped_and_a_broken_one_redone_with_more_lines(spark, tmp_path):
     stored = IncrementalQuotes(spark, str(tmp_path), *catalogues(spark))
     history, upload = quotes(spark, numbered(0)), quotes(spark, numbered(1))
-    with pytest.raises(ValueError, match="Batch 0 must be loaded"):
-        stored.load(1, upload)
-    assert stored.load(0, history) and stored.load(1, upload)
-    complete = stored.read().toArrow()
-    assert not stored.load(0, history) and not stored.load(1, upload)
+    with pytest.raises(ValueError, match="history must be loaded"):
+        stored.load_uploads(upload)
+    assert stored.load_history(history) and stored.load_uploads(upload)
+    assert not stored.load_history(history) and not stored.load_uploads(upload)
+    assert stored.loaded_through() == 12
 
     (tmp_path / "table" / "changes" / "batch=1" / "_SUCCESS").unlink()
     assert set(column(stored.read(), "origin", order="source_no")) == {"history"}
-    assert stored.load(1, upload)
-    assert_same_rows(stored.read().toArrow(), complete)
+    assert stored.load_uploads(quotes(spark, numbered(1) + numbered(2)))
+    assert_equals_rebuild(spark, stored, numbered(0) + numbered(1) + numbered(2))
+
+
+def test_lines_after_a_finished_load_are_merged_under_other_boundaries(spark, small_data, tmp_path):
+    log, root = QuoteLog.read(spark, small_data), tmp_path / "incremental_quotes"
+    stored = IncrementalQuotes(spark, str(root), log.components, log.contracts)
+    stored.load_history(log.raw)
+    uploads = accepted_quotes(quote_files_load(spark, small_data))
+    assert stored.load_uploads(consecutive_parts(uploads, "row_no", 5)[0])
+
+    resumed = incremental_quote_load(spark, small_data, str(tmp_path), n_batches=2)
+    assert_same_rows(resumed.toArrow(), run_sql(INCREMENTAL_QUOTE_LOAD, small_data))
+    rewritten = BatchLog(spark, str(root / "table" / "changes")).read().where("origin = 'history'")
+    assert rewritten.count() < 0.25 * resumed.count()

@@ -6,8 +6,8 @@ import pytest
 
 from quotelens.operators.cleaning import fill_indices
 from quotelens.operators.duplicates import first_copies
-from quotelens.operators.gap_fill import BLOCK_BITS, BLOCK_KEY, with_blocks
 from quotelens.operators.joins import lookup
+from quotelens.operators.ordering import consecutive_parts, ordered_slices
 from quotelens.queries import benchmarks, catalogue, suppliers
 from quotelens.sizing import is_small, partitions_for
 from quotelens.sources.inputs import read_table
@@ -50,7 +50,8 @@ def test_enrichment_shuffles_only_once_the_master_data_is_large(
     small = plan_of(benchmarks.enrich_quotes(spark, small_data))
     large = plan_of(benchmarks.enrich_quotes(spark_at_scale, small_data))
     assert "hashpartitioning" not in small
-    assert "BroadcastExchange" not in large
+    broadcasts = re.findall(r"\) BroadcastExchange\nInput \[\d+\]: (.*)", large)
+    assert all("_salts" in columns for columns in broadcasts)
     assert re.search(r"hashpartitioning\(supplier_id#\d+, _salt", large)
 
 
@@ -76,14 +77,38 @@ def test_a_narrow_report_reads_only_its_columns(either_spark, small_data, plan_o
     }
 
 
-def test_filling_gaps_shuffles_the_quotes_once(spark_at_scale, small_data, plan_of):
+def test_filling_shuffles_only_the_quotes_with_a_gap(spark_at_scale, small_data, plan_of):
     plan = plan_of(fill_indices(read_table(spark_at_scale, small_data, "supplier_quotes")))
-    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)
-    assert "SortMergeJoin" in plan
-    assert sum("unit_price" in columns for columns in shuffled) == 1
+    shuffled = re.findall(r"(.*)\n\n\(\d+\) Exchange\nInput \[\d+\]: (.*)", plan)
+    (step_before,) = [before for before, columns in shuffled if "unit_price" in columns]
+    assert step_before.startswith("Condition : ((isnull(raw_material_index")
 
 
-def test_a_single_huge_month_is_cut_into_bounded_blocks(spark):
-    one_month = spark.range(200_000).selectExpr("id AS row_no", "1 AS month")
-    sizes = with_blocks(one_month, ["month"]).groupBy(*BLOCK_KEY).count()
-    assert sizes.selectExpr("max(count)").first()[0] == 2**BLOCK_BITS
+@pytest.mark.parametrize("step", [1, 5_000])
+def test_one_huge_month_is_cut_evenly_however_sparse_its_row_numbers(spark_at_scale, step):
+    one_month = spark_at_scale.range(40_000).selectExpr(f"id * {step} AS row_no", "1 AS month")
+    sizes = dict(ordered_slices(one_month, ["month", "row_no"]).groupBy("_slice").count().collect())
+    assert len(sizes) == 4 and max(sizes.values()) < 14_000
+
+
+@pytest.mark.parametrize("name", ["processed_quotes", "should_cost", "renegotiation_targets"])
+def test_a_large_log_is_deduplicated_once(spark_at_scale, small_data, monkeypatch, name):
+    frame_type, plans = type(spark_at_scale.range(0)), []
+
+    def recorded(action):
+        def run(frame):
+            plans.append(frame._jdf.queryExecution().executedPlan().toString())
+            return action(frame)
+
+        return run
+
+    monkeypatch.setattr(frame_type, "write", property(recorded(frame_type.write.fget)))
+    for action in ("collect", "count"):
+        monkeypatch.setattr(frame_type, action, recorded(getattr(frame_type, action)))
+    catalogue()[name](spark_at_scale, small_data).collect()
+    assert sum(plan.count("hashpartitioning(quote_id") for plan in plans) == 1
+
+
+def test_the_time_ranges_of_a_replay_reach_the_scan(spark, small_data, plan_of):
+    part = consecutive_parts(read_table(spark, small_data, "supplier_quotes"), "received_at", 3)[1]
+    assert re.search(r"PushedFilters: .*LessThan\(received_at", plan_of(part))

@@ -1,6 +1,7 @@
 """The split, the encoding and the three price models, by brute force and on held-out quotes."""
 
 import math
+import shutil
 from dataclasses import replace
 
 import numpy as np
@@ -10,7 +11,7 @@ import pytest
 from quotelens.config import ModelSettings
 from quotelens.functions.frames import derive, literal_table
 from quotelens.models.backtest import backtest_year
-from quotelens.models.comparison import current_run, train_models
+from quotelens.models.comparison import train_models
 from quotelens.models.diagnostics import bin_residuals
 from quotelens.models.encoding import (
     CATEGORICAL_FEATURES,
@@ -22,11 +23,11 @@ from quotelens.models.encoding import (
 )
 from quotelens.models.regressors import BOOSTED, FOREST, LINEAR, PREDICTION
 from quotelens.plans.preparation import QuoteLog
-from quotelens.plans.pricing import publish_price_models
+from quotelens.plans.pricing import has_run, publish_price_models
 from quotelens.queries import models
 from quotelens.queries.quotes_sql import PROCESSED_QUOTES
-from quotelens.sources.outputs import OutputFolder
-from tests.builders import QUICK_MODELS, column, quotes
+from quotelens.sources.outputs import MissingTableError, OutputFolder
+from tests.builders import QUICK_MODELS, column, quote_line, quotes
 from tests.comparing import run_sql
 
 
@@ -86,7 +87,7 @@ class TestSplitAndEncoding:
 
     def test_excluded_quotes_are_reported_and_cannot_be_learned_from(self, spark, caplog):
         with caplog.at_level("INFO", "quotelens"), pytest.raises(NoTrainingRowsError):
-            train_models(model_rows(quotes(spark, [{"logistics_cost": None}] * 2)))
+            fit_encoding(model_rows(quotes(spark, [{"logistics_cost": None}] * 2)))
         assert "2 quotes are excluded" in caplog.text
 
 
@@ -116,14 +117,21 @@ class TestFullSizeRun:
 
     @pytest.fixture(scope="class")
     @staticmethod
-    def scored(run, clean):
+    def scored(spark, medium_data, run, clean):
         """The modelled quotes with one column of predictions per model."""
+        rows = model_rows(QuoteLog.read(spark, medium_data).clean)
         predictions = {
-            name: by_row(model.predictor.transform(run.rows).select("row_no", PREDICTION))
+            name: by_row(model.predictor.transform(rows).select("row_no", PREDICTION))
             for name, model in run.models.items()
         }
         return clean[clean.is_modelled].assign(**predictions)
 
+    @pytest.fixture
+    @staticmethod
+    def report(spark, medium_data, run, output):
+        """Runs a query on the stored run."""
+        return lambda query: query(spark, medium_data, output.root)
+
     @pytest.mark.parametrize("name", [FOREST, BOOSTED])
     def test_trees_clearly_beat_the_component_mean(self, scored, name):
         train, test = scored[scored.split == "train"], scored[scored.split == "test"]
@@ -131,10 +139,10 @@ class TestFullSizeRun:
         assert np.isfinite(scored[name]).all()
         assert rmse(test[name] - test.unit_price) <= 0.8 * rmse(naive - test.unit_price)
 
-    def test_the_ensembles_have_their_full_size(self, run):
+    def test_each_ensemble_is_one_model_of_full_size(self, run):
         for name, size in ((FOREST, 300), (BOOSTED, 400)):
             stages = run.models[name].predictor.stages
-            assert sum(len(getattr(stage, "treeWeights", [])) for stage in stages) == size
+            assert [len(s.treeWeights) for s in stages if hasattr(s, "treeWeights")] == [size]
 
     def test_published_metrics_are_those_of_the_predictions(self, scored, output):
         train, test = scored[scored.split == "train"], scored[scored.split == "test"]
@@ -155,40 +163,67 @@ class TestFullSizeRun:
             )
             assert row[1:-1] == pytest.approx(expected, abs=1e-4)
 
-    def test_predictions_and_their_range(self, spark, medium_data, run, scored, output):
+    def test_predictions_and_their_range(self, report, run, scored, output):
         test = scored[scored.split == "test"]
-        predictions = by_row(models.price_predictions(spark, medium_data))
+        predictions = by_row(report(models.price_predictions))
         assert predictions.equals(by_row(output.read("price_predictions")))
         assert predictions[PREDICTION].equals(test[run.best_name].round(2))
         assert set(predictions.model) == {run.best_name}
-        (summary,) = models.fit_summary(spark, medium_data).collect()
+        (summary,) = report(models.fit_summary).collect()
         both = pd.concat([test.unit_price, predictions[PREDICTION]])
         assert summary == (*run.comparison().first()[:7], both.min(), both.max())
 
-    def test_histogram_equals_numpy(self, spark, medium_data, run, scored):
+    def test_histogram_equals_numpy(self, report, run, scored):
         test = scored[scored.split == "test"]
         counts, edges = np.histogram(test[run.best_name] - test.unit_price, bins=50)
-        bins = models.residual_histogram(spark, medium_data).orderBy("bin_no").toPandas()
+        bins = report(models.residual_histogram).orderBy("bin_no").toPandas()
         assert bins.n_quotes.tolist() == counts.tolist()
         assert [*bins.bin_low, bins.bin_high.iloc[-1]] == edges.tolist()
 
-    def test_the_component_explains_most(self, spark, medium_data, run, features):
-        ranked = models.feature_importance(spark, medium_data).orderBy("importance_rank").toPandas()
+    def test_the_component_explains_most(self, report, run, features):
+        ranked = report(models.feature_importance).orderBy("importance_rank").toPandas()
         assert ranked.importance_rank.tolist() == list(range(1, features.shape[1] + 1))
         assert ranked.importance.is_monotonic_decreasing and ranked.importance.min() >= 0
         assert ranked.importance.sum() == pytest.approx(1)
         assert run.models[FOREST].importances.sum() == pytest.approx(1)
         assert ranked.feature[0].startswith("cat__component_")
-        top = models.top_features(spark, medium_data).orderBy("importance_rank").toPandas()
+        top = report(models.top_features).orderBy("importance_rank").toPandas()
         assert top.feature.tolist() == ranked.feature[:12].tolist()
         assert top.label.tolist() == [name.split("__")[1].replace("_", " ") for name in top.feature]
 
-    def test_the_saved_model_predicts_the_same(self, spark, medium_data, run, scored):
-        flagged = by_row(models.model_overpriced_quotes(spark, medium_data))
+    def test_the_saved_model_predicts_the_same(self, report, run, scored):
+        flagged = by_row(report(models.model_overpriced_quotes))
         assert flagged.expected_price.equals(scored[run.best_name])
         assert flagged.excess.equals(scored.unit_price - scored[run.best_name])
         assert flagged.is_overpriced.equals(scored.unit_price > scored[run.best_name] * 1.1)
 
+    def test_a_run_is_reused_only_from_its_folder_and_for_its_settings(self, spark, run, output):
+        assert has_run(output, ModelSettings())
+        assert not has_run(output, replace(ModelSettings(), seed=1))
+        assert not has_run(OutputFolder.at(spark, None), ModelSettings())
+
+    def test_uploads_are_priced_clearly_better_than_by_the_mean(self, report, scored):
+        priced = by_row(report(models.new_quote_pricing)).query("status == 'priced'")
+        means = scored[scored.split == "train"].groupby("component_type").unit_price.mean()
+        naive_error = rmse(priced.component_type.map(means) - priced.unit_price)
+        assert rmse(priced.expected_price - priced.unit_price) <= 0.9 * naive_error
+
+    def test_pricing_needs_the_stored_run_but_no_log(self, spark, medium_data, run, output, tmp_path):
+        for name in ("component_catalog", "contract_terms"):
+            shutil.copy(f"{medium_data}/{name}.parquet", tmp_path)
+        known = {"component_type": run.held_out().first().component_type, "country": "Atlantis"}
+        changes = [{"unit_price": "0.5"}, {"unit_price": "1e7"}, {"lead_time_days": "n/a"}]
+        lines = [quote_line(quote_id=str(n), **known, **change) for n, change in enumerate(changes)]
+        (tmp_path / "new.csv").write_text("\n".join(["header", *lines]))
+        session, files = spark.newSession(), {"files_dir": f"{tmp_path}/new.csv"}
+
+        priced = models.new_quote_pricing(session, str(tmp_path), output.root, **files)
+        cheap, dear, incomplete = (row[-4:] for row in sorted(priced.collect()))
+        assert cheap == ("priced", run.best_name, dear[2], False) and dear[3]
+        assert incomplete == ("incomplete", None, None, None)
+        with pytest.raises(MissingTableError, match="no finished training run"):
+            models.new_quote_pricing(session, str(tmp_path), str(tmp_path), **files)
+
 
 @pytest.fixture(scope="module")
 def linear_rows(spark):
@@ -201,19 +236,20 @@ def linear_rows(spark):
     return model_rows(quotes(spark, changes))
 
 
-def test_a_run_is_repeatable_and_reused_only_for_the_same_rows_and_settings(linear_rows):
+def test_a_run_is_repeatable_whatever_the_layout_of_its_rows(linear_rows):
     first = train_models(linear_rows, QUICK_MODELS)
     assert first.best_name == LINEAR
     assert first.importances().first().source_model == FOREST
     again = train_models(linear_rows.repartition(3), QUICK_MODELS)
     assert again.comparison().collect() == first.comparison().collect()
 
-    assert current_run(linear_rows, QUICK_MODELS).models is again.models
-    longer = replace(QUICK_MODELS, boosting_trees=QUICK_MODELS.boosting_trees + 1)
-    resized = current_run(linear_rows, longer)
-    assert resized.models is not again.models
-    repriced = derive(linear_rows, unit_price="IF(row_no = 1, 1, unit_price)")
-    assert current_run(repriced, longer).models is not resized.models
+
+def test_the_models_take_five_thousand_levels(spark):
+    changes = [{"country": f"Land {n}", "unit_price": 100.0 + n % 7} for n in range(5000)]
+    rows = model_rows(quotes(spark, changes), ModelSettings(test_share=0))
+    run = train_models(rows, ModelSettings(forest_trees=1, forest_depth=1, boosting_trees=1))
+    assert len(run.slot_names) == 5000 + 4 + len(NUMERIC_FEATURES)
+    assert run.metrics[LINEAR].r2_train == pytest.approx(1)
 
 
 @pytest.mark.parametrize("query", [models.forest_price_model, models.boosted_price_model])

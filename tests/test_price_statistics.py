@@ -35,8 +35,7 @@ def trim(values):
         kept, n_rounds = inside, n_rounds + 1
 
 
-@pytest.mark.parametrize("max_prices_per_task", [2_000_000, 10], ids=["in tasks", "in passes"])
-def test_trimming_goes_on_until_nothing_is_removed(spark, max_prices_per_task):
+def test_trimming_goes_on_until_nothing_is_removed(spark):
     groups = {
         "heavy tail": np.random.default_rng(5).lognormal(3, 0.6, 400).round(0).tolist(),
         "both tails": [0.01, 40.0, *np.linspace(95, 105, 30), 116.0, 900.0],
@@ -47,7 +46,7 @@ def test_trimming_goes_on_until_nothing_is_removed(spark, max_prices_per_task):
     rows = [("Axle", name, price) for name, values in groups.items() for price in values]
     schema = "component_type string, quarter string, unit_price double"
     frame = literal_table(spark, [*rows, ("Axle", None, 1.0)], schema)
-    found = {row[1]: row[2:] for row in trimmed_benchmarks(frame, max_prices_per_task).collect()}
+    found = {row[1]: row[2:] for row in trimmed_benchmarks(frame).collect()}
     assert found == {name: pytest.approx(trim(values)) for name, values in groups.items()}
     assert found["heavy tail"][1] > 1
 

@@ -97,7 +97,7 @@ def test_published_file_is_rounded_and_best_first(spark, rivals, tmp_path):
 
 def test_bad_scenarios_are_refused_and_ties_share_a_rank(spark, rivals):
     proposals = [
-        ("defaults", None, None, None, None, None),
+        ("defaults", None, math.nan, None, math.inf, None),
         ("thirds", 0.333333, 0.333333, 0.333333, 0.0, 0.0),
         ("incomplete", 0.5, 0.5, None, 0.0, 0.0),
         ("percent", 30.0, 25.0, 20.0, 15.0, 10.0),

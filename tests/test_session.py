@@ -5,7 +5,14 @@ from unittest.mock import Mock
 
 import pytest
 
-from quotelens.session import CHECKPOINT_DIR_SETTING, materialize, run_together, shared_dir
+from quotelens.session import (
+    CHECKPOINT_DIR_SETTING,
+    materialize,
+    run_together,
+    scratch_scope,
+    shared_dir,
+)
+from quotelens.sources.filesystem import exists
 
 
 def test_intermediate_tables_go_below_the_configured_folder(spark, tmp_path):
@@ -39,3 +46,11 @@ def test_jobs_side_by_side_keep_their_order_and_their_errors(spark):
     assert run_together(spark, [spark.range(size).count for size in (3, 1, 2)]) == [3, 1, 2]
     with pytest.raises(ZeroDivisionError):
         run_together(spark, [spark.range(1).count, lambda: 1 / 0])
+
+
+def test_a_scope_frees_its_own_scratch_tables_and_no_others(spark):
+    outside = materialize(spark.range(1), "outside").inputFiles()[0]
+    with scratch_scope(spark):
+        (inside,) = run_together(spark, [lambda: materialize(spark.range(1), "in").inputFiles()[0]])
+        assert exists(spark, inside)
+    assert exists(spark, outside) and not exists(spark, inside)

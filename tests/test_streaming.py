@@ -5,6 +5,8 @@ from datetime import date
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from quotelens.session import shared_dir
+from quotelens.sources.filesystem import list_names
 from quotelens.streaming.quotes import PriceAlerts, QuoteRegister, SupplierScores
 from quotelens.streaming.series import MonthlyMeans
 from tests.builders import catalogues, column, downloads, master_data, quotes
@@ -56,8 +58,24 @@ def test_scores_follow_every_batch_and_a_supplier_without_quotes_disappears(spar
     assert dict(scores.collect()) == {"cheap": 65.0, "fair": 35.0}
 
     late = [{"row_no": 1, "quote_id": "A", "supplier_id": "dear", "unit_price": 30.0}]
-    scores = deliver(job, quotes(spark, late)).select(*shown)
-    assert dict(scores.collect()) == {"fair": 65.0, "dear": 35.0}
+    deliver_and_crash(job, quotes(spark, late))
+    job.start(f"{job.root}/inbox").awaitTermination()
+    assert dict(job.read().select(*shown).collect()) == {"fair": 65.0, "dear": 35.0}
+
+
+def test_a_backlog_is_read_in_bounded_batches_that_leave_bounded_storage(spark, tmp_path):
+    for number in range(6):
+        resent = quotes(spark, [{"row_no": 9 - number, "unit_price": 1.0 + number}])
+        resent.coalesce(1).write.mode("append").parquet(f"{tmp_path}/inbox")
+    scratch_before = set(list_names(spark, shared_dir(spark)))
+    job = SupplierScores(spark, str(tmp_path), *catalogues(spark), snapshot_every=2)
+    job.start(f"{tmp_path}/inbox", partitions=1, max_batch_bytes=1).awaitTermination()
+
+    assert job.read().select("n_quotes", "total_spend").collect() == [(1, 6000.0)]
+    assert set(list_names(spark, shared_dir(spark))) <= scratch_before
+    kept = {"scores": "45", "register/snapshots": "24", "sums/changes": "345", "prices/changes": "345"}
+    for folder, batches in kept.items():
+        assert "".join(sorted(path.name[-1] for path in (tmp_path / folder).iterdir())) == batches
 
 
 def test_each_alert_is_raised_once(spark, tmp_path):
