@@ -9,7 +9,6 @@ words' frequency ranks, about a quarter of its size. No text is shuffled.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -17,10 +16,8 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from quotelens.llm.arrays import (
-    byte_parts,
     list_column,
     list_offsets,
     pack_numbers,
@@ -28,7 +25,7 @@ from quotelens.llm.arrays import (
     rebatch,
     unpack_numbers,
 )
-from quotelens.llm.tables import doc_id, packed_row, row_key, stage, text, unpack_row
+from quotelens.llm.tables import doc_id, row_key, stage, text
 from quotelens.llm.vocabularies import IDS, BpeVocabulary, Encoder
 from quotelens.llm.word_table import FREQUENT_WORDS, count_words, split_by_frequency
 
@@ -59,7 +56,8 @@ def encode(
         docs.sparkSession.sparkContext.broadcast(ranked[name].combine_chunks())
         for name in ("word", "ids")
     )
-    outlines = _outline(docs.select(doc_id(), *row_key(), words.alias("words")), known_words)
+    split = docs.select(doc_id(), *row_key(), words.alias("words"))
+    outlines = stage(_outline(split, known_words), "outlines")
     gaps = outlines.select(*_KEY, F.posexplode("rare_words").alias("position", "word"))
     in_order = F.sort_array(F.collect_set(F.struct("position", "ids")))["ids"]
     fills = gaps.join(rare, "word").groupBy(*_KEY).agg(in_order.alias("rare_ids"))
@@ -70,18 +68,25 @@ def encode(
 def decode(encoded: DataFrame, vocabulary: BpeVocabulary) -> DataFrame:
     """Add ``decoded``, the text of each row's ``ids``, special tokens included.
 
-    Each id is joined to its piece in the broadcast vocabulary. Nothing is shuffled, so the pieces
-    of a row stay together and in order. As in the tokenizer, unknown ids are skipped and bytes that
-    are not UTF-8 become U+FFFD. Null ids are skipped too, and a null list is an empty text.
+    Each id is joined to its piece. The table of pieces is as small as the vocabulary and goes to
+    every task, which hash-joins whole columns of ids to it, so there is no row per token and no
+    shuffle. As in the tokenizer, unknown ids are skipped and bytes that are not UTF-8 become
+    U+FFFD. Null ids are skipped too, and a null list is an empty text.
     """
     vocabulary.require_byte_level()
-    pieces = encoded.sparkSession.createDataFrame(vocabulary.pieces())
-    tokens = encoded.select(packed_row(), F.posexplode_outer("ids").alias("position", "id"))
-    opening = F.when(F.expr("nvl(position, 0) = 0"), F.col("row")).alias("row")
-    joined = tokens.select(opening, "id").join(F.broadcast(pieces), "id", "left")
-    schema = StructType([joined.schema["row"], StructField("decoded", StringType())])
-    texts = joined.select("row", "piece").mapInArrow(_concatenate, schema)
-    return unpack_row(texts, decoded=F.col("decoded"))
+    pieces = vocabulary.pieces()
+
+    @F.arrow_udf("string")
+    def join_pieces(ids: pa.Array) -> pa.Array:
+        texts = []
+        for first, last in portions(list_offsets(ids), _WORDS_AT_ONCE):
+            matches = pc.index_in(ids[first:last].flatten(), value_set=pieces["id"])
+            joined = pieces["piece"].take(matches).fill_null(b"").combine_chunks()
+            per_row = pc.binary_join(list_column(joined, list_offsets(ids[first:last])), b"")
+            texts += [data.decode(errors="replace") for data in per_row.to_pylist()]
+        return pa.array(texts, pa.string())
+
+    return encoded.withColumn("decoded", join_pieces("ids"))
 
 
 def _encode_words(counts: DataFrame, vocabulary: BpeVocabulary) -> DataFrame:
@@ -127,25 +132,3 @@ def _assemble(filled: DataFrame, known_ids: Broadcast) -> DataFrame:
             yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids})
 
     return filled.mapInArrow(expand_ranks, "doc_id long, ids array<int>")
-
-
-def _concatenate(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Join pieces into texts. A text opens with a non-null ``row`` and may span many batches."""
-
-    def finished(rows: list[pa.Array], texts: list[bytes]) -> pa.RecordBatch:
-        decoded = pa.array([data.decode(errors="replace") for data in texts], pa.string())
-        return pa.record_batch({"row": pa.concat_arrays(rows), "decoded": decoded})
-
-    open_row, open_text = [], bytearray()
-    for batch in batches:
-        data, offsets = byte_parts(batch["piece"].fill_null(b""))
-        openings = pc.indices_nonzero(batch["row"].is_valid()).to_numpy()
-        edges = [0, *offsets[openings].tolist(), len(data)]
-        continued, *texts = (data[start:end].tobytes() for start, end in pairwise(edges))
-        open_text += continued
-        if texts:
-            rows = batch["row"].take(openings)
-            yield finished([*open_row, rows[:-1]], [open_text] * len(open_row) + texts[:-1])
-            open_row, open_text = [rows[-1:]], bytearray(texts[-1])
-    if open_row:
-        yield finished(open_row, [open_text])

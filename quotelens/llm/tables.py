@@ -13,6 +13,7 @@ from quotelens.sizing import SHUFFLE_PARTITIONS_SETTING
 _STAGING_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.parquet.compression.codec": "zstd",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "16m",
 }
 
 

@@ -39,7 +39,7 @@ def test_the_documents_make_the_round_trip(session, small_data, tokenizer):
 
 
 @pytest.mark.parametrize("frequent_words", [0, 20])
-def test_odd_and_repeated_rows_get_the_tokenizers_ids(session, vocabulary, tokenizer, frequent_words):
+def test_odd_and_repeated_rows_encode_alike(session, vocabulary, tokenizer, frequent_words):
     draw = random.Random(0)
     parts = [*"ab'sé1.<  \n\t ́漢", "'ll", "<|endoftext|>", "\U00031350"]
     texts = [*ODD_TEXTS, *ODD_TEXTS, *("".join(draw.choices(parts, k=25)) for _ in range(400))]
@@ -60,8 +60,7 @@ def test_any_ids_decode_as_in_the_tokenizer_and_without_a_shuffle(session, vocab
     decoded = bpe.decode(encoded, vocabulary)
     expected = {n: tokenizer.decode(ids, skip_special_tokens=False) for n, ids in enumerate(lists)}
     assert {row.piece: row.decoded for row in decoded.collect()} == expected | {-1: "", -2: "ab"}
-    assert "BroadcastHashJoin" in executed_plan(decoded)
-    assert "hashpartitioning" not in executed_plan(decoded)
+    assert "Exchange" not in executed_plan(decoded)
 
 
 def test_an_empty_table_encodes_to_nothing(session, vocabulary):
