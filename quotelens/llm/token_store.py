@@ -27,7 +27,7 @@ from quotelens.operators.joins import lookup
 _TOKENS = "doc_id long, shard int, offset long, n_tokens long, ids array<int>"
 _SHARDS = "shard int, n_documents long, n_tokens long, first_id long, last_id long, start long"
 
-_BYTES_AT_ONCE = 16 << 20
+_BYTES_AT_ONCE = 8 << 20
 
 
 @dataclass(frozen=True)
@@ -67,7 +67,7 @@ def write_tokens(
     rows of one id are ordered by a hash of their text, and rows without an id come first. An
     existing store is never replaced: that raises.
     """
-    encoder_type = CachingEncoder if vocabulary.marks_word_ends() else Encoder
+    encoder_type = CachingEncoder if vocabulary.is_word_level() else Encoder
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, shard, written = encoder_type(vocabulary), TaskContext.get().partitionId(), 0

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import string
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -12,7 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from quotelens.llm.arrays import list_column
+from quotelens.llm.arrays import binary_column, byte_parts, list_column
 
 IDS = pa.list_(pa.int32())
 
@@ -23,6 +24,9 @@ _WORDS_PER_LINE = 64
 # 256 on, in order.
 _PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 
+# A word of these letters is in normal form, and each of them has one lower-case letter.
+_LATIN_WORD = "^[A-Za-zÀ-ÖØ-öø-ÿ]+$"
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a tokenizer file in ``folder``, by default the one that TOKENIZER_DIR names."""
@@ -56,11 +60,17 @@ class BpeVocabulary:
         if not (is_plain and _added_tokens_stay_within_words(spec)):
             raise ValueError("Expected a byte-level BPE tokenizer with the standard word pattern")
 
-    def marks_word_ends(self) -> bool:
-        """Whether tokens say where a word ends, so that the white space between words is dropped."""
+    def is_word_level(self) -> bool:
+        """Whether it folds case, drops white space, and encodes runs of letters with an end mark."""
         spec = json.loads(self.definition)
-        has_suffix = bool(spec["model"].get("end_of_word_suffix"))
-        return has_suffix and _added_tokens_stay_within_words(spec)
+        steps = {step["type"] for step in (spec["normalizer"] or {}).get("normalizers", [])}
+        splitter = (spec["pre_tokenizer"] or {}).get("pretokenizers", [{}])[0]
+        return (
+            bool(spec["model"].get("end_of_word_suffix"))
+            and {"Lowercase"} <= steps <= {"Lowercase", "NFC", "Replace"}
+            and r"|[\p{L}]+|" in splitter.get("pattern", {}).get("Regex", "")
+            and _added_tokens_stay_within_words(spec)
+        )
 
     def pieces(self) -> pa.Table:
         """``(id, piece)``: the bytes that each id of a byte-level vocabulary stands for."""
@@ -106,7 +116,7 @@ class Encoder:
 
 
 class CachingEncoder(Encoder):
-    """Encodes whole texts word by word, for a vocabulary that ``marks_word_ends``.
+    """Encodes whole texts word by word, for a vocabulary that ``is_word_level``.
 
     The ids of the words seen are kept until they fill ``cache_bytes``; then the older half, which
     holds the frequent words, stays.
@@ -123,14 +133,22 @@ class CachingEncoder(Encoder):
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
         split = pc.ascii_split_whitespace(texts.cast(pa.string()))
-        coded = pa.chunked_array([self.words, split.flatten()]).combine_chunks().dictionary_encode()
-        places = coded.indices[len(self.words) :]
-        self.ids = pa.concat_arrays([self.ids, self._new(coded.dictionary[len(self.words) :])])
+        distinct = split.flatten().dictionary_encode()
+        halves = self._cached(_stems_and_tails(distinct.dictionary))
+        per_distinct = list_column(halves.flatten(), halves.offsets.to_numpy()[::2])
+        per_word = per_distinct.take(distinct.indices)
+        return list_column(per_word.flatten(), per_word.offsets.to_numpy()[split.offsets])
+
+    def _cached(self, words: pa.Array) -> pa.ListArray:
+        n_known = len(self.words)
+        coded = pa.concat_arrays([self.words, words]).dictionary_encode()
         self.words = coded.dictionary
-        per_word = self.ids.take(places)
+        self.ids = pa.concat_arrays([self.ids, self._new(self.words[n_known:])])
+        found = self.ids.take(coded.indices[n_known:])
         if self.words.nbytes + self.ids.nbytes > self.cache_bytes:
-            self.words, self.ids = self.words[: len(self.ids) // 2], self.ids[: len(self.ids) // 2]
-        return list_column(per_word.flatten(), per_word.offsets.to_numpy()[split.offsets])
+            older = slice(len(self.words) // 2)
+            self.words, self.ids = self.words[older], self.ids[older]
+        return found
 
     def _new(self, words: pa.Array) -> pa.ListArray:
         is_plain = pc.utf8_is_alpha(words).to_numpy(zero_copy_only=False)
@@ -147,3 +165,17 @@ class CachingEncoder(Encoder):
         if len(ends) != len(words):
             return super().encode(words)
         return list_column(ids, np.concatenate([[0], ends]))
+
+
+def _stems_and_tails(words: pa.Array) -> pa.Array:
+    """Two strings per word that encode to its ids, so that "Word," and "word" share an entry.
+
+    A Latin word becomes its lower-case letters and the punctuation after them. Any other word
+    stays whole, with an empty tail.
+    """
+    stems = pc.ascii_rtrim(words, string.punctuation)
+    is_latin = pc.match_substring_regex(stems, _LATIN_WORD)
+    data, offsets = byte_parts(pc.if_else(is_latin, pc.utf8_lower(words), words))
+    edges = np.repeat(offsets, 2)[:-1]
+    edges[1::2] += pc.binary_length(pc.if_else(is_latin, stems, words)).to_numpy()
+    return binary_column(data, edges).view(pa.string())
