@@ -122,7 +122,7 @@ def hash_words(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.
 
 
 def pack_numbers(numbers: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
-    """Lists of non-negative 32-bit numbers as bytes, seven bits in each, so small ones are short."""
+    """Lists of unsigned 32-bit numbers as bytes, seven bits in each, so small ones are short."""
     numbers = numbers.astype(np.uint32)
     widths = sum((numbers >= 1 << shift for shift in (7, 14, 21, 28)), np.uint8(1))
     starts = offsets_of(widths)

@@ -85,7 +85,8 @@ def _distinct_rows(vectors: DataFrame, within: str | None) -> DataFrame:
     """One row per id. ``norm`` is null if it can link with nothing; ``scope`` says with which."""
     group = F.lit(0) if within is None else vectors[within]
     content = F.struct(group.alias("group"), "embedding")
-    per_id = vectors.groupBy(F.expr("bigint(vec_id) AS vec_id")).agg(F.max(content).alias("content"))
+    vec_id = F.col("vec_id").cast("bigint").alias("vec_id")
+    per_id = vectors.groupBy(vec_id).agg(F.max(content).alias("content"))
     rows = per_id.where("vec_id IS NOT NULL").select("vec_id", "content.*")
     hashes = [F.xxhash64(F.lit(seed), "group", "embedding") for seed in (1, 2)]
     return rows.select(

@@ -41,7 +41,8 @@ class MixSettings:
 
     def __post_init__(self) -> None:
         values = self.weights.values() if isinstance(self.weights, Mapping) else self.weights
-        if not values or not all(0 <= x < float("inf") for x in (*values, self.share, self.max_epochs)):
+        amounts = (*values, self.share, self.max_epochs)
+        if not values or not all(0 <= amount < float("inf") for amount in amounts):
             raise ValueError("weights, share and max_epochs must be given, finite and not negative")
 
 
@@ -61,7 +62,8 @@ def allot(docs: DataFrame, settings: MixSettings = MixSettings()) -> DataFrame:
 def mix(docs: DataFrame, settings: MixSettings = MixSettings()) -> DataFrame:
     """Each row of ``docs``, unchanged, as many times as ``allot`` takes it."""
     sized = stage(_sized(docs, settings.seed, "source"), "sizes")
-    planned = _with_repeats(_sized(docs, settings.seed, packed_row()), _plan(sized, settings), sized)
+    rows = _sized(docs, settings.seed, packed_row())
+    planned = _with_repeats(rows, _plan(sized, settings), sized)
     return unpack_row(planned.select("row", F.explode(F.array_repeat(F.lit(True), "repeats"))))
 
 

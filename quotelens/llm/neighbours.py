@@ -163,7 +163,12 @@ class _Leaders:
     """The best ``k`` verified vectors of each query."""
 
     def __init__(
-        self, query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int
+        self,
+        query_ids: np.ndarray,
+        queries: np.ndarray,
+        ids: np.ndarray,
+        vectors: np.ndarray,
+        k: int,
     ) -> None:
         self.query_ids, self.queries, self.ids, self.vectors = query_ids, queries, ids, vectors
         self.scale = np.linalg.norm(queries, axis=1) * np.linalg.norm(vectors, axis=1).max()

@@ -57,7 +57,8 @@ def describe_passages(texts: pa.Array) -> tuple[Iterator[np.ndarray], np.ndarray
     holder = owners(offsets)
     starts = text_offsets[holder] + sizes[holder] * ranges(0, n_passages) // n_passages[holder]
     edges = np.append(starts, len(data))
-    parts = (edges[at : at + _PASSAGES_AT_ONCE + 1] for at in range(0, len(starts), _PASSAGES_AT_ONCE))
+    firsts = range(0, len(starts), _PASSAGES_AT_ONCE)
+    parts = (edges[first : first + _PASSAGES_AT_ONCE + 1] for first in firsts)
     return (_features(data[part[0] : part[-1]], part - part[0]) for part in parts), offsets
 
 

@@ -22,7 +22,9 @@ _KEY = ["key_id", "key_hash"]
 
 
 def fit_default_model(
-    spark: SparkSession, n_sentences: int = 12_000, settings: SpanModelSettings = SpanModelSettings()
+    spark: SparkSession,
+    n_sentences: int = 12_000,
+    settings: SpanModelSettings = SpanModelSettings(),
 ) -> SpanModel:
     """Train on generated sentences. With annotated documents, use ``fit_span_model`` instead."""
     return fit_span_model(annotated_sentences(spark, n_sentences, settings.seed), settings)
@@ -66,10 +68,12 @@ def redact(docs: DataFrame, model: SpanModel, length_column: str | None = None)
 def _findings(docs: DataFrame, model: SpanModel) -> DataFrame:
     proposals = stage(propose(docs.select(*row_key(), text()), _KEY), "proposals")
     accepted = proposals.where(F.col("certain") | model.accepts()).drop("features")
-    widest_first = Window.partitionBy(*_KEY).orderBy("start", F.desc("end"), F.desc("certain"), "kind")
+    order = ["start", F.desc("end"), F.desc("certain"), "kind"]
+    widest_first = Window.partitionBy(*_KEY).orderBy(*order)
     reach = F.max("end").over(widest_first.rowsBetween(Window.unboundedPreceding, -1))
     return accepted.withColumn("reach", reach).where("certain OR end > nvl(reach, 0)")
 
 
 def _attach(docs: DataFrame, per_text: DataFrame) -> DataFrame:
-    return docs.select(packed_row(), *row_key()).join(lookup(stage(per_text, "findings")), _KEY, "left")
+    findings = lookup(stage(per_text, "findings"))
+    return docs.select(packed_row(), *row_key()).join(findings, _KEY, "left")

@@ -54,9 +54,14 @@ GENERATORS = (
         rf"(?<!{_LOCAL}){_LOCAL}++{_SPELLED_AT}{_HOST}(?:{_SPELLED_DOT}{_HOST})++(?!@)",
     ),
     Generator("ip", ":", r"(?<![0-9A-Za-z:])[0-9A-Fa-f]{1,4}+(?:::?[0-9A-Fa-f]{1,4}+){2,7}+"),
-    Generator("ip", "[0-9]", rf"(?<![0-9]){_OCTET}(?:(?:\[\.\]|{_SPELLED_DOT}){_OCTET}){{3}}(?![0-9])"),
     Generator(
-        "card", "[0-9]", r"(?<![0-9])[0-9]{4}([ ./-]?)[0-9]{4}(?:\1[0-9]{4}\1[0-9]{1,7}|[0-9]{2}\1[0-9]{4,5})(?![0-9])"
+        "ip", "[0-9]", rf"(?<![0-9]){_OCTET}(?:(?:\[\.\]|{_SPELLED_DOT}){_OCTET}){{3}}(?![0-9])"
+    ),
+    Generator(
+        "card",
+        "[0-9]",
+        r"(?<![0-9])[0-9]{4}([ ./-]?)"
+        r"(?:[0-9]{4}\1[0-9]{4}\1[0-9]{1,7}|[0-9]{6}\1[0-9]{4,5})(?![0-9])",
     ),
     Generator(
         "phone",

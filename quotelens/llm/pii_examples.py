@@ -12,7 +12,12 @@ from pyspark.sql import functions as F
 from quotelens.llm.pii_candidates import IMPERSONAL_CUES, KINDS, PERSONAL_CUES, luhn_sum
 
 # What the placeholders in a format stand for. A final "L" is the Luhn check digit.
-_ALPHABETS = {"#": "0123456789", "N": "23456789", "~": "abcdefghijklmnopqrstuvwxyz", "H": "0123456789abcdef"}
+_ALPHABETS = {
+    "#": "0123456789",
+    "N": "23456789",
+    "~": "abcdefghijklmnopqrstuvwxyz",
+    "H": "0123456789abcdef",
+}
 
 # Formats that are personal data in any sentence.
 _PERSONAL = {
@@ -99,10 +104,11 @@ _CLOSINGS = ("", " ~~~~~ ~~", ". ~~~~", ", ~~~", "\n~~~~~~", '" ~~~')
 
 
 def annotated_sentences(spark: SparkSession, n_sentences: int, seed: int) -> DataFrame:
-    """``(doc_id, text, spans)``, where ``spans`` has ``kind``, ``start`` and ``end``, or is empty."""
+    """``(doc_id, text, spans)``, with at most one span of ``kind``, ``start`` and ``end``."""
 
     def pick(options: Column, *purpose: Column) -> Column:
-        return F.get(options, F.pmod(F.xxhash64(F.lit(seed), "id", *purpose), F.size(options)).cast("int"))
+        draw = F.xxhash64(F.lit(seed), "id", *purpose)
+        return F.get(options, F.pmod(draw, F.size(options)).cast("int"))
 
     def fill(form: Column, purpose: str) -> Column:
         def draw(char: Column, place: Column) -> Column:

@@ -48,7 +48,8 @@ def fit_quality_model(
     drawn = eligible.orderBy(*order).limit(max_documents)
     filled = drawn.withColumn("filled", F.sum("n_passages").over(Window.orderBy(*order)))
     sample = F.broadcast(filled.where(F.col("filled") <= max_passages))
-    chosen = texts.join(sample, ["doc_id", "text_hash"]).select("filled", "label", "text").distinct()
+    joined = texts.join(sample, ["doc_id", "text_hash"])
+    chosen = joined.select("filled", "label", "text").distinct()
     bags = chosen.mapInArrow(_describe, "filled long, label double, features array<float>")
     bags = bags.toArrow().sort_by("filled")
     values, offsets = list_parts(bags["features"])

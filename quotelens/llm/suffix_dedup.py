@@ -15,6 +15,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import groupby, pairwise
 
 import numpy as np
@@ -77,7 +78,7 @@ def remove_repeats(docs: DataFrame, settings: SuffixSettings = SuffixSettings())
     whole_text = F.coalesce(F.col("row.text").cast("string"), F.lit(""))
     return unpack_row(
         joined,
-        removed=F.expr("transform(nvl(cuts, array()), c -> struct(c.start AS start, c.end AS end))"),
+        removed=F.transform(F.expr("nvl(cuts, array())"), lambda cut: cut.dropFields("filler")),
         kept=apply_cuts(whole_text, F.col("cuts")),
     )
 
@@ -92,11 +93,12 @@ def _sort_buckets(texts: DataFrame, settings: SuffixSettings) -> DataFrame:
 
     sample = texts.mapInArrow(router.draw_sample, "draw double, key binary")
     sample = sample.orderBy("draw").limit(_SAMPLES_PER_RANGE * router.fan_out).collect()
-    splitters = router.choose_splitters(np.array([bytes(row.key) for row in sample], layout.dtype["key"]))
-    parcels = texts.mapInArrow(lambda batches: router.first_hop(batches, splitters), _PARCELS)
+    keys = np.array([bytes(row.key) for row in sample], layout.dtype["key"])
+    splitters = router.choose_splitters(keys)
+    parcels = texts.mapInArrow(partial(router.first_hop, splitters=splitters), _PARCELS)
     for hop in range(2, n_hops + 1):
         ranged = parcels.repartition("lower").sortWithinPartitions("lower", F.desc("is_sample"))
-        parcels = ranged.mapInArrow(lambda batches, hop=hop: router.next_hop(batches, hop), _PARCELS)
+        parcels = ranged.mapInArrow(partial(router.next_hop, hop=hop), _PARCELS)
     return parcels.groupBy("lower").applyInArrow(
         lambda bucket: router.sort_bucket(bucket), "doc_id long, start int, end int, window binary"
     )
@@ -171,9 +173,10 @@ class _Router:
             yield np.concatenate(waiting)
 
     def _draws(self, records: np.ndarray) -> np.ndarray:
-        """A number from 0 to 1 that a suffix gets from its place, so that a retry draws the same."""
+        """A number from 0 to 1 that a suffix gets from its place, so a retry draws the same."""
         fields = self.layout.fields(records)
-        place = scramble(fields["doc_id"].astype(np.uint64) + GOLDEN) + fields["start"].astype(np.uint64)
+        ids, starts = (fields[name].astype(np.uint64) for name in ("doc_id", "start"))
+        place = scramble(ids + GOLDEN) + starts
         return scramble(place) / 2.0**64
 
     def _sample_rate(self, hop: int) -> float:
@@ -203,7 +206,7 @@ class _Router:
         )
 
     def _pack(self, records: np.ndarray, codec: pa.Codec) -> bytes:
-        """Contexts compress best row by row, and the numbers after them byte plane by byte plane."""
+        """Contexts compress best row by row, and the numbers after them column by column."""
         contexts, numbers = np.hsplit(records, [self.layout.width])
         return codec.compress(contexts.tobytes() + numbers.T.tobytes(), asbytes=True)
 

@@ -99,13 +99,14 @@ class SuffixLayout:
         return records.view(self.dtype)[:, 0]
 
     def extract(self, ids: np.ndarray, texts: pa.Array) -> Iterator[np.ndarray]:
-        """The records that together hold each window of the texts once, a few thousand at a time."""
+        """Records that together hold each window of the texts once, a few thousand at a time."""
         data, offsets = byte_parts(texts)
         last_windows = offsets[1:] - self.length
         text_edges = np.sort(np.concatenate([offsets, last_windows + 1]))
         contexts = sliding_window_view(np.pad(data, (self.reach, self.length)), self.width)
         columns, counts = np.arange(self.width) - self.reach, np.arange(self.length + 1)[:, None]
-        from_left, to_right = (255 * side.astype(np.uint8) for side in (columns >= -counts, columns < counts))
+        from_left = np.where(columns >= -counts, 255, 0).astype(np.uint8)
+        to_right = np.where(columns < counts, 255, 0).astype(np.uint8)
 
         for base in range(0, len(data) - self.length + 1, _WINDOWS_AT_ONCE):
             anchors = self._anchors(data[base : base + _WINDOWS_AT_ONCE + self.length - 1])
@@ -120,7 +121,8 @@ class SuffixLayout:
             anchor = anchors[first - base].astype(np.int64) + base
 
             records = np.empty((len(first), self.dtype.itemsize), np.uint8)
-            fields, before, after = self.fields(records), anchor - first, last + self.length - anchor
+            fields = self.fields(records)
+            before, after = anchor - first, last + self.length - anchor
             records[:, : self.width] = contexts[anchor] & from_left[before] & to_right[after]
             fields["before"], fields["after"] = before, after
             fields["doc_id"], fields["start"] = ids[text], first - offsets[text]
@@ -162,12 +164,13 @@ class SuffixLayout:
         ends = origin[hit] + self.width - repeated[hit, ::-1].argmax(axis=1)
         row, column = np.nonzero(held & ~repeated & self._may_cross(records, splitters))
         windows = sliding_window_view(records, self.length, axis=1)[row, column]
+        crossing = origin[row] + column
         whole = copies["start"] + copies["before"] + copies["after"]
         return pa.concat_tables(
             [
                 _ranges(copies["doc_id"], copies["start"], whole),
                 _ranges(fields["doc_id"][hit], starts, ends),
-                _ranges(fields["doc_id"][row], origin[row] + column, origin[row] + column + self.length, windows),
+                _ranges(fields["doc_id"][row], crossing, crossing + self.length, windows),
             ]
         )
 
@@ -187,7 +190,8 @@ class SuffixLayout:
                 same_anchor = _equal_runs(records[rows, self.reach : self.length])
                 rows = rows[multikey_quicksort(records[rows, core.start : self.reach], same_anchor)]
             runs = _equal_runs(records[rows, core])
-            earliest, latest = (over_pieces(end, ids[rows], runs) for end in (np.minimum, np.maximum))
+            earliest = over_pieces(np.minimum, ids[rows], runs)
+            latest = over_pieces(np.maximum, ids[rows], runs)
             run = np.repeat(runs[:-1], np.diff(runs))[earliest < latest]
             rows = rows[earliest < latest]
             for column in columns:
@@ -200,10 +204,11 @@ class SuffixLayout:
         return repeated
 
     def _may_cross(self, records: np.ndarray, splitters: list[bytes]) -> np.ndarray:
-        """Copies of a window lie on both sides of a splitter only if it starts with their suffix."""
+        """Copies of a window lie either side of a splitter only if it starts with their suffix."""
         shared = np.zeros(len(records), np.int64)
         for splitter in splitters:
-            differs = records[:, self.reach : self.width] != np.frombuffer(splitter, np.uint8, self.length)
+            its_suffix = np.frombuffer(splitter, np.uint8, self.length)
+            differs = records[:, self.reach : self.width] != its_suffix
             common = np.where(differs.any(axis=1), differs.argmax(axis=1), self.length)
             shared = np.maximum(shared, common)
         return np.arange(self.reach + 1) + ANCHOR_BYTES <= shared[:, None]

@@ -122,7 +122,8 @@ def pre_token_table(docs: DataFrame, vocabulary: UnigramVocabulary) -> DataFrame
             counted = batch.append_column("n_tokens", pa.array(n_tokens, pa.int64()))
             yield counted.append_column("score", pa.array(scores, pa.int64()))
 
-    by_prefix = count_words(docs, _pre_tokens()).repartitionByRange("word").sortWithinPartitions("word")
+    counts = count_words(docs, _pre_tokens())
+    by_prefix = counts.repartitionByRange("word").sortWithinPartitions("word")
     return by_prefix.mapInArrow(segment, "word string, n long, n_tokens long, score long")
 
 

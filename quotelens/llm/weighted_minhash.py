@@ -130,7 +130,8 @@ def _distinct_texts(rows: DataFrame, settings: MinHashSettings) -> DataFrame:
         for block, batch in enumerate(rebatch(batches, "text", settings.block_bytes), first):
             yield batch.append_column("block", pa.array(np.full(batch.num_rows, block)))
 
-    distinct = rows.groupBy("digest").agg(F.min("doc_id").alias("id"), F.first("text").alias("text"))
+    copies = rows.groupBy("digest")
+    distinct = copies.agg(F.min("doc_id").alias("id"), F.first("text").alias("text"))
     sized = distinct.withColumn("n_bytes", F.octet_length("text"))
     schema = "digest binary, id long, text string, n_bytes int, block long"
     return sized.mapInArrow(number_blocks, schema)
@@ -277,7 +278,7 @@ def _leader_links(followers: DataFrame, vectors: DataFrame, threshold: float) ->
 def _other_links(
     followers: DataFrame, vectors: DataFrame, roots: DataFrame, settings: MinHashSettings
 ) -> DataFrame:
-    """Links between the classes so far: one for each two that a meeting finds to belong together."""
+    """Links between the classes so far: one for each two that a meeting finds to be one."""
 
     def compare(batch: pa.RecordBatch, meetings: list[Meeting]) -> Iterator[pa.RecordBatch]:
         present, classes = _Vectors(batch), batch["root"].to_numpy().copy()
@@ -289,7 +290,8 @@ def _other_links(
                 for row in rows[own][active[own]]:
                     unasked = ~active[others] | (rows[others] > row)
                     apart = rows[others][unasked & (classes[others] != classes[row])]
-                    joined = np.unique(classes[present.similar(present, row, apart, settings.threshold)])
+                    similar = present.similar(present, row, apart, settings.threshold)
+                    joined = np.unique(classes[similar])
                     links += [(other, classes[row]) for other in joined]
                     attending[np.isin(attending, joined)] = classes[row]
         yield pa.record_batch(list(np.array(links, np.int64).reshape(-1, 2).T), ["id", "root"])

@@ -33,6 +33,7 @@ def split_by_frequency(table: DataFrame, max_words: int) -> tuple[DataFrame, Dat
     slots = F.sum(F.greatest(n_bytes / _BYTES_PER_FREQUENT_WORD, F.lit(1.0)))
     histogram = sorted(table.where(eligible).groupBy(level).agg(slots).collect(), reverse=True)
     filled = accumulate(taken for _, taken in histogram)
-    overflowing = (row[0] for row, taken in zip(histogram, filled, strict=True) if taken > max_words)
+    levels = zip((row[0] for row in histogram), filled, strict=True)
+    overflowing = (number for number, taken in levels if taken > max_words)
     is_frequent = eligible & (level > next(overflowing, -1))
     return table.where(is_frequent), table.where(~is_frequent)

@@ -19,7 +19,7 @@ def smallest_reachable(ids: Iterable[int], links: Iterable[tuple[int, int]]) ->
     return {number: min(group) for number, group in groups.items()}
 
 
-def near_duplicate_classes(texts: Mapping[int, str | None], threshold: float = 0.8) -> dict[int, int]:
+def near_duplicate_classes(texts: Mapping[int, str | None], threshold: float = 0.8) -> dict:
     """Classes by the weighted Jaccard similarity of the TF-IDF vectors of five-word shingles."""
     firsts = {text or "": number for number, text in sorted(texts.items(), reverse=True)}
     counts = {number: _shingles(text) for text, number in firsts.items()}
@@ -48,7 +48,7 @@ def _shingles(text: str) -> Counter:
 
 
 def without_repeats(texts: Mapping[int, str | None], length: int) -> dict[int, tuple[list, bytes]]:
-    """Per id, the maximal ranges covered by a window of an earlier document, and the other bytes."""
+    """Per id, the maximal ranges covered by windows of earlier documents, and the other bytes."""
     seen, result = set(), {}
     for number in sorted(texts):
         data = (texts[number] or "").encode()

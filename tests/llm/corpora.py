@@ -56,7 +56,8 @@ def with_clashes(frame: DataFrame) -> DataFrame:
 def prose(seed: int, n_words: int) -> list[str]:
     """Words that no other seed gives in the same order."""
     draw = random.Random(seed)
-    return ["".join(draw.choices("abcdeéfghijklmnoprstu", k=draw.randint(2, 9))) for _ in range(n_words)]
+    letters = "abcdeéfghijklmnoprstu"
+    return ["".join(draw.choices(letters, k=draw.randint(2, 9))) for _ in range(n_words)]
 
 
 def stored(data_dir: str, table: str, key: str, value: str) -> dict:

@@ -45,7 +45,7 @@ def test_words_hash_alike_exactly_if_they_are_equal(texts):
 @given(st.lists(st.tuples(st.integers(-20, 20), st.integers(-20, 20))))
 def test_a_task_contracts_its_links_to_stars(links):
     ids, roots = spanning_links(*np.array(links, np.int64).reshape(-1, 2).T)
-    assert dict(zip(ids.tolist(), roots.tolist(), strict=True)) == smallest_reachable(ids.tolist(), links)
+    assert dict(zip(ids, roots, strict=True)) == smallest_reachable(ids.tolist(), links)
 
 
 def test_components_of_a_shuffled_chain_a_star_and_loops(session):
@@ -53,7 +53,7 @@ def test_components_of_a_shuffled_chain_a_star_and_loops(session):
     links = [*zip(chain, chain[1:]), *((500, leaf) for leaf in range(100, 200)), (7777, 7777)] * 2
     found = connected_components(literal_table(session, links, "a long, b long")).collect()
     expected = smallest_reachable({end for link in links for end in link}, links)
-    assert sorted(map(tuple, found)) == sorted(pair for pair in expected.items() if pair[0] != pair[1])
+    assert sorted(found) == sorted((node, root) for node, root in expected.items() if node != root)
 
 
 def test_each_pair_with_an_active_member_meets_once_in_bounded_tiles(session):
@@ -86,4 +86,5 @@ def test_spans_that_touch_or_overlap_are_cut_as_one(session):
     spans = [(1, 0, 2, "A"), (1, 2, 4, "B"), (1, 1, 3, "C"), (1, 6, 9, "D"), (1, 7, 8, "E")]
     table = literal_table(session, spans, "key int, start int, end int, name string")
     cuts = merge_spans(table, ["key"], F.col("name"))
-    assert cuts.select(apply_cuts(F.lit("éé45678ü"), F.col("cuts"))).first()[0] == "A45Dü".encode()
+    (rebuilt,) = cuts.select(apply_cuts(F.lit("éé45678ü"), F.col("cuts"))).first()
+    assert rebuilt == "A45Dü".encode()

@@ -26,14 +26,17 @@ def test_every_stage_acts_on_what_the_one_before_kept(session, medium_data):
 
     passed = {row.doc_id: row.text for row in good}
     labels = stored(medium_data, "labels", "doc_id", "quality")
-    assert sum((number in passed) == label for number, label in labels.items()) >= 0.98 * len(labels)
+    n_right = sum((number in passed) == label for number, label in labels.items())
+    assert n_right >= 0.98 * len(labels)
 
-    assert sorted(row.doc_id for row in distinct) == sorted({*near_duplicate_classes(passed).values()})
+    classes = set(near_duplicate_classes(passed).values())
+    assert sorted(row.doc_id for row in distinct) == sorted(classes)
 
     assert len(redacted) == len(distinct)
     for row in redacted:
         assert not standard_format_spans(row.text or "")
-        assert (row.text != passed[row.doc_id]) == bool(standard_format_spans(passed[row.doc_id] or ""))
+        before = passed[row.doc_id]
+        assert (row.text != before) == bool(standard_format_spans(before or ""))
 
     assert set(mixed) < set(redacted) and 1 < max(Counter(mixed).values()) <= 3
 

@@ -23,7 +23,8 @@ def all_pairs(ids: list[int], embeddings: list, labels: list[int]) -> dict[int,
 
 
 def test_the_embeddings_link_as_by_brute_force(session, medium_data):
-    embeddings, labels = (stored(medium_data, "embeddings", "vec_id", c) for c in ("embedding", "label"))
+    embeddings = stored(medium_data, "embeddings", "vec_id", "embedding")
+    labels = stored(medium_data, "embeddings", "vec_id", "label")
     expected = all_pairs(list(embeddings), list(embeddings.values()), list(labels.values()))
     assert by_id(queries.embedding_duplicates(session, medium_data), "vec_id") == expected
 
@@ -33,7 +34,8 @@ def test_every_link_counts_once_in_tiled_clusters_chains_and_copies(session):
     centre, across = np.linalg.qr(random.normal(size=(16, 2)))[0].T
     cluster = centre + random.normal(0, 0.03, (90, 16))
     chain = [-centre * math.cos(0.15 * step) + across * math.sin(0.15 * step) for step in range(8)]
-    matrix = np.vstack([cluster, 3 * cluster[:5], [cluster[0]] * 40, chain, random.normal(size=(60, 16))])
+    strangers = random.normal(size=(60, 16))
+    matrix = np.vstack([cluster, 3 * cluster[:5], [cluster[0]] * 40, chain, strangers])
     labels = [int(place % 9 == 0 and place < 130) for place in range(len(matrix))]
     ids = random.permutation(len(matrix)).tolist()
     table = vectors(session, zip(ids, matrix.tolist(), labels, strict=True))

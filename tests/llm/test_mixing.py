@@ -49,7 +49,8 @@ def test_hot_tiny_empty_and_null_sources_in_any_order(session, spark_at_scale):
     rows += [(-1, None, "wordless"), (-2, " \n", "wordless"), (-3, None, "hot")]
     allotted = by_id(allot(literal_table(session, rows, SCHEMA)))
     assert_mixed(allotted, {row[0]: row[1] for row in rows}, {row[0]: row[2] for row in rows})
-    assert by_id(allot(literal_table(spark_at_scale, rows[::-1], SCHEMA).repartition(3))) == allotted
+    reordered = literal_table(spark_at_scale, rows[::-1], SCHEMA).repartition(3)
+    assert by_id(allot(reordered)) == allotted
 
 
 def test_clamping_one_source_can_push_the_next_over_its_cap(session):
@@ -60,11 +61,12 @@ def test_clamping_one_source_can_push_the_next_over_its_cap(session):
 
 
 def test_the_mix_repeats_whole_rows_by_named_weights(session):
-    rows = [(1, "a b", "rare"), (1, "a b", "rare"), (None, "c d e f", None), (3, "g " * 8, "left out")]
+    rows = [(1, "a b", "rare")] * 2 + [(None, "c d e f", None), (3, "g " * 8, "left out")]
     docs = with_clashes(literal_table(session, rows, SCHEMA))
     mixed = mix(docs, MixSettings({"rare": 3, None: 1}))
     assert mixed.dtypes == docs.dtypes
-    assert Counter((row.doc_id, row.size) for row in mixed.collect()) == {(1, "mine"): 6, (None, "mine"): 1}
+    taken = Counter((row.doc_id, row.size) for row in mixed.collect())
+    assert taken == {(1, "mine"): 6, (None, "mine"): 1}
 
 
 def test_an_empty_table_mixes_to_nothing(session):

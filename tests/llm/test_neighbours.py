@@ -25,14 +25,15 @@ def recall(found, table: dict[int, list[float]], k: int) -> float:
         own = [row for row in rows if row.query_id == query_id]
         assert [row.rank for row in own] == list(range(1, k + 1))
         assert own == sorted(own, key=lambda row: (-row.score, row.vec_id))
-        assert [row.score for row in own] == pytest.approx([scores[r.vec_id] for r in own], rel=1e-12)
+        assert all(row.score == pytest.approx(scores[row.vec_id], rel=1e-12) for row in own)
         hits.append(len({row.vec_id for row in own} & set(sorted(scores, key=scores.get)[-k:])))
     return np.mean(hits) / k
 
 
 def test_recall_on_the_embeddings(session, medium_data):
     found = queries.embedding_neighbours(session, medium_data)
-    assert found.schema.simpleString() == "struct<query_id:bigint,rank:int,vec_id:bigint,score:double>"
+    assert found.columns == ["query_id", "rank", "vec_id", "score"]
+    assert [kind for _, kind in found.dtypes] == ["bigint", "int", "bigint", "double"]
     assert recall(found, stored(medium_data, "embeddings", "vec_id", "embedding"), 20) >= 0.9
 
 

@@ -45,8 +45,10 @@ def test_the_findings_in_the_documents(session, medium_data):
 
 def test_standard_formats_are_found_exactly_in_awkward_texts(session, model):
     draw = random.Random(0)
-    parts = [*"0159.. --+(@_é😀\x01\n", "a.b", "@x.y", "255", "256", "+49 ", "4111 1111 1111 1111", "1.2.3.4"]
-    texts = [*ODD_TEXTS, "a@b.c_d@e.f", "0001.2.3.4.5.6.7.8", "7" * 3000, "1 " * 20000, "a@b" + ".c" * 9000]
+    parts = [*"0159.. --+(@_é😀\x01\n", "a.b", "@x.y", "255", "256", "+49 "]
+    parts += ["4111 1111 1111 1111", "1.2.3.4"]
+    texts = [*ODD_TEXTS, "a@b.c_d@e.f", "0001.2.3.4.5.6.7.8"]
+    texts += ["7" * 3000, "1 " * 20000, "a@b" + ".c" * 9000]
     texts += ["".join(draw.choices(parts, k=20)) for _ in range(500)]
     rows = by_id(pii.find_personal_data(documents(session, texts), model))
     for number, text in enumerate(texts):
@@ -79,7 +81,8 @@ def test_redaction_replaces_findings_and_nothing_else(session, model):
     docs = docs.withColumn("n_chars", F.lit(-1))
     redacted = pii.redact(docs, model, length_column="n_chars")
     assert redacted.dtypes == docs.dtypes
-    expected = [(text, len(text)) for text in cases.values()] * 2 + [(text, -1) for text in harmless]
+    expected = [(text, len(text)) for text in cases.values()] * 2
+    expected += [(text, -1) for text in harmless]
     assert Counter((row.text, row.n_chars) for row in redacted.collect()) == Counter(expected)
 
 
@@ -93,7 +96,8 @@ def test_the_trees_as_sql_score_like_the_fitted_model(session):
     )
     rows = rows.withColumn("vector", array_to_vector("features"))
     trees = GBTClassifier(featuresCol="vector", maxIter=3, maxDepth=2).fit(rows)
-    gaps = trees.transform(rows).select(vector_to_array("rawPrediction")[1] - F.expr(trees_as_sql(trees)))
+    gap = vector_to_array("rawPrediction")[1] - F.expr(trees_as_sql(trees))
+    gaps = trees.transform(rows).select(gap)
     assert max(abs(row[0]) for row in gaps.collect()) < 1e-12
 
 

@@ -23,7 +23,7 @@ def is_held_out(number: int) -> bool:
     return zlib.crc32(str(number).encode()) % 4 == 2
 
 
-def test_held_out_documents_are_judged_well_and_their_labels_go_unused(session, medium_data, tmp_path):
+def test_held_out_documents_are_judged_well_without_their_labels(session, medium_data, tmp_path):
     labels = stored(medium_data, "labels", "doc_id", "quality")
     rows = by_id(queries.quality_scores(session, medium_data))
     assert all(row.held_out == is_held_out(number) for number, row in rows.items())
@@ -33,7 +33,8 @@ def test_held_out_documents_are_judged_well_and_their_labels_go_unused(session,
         assert np.mean([rows[number].predicted == label for number in tested]) >= 0.9
 
     flipped = [quality ^ is_held_out(number) for number, quality in labels.items()]
-    pq.write_table(pa.table({"doc_id": list(labels), "quality": flipped}), tmp_path / "labels.parquet")
+    misleading = pa.table({"doc_id": list(labels), "quality": flipped})
+    pq.write_table(misleading, tmp_path / "labels.parquet")
     (tmp_path / "documents.parquet").symlink_to(f"{medium_data}/documents.parquet")
     assert by_id(queries.quality_scores(session, str(tmp_path))) == rows
 
@@ -59,7 +60,8 @@ def test_attention_finds_one_bad_passage_in_a_long_text():
 
 def test_the_gradient_equals_finite_differences():
     random = np.random.default_rng(0)
-    instances, offsets, labels = random.normal(size=(9, 4)), np.array([0, 1, 5, 9]), np.array([1, 0, 1])
+    instances = random.normal(size=(9, 4))
+    offsets, labels = np.array([0, 1, 5, 9]), np.array([1, 0, 1])
     model = fit_attention_model(instances, offsets, labels, TrainingSettings(3, 2, steps=2))
 
     def loss() -> float:
@@ -76,7 +78,8 @@ def test_the_gradient_equals_finite_differences():
 def test_odd_rows_are_scored_and_filtered_with_all_their_columns(session):
     good = [" ".join(prose(seed, 80)) for seed in range(20)]
     texts = good + [text.upper().replace(" ", "!! ") for text in good]
-    marks = [(n, int(n < 20)) for n in range(40)] + [(3, None), (4, 7), (None, 0), (25, 1), (999, 0)]
+    marks = [(number, int(number < 20)) for number in range(40)]
+    marks += [(3, None), (4, 7), (None, 0), (25, 1), (999, 0)]
     model = fit_quality_model(documents(session, texts), literal_table(session, marks, LABELS), 30)
 
     ids = [None, *[1] * len(ODD_TEXTS), 2]

@@ -24,7 +24,8 @@ def test_the_documents_lose_what_brute_force_removes(session, medium_data):
     expected = {}
     for number, (spans, kept) in without_repeats(texts, 50).items():
         size = len((texts[number] or "").encode())
-        expected[number] = (number, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
+        digest = hashlib.sha256(kept).hexdigest()
+        expected[number] = (number, size, size - len(kept), len(spans), digest)
     assert by_id(queries.repeated_passages(session, medium_data)) == expected
 
 
@@ -33,14 +34,15 @@ def test_the_documents_lose_what_brute_force_removes(session, medium_data):
 )
 def test_hot_passages_are_settled_across_buckets_and_hops(session, layout):
     draw, passage = random.Random(4), " ".join(prose(0, 30))
-    texts = [*ODD_TEXTS, "x" * 60, "\0" * 120, "\0" * 70 + "z", "and again " * 9, " ".join(prose(1, 12000))]
+    texts = [*ODD_TEXTS, "x" * 60, "\0" * 120, "\0" * 70 + "z", "and again " * 9]
+    texts += [" ".join(prose(1, 12000))]
     texts += [texts[-1][60000:70000], passage[:49], passage[:50], *[passage] * 150]
     for _ in range(700):
         around = ["".join(draw.choices("ab", k=draw.randint(0, 30))) for _ in range(2)]
         texts.append(passage[draw.randint(0, 40) : draw.randint(45, 110)].join(around))
     ids = draw.sample(range(-5000, 5000), len(texts))
     rows = by_id(remove_repeats(documents(session, texts, ids), layout))
-    found = {number: ([tuple(span) for span in row.removed], row.kept) for number, row in rows.items()}
+    found = {number: (row.removed, row.kept) for number, row in rows.items()}
     assert found == without_repeats(dict(zip(ids, texts, strict=True)), layout.min_bytes)
 
 
@@ -48,7 +50,8 @@ def test_repeated_rows_and_rows_without_an_id(session):
     text = " ".join(prose(2, 20))
     docs = with_clashes(documents(session, [text] * 5, ids=[1, 1, None, 2, 2]))
     found = Counter((row.doc_id, row.kept, row.start) for row in remove_repeats(docs).collect())
-    assert found == {(1, text.encode(), "mine"): 2, (None, text.encode(), "mine"): 1, (2, b"", "mine"): 2}
+    whole = text.encode()
+    assert found == {(1, whole, "mine"): 2, (None, whole, "mine"): 1, (2, b"", "mine"): 2}
 
 
 def test_an_empty_table_has_no_repeats(session):

@@ -51,7 +51,8 @@ def test_groups_add_up_their_rows_repeated_and_null_ones_too(session):
 
 def test_the_trie_counts_like_a_unigram_tokenizer():
     draw = random.Random(0)
-    pieces = {"".join(draw.choices("abc", k=draw.randint(2, 5))): -draw.uniform(2, 9) for _ in range(80)}
+    spellings = ("".join(draw.choices("abc", k=draw.randint(2, 5))) for _ in range(80))
+    pieces = {spelling: -draw.uniform(2, 9) for spelling in spellings}
     pieces |= {"a": -4.1, "b": -4.3, "c": -4.7}
     trie = PrefixTrie(UnigramVocabulary.from_log_probabilities(pieces))
     model = Unigram(list(pieces.items()), unk_id=None, byte_fallback=False)

@@ -51,7 +51,8 @@ def test_one_row_of_each_class_stays_with_all_its_columns(session):
     kept = drop_near_duplicates(docs)
     assert kept.dtypes == docs.dtypes
     rows = sorted(((row.doc_id, row.text, row.digest) for row in kept.collect()), key=str)
-    assert rows == [(1, "alone", "mine"), (2, None, "mine"), (3, original, "mine"), (None, original, "mine")]
+    expected = [(1, "alone"), (2, None), (3, original), (None, original)]
+    assert rows == [(*row, "mine") for row in expected]
 
 
 def test_an_empty_table_has_no_classes(session):
