@@ -74,7 +74,8 @@ def _queues(quotes: DataFrame, scorecard: DataFrame) -> DataFrame:
     nobody = derive(parties.select("component_type").distinct(), gives="false", is_nobody="true")
     queue = ["component_type", "gives"]
     everyone = parties.unionByName(nobody, allowMissingColumns=True)
-    lined_up = running_total(everyone, [*queue, "is_nobody", "turn", *SUPPLIER_KEY], "units", "start")
+    order = [*queue, "is_nobody", "turn", *SUPPLIER_KEY]
+    lined_up = running_total(everyone, order, "units", "start")
     return derive(with_totals(lined_up, queue, head="min(start)"), start="start - head")
 
 
@@ -125,7 +126,8 @@ def _best_offers(decided: DataFrame) -> DataFrame:
         return derive(per_bit, band=f"shiftright({number}, bit + 1)")
 
     point, step = [*_CONTEST, _ON_TIME, _DEFECTS], [*_CONTEST, "bit", "band", _DEFECTS]
-    asked = in_bands(ranked.where("final_awarded = 1").select(*point, "place").distinct(), "place", 1)
+    awarded_points = ranked.where("final_awarded = 1").select(*point, "place").distinct()
+    asked = in_bands(awarded_points, "place", 1)
     losing = in_bands(ranked.where("final_awarded = 0"), "place - 1", 0)
     offer = "min(struct(landed_unit_cost, row_no, supplier_id))"
     per_supplier = aggregate(losing, [*step, "supplier_id"], offer=offer)
@@ -137,6 +139,7 @@ def _best_offers(decided: DataFrame) -> DataFrame:
     order = f"PARTITION BY {', '.join(step[:-1])} ORDER BY {_DEFECTS}, offer NULLS LAST"
     before = f"OVER ({order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     beaten = "IF(offer.supplier_id != leader.supplier_id, greatest(offer, leader), NULL)"
-    standings = derive(derive(steps, leader=f"min(offer) {before}"), second=f"min({beaten}) {before}")
+    led = derive(steps, leader=f"min(offer) {before}")
+    standings = derive(led, second=f"min({beaten}) {before}")
     answered = asked.join(standings.where("offer IS NULL AND leader IS NOT NULL"), step)
     return aggregate(answered, point, offers="collect_list(leader) || collect_list(second)")

@@ -189,7 +189,8 @@ WITH parties AS (
     SELECT component_type, {_SUPPLIER}, final_supplier_score AS score,
         recommended_action = 'Reduce dependency' AS gives,
         coalesce(sum(CASE WHEN recommended_action = 'Reduce dependency' THEN order_volume
-            ELSE floor(order_volume * (1 - supplier_capacity_utilization))::BIGINT END), 0) AS units,
+            ELSE floor(order_volume * (1 - supplier_capacity_utilization))::BIGINT END), 0)
+            AS units,
         sum(order_volume * landed_unit_cost)
             / sum(order_volume) FILTER (landed_unit_cost IS NOT NULL) AS cost
     FROM ({PROCESSED_QUOTES}) JOIN ({SUPPLIER_DECISIONS}) USING ({_SUPPLIER})

@@ -208,7 +208,7 @@ class TestFullSizeRun:
         naive_error = rmse(priced.component_type.map(means) - priced.unit_price)
         assert rmse(priced.expected_price - priced.unit_price) <= 0.9 * naive_error
 
-    def test_pricing_needs_the_stored_run_but_no_log(self, spark, medium_data, run, output, tmp_path):
+    def test_pricing_needs_the_run_but_no_log(self, spark, medium_data, run, output, tmp_path):
         for name in ("component_catalog", "contract_terms"):
             shutil.copy(f"{medium_data}/{name}.parquet", tmp_path)
         known = {"component_type": run.held_out().first().component_type, "country": "Atlantis"}

@@ -73,7 +73,8 @@ def test_a_backlog_is_read_in_bounded_batches_that_leave_bounded_storage(spark,
 
     assert job.read().select("n_quotes", "total_spend").collect() == [(1, 6000.0)]
     assert set(list_names(spark, shared_dir(spark))) <= scratch_before
-    kept = {"scores": "45", "register/snapshots": "24", "sums/changes": "345", "prices/changes": "345"}
+    kept = {"scores": "45", "register/snapshots": "24"}
+    kept |= {"sums/changes": "345", "prices/changes": "345"}
     for folder, batches in kept.items():
         assert "".join(sorted(path.name[-1] for path in (tmp_path / folder).iterdir())) == batches
 

@@ -64,7 +64,8 @@ class TestPrices:
 
     def test_volatility_skips_single_quotes_and_zero_means(self, spark):
         changes = priced(1.0, 3.0) + priced(9.0, 10.0, 11.0, component_type="Mirror")
-        changes += priced(-5.0, 5.0, component_type="axle") + priced(7.0, math.nan, contract_type="x")
+        changes += priced(-5.0, 5.0, component_type="axle")
+        changes += priced(7.0, math.nan, contract_type="x")
         expected = [("Spot", 2, round((math.sqrt(2) / 2 + 0.1) / 2, 3)), ("x", 0, None)]
         assert_rows(price_reports.volatility_by_contract(quotes(spark, changes)), expected)
 
@@ -89,11 +90,13 @@ class TestPrices:
 
     def test_drivers_need_three_varying_months_and_tie_by_name(self, spark):
         changes = priced(5.0, 15.0) + priced(20.0, month=2) + priced(30.0, month=3)
-        lines = {"b": (1, 2, 3), "B": (2, 4, 6), "down": (3, 2, 1), "flat": (1, 1, 1), "short": (1, 2)}
+        lines = {"b": (1, 2, 3), "B": (2, 4, 6), "down": (3, 2, 1)}
+        lines |= {"flat": (1, 1, 1), "short": (1, 2)}
         rows = [(n, day, float(v)) for n in lines for day, v in zip((JAN, FEB, MAR), lines[n])]
         indices = literal_table(spark, rows, "dataset string, date date, index_value double")
         found = baskets.closest_indices(with_calendar(quotes(spark, changes)), indices)
-        assert_rows(found, [("Axle", 1, "B", 3, 1), ("Axle", 2, "b", 3, 1), ("Axle", 3, "down", 3, -1)])
+        ranked = [(1, "B", 3, 1), (2, "b", 3, 1), (3, "down", 3, -1)]
+        assert_rows(found, [("Axle", *row) for row in ranked])
 
 
 class TestShouldCost:
@@ -110,7 +113,8 @@ class TestShouldCost:
 
     def test_market_effects_are_the_spend_that_would_vanish(self, spark):
         changes = [{"raw_material_index": 150.0, "energy_cost_index": 50.0}, {"month": 13}]
-        valued = with_order_value(with_calendar(enrich(quotes(spark, changes), **master_data(spark))))
+        enriched = enrich(quotes(spark, changes), **master_data(spark))
+        valued = with_order_value(with_calendar(enriched))
         effects = [100_000 * (1 - 1 / factor) for factor in (1.25, 0.9, 1, 1.125)]
         assert_rows(should_cost.attribute_spend(valued), [("Axle", "2022Q1", 1, 100_000, *effects)])
 
@@ -118,7 +122,8 @@ class TestShouldCost:
         changes = [{}, {"unit_price": 110.0, "supplier_name": "Renamed", "lead_time_days": None}]
         changes += [{"supplier_id": "S9"}]
         gaps = expectations.supplier_gaps(enrich(quotes(spark, changes), **master_data(spark)))
-        assert_rows(gaps, [("S1", 2, 5, 500, 14, 0, 0, -0.001, 20, -5), ("S9", 1, None, 500, *[None] * 6)])
+        registered = ("S1", 2, 5, 500, 14, 0, 0, -0.001, 20, -5)
+        assert_rows(gaps, [registered, ("S9", 1, None, 500, *[None] * 6)])
 
 
 class TestMasterData:
@@ -138,9 +143,11 @@ class TestMasterData:
     def test_the_grid_counts_an_offer_once_and_keeps_suppliers_without_any(self, spark):
         rows = [supplier("A", ["Axle", "Axle", None]), supplier("B", [None])]
         months = market(spark, [(100.0, 100.0, 100.0), (105.0, None, 99.0)])
-        grid = star_schema.possible_quotes(table(spark, "supplier_register", rows), months, TWO_MONTHS)
+        register = table(spark, "supplier_register", rows)
+        grid = star_schema.possible_quotes(register, months, TWO_MONTHS)
         slots = [(2022, 1, 100, 100, 100), (2022, 2, 105, None, 99)]
-        assert_rows(grid, [(*offer, *slot) for offer in (("A", "Axle"), ("B", None)) for slot in slots])
+        offers = [("A", "Axle"), ("B", None)]
+        assert_rows(grid, [(*offer, *slot) for offer in offers for slot in slots])
 
     def test_coverage_counts_distinct_months_within_the_window(self, spark):
         register = table(spark, "supplier_register", [supplier("S1", ["Axle", "Mirror", "Axle"])])
@@ -149,9 +156,10 @@ class TestMasterData:
         assert_rows(found, [("S1", "Axle", 3, 2, 2 / 36, MAR), ("S1", "Mirror", 0, 0, 0, None)])
 
     def test_each_contradiction_of_the_master_data_is_counted(self, spark):
-        register = table(spark, "supplier_register", [supplier("S1", ["Axle"]), supplier("S2", None)])
+        rows = [supplier("S1", ["Axle"]), supplier("S2", None)]
+        register = table(spark, "supplier_register", rows)
         changes = [{}, {"supplier_name": None, "region": None}, {"supplier_name": "example works"}]
-        changes += [{"supplier_id": "S2", "country": "Mars"}, {"supplier_id": "S9", "country": "Mars"}]
+        changes += [{"supplier_id": name, "country": "Mars"} for name in ("S2", "S9")]
         lookups = table(spark, "country_reference"), table(spark, "component_catalog")
         assert_rows(
             audits.audit_master_data(quotes(spark, changes), register, *lookups),
@@ -198,7 +206,8 @@ class TestMarket:
         rows = [("tin", "live", "2019-01-01", 1), ("zinc", "live", "2022-01-01", "n/a")]
         rows += [("tin", "fallback", "2022-01-01", 2)] * 2 + [("zinc", "fallback", "2022-02-01", 3)]
         observed = parse_observations(downloads(either_spark, rows))
-        members = [("both", "zinc", 0.5), ("both", "tin", 0.5), ("one", "tin", 1.0), ("void", "x", 1.0)]
+        members = [("both", "zinc", 0.5), ("both", "tin", 0.5)]
+        members += [("one", "tin", 1.0), ("void", "x", 1.0)]
         members = table(either_spark, "index_baskets", members)
         chosen = [("both", "tin", "fallback", JAN, 2)] * 2 + [("both", "zinc", "fallback", FEB, 3)]
         chosen += [("one", "tin", "live", date(2019, 1, 1), 1)]
@@ -249,12 +258,16 @@ class TestSuppliers:
 
     def test_profiles_number_only_the_categories_present(self, card):
         expected = [("Cost Efficient", 1, 50, 20), ("High Risk", 2, 40, 190 / 3)]
-        assert_rows(supplier_reports.profile_categories(card), [(*row, *[None] * 3) for row in expected])
+        profiles = supplier_reports.profile_categories(card)
+        assert_rows(profiles, [(*row, None, None, None) for row in expected])
 
     def test_spend_shares_by_category_action_and_country(self, card):
         cases = {
             "supplier_category": [("Cost Efficient", 1, 60, 0, 0), ("High Risk", 3, 40, 800, 1)],
-            "recommended_action": [("Reduce dependency", 3, 40, 800, 1), ("Renegotiate price", 1, 60, 0, 0)],
+            "recommended_action": [
+                ("Reduce dependency", 3, 40, 800, 1),
+                ("Renegotiate price", 1, 60, 0, 0),
+            ],
             "country": [("India", 3, 45, 400, 0.5), ("Italy", 1, 50, 400, 0.5)],
         }
         for by, expected in cases.items():
@@ -268,7 +281,8 @@ class TestSuppliers:
         crosstab = supplier_reports.categories_by_archetype(card, register)
         assert_rows(crosstab, [("Balanced", 0, 0, 0, 1, 0), ("High Risk", 0, 0, 1, 1, 0)])
         assert_rows(supplier_reports.agreement_with_archetypes(card, register), [(2, 1, 0.5)])
-        assert_rows(supplier_reports.agreement_with_archetypes(card, register.limit(0)), [(0, 0, None)])
+        nobody = register.limit(0)
+        assert_rows(supplier_reports.agreement_with_archetypes(card, nobody), [(0, 0, None)])
 
     def test_a_tie_with_the_median_counts_as_high(self, card):
         found = supplier_reports.quadrants(card)
@@ -301,7 +315,8 @@ class TestSuppliers:
         changes += priced(1.0, supplier_id="silent", risk_score_external=None)
         changes += priced(5.0, supplier_id="risky", risk_score_external=60.0)
         changes += priced(9.0, supplier_id="dear", component_type="Mirror")
-        rivals = derive(with_order_value(quotes(spark, changes)), price_ratio_vs_median="unit_price")
+        valued = with_order_value(quotes(spark, changes))
+        rivals = derive(valued, price_ratio_vs_median="unit_price")
         found = rescoring.shortlist(rivals, length=3)
         expected = [("Axle", 1, "B", 65), ("Axle", 2, "b", 65), ("Axle", 3, "third", 50)]
         shown = found.select("component_type", "place", "supplier_id", "final_supplier_score")
