@@ -158,7 +158,7 @@ def count_tokens(
     totals = parts.where("word IS NULL").drop("word").unionByName(of_rare).groupBy(*keys).agg(
         F.expr("nvl(sum(n), 0)"),
         F.expr("nvl(sum(n_tokens), 0)"),
-        F.expr("nvl(sum(decimal(0) + score), 0)").cast("double") * SCORE_UNIT,
+        F.expr("nvl(sum(cast(score AS decimal(20))), 0)").cast("double") * SCORE_UNIT,
     )
     return totals.toDF(*by, "n_pre_tokens", "n_tokens", "log_probability")
 
