@@ -45,7 +45,9 @@ def document_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return duplicate_classes(read_input(spark, data_dir, "documents"))
 
 
-def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def bpe_round_trip(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Each document's number of byte-level BPE ids, and digests of them and of their decoding."""
     vocabulary = BpeVocabulary.load(tokenizer_file(BYTE_BPE_FILE, tokenizer_dir))
     encoded = bpe.encode(read_input(spark, data_dir, "documents"), vocabulary)
@@ -124,7 +126,10 @@ def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
 
 
 def stored_tokens(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, tokenizer_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    tokenizer_dir: str | None = None,
 ) -> DataFrame:
     """Write the token store, and read back each document's place, length and checksum."""
     vocabulary = BpeVocabulary.load(tokenizer_file(WORD_BPE_FILE, tokenizer_dir))
@@ -142,6 +147,6 @@ def _is_held_out() -> Column:
 def _replace_ids_by_checksum(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         ids, offsets = list_parts(batch["ids"])
-        words = ids.astype("<u4")
+        words = ids.astype("<i4", copy=False)
         sums = [zlib.crc32(words[start:end]) for start, end in pairwise(offsets.tolist())]
         yield batch.drop_columns(["ids"]).append_column("ids_crc32", pa.array(sums, pa.int64()))

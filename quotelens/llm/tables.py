@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from quotelens.session import materialize, temporary_settings
 from quotelens.sizing import SHUFFLE_PARTITIONS_SETTING
 
+ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 _STAGING_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.parquet.compression.codec": "zstd",
-    "spark.sql.execution.arrow.maxBytesPerBatch": "16m",
+    ARROW_BATCH_SETTING: "16m",
 }
 
 
@@ -69,7 +71,8 @@ def unpack_row(frame: DataFrame, /, **added: Column) -> DataFrame:
 def vector_norm() -> Column:
     """The length of ``embedding``; null if it is null, zero or has a null or non-finite part."""
     squares = "aggregate(embedding, 0d, (total, x) -> total + double(x) * double(x))"
-    return F.expr(f"transform(array({squares}), s -> if(s > 0 AND s < double('inf'), sqrt(s), NULL))[0]")
+    root = "total -> if(total > 0 AND total < double('inf'), sqrt(total), NULL)"
+    return F.expr(f"transform(array({squares}), {root})[0]")
 
 
 def salt(frame: DataFrame, *spread_by: str) -> Column:

@@ -19,15 +19,16 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotelens.llm.arrays import list_column, list_parts, rebatch
-from quotelens.llm.tables import doc_id, text
+from quotelens.llm.arrays import list_column, list_parts
+from quotelens.llm.tables import ARROW_BATCH_SETTING, doc_id, text
 from quotelens.llm.vocabularies import BpeVocabulary, CachingEncoder, Encoder
 from quotelens.operators.joins import lookup
+from quotelens.session import temporary_settings
 
 _TOKENS = "doc_id long, shard int, offset long, n_tokens long, ids array<int>"
 _SHARDS = "shard int, n_documents long, n_tokens long, first_id long, last_id long, start long"
 
-_BYTES_AT_ONCE = 8 << 20
+_TEXT_AT_ONCE = "4m"
 
 
 @dataclass(frozen=True)
@@ -71,7 +72,7 @@ def write_tokens(
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, shard, written = encoder_type(vocabulary), TaskContext.get().partitionId(), 0
-        for batch in rebatch(batches, "text", _BYTES_AT_ONCE):
+        for batch in batches:
             ids, offsets = list_parts(encoder.encode(batch["text"]))
             ids, offsets = np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
             yield pa.record_batch(
@@ -84,15 +85,18 @@ def write_tokens(
                 }
             )
             written += len(ids)
+            pa.default_memory_pool().release_unused()
 
     texts = docs.select(doc_id(), text())
     n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     spark = docs.sparkSession
-    n_shards = max(math.ceil(n_bytes / layout.shard_text_bytes), spark.sparkContext.defaultParallelism)
+    n_cores = spark.sparkContext.defaultParallelism
+    n_shards = max(math.ceil(n_bytes / layout.shard_text_bytes), n_cores)
     order = ["doc_id", F.xxhash64("text")]
     ordered = texts.repartitionByRange(n_shards, *order).sortWithinPartitions(*order)
     tokens = ordered.withColumn("text", F.make_valid_utf8("text")).mapInArrow(encode, _TOKENS)
-    tokens.write.options(**layout.orc_options()).orc(f"{path}/tokens")
+    with temporary_settings(spark, {ARROW_BATCH_SETTING: _TEXT_AT_ONCE}):
+        tokens.write.options(**layout.orc_options()).orc(f"{path}/tokens")
 
     shards = _stored_tokens(spark, path).groupBy("shard").agg(
         F.count("*").alias("n_documents"),

@@ -6,6 +6,7 @@ import json
 import os
 import string
 from dataclasses import dataclass
+from itertools import batched, chain
 from pathlib import Path
 
 import numpy as np
@@ -13,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from quotelens.llm.arrays import binary_column, byte_parts, list_column
+from quotelens.llm.arrays import binary_column, byte_parts, hash_words, list_column
 
 IDS = pa.list_(pa.int32())
 
@@ -48,7 +49,7 @@ class BpeVocabulary:
         return cls(Path(path).read_text(encoding="utf-8"))
 
     def require_byte_level(self) -> None:
-        """Raise unless this is byte-level BPE whose tokens never run on from a word into a space."""
+        """Raise unless this is byte-level BPE whose tokens never run from a word into a space."""
         spec = json.loads(self.definition)
         splitter = spec["pre_tokenizer"] or {}
         is_plain = (
@@ -61,7 +62,7 @@ class BpeVocabulary:
             raise ValueError("Expected a byte-level BPE tokenizer with the standard word pattern")
 
     def is_word_level(self) -> bool:
-        """Whether it folds case, drops white space, and encodes runs of letters with an end mark."""
+        """Whether it folds case, drops white space, and marks the end of each run of letters."""
         spec = json.loads(self.definition)
         steps = {step["type"] for step in (spec["normalizer"] or {}).get("normalizers", [])}
         splitter = (spec["pre_tokenizer"] or {}).get("pretokenizers", [{}])[0]
@@ -77,8 +78,8 @@ class BpeVocabulary:
         spec = json.loads(self.definition)
         others = [byte for byte in range(256) if byte not in _PRINTABLE_BYTES]
         as_latin = dict(enumerate(others, 256))
-        vocabulary = spec["model"]["vocab"].items()
-        pieces = {number: token.translate(as_latin).encode("latin-1") for token, number in vocabulary}
+        tokens = spec["model"]["vocab"].items()
+        pieces = {number: token.translate(as_latin).encode("latin-1") for token, number in tokens}
         pieces |= {token["id"]: token["content"].encode() for token in spec["added_tokens"]}
         return pa.table({"id": pa.array(list(pieces), pa.int32()), "piece": list(pieces.values())})
 
@@ -105,10 +106,8 @@ class Encoder:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each string."""
-        parts = [pa.array([], IDS)]
-        for start in range(0, len(texts), _WORDS_AT_ONCE):
-            parts.append(pa.array(self._ids(texts[start : start + _WORDS_AT_ONCE].to_pylist()), IDS))
-        return pa.concat_arrays(parts)
+        parts = [pa.array(self._ids(group.to_pylist()), IDS) for group in _groups(texts)]
+        return pa.concat_arrays([pa.array([], IDS), *parts])
 
     def _ids(self, texts: list[str]) -> list[list[int]]:
         encodings = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -118,17 +117,17 @@ class Encoder:
 class CachingEncoder(Encoder):
     """Encodes whole texts word by word, for a vocabulary that ``is_word_level``.
 
-    The ids of the words seen are kept until they fill ``cache_bytes``; then the older half, which
-    holds the frequent words, stays.
+    The cache is direct-mapped: a word's hash names the one entry that may hold it, and the entry
+    counts only if it is that very word. It starts afresh once it holds ``cache_bytes``.
     """
 
-    def __init__(self, vocabulary: BpeVocabulary, cache_bytes: int = 64 << 20) -> None:
+    def __init__(self, vocabulary: BpeVocabulary, cache_bytes: int = 48 << 20) -> None:
         super().__init__(vocabulary)
         self.cache_bytes = cache_bytes
-        self.words, self.ids = pa.array([], pa.string()), pa.array([], IDS)
-        tokens, suffix = self.tokenizer.get_vocab(), self.tokenizer.model.end_of_word_suffix
-        self.ends_word = np.zeros(max(tokens.values()) + 1, bool)
-        self.ends_word[[number for token, number in tokens.items() if token.endswith(suffix)]] = True
+        self._clear()
+        tokens = map(self.tokenizer.id_to_token, range(self.tokenizer.get_vocab_size()))
+        suffix = self.tokenizer.model.end_of_word_suffix
+        self.ends_word = np.array([token.endswith(suffix) for token in tokens])
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
@@ -139,34 +138,49 @@ class CachingEncoder(Encoder):
         per_word = per_distinct.take(distinct.indices)
         return list_column(per_word.flatten(), per_word.offsets.to_numpy()[split.offsets])
 
+    def _clear(self) -> None:
+        """Entry 0, at which all unused slots point, is the empty word."""
+        self.slots = np.zeros(self.cache_bytes // 8, np.int32)
+        self.words, self.ids = pa.array([""]), pa.array([[]], IDS)
+
     def _cached(self, words: pa.Array) -> pa.ListArray:
-        n_known = len(self.words)
-        coded = pa.concat_arrays([self.words, words]).dictionary_encode()
-        self.words = coded.dictionary
-        self.ids = pa.concat_arrays([self.ids, self._new(self.words[n_known:])])
-        found = self.ids.take(coded.indices[n_known:])
         if self.words.nbytes + self.ids.nbytes > self.cache_bytes:
-            older = slice(len(self.words) // 2)
-            self.words, self.ids = self.words[older], self.ids[older]
-        return found
+            self._clear()
+        entries, filled = np.zeros(len(words), np.int32), np.flatnonzero(pc.binary_length(words))
+        entries[filled] = self.slots[self._slots_of(words.take(filled))]
+        missing = np.flatnonzero(pc.not_equal(self.words.take(entries), words))
+        fresh, n_known = words.take(missing).dictionary_encode(), len(self.words)
+        entries[missing] = n_known + fresh.indices.to_numpy()
+        self.slots[self._slots_of(fresh.dictionary)] = n_known + np.arange(len(fresh.dictionary))
+        self.words = pa.concat_arrays([self.words, fresh.dictionary])
+        self.ids = pa.concat_arrays([self.ids, self._new(fresh.dictionary)])
+        return self.ids.take(entries)
+
+    def _slots_of(self, words: pa.Array) -> np.ndarray:
+        data, offsets = byte_parts(words)
+        return hash_words(data, offsets[:-1], np.diff(offsets)) % len(self.slots)
 
     def _new(self, words: pa.Array) -> pa.ListArray:
         is_plain = pc.utf8_is_alpha(words).to_numpy(zero_copy_only=False)
         order = np.argsort(~is_plain, kind="stable")
         plain, others = words.filter(is_plain), words.filter(~is_plain)
-        lines = (plain[at : at + _WORDS_PER_LINE] for at in range(0, len(plain), _WORDS_PER_LINE))
-        parts = [*map(self._in_one_line, lines), super().encode(others)]
+        parts = [*map(self._in_lines, _groups(plain)), super().encode(others)]
         return pa.concat_arrays(parts).take(np.argsort(order, kind="stable"))
 
-    def _in_one_line(self, words: pa.Array) -> pa.ListArray:
+    def _in_lines(self, words: pa.Array) -> pa.ListArray:
         """Words of letters cost less together. Each has a word end, and nearly always just one."""
-        ids = np.array(self._ids([" ".join(words.to_pylist())])[0], np.int32)
+        lines = [" ".join(line) for line in batched(words.to_pylist(), _WORDS_PER_LINE)]
+        ids = np.fromiter(chain.from_iterable(self._ids(lines)), np.int32)
         ends = np.flatnonzero(self.ends_word[ids]) + 1
         if len(ends) != len(words):
             return super().encode(words)
         return list_column(ids, np.concatenate([[0], ends]))
 
 
+def _groups(words: pa.Array) -> list[pa.Array]:
+    return [words.slice(start, _WORDS_AT_ONCE) for start in range(0, len(words), _WORDS_AT_ONCE)]
+
+
 def _stems_and_tails(words: pa.Array) -> pa.Array:
     """Two strings per word that encode to its ids, so that "Word," and "word" share an entry.
 
