@@ -13,8 +13,8 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
-from pyspark.sql import DataFrame
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelens.llm.arrays import (
@@ -52,10 +52,8 @@ def encode(
     table = stage(_encode_words(count_words(docs, words), vocabulary), "words")
     frequent, rare = split_by_frequency(table, frequent_words)
     ranked = frequent.toArrow().sort_by([("n", "descending")])
-    known_words, known_ids = (
-        docs.sparkSession.sparkContext.broadcast(ranked[name].combine_chunks())
-        for name in ("word", "ids")
-    )
+    known_words = _SharedColumn(docs.sparkSession, ranked["word"])
+    known_ids = _SharedColumn(docs.sparkSession, ranked["ids"])
     split = docs.select(doc_id(), *row_key(), words.alias("words"))
     outlines = stage(_outline(split, known_words), "outlines")
     gaps = outlines.select(*_KEY, F.posexplode("rare_words").alias("position", "word"))
@@ -89,6 +87,20 @@ def decode(encoded: DataFrame, vocabulary: BpeVocabulary) -> DataFrame:
     return encoded.withColumn("decoded", join_pieces("ids"))
 
 
+class _SharedColumn:
+    """A broadcast column. Executors keep it compressed, and only a running task unpacks it."""
+
+    def __init__(self, spark: SparkSession, column: pa.ChunkedArray) -> None:
+        table, packed = pa.table([column], ["value"]), pa.BufferOutputStream()
+        pq.write_table(table, packed, compression="zstd")
+        self._packed = spark.sparkContext.broadcast(packed.getvalue().to_pybytes())
+
+    def unpack(self) -> pa.Array:
+        """The column, in its order."""
+        stored = pq.ParquetFile(pa.BufferReader(self._packed.value))
+        return stored.read(use_threads=False)["value"].combine_chunks()
+
+
 def _encode_words(counts: DataFrame, vocabulary: BpeVocabulary) -> DataFrame:
     def add_ids(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(vocabulary)
@@ -98,13 +110,14 @@ def _encode_words(counts: DataFrame, vocabulary: BpeVocabulary) -> DataFrame:
     return counts.mapInArrow(add_ids, "word string, n long, ids array<int>")
 
 
-def _outline(split: DataFrame, known_words: Broadcast) -> DataFrame:
+def _outline(split: DataFrame, known_words: _SharedColumn) -> DataFrame:
     """Replace ``words`` by their packed ``ranks``, with 0 for each of the ``rare_words``."""
 
     def rank_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = known_words.unpack()
         for batch in batches:
             words, offsets = batch["words"].flatten(), list_offsets(batch["words"])
-            places = pc.index_in(words, value_set=known_words.value)
+            places = pc.index_in(words, value_set=known)
             for first, last in portions(offsets, _WORDS_AT_ONCE):
                 own, edges = slice(offsets[first], offsets[last]), offsets[first : last + 1]
                 ranks = places[own].fill_null(-1).to_numpy() + 1
@@ -118,9 +131,9 @@ def _outline(split: DataFrame, known_words: Broadcast) -> DataFrame:
     return split.mapInArrow(rank_words, schema)
 
 
-def _assemble(filled: DataFrame, known_ids: Broadcast) -> DataFrame:
+def _assemble(filled: DataFrame, known_ids: _SharedColumn) -> DataFrame:
     def expand_ranks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = known_ids.value.cast(IDS)
+        known = known_ids.unpack().cast(IDS)
         for batch in rebatch(batches, "ranks", _WORDS_AT_ONCE):
             ranks, offsets = unpack_numbers(batch["ranks"])
             is_rare = ranks == 0

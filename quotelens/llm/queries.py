@@ -54,7 +54,7 @@ def bpe_round_trip(
     return bpe.decode(encoded, vocabulary).selectExpr(
         "doc_id",
         "bigint(size(ids)) AS n_tokens",
-        "sha2(array_join(cast(ids AS array<string>), ','), 256) AS ids_sha256",
+        "sha2(btrim(to_json(ids), '[]'), 256) AS ids_sha256",
         "sha2(decoded, 256) AS decoded_sha256",
     )
 
