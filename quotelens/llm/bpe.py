@@ -23,6 +23,8 @@ from quotelens.llm.arrays import (
     pack_numbers,
     portions,
     rebatch,
+    release_memory,
+    releasing_memory,
     unpack_numbers,
 )
 from quotelens.llm.tables import doc_id, row_key, stage, text
@@ -51,9 +53,8 @@ def encode(
     words = F.regexp_extract_all(text(), F.lit(WORD_PATTERN), 0)
     table = stage(_encode_words(count_words(docs, words), vocabulary), "words")
     frequent, rare = split_by_frequency(table, frequent_words)
-    ranked = frequent.toArrow().sort_by([("n", "descending")])
-    known_words = _SharedColumn(docs.sparkSession, ranked["word"])
-    known_ids = _SharedColumn(docs.sparkSession, ranked["ids"])
+    known_words, known_ids = _share_by_rank(frequent)
+    release_memory()
     split = docs.select(doc_id(), *row_key(), words.alias("words"))
     outlines = stage(_outline(split, known_words), "outlines")
     gaps = outlines.select(*_KEY, F.posexplode("rare_words").alias("position", "word"))
@@ -74,17 +75,20 @@ def decode(encoded: DataFrame, vocabulary: BpeVocabulary) -> DataFrame:
     vocabulary.require_byte_level()
     pieces = vocabulary.pieces()
 
-    @F.arrow_udf("string")
     def join_pieces(ids: pa.Array) -> pa.Array:
-        texts = []
-        for first, last in portions(list_offsets(ids), _WORDS_AT_ONCE):
-            matches = pc.index_in(ids[first:last].flatten(), value_set=pieces["id"])
-            joined = pieces["piece"].take(matches).fill_null(b"").combine_chunks()
-            per_row = pc.binary_join(list_column(joined, list_offsets(ids[first:last])), b"")
-            texts += [data.decode(errors="replace") for data in per_row.to_pylist()]
-        return pa.array(texts, pa.string())
+        matches = pc.index_in(ids.flatten(), value_set=pieces["id"])
+        joined = pieces["piece"].take(matches).fill_null(b"").combine_chunks()
+        per_row = pc.binary_join(list_column(joined, list_offsets(ids)), b"").to_pylist()
+        return pa.array([data.decode(errors="replace") for data in per_row], pa.string())
+
+    @F.arrow_udf("string")
+    @releasing_memory
+    def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for ids in batches:
+            for first, last in portions(list_offsets(ids), _WORDS_AT_ONCE):
+                yield join_pieces(ids[first:last])
 
-    return encoded.withColumn("decoded", join_pieces("ids"))
+    return encoded.withColumn("decoded", decoded("ids"))
 
 
 class _SharedColumn:
@@ -101,7 +105,13 @@ class _SharedColumn:
         return stored.read(use_threads=False)["value"].combine_chunks()
 
 
+def _share_by_rank(frequent: DataFrame) -> list[_SharedColumn]:
+    ranked = frequent.toArrow().sort_by([("n", "descending")])
+    return [_SharedColumn(frequent.sparkSession, ranked[name]) for name in ("word", "ids")]
+
+
 def _encode_words(counts: DataFrame, vocabulary: BpeVocabulary) -> DataFrame:
+    @releasing_memory
     def add_ids(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(vocabulary)
         for batch in batches:
@@ -113,6 +123,7 @@ def _encode_words(counts: DataFrame, vocabulary: BpeVocabulary) -> DataFrame:
 def _outline(split: DataFrame, known_words: _SharedColumn) -> DataFrame:
     """Replace ``words`` by their packed ``ranks``, with 0 for each of the ``rare_words``."""
 
+    @releasing_memory
     def rank_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = known_words.unpack()
         for batch in batches:
@@ -132,6 +143,7 @@ def _outline(split: DataFrame, known_words: _SharedColumn) -> DataFrame:
 
 
 def _assemble(filled: DataFrame, known_ids: _SharedColumn) -> DataFrame:
+    @releasing_memory
     def expand_ranks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = known_ids.unpack().cast(IDS)
         for batch in rebatch(batches, "ranks", _WORDS_AT_ONCE):

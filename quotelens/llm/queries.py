@@ -21,7 +21,7 @@ from quotelens.llm.embedding_dedup import duplicate_vectors
 from quotelens.llm.neighbours import nearest_neighbours
 from quotelens.llm.pii_candidates import KINDS
 from quotelens.llm.suffix_dedup import remove_repeats
-from quotelens.llm.tables import read_input, text
+from quotelens.llm.tables import read_input, stage, text
 from quotelens.llm.token_counts import UnigramVocabulary, count_tokens
 from quotelens.llm.vocabularies import BpeVocabulary, tokenizer_file
 from quotelens.llm.weighted_minhash import duplicate_classes
@@ -51,12 +51,13 @@ def bpe_round_trip(
     """Each document's number of byte-level BPE ids, and digests of them and of their decoding."""
     vocabulary = BpeVocabulary.load(tokenizer_file(BYTE_BPE_FILE, tokenizer_dir))
     encoded = bpe.encode(read_input(spark, data_dir, "documents"), vocabulary)
-    return bpe.decode(encoded, vocabulary).selectExpr(
+    digests = bpe.decode(encoded, vocabulary).selectExpr(
         "doc_id",
         "bigint(size(ids)) AS n_tokens",
         "sha2(btrim(to_json(ids), '[]'), 256) AS ids_sha256",
         "sha2(decoded, 256) AS decoded_sha256",
     )
+    return stage(digests, "round-trip")
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
