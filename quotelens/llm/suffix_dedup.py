@@ -41,6 +41,7 @@ from quotelens.operators.joins import lookup
 _PARCELS = "lower binary, upper binary, is_sample boolean, n_records int, records binary"
 
 _SAMPLES_PER_RANGE = 64
+_EXCERPT_BYTES = 128
 
 
 @dataclass(frozen=True)
@@ -91,10 +92,7 @@ def _sort_buckets(texts: DataFrame, settings: SuffixSettings) -> DataFrame:
     n_hops = math.ceil(math.log(n_buckets, settings.fan_out))
     router = _Router(layout, math.ceil(n_buckets ** (1 / n_hops)), n_hops, n_suffixes, settings)
 
-    sample = texts.mapInArrow(router.draw_sample, "draw double, key binary")
-    sample = sample.orderBy("draw").limit(_SAMPLES_PER_RANGE * router.fan_out).collect()
-    keys = np.array([bytes(row.key) for row in sample], layout.dtype["key"])
-    splitters = router.choose_splitters(keys)
+    splitters = router.choose_splitters(_sample_keys(texts, router))
     parcels = texts.mapInArrow(partial(router.first_hop, splitters=splitters), _PARCELS)
     for hop in range(2, n_hops + 1):
         ranged = parcels.repartition("lower").sortWithinPartitions("lower", F.desc("is_sample"))
@@ -104,6 +102,19 @@ def _sort_buckets(texts: DataFrame, settings: SuffixSettings) -> DataFrame:
     )
 
 
+def _sample_keys(texts: DataFrame, router: _Router) -> np.ndarray:
+    """The keys of a bounded sample for the first hop, from excerpts drawn evenly over all bytes."""
+    cut = texts.selectExpr(
+        "doc_id", "text", f"explode(sequence(0, octet_length(text), {_EXCERPT_BYTES})) AS start"
+    )
+    drawn = cut.where(F.pmod(F.xxhash64("doc_id", "start"), 2**53) / 2**53 < router.sample_rate(1))
+    with_last_window = _EXCERPT_BYTES + router.layout.length - 1
+    excerpt = F.expr(f"substr(binary(text), start + 1, {with_last_window})")
+    keys = drawn.select("doc_id", excerpt.alias("text")).mapInArrow(router.keys, "key binary")
+    sample = keys.orderBy(F.xxhash64("key")).limit(_SAMPLES_PER_RANGE * router.fan_out).collect()
+    return np.array([bytes(row.key) for row in sample], router.layout.dtype["key"])
+
+
 @dataclass(frozen=True)
 class _Router:
     """What the tasks do with suffixes. After ``hop`` hops there are ``fan_out ** hop`` ranges."""
@@ -114,13 +125,15 @@ class _Router:
     n_suffixes: float
     settings: SuffixSettings
 
-    def draw_sample(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The keys from which the first hop's splitters are chosen."""
-        for records in self._loads(self._extract(batches)):
-            draws = self._draws(records)
-            chosen = draws < self._sample_rate(1)
-            keys = [record[self.layout.reach :].tobytes() for record in records[chosen]]
-            yield pa.record_batch({"draw": draws[chosen], "key": pa.array(keys, pa.binary())})
+    def sample_rate(self, hop: int) -> float:
+        """The share of the suffixes from which a hop's splitters are chosen."""
+        return _SAMPLES_PER_RANGE * self.fan_out**hop / self.n_suffixes if hop <= self.n_hops else 0
+
+    def keys(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The keys of the suffixes of texts."""
+        for records in self._extract(batches):
+            keys = [record[self.layout.reach :].tobytes() for record in records]
+            yield pa.record_batch({"key": pa.array(keys, pa.binary())})
 
     def choose_splitters(self, keys: np.ndarray) -> np.ndarray:
         """Distinct keys that cut a sample into equal parts. The smallest key is never one."""
@@ -179,15 +192,12 @@ class _Router:
         place = scramble(ids + GOLDEN) + starts
         return scramble(place) / 2.0**64
 
-    def _sample_rate(self, hop: int) -> float:
-        return _SAMPLES_PER_RANGE * self.fan_out**hop / self.n_suffixes if hop <= self.n_hops else 0
-
     def _deal(
         self, records: np.ndarray, lower: bytes, splitters: np.ndarray, upper: bytes, hop: int
     ) -> pa.RecordBatch:
         """One parcel per range, and one more with the records that the next hop samples."""
         part = np.searchsorted(splitters, self.layout.fields(records)["key"], side="right")
-        address = 2 * part + (self._draws(records) < self._sample_rate(hop + 1))
+        address = 2 * part + (self._draws(records) < self.sample_rate(hop + 1))
         order = np.argsort(address.astype(np.min_scalar_type(2 * self.fan_out)), kind="stable")
         offsets = run_offsets(address[order])
         part, is_sample = np.divmod(address[order[offsets[:-1]]], 2)
