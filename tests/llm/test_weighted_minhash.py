@@ -31,7 +31,7 @@ def test_no_link_is_lost_in_a_tiled_family_around_the_threshold(session):
     draw, family = random.Random(3), [prose(0, 200)]
     for number in range(150):
         words = list(draw.choice(family))
-        for place in draw.sample(range(200), draw.randint(1, 3)):
+        for place in draw.sample(range(200), draw.randint(1, 5)):
             words[place] = f"edit{number}"
         family.append(words)
     texts = [" ".join(words) for words in family + [prose(n, 60) for n in range(1, 200)]]
