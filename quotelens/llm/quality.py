@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotelens.llm.arrays import byte_parts, list_column, list_parts, portions, rebatch
+from quotelens.llm.arrays import binary_column, byte_parts, portions, rebatch, releasing_memory
 from quotelens.llm.attention import AttentionModel, TrainingSettings, fit_attention_model
 from quotelens.llm.passages import N_FEATURES, PASSAGE_BYTES, describe_passages
 from quotelens.llm.tables import doc_id, packed_row, text, unpack_row
@@ -33,7 +33,7 @@ def fit_quality_model(
     """Learn from the texts of the documents that ``labels`` gives a ``quality`` of 0 or 1.
 
     The fit uses a seeded sample of whole documents: at most ``max_documents``, with at most
-    ``max_passages`` passages of 0.8 kB of features each. Other label values are ignored, and of
+    ``max_passages`` passages of 0.4 kB of features each. Other label values are ignored, and of
     several labels for one id the lowest counts. With one class only, the model gives every text
     that class; without labelled documents it gives 1, and so rejects nothing.
     """
@@ -50,11 +50,12 @@ def fit_quality_model(
     sample = F.broadcast(filled.where(F.col("filled") <= max_passages))
     joined = texts.join(sample, ["doc_id", "text_hash"])
     chosen = joined.select("filled", "label", "text").distinct()
-    bags = chosen.mapInArrow(_describe, "filled long, label double, features array<float>")
+    bags = chosen.mapInArrow(_describe, "filled long, label double, features binary")
     bags = bags.toArrow().sort_by("filled")
-    values, offsets = list_parts(bags["features"])
-    instances = values.reshape(-1, N_FEATURES)
-    return fit_attention_model(instances, offsets // N_FEATURES, bags["label"].to_numpy(), settings)
+    data, offsets = byte_parts(bags["features"])
+    instances = data.view(np.float16).reshape(-1, N_FEATURES)
+    offsets //= N_FEATURES * instances.itemsize
+    return fit_attention_model(instances, offsets, bags["label"].to_numpy(), settings)
 
 
 def score_quality(docs: DataFrame, model: AttentionModel) -> DataFrame:
@@ -64,8 +65,7 @@ def score_quality(docs: DataFrame, model: AttentionModel) -> DataFrame:
     scored as one empty passage. Each row is scored on its own, whatever its id.
     """
 
-    @F.arrow_udf("double")
-    def score(texts: pa.Array) -> pa.Array:
+    def score_texts(texts: pa.Array) -> pa.Array:
         scores = [np.zeros(0)]
         for first, last in portions(byte_parts(texts)[1], _BYTES_AT_ONCE):
             features, offsets = describe_passages(texts[first:last])
@@ -73,6 +73,11 @@ def score_quality(docs: DataFrame, model: AttentionModel) -> DataFrame:
             scores.append(model.attend(encoded, offsets).scores)
         return pa.array(np.concatenate(scores))
 
+    @F.arrow_udf("double")
+    @releasing_memory
+    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        yield from map(score_texts, batches)
+
     return docs.withColumn("score", score(text()))
 
 
@@ -87,5 +92,6 @@ def drop_low_quality(
 def _describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in rebatch(batches, "text", _BYTES_AT_ONCE):
         features, offsets = describe_passages(batch["text"])
-        column = list_column(np.concatenate(list(features)).ravel(), offsets * N_FEATURES)
+        rows = np.concatenate(list(features), dtype=np.float16)
+        column = binary_column(rows.ravel().view(np.uint8), offsets * rows[0].nbytes)
         yield batch.drop_columns(["text"]).append_column("features", column)

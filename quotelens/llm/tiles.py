@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotelens.llm.arrays import run_offsets
+from quotelens.llm.arrays import releasing_memory, run_offsets
 from quotelens.llm.tables import with_group_totals
 
 _MEETING = ("bucket", "low_tile", "high_tile")
@@ -59,6 +59,7 @@ def hold_meetings(
 ) -> DataFrame:
     """Call ``compare`` with batches of whole meetings of the seats from ``seat_members``."""
 
+    @releasing_memory
     def hold(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _whole_meetings(batches):
             yield from compare(batch, _meetings(batch))

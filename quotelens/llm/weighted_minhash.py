@@ -32,6 +32,7 @@ from quotelens.llm.arrays import (
     owners,
     ranges,
     rebatch,
+    releasing_memory,
     run_offsets,
 )
 from quotelens.llm.components import connected_components
@@ -103,8 +104,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """``docs`` with one row of each of the ``duplicate_classes``. Rows without an id all stay."""
     per_id = _classes_of_rows(docs, settings).groupBy("doc_id")
-    verdicts = per_id.agg(F.min("class_id").alias("class_id"), F.count("*").alias("n_rows"))
-    affected = stage(verdicts.where("class_id != doc_id OR n_rows > 1"), "duplicates")
+    classes = per_id.agg(F.min("class_id").alias("class_id"), F.count("*").alias("n_rows"))
+    affected = stage(classes.where("class_id != doc_id OR n_rows > 1"), "duplicates")
     rows = docs.select(doc_id(), packed_row())
     kept = rows.join(lookup(affected.select("doc_id")), "doc_id", "left_anti")
     repeated = affected.where("class_id = doc_id").select("doc_id")
@@ -140,6 +141,7 @@ def _distinct_texts(rows: DataFrame, settings: MinHashSettings) -> DataFrame:
 def _shared_shingles(texts: DataFrame, n_owners: int, width: int) -> DataFrame:
     """Rows ``(block, shingles, counts)``: how many texts hold each shingle, if several do."""
 
+    @releasing_memory
     def count_in_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             blocks = batch["block"].to_numpy()
@@ -263,6 +265,7 @@ def _link_texts(profiles: DataFrame, settings: MinHashSettings) -> DataFrame:
 
 
 def _leader_links(followers: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame:
+    @releasing_memory
     def verify(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             own, leading = _Vectors(batch), _Vectors(batch, "leader_")
