@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotelens.llm.arrays import GOLDEN, run_offsets, scramble
+from quotelens.llm.arrays import GOLDEN, release_memory, releasing_memory, run_offsets, scramble
 from quotelens.llm.spans import apply_cuts, merge_spans
 from quotelens.llm.suffixes import SuffixLayout
 from quotelens.llm.tables import (
@@ -93,7 +93,8 @@ def _sort_buckets(texts: DataFrame, settings: SuffixSettings) -> DataFrame:
     router = _Router(layout, math.ceil(n_buckets ** (1 / n_hops)), n_hops, n_suffixes, settings)
 
     splitters = router.choose_splitters(_sample_keys(texts, router))
-    parcels = texts.mapInArrow(partial(router.first_hop, splitters=splitters), _PARCELS)
+    first_hop = releasing_memory(lambda batches: router.first_hop(batches, splitters))
+    parcels = texts.mapInArrow(first_hop, _PARCELS)
     for hop in range(2, n_hops + 1):
         ranged = parcels.repartition("lower").sortWithinPartitions("lower", F.desc("is_sample"))
         parcels = ranged.mapInArrow(partial(router.next_hop, hop=hop), _PARCELS)
@@ -145,8 +146,8 @@ class _Router:
         self, batches: Iterable[pa.RecordBatch], splitters: np.ndarray
     ) -> Iterator[pa.RecordBatch]:
         """Deal the suffixes of texts."""
-        for records in self._loads(self._extract(batches)):
-            yield self._deal(records, b"", splitters, b"", hop=1)
+        deal = partial(self._deal, lower=b"", splitters=splitters, upper=b"", hop=1)
+        return map(deal, self._loads(self._extract(batches)))
 
     def next_hop(self, batches: Iterable[pa.RecordBatch], hop: int) -> Iterator[pa.RecordBatch]:
         """Deal the parcels of each range again. Its sample must come first."""
@@ -166,9 +167,11 @@ class _Router:
 
     def sort_bucket(self, bucket: pa.Table) -> pa.Table:
         """The repeats within one bucket, and the windows at its boundaries."""
-        records = np.concatenate([self._unpack(parcel) for parcel in bucket.to_struct_array()])
-        bounds = (bucket[name][0].as_py() for name in ("lower", "upper"))
-        return self.layout.find_repeats(records, [bound for bound in bounds if bound])
+        bounds = [bound for name in ("lower", "upper") if (bound := bucket[name][0].as_py())]
+        parcels = bucket.to_struct_array()
+        found = self.layout.find_repeats(np.concatenate([*map(self._unpack, parcels)]), bounds)
+        release_memory()
+        return found
 
     def _extract(self, batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for batch in batches:
@@ -180,8 +183,8 @@ class _Router:
             waiting.append(part)
             n_waiting += len(part)
             if n_waiting >= self.settings.bucket_suffixes:
-                load, waiting, n_waiting = np.concatenate(waiting), [], 0
-                yield load
+                waiting, n_waiting = [np.concatenate(waiting)], 0
+                yield waiting.pop()
         if n_waiting:
             yield np.concatenate(waiting)
 

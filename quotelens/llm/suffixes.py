@@ -39,9 +39,11 @@ def multikey_quicksort(rows: np.ndarray, offsets: np.ndarray | None = None) -> n
     symbol, so no shared prefix is compared twice. All open parts take each step together.
     """
     n_rows, n_symbols = len(rows), -(-rows.shape[1] // 8)
-    padded = np.zeros((n_rows, 8 * n_symbols), np.uint8)
-    padded[:, : rows.shape[1]] = rows
-    symbols = padded.view(">u8").T.astype(np.uint64, order="C").ravel()
+    symbols = np.zeros((n_symbols, n_rows, 8), np.uint8)
+    for depth, symbol in enumerate(symbols):
+        part = rows[:, 8 * depth : 8 * depth + 8]
+        symbol[:, : part.shape[1]] = part
+    symbols = symbols.view("<u8").ravel().byteswap(inplace=True)
     offsets = np.array([0, n_rows]) if offsets is None else offsets
     starts, sizes = offsets[:-1], np.diff(offsets)
     depths = np.zeros_like(sizes)
@@ -144,9 +146,7 @@ class SuffixLayout:
         A row without ``window`` is a range that a document with a smaller id holds too. A row with
         one is the earliest copy here of a window that may recur beyond one of the ``splitters``.
         """
-        suffix, rest = records[:, self.reach : self.width], records[:, self.width : self.width + 2]
-        order = multikey_quicksort(np.hstack([suffix, records[:, : self.reach], rest]))
-        records = records[order]
+        records = records[self._suffix_order(records)]
         is_copy = _is_later(self.fields(records)["doc_id"], records[:, : self.width + 2])
         copies, records = self.fields(records[is_copy]), records[~is_copy]
         fields = self.fields(records)
@@ -174,6 +174,11 @@ class SuffixLayout:
             ]
         )
 
+    def _suffix_order(self, records: np.ndarray) -> np.ndarray:
+        """By suffix, and then so that records with the same windows are neighbours."""
+        left, suffix, extent, _ = np.hsplit(records, [self.reach, self.width, self.width + 2])
+        return multikey_quicksort(np.hstack([suffix, left, extent]))
+
     def _repeated_windows(self, records: np.ndarray, held: np.ndarray) -> np.ndarray:
         """Which windows of sorted, distinct records a smaller document has too.
 
