@@ -39,7 +39,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's token ids, with a digest of their decoding to hold against that of its text."""
     vocabulary = BpeVocabulary.load(tokenizer_file(BYTE_BPE_FILE))
-    return bpe.decode(bpe.encode(docs, vocabulary), vocabulary).select(
+    return bpe.round_trip(docs, vocabulary).select(
         "doc_id",
         "ids",
         F.size("ids").cast("bigint").alias("n_tokens"),

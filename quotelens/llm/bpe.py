@@ -8,7 +8,7 @@ words' frequency ranks, about a quarter of its size. No text is shuffled.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +38,9 @@ WORD_PATTERN = r"(?U)\s*+(?:\p{L}++(?=[\x00-\x40])|\S++)|\s++"
 
 _KEY = ["key_id", "key_hash"]
 _WORDS_AT_ONCE = 1 << 19
+_ENCODED = "doc_id long, ids array<int>"
+
+_Task = Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
 
 def encode(
@@ -49,19 +52,8 @@ def encode(
     Every input row gives one output row, also if its id is null or repeated. ``frequent_words``
     bounds the broadcast and has no effect on the result.
     """
-    vocabulary.require_byte_level()
-    words = F.regexp_extract_all(text(), F.lit(WORD_PATTERN), 0)
-    table = stage(_encode_words(count_words(docs, words), vocabulary), "words")
-    frequent, rare = split_by_frequency(table, frequent_words)
-    known_words, known_ids = _share_by_rank(frequent)
-    release_memory()
-    split = docs.select(doc_id(), *row_key(), words.alias("words"))
-    outlines = stage(_outline(split, known_words), "outlines")
-    gaps = outlines.select(*_KEY, F.posexplode("rare_words").alias("position", "word"))
-    in_order = F.sort_array(F.collect_set(F.struct("position", "ids")))["ids"]
-    fills = gaps.join(rare, "word").groupBy(*_KEY).agg(in_order.alias("rare_ids"))
-    filled = outlines.drop("rare_words").join(stage(fills, "rare-ids"), _KEY, "left")
-    return _assemble(filled.select("doc_id", "ranks", "rare_ids"), known_ids)
+    filled, assemble = _join_words(docs, vocabulary, frequent_words)
+    return filled.mapInArrow(releasing_memory(assemble), _ENCODED)
 
 
 def decode(encoded: DataFrame, vocabulary: BpeVocabulary) -> DataFrame:
@@ -75,22 +67,61 @@ def decode(encoded: DataFrame, vocabulary: BpeVocabulary) -> DataFrame:
     vocabulary.require_byte_level()
     pieces = vocabulary.pieces()
 
-    def join_pieces(ids: pa.Array) -> pa.Array:
-        matches = pc.index_in(ids.flatten(), value_set=pieces["id"])
-        joined = pieces["piece"].take(matches).fill_null(b"").combine_chunks()
-        per_row = pc.binary_join(list_column(joined, list_offsets(ids)), b"").to_pylist()
-        return pa.array([data.decode(errors="replace") for data in per_row], pa.string())
-
     @F.arrow_udf("string")
     @releasing_memory
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for ids in batches:
             for first, last in portions(list_offsets(ids), _WORDS_AT_ONCE):
-                yield join_pieces(ids[first:last])
+                yield _join_pieces(ids[first:last], pieces)
 
     return encoded.withColumn("decoded", decoded("ids"))
 
 
+def round_trip(
+    docs: DataFrame, vocabulary: BpeVocabulary, frequent_words: int = FREQUENT_WORDS
+) -> DataFrame:
+    """``(doc_id, ids, decoded)``: the rows of ``decode(encode(docs))``, odd ones included.
+
+    Both steps share a task's Python worker. Called one after the other they need two, and send all
+    ids to the JVM and back in between.
+    """
+    filled, assemble = _join_words(docs, vocabulary, frequent_words)
+    pieces = vocabulary.pieces()
+
+    @releasing_memory
+    def assemble_and_decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in assemble(batches):
+            yield batch.append_column("decoded", _join_pieces(batch["ids"], pieces))
+
+    return filled.mapInArrow(assemble_and_decode, f"{_ENCODED}, decoded string")
+
+
+def _join_words(
+    docs: DataFrame, vocabulary: BpeVocabulary, frequent_words: int
+) -> tuple[DataFrame, _Task]:
+    """Each row's word ranks with the ids of its rare words, and the task that makes ids of them."""
+    vocabulary.require_byte_level()
+    words = F.regexp_extract_all(text(), F.lit(WORD_PATTERN), 0)
+    table = stage(_encode_words(count_words(docs, words), vocabulary), "words")
+    frequent, rare = split_by_frequency(table, frequent_words)
+    known_words, known_ids = _share_by_rank(frequent)
+    release_memory()
+    split = docs.select(doc_id(), *row_key(), words.alias("words"))
+    outlines = stage(_outline(split, known_words), "outlines")
+    gaps = outlines.select(*_KEY, F.posexplode("rare_words").alias("position", "word"))
+    in_order = F.sort_array(F.collect_set(F.struct("position", "ids")))["ids"]
+    fills = gaps.join(rare, "word").groupBy(*_KEY).agg(in_order.alias("rare_ids"))
+    filled = outlines.drop("rare_words").join(stage(fills, "rare-ids"), _KEY, "left")
+    return filled.select("doc_id", "ranks", "rare_ids"), _assembler(known_ids)
+
+
+def _join_pieces(ids: pa.Array, pieces: pa.Table) -> pa.Array:
+    matches = pc.index_in(ids.flatten(), value_set=pieces["id"])
+    joined = pieces["piece"].take(matches).fill_null(b"").combine_chunks()
+    per_row = pc.binary_join(list_column(joined, list_offsets(ids)), b"").to_pylist()
+    return pa.array([data.decode(errors="replace") for data in per_row], pa.string())
+
+
 class _SharedColumn:
     """A broadcast column. Executors keep it compressed, and only a running task unpacks it."""
 
@@ -142,8 +173,7 @@ def _outline(split: DataFrame, known_words: _SharedColumn) -> DataFrame:
     return split.mapInArrow(rank_words, schema)
 
 
-def _assemble(filled: DataFrame, known_ids: _SharedColumn) -> DataFrame:
-    @releasing_memory
+def _assembler(known_ids: _SharedColumn) -> _Task:
     def expand_ranks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = known_ids.unpack().cast(IDS)
         for batch in rebatch(batches, "ranks", _WORDS_AT_ONCE):
@@ -156,4 +186,4 @@ def _assemble(filled: DataFrame, known_ids: _SharedColumn) -> DataFrame:
             ids = list_column(per_word.flatten(), per_word.offsets.to_numpy()[offsets])
             yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids})
 
-    return filled.mapInArrow(expand_ranks, "doc_id long, ids array<int>")
+    return expand_ranks

@@ -50,8 +50,7 @@ def bpe_round_trip(
 ) -> DataFrame:
     """Each document's number of byte-level BPE ids, and digests of them and of their decoding."""
     vocabulary = BpeVocabulary.load(tokenizer_file(BYTE_BPE_FILE, tokenizer_dir))
-    encoded = bpe.encode(read_input(spark, data_dir, "documents"), vocabulary)
-    digests = bpe.decode(encoded, vocabulary).selectExpr(
+    digests = bpe.round_trip(read_input(spark, data_dir, "documents"), vocabulary).selectExpr(
         "doc_id",
         "bigint(size(ids)) AS n_tokens",
         "sha2(btrim(to_json(ids), '[]'), 256) AS ids_sha256",

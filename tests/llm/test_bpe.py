@@ -38,14 +38,18 @@ def test_the_documents_make_the_round_trip(session, small_data, tokenizer):
     assert by_id(queries.bpe_round_trip(session, small_data)) == expected
 
 
+def in_two_steps(docs, vocabulary, *bound):
+    return bpe.decode(bpe.encode(docs, vocabulary, *bound), vocabulary)
+
+
+@pytest.mark.parametrize("trip", [in_two_steps, bpe.round_trip])
 @pytest.mark.parametrize("frequent_words", [0, 20])
-def test_odd_and_repeated_rows_encode_alike(session, vocabulary, tokenizer, frequent_words):
+def test_odd_and_repeated_rows_encode_alike(session, vocabulary, tokenizer, frequent_words, trip):
     draw = random.Random(0)
     parts = [*"ab'sé1.<  \n\t ́漢", "'ll", "<|endoftext|>", "\U00031350"]
     texts = [*ODD_TEXTS, *ODD_TEXTS, *("".join(draw.choices(parts, k=25)) for _ in range(400))]
     ids = [None if number % 14 == 5 else number % 14 for number in range(len(texts))]
-    encoded = bpe.encode(with_clashes(documents(session, texts, ids)), vocabulary, frequent_words)
-    rows = bpe.decode(encoded, vocabulary).collect()
+    rows = trip(with_clashes(documents(session, texts, ids)), vocabulary, frequent_words).collect()
     assert Counter((row.doc_id, tuple(row.ids), row.decoded) for row in rows) == Counter(
         (number, tuple(tokenizer.encode(text or "", add_special_tokens=False).ids), text or "")
         for number, text in zip(ids, texts, strict=True)
@@ -63,8 +67,9 @@ def test_any_ids_decode_as_in_the_tokenizer_and_without_a_shuffle(session, vocab
     assert "Exchange" not in executed_plan(decoded)
 
 
-def test_an_empty_table_encodes_to_nothing(session, vocabulary):
-    assert bpe.decode(bpe.encode(documents(session, []), vocabulary), vocabulary).collect() == []
+@pytest.mark.parametrize("trip", [in_two_steps, bpe.round_trip])
+def test_an_empty_table_encodes_to_nothing(session, vocabulary, trip):
+    assert trip(documents(session, []), vocabulary).collect() == []
 
 
 def test_a_tokenizer_that_normalises_is_refused(session):
