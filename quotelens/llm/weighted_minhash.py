@@ -92,29 +92,49 @@ def duplicate_classes(docs: DataFrame, settings: MinHashSettings = MinHashSettin
     their shingles reaches the threshold; a class is all that links connect. A shingle weighs its
     count in the text times its ``inverse_frequency`` over the whole corpus, in which exact copies
     count once. Texts without words, such as null and empty ones, link only with exact copies.
-    Rows that repeat an id are one document, and rows without an id take no part.
+    Rows that repeat an id are one document, with the links of all its texts. Rows without an id
+    take no part.
     """
-    classes = _classes_of_rows(docs, settings).groupBy("doc_id")
-    smallest = classes.agg(F.min("class_id").alias("class_id"))
-    return smallest.withColumn("kept", F.expr("doc_id = class_id"))
+    classes = _classes_of_ids(docs, settings)
+    return classes.selectExpr("doc_id", "class_id", "doc_id = class_id AS kept")
 
 
 def drop_near_duplicates(
     docs: DataFrame, settings: MinHashSettings = MinHashSettings()
 ) -> DataFrame:
-    """``docs`` with one row of each of the ``duplicate_classes``. Rows without an id all stay."""
-    per_id = _classes_of_rows(docs, settings).groupBy("doc_id")
-    classes = per_id.agg(F.min("class_id").alias("class_id"), F.count("*").alias("n_rows"))
+    """``docs`` with one row of each of the ``duplicate_classes``. Rows without an id all stay.
+
+    Of the rows that repeat a kept id, one with the first text in code point order stays.
+    """
+    classes = _classes_of_ids(docs, settings)
     affected = stage(classes.where("class_id != doc_id OR n_rows > 1"), "duplicates")
     rows = docs.select(doc_id(), packed_row())
     kept = rows.join(lookup(affected.select("doc_id")), "doc_id", "left_anti")
     repeated = affected.where("class_id = doc_id").select("doc_id")
     if not repeated.isEmpty():
         copies = rows.join(lookup(repeated), "doc_id", "left_semi")
-        kept = kept.union(copies.dropDuplicates(["doc_id"]))
+        first = F.min_by("row", F.struct("row.text")).alias("row")
+        kept = kept.union(copies.groupBy("doc_id").agg(first))
     return unpack_row(kept)
 
 
+def _classes_of_ids(docs: DataFrame, settings: MinHashSettings) -> DataFrame:
+    """``(doc_id, class_id, n_rows)``. An id with texts in several classes makes them one."""
+    rows = _classes_of_rows(docs, settings)
+    per_id = rows.groupBy("doc_id").agg(
+        F.min("class_id").alias("class_id"),
+        F.max("class_id").alias("last_class"),
+        F.count("*").alias("n_rows"),
+    )
+    classes = stage(per_id, "classes")
+    bridges = classes.where("class_id != last_class").selectExpr("doc_id", "class_id AS root")
+    if bridges.isEmpty():
+        return classes.drop("last_class")
+    roots = connected_components(rows.join(bridges, "doc_id").select("class_id", "root"))
+    joined = join_spread(classes, roots.toDF("class_id", "root"), "class_id", ["doc_id"], "left")
+    return joined.selectExpr("doc_id", "nvl(root, class_id) AS class_id", "n_rows")
+
+
 def _classes_of_rows(docs: DataFrame, settings: MinHashSettings) -> DataFrame:
     rows = docs.select(doc_id(), F.make_valid_utf8(text()).alias("text")).dropna()
     rows = rows.withColumn("digest", F.unhex(F.sha2("text", 256)))

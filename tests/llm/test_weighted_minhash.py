@@ -68,3 +68,11 @@ def test_samples_agree_as_often_as_the_weighted_jaccard_similarity(n_shingles):
     agreement = np.mean(sampler.samples(shingles, first) == sampler.samples(shingles, second))
     similarity = np.minimum(first, second).sum() / np.maximum(first, second).sum()
     assert agreement == pytest.approx(similarity, abs=0.05)
+
+
+def test_an_id_with_several_texts_joins_their_classes(session):
+    first, second, third, fourth, fifth = (" ".join(prose(seed, 30)) for seed in range(5))
+    texts = [first, first, second, second, second, third, third, fourth, fifth]
+    docs = documents(session, texts, ids=[1, 5, 5, 6, 7, 7, 3, 9, 9])
+    assert classes_of(duplicate_classes(docs)) == {1: 1, 3: 1, 5: 1, 6: 1, 7: 1, 9: 9}
+    assert sorted(drop_near_duplicates(docs).collect()) == [(1, first), (9, min(fourth, fifth))]
