@@ -45,16 +45,18 @@ def quote_facts(
     indices = measured_lookup(market.select("year", "month", *INDEX_COLUMNS))
     suppliers = register.select("supplier_id", "supplier_name", "country")
     categories = components.selectExpr("component_type", "category AS component_category")
+    registered = join_dimension(own, suppliers, "supplier_id", "inner", spread_by=["row_no"])
+    accepted = registered.join(indices, ["year", "month"], "left_semi")
+    # The small lookups come after the numbering, so their columns are not sorted and stored.
     facts = (
-        join_dimension(own, suppliers, "supplier_id", "inner", spread_by=["row_no"])
+        number_rows(accepted, _FACT_ORDER, "number")
         .join(indices, ["year", "month"])
         .join(lookup(countries.select("country", "region")), "country", "left")
         .join(lookup(categories), "component_type", "left")
         .withColumnRenamed("quote_id", "source_quote_id")
     )
-    numbered = number_rows(facts, _FACT_ORDER, "number")
     running_id = "'QT-' || lpad(string(number), greatest(6, length(string(number))), '0')"
-    return derive(numbered, quote_id=running_id).select("row_no", "source_quote_id", *QUOTE_COLUMNS)
+    return derive(facts, quote_id=running_id).select("row_no", "source_quote_id", *QUOTE_COLUMNS)
 
 
 def possible_quotes(
