@@ -11,6 +11,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
+from dataclasses import dataclass, field
 from typing import TypeVar
 from urllib.parse import urlparse
 
@@ -33,7 +34,7 @@ SESSION_DEFAULTS = {
 Result = TypeVar("Result")
 
 _settings_lock = threading.RLock()
-_scoped_paths: ContextVar[list[str] | None] = ContextVar("scoped_paths", default=None)
+_scope: ContextVar[ScratchScope | None] = ContextVar("scratch_scope", default=None)
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -59,6 +60,16 @@ def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iter
                     spark.conf.set(name, value)
 
 
+def with_settings(frame: DataFrame, settings: Mapping[str, str]) -> DataFrame:
+    """``frame`` in a copy of its session, so that only its own actions get these settings."""
+    spark = frame.sparkSession
+    copy = spark._jsparkSession.cloneSession()
+    for name, value in settings.items():
+        copy.conf().set(name, value)
+    datasets = getattr(spark._jvm, "org.apache.spark.sql.classic.Dataset")
+    return DataFrame(datasets.ofRows(copy, frame._jdf.logicalPlan()), spark)
+
+
 def shared_dir(spark: SparkSession) -> str:
     """This application's own folder below ``spark.checkpoint.dir``.
 
@@ -86,33 +97,53 @@ def _local_scratch_dir(master: str) -> str:
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A path in the shared scratch space that nothing else uses."""
     path = f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex}"
-    if (paths := _scoped_paths.get()) is not None:
-        paths.append(path)
+    if scope := _scope.get():
+        scope.paths.append(path)
     return path
 
 
+@dataclass
+class ScratchScope:
+    """The scratch paths that were handed out within a ``scratch_scope``."""
+
+    paths: list[str] = field(default_factory=list)
+    kept: set[str] = field(default_factory=set)
+
+    def keep(self, frame: DataFrame) -> DataFrame:
+        """Let the tables that ``frame`` reads outlive this scope, as part of the enclosing one."""
+        folders = {name for file in frame.inputFiles() for name in file.split("/")[:-1]}
+        self.kept.update(path for path in self.paths if path.rpartition("/")[2] in folders)
+        return frame
+
+
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
+def scratch_scope(spark: SparkSession) -> Iterator[ScratchScope]:
     """Free the scratch tables that are made within the block, such as one batch, when it ends."""
-    paths: list[str] = []
-    token = _scoped_paths.set(paths)
+    scope, enclosing = ScratchScope(), _scope.get()
+    token = _scope.set(scope)
     try:
-        yield
+        yield scope
     finally:
-        _scoped_paths.reset(token)
-        for path in paths:
-            remove_own_folder(spark, path)
+        _scope.reset(token)
+        for path in scope.paths:
+            if path not in scope.kept:
+                remove_own_folder(spark, path)
+            elif enclosing:
+                enclosing.paths.append(path)
 
 
-def materialize(frame: DataFrame, label: str) -> DataFrame:
+def materialize(
+    frame: DataFrame, label: str, settings: Mapping[str, str] | None = None
+) -> DataFrame:
     """Compute ``frame`` once, into a Parquet table in the shared scratch space.
 
     Unlike a cache, the table outlives its executors, later passes read only the columns they
-    need, and its true size is known when the next join is planned.
+    need, and its true size is known when the next join is planned. ``settings`` hold for this
+    one write.
     """
     spark = frame.sparkSession
     path = scratch_path(spark, label)
-    frame.write.parquet(path)
+    (with_settings(frame, settings) if settings else frame).write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 

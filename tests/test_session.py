@@ -11,6 +11,7 @@ from quotelens.session import (
     run_together,
     scratch_scope,
     shared_dir,
+    with_settings,
 )
 from quotelens.sources.filesystem import exists
 
@@ -54,3 +55,20 @@ def test_a_scope_frees_its_own_scratch_tables_and_no_others(spark):
         (inside,) = run_together(spark, [lambda: materialize(spark.range(1), "in").inputFiles()[0]])
         assert exists(spark, inside)
     assert exists(spark, outside) and not exists(spark, inside)
+
+
+def test_a_kept_table_passes_to_the_enclosing_scope(spark):
+    with scratch_scope(spark):
+        with scratch_scope(spark) as inner:
+            step = materialize(spark.range(3), "step")
+            result = inner.keep(materialize(step, "result").where("id > 0"))
+        assert result.count() == 2 and not exists(spark, step.inputFiles()[0])
+    assert not exists(spark, result.inputFiles()[0])
+
+
+def test_the_settings_of_one_frame_do_not_reach_its_session(spark):
+    frame = spark.range(100).repartition("id")
+    own = {"spark.sql.shuffle.partitions": "5", "spark.sql.adaptive.enabled": "false"}
+    assert with_settings(frame, own).rdd.getNumPartitions() == 5
+    assert len(materialize(frame, "own", own).inputFiles()) == 5
+    assert len(materialize(frame, "plain").inputFiles()) == 1
