@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotelens.llm import bpe, mixing, pii, quality, token_store
+from quotelens.llm import bpe, katz, mixing, pii, quality, token_store
 from quotelens.llm.arrays import list_parts
 from quotelens.llm.attention import AttentionModel
 from quotelens.llm.embedding_dedup import duplicate_vectors
@@ -140,6 +140,20 @@ def stored_tokens(
     return token_store.read_tokens(spark, path).mapInArrow(_replace_ids_by_checksum, schema)
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log probability under a trigram model of all but a held-out tenth."""
+    is_training = F.expr("crc32(string(doc_id)) % 10 != 0")
+    return katz.fit_and_score(read_input(spark, data_dir, "documents"), is_training).selectExpr(
+        "doc_id",
+        "NOT is_training AS held_out",
+        "n_tokens",
+        "n_known",
+        "train_tokens",
+        "base_score",
+        "score",
+    )
+
+
 def _is_held_out() -> Column:
     return F.expr("crc32(string(doc_id)) % 4 = 2")
 

@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quotelens.session import materialize, temporary_settings
+from quotelens.session import materialize
 from quotelens.sizing import SHUFFLE_PARTITIONS_SETTING
 
 ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -18,20 +18,29 @@ _STAGING_SETTINGS = {
     ARROW_BATCH_SETTING: "16m",
 }
 
+# By default Parquet would put a hundred rows into one page before it looks at their size.
+_LARGE_ROW_SETTINGS = {
+    "parquet.block.size": str(8 << 20),
+    "parquet.page.size.row.check.min": "1",
+    "parquet.page.size.row.check.max": "1",
+    "parquet.enable.dictionary": "false",
+}
+
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table with all the columns that it has."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def stage(frame: DataFrame, label: str) -> DataFrame:
+def stage(frame: DataFrame, label: str, large_rows: bool = False) -> DataFrame:
     """Write ``frame`` to the shared scratch space and have Spark free the shuffles behind it.
 
     A lost executor then costs at most the work since the last staged table, and the disks hold
-    the shuffles of one step at a time.
+    the shuffles of one step at a time. ``large_rows``, of megabytes each, are stored so that a
+    reader holds only a few at once.
     """
-    with temporary_settings(frame.sparkSession, _STAGING_SETTINGS):
-        return materialize(frame, label)
+    layout = _LARGE_ROW_SETTINGS if large_rows else {}
+    return materialize(frame, label, _STAGING_SETTINGS | layout)
 
 
 def shuffle_partitions(frame: DataFrame) -> int:

@@ -6,6 +6,8 @@ import math
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Mapping
+from functools import cache
+from hashlib import sha256
 from itertools import combinations
 
 
@@ -113,3 +115,87 @@ def best_segmentation(text: str, scores: Mapping[str, int], fallback: int) -> tu
                 options.append((best[start][0] + scores[text[start:end]], best[start][1] - 1))
         best.append(max(options))
     return -best[-1][1], best[-1][0]
+
+
+def ordered_turns(rows: Iterable[tuple]) -> dict[int, list[tuple[str, str]]]:
+    """The ``(role, text)`` of each conversation, from rows of id, turn, role and text."""
+    keyed = [(c, t is not None, t, r or "", x or "") for c, t, r, x in rows if c is not None]
+    conversations = defaultdict(list)
+    for conv_id, _, _, *turn in sorted(keyed):
+        conversations[conv_id].append(tuple(turn))
+    return dict(conversations)
+
+
+def trie_nodes(conversations: Mapping[int, list[tuple[str, str]]]) -> list[tuple]:
+    """One row per distinct prefix, worked out from the lists of all its members."""
+    members = defaultdict(list)
+    for conv_id, turns in sorted(conversations.items()):
+        for depth in range(len(turns) + 1):
+            members[tuple(turns[:depth])].append(conv_id)
+    n_children = Counter(prefix[:-1] for prefix in members if prefix)
+    n_leaves, saved = Counter(), Counter()
+    for prefix, own in members.items():
+        n_words = len(prefix[-1][1].encode().split()) if prefix else 0
+        for depth in range(len(prefix) + 1):
+            n_leaves[prefix[:depth]] += not n_children[prefix]
+            saved[prefix[:depth]] += (len(own) - 1) * n_words
+    nodes = []
+    for prefix, own in members.items():
+        parent = members[prefix[:-1]][0] if prefix else None
+        ends = ",".join(str(c) for c in own if len(conversations[c]) == len(prefix))
+        totals = len(own), n_children[prefix], n_leaves[prefix], saved[prefix]
+        nodes.append((own[0], len(prefix), parent, *totals, sha256(ends.encode()).hexdigest()))
+    return sorted(nodes)
+
+
+class PlainKatz:
+    """Katz's backoff in dictionaries. None is the end of a text, and 0 stands before its start."""
+
+    def __init__(self, texts: Iterable[str | None], order: int) -> None:
+        self.order, self.seen = order, defaultdict(Counter)
+        for context, word in (event for text in texts for event in self.events(text)):
+            for start in range(order):
+                self.seen[context[start:]][word] += 1
+        self.spectrum = Counter((len(c), n) for c, own in self.seen.items() for n in own.values())
+        self.shares = cache(self._shares)
+        self.weight = cache(self._weight)
+
+    def events(self, text: str | None) -> list[tuple[tuple, bytes | None]]:
+        tokens = [0] * (self.order - 1) + (text or "").encode().lower().split() + [None]
+        grams = zip(*(tokens[start:] for start in range(self.order)), strict=False)
+        return [(gram[:-1], gram[-1]) for gram in grams]
+
+    def probability(self, context: tuple, word: bytes | None) -> float:
+        if word in self.shares(context):
+            return self.shares(context)[word]
+        return self.weight(context) * (self.probability(context[1:], word) if context else 1)
+
+    def scores(self, text: str | None) -> tuple[int, int, float, float, int]:
+        """Tokens, known tokens, the baseline's score, the model's, and the training tokens."""
+        events, counts = self.events(text), self.seen[()]
+        smoothed = counts.total() + 0.1 * (len(counts) + 1)
+        return (
+            len(events),
+            sum(word in counts for _, word in events),
+            sum(math.log10((counts[word] + 0.1) / smoothed) for _, word in events),
+            sum(math.log10(self.probability(*event)) for event in events),
+            counts.total(),
+        )
+
+    def _shares(self, context: tuple) -> dict:
+        counts = self.seen[context]
+        kept = {word: n * self._kept(len(context), n) for word, n in counts.items()}
+        total = counts.total() + (kept == counts)
+        return {word: n / total for word, n in kept.items()}
+
+    def _weight(self, context: tuple) -> float:
+        shares = self.shares(context)
+        lower = sum(self.probability(context[1:], word) for word in shares) if context else 0
+        return (1 - sum(shares.values())) / (1 - lower)
+
+    def _kept(self, length: int, r: int) -> float:
+        n_1, n_6, n_r, n_next = (self.spectrum[length, n] for n in (1, 6, r, r + 1))
+        if r > 5 or n_1 in (0, 6 * n_6):
+            return 1
+        share = ((r + 1) * n_next / (r * n_r) - 6 * n_6 / n_1) / (1 - 6 * n_6 / n_1)
+        return share if 0 < share < 1 else 1
