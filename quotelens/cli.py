@@ -1,4 +1,4 @@
-"""The command line: run the stages, run one query, or list the queries."""
+"""The command line: run the stages, one query or a single job, or list the queries."""
 
 from __future__ import annotations
 
@@ -9,8 +9,10 @@ import tomllib
 from collections.abc import Sequence
 from pathlib import Path
 
-from quotelens.config import RunConfig
+from quotelens.config import ModelSettings, RunConfig
 from quotelens.plans.acquisition import publish_series_files
+from quotelens.plans.preparation import publish_quote_files
+from quotelens.plans.pricing import publish_forest_depths
 from quotelens.plans.stages import ALL_STAGES, STAGES, run_stages
 from quotelens.queries import catalogue
 from quotelens.session import build_session
@@ -62,6 +64,17 @@ def _parser() -> argparse.ArgumentParser:
     indices.add_argument("--backup-dir", help="folder of files to use where a download failed")
     indices.add_argument("--output-dir", required=True, help="folder to publish into")
 
+    load = commands.add_parser("load", help="load CSV quote files, setting malformed lines aside")
+    load.set_defaults(command=_load)
+    load.add_argument("--files-dir", required=True, help="folder of CSV files with a header")
+    load.add_argument("--output-dir", required=True, help="folder to publish into")
+    load.add_argument("--crlf", action="store_true", help="let carriage returns end lines too")
+
+    forests = commands.add_parser("forests", help="show what a depth limit costs the price forest")
+    forests.set_defaults(command=_forests)
+    forests.add_argument("--output-dir", required=True, help="folder with the processed quotes")
+    forests.add_argument("--depth", type=int, default=ModelSettings().forest_depth)
+
     commands.add_parser("list", help="list the queries").set_defaults(command=_list)
     return parser
 
@@ -92,6 +105,19 @@ def _indices(arguments: argparse.Namespace) -> None:
     publish_series_files(arguments.download_dir, arguments.backup_dir, output)
 
 
+def _load(arguments: argparse.Namespace) -> None:
+    output = OutputFolder(build_session(), arguments.output_dir)
+    records = publish_quote_files(arguments.files_dir, output, None if arguments.crlf else "\n")
+    records.groupBy("status").count().show()
+
+
+def _forests(arguments: argparse.Namespace) -> None:
+    output = OutputFolder(build_session(), arguments.output_dir)
+    settings = ModelSettings(forest_depth=arguments.depth)
+    publish_forest_depths(output.read("processed_quotes"), output, settings)
+    output.read("forest_depth_comparison").show()
+
+
 def _list(_: argparse.Namespace) -> None:
     for name, query in catalogue().items():
         print(f"{name:28} {inspect.getdoc(query).splitlines()[0]}")

@@ -67,10 +67,15 @@ class CostModel:
 
 @dataclass(frozen=True)
 class ModelSettings:
-    """The hold-out split and the sizes of the tree models."""
+    """The hold-out split and the sizes of the tree models.
+
+    Trees split a number at one of ``max_bins`` quantiles. Without ``overlap_boosting``, a boosted
+    tree starts only when the one before is finished, which takes a pass per level instead of one.
+    """
 
     seed: int = 42
     test_share: float = 0.2
+    max_bins: int = 64
     forest_trees: int = 300
     forest_depth: int = 8
     forest_min_leaf_rows: int = 2
@@ -78,6 +83,12 @@ class ModelSettings:
     boosting_depth: int = 3
     learning_rate: float = 0.05
     boosting_subsample: float = 0.9
+    overlap_boosting: bool = True
+
+    def __post_init__(self) -> None:
+        forest = self.forest_trees, self.forest_depth, self.forest_min_leaf_rows
+        if min(self.max_bins, *forest, self.boosting_trees, self.boosting_depth) < 1:
+            raise ValueError("Numbers of bins, trees, levels and leaf rows must be at least 1")
 
 
 @dataclass(frozen=True)

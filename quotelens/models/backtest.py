@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 
 from quotelens.functions.frames import aggregate, derive
 from quotelens.functions.numeric import clip
-from quotelens.models.encoding import NoTrainingRowsError, fit_encoding
-from quotelens.models.regressors import PREDICTION, least_squares
+from quotelens.models.encoding import PREDICTION, NoTrainingRowsError, fit_encoding
+from quotelens.models.linear import fit_linear
 from quotelens.operators.features import with_calendar
 from quotelens.operators.joins import measured_lookup
 from quotelens.session import run_together
@@ -40,11 +40,11 @@ def _backtest_quarter(rows: DataFrame, year: int, quarter: int) -> DataFrame:
         return derive(future, n_train="0L", **unknown).select(*_COLUMNS)
 
     labelled = derive(history, label="log1p(unit_price)")
-    model = least_squares().fit(encoding.transformer.transform(labelled))
+    model = fit_linear(labelled, encoding, "label")
     lowest, highest = labelled.selectExpr("min(label)", "max(label)").first()
     baselines = aggregate(history, ["component_type"], baseline_price="avg(unit_price)")
     forecast = derive(
-        model.transform(encoding.transformer.transform(future)),
+        model.transform(future),
         n_train=f"{encoding.n_train}L",
         **{PREDICTION: f"expm1({clip(PREDICTION, lowest, highest)})"},
     )

@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.ml import PipelineModel
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 
 from quotelens.config import OVERPRICE_THRESHOLD
 from quotelens.functions.frames import aggregate, derive, literal_table
 from quotelens.functions.numeric import double
-from quotelens.models.regressors import PREDICTION
+from quotelens.models.encoding import PREDICTION
+from quotelens.models.regressors import PriceModel
 from quotelens.session import materialize
 
 _BINS = "bin_no bigint, bin_low double, bin_high double"
@@ -55,7 +55,7 @@ def leading_features(importances: DataFrame, count: int = 12) -> DataFrame:
 
 
 def flag_overpriced(
-    quotes: DataFrame, predictor: PipelineModel, threshold: float = OVERPRICE_THRESHOLD
+    quotes: DataFrame, predictor: PriceModel, threshold: float = OVERPRICE_THRESHOLD
 ) -> DataFrame:
     """Add a model's ``expected_price``, the ``excess`` over it, and ``is_overpriced``."""
     return derive(

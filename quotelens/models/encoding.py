@@ -5,8 +5,8 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexerModel, VectorAssembler
+from pyspark.ml import Pipeline
+from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
 from pyspark.sql import DataFrame
 
 from quotelens.config import ModelSettings
@@ -14,6 +14,7 @@ from quotelens.functions.frames import aggregate, derive
 from quotelens.functions.numeric import double
 from quotelens.functions.statistics import steady_mean, varies
 from quotelens.session import materialize
+from quotelens.sizing import on_all_cores
 
 CATEGORICAL_FEATURES = [
     "component_type",
@@ -34,6 +35,8 @@ NUMERIC_FEATURES = [
 ]
 HAS_ALL_NUMBERS = " AND ".join(f"{name} IS NOT NULL" for name in NUMERIC_FEATURES)
 
+PREDICTION = "predicted_unit_price"
+
 logger = logging.getLogger(__name__)
 
 
@@ -60,7 +63,8 @@ def model_rows(quotes: DataFrame, settings: ModelSettings = ModelSettings()) ->
     """
     identity = ["row_no", "quote_id", "supplier_id", "year", "month", "split"]
     columns = [*identity, "unit_price", *CATEGORICAL_FEATURES, *NUMERIC_FEATURES]
-    stored = materialize(with_split(quotes, settings).selectExpr(*columns), "model-rows")
+    rows = with_split(quotes, settings).selectExpr(*columns)
+    stored = on_all_cores(materialize(rows, "model-rows"))
     n_excluded = stored.where("split = 'excluded'").count()
     logger.info("%d quotes are excluded from the models for missing features", n_excluded)
     return stored.where("split != 'excluded'")
@@ -68,12 +72,51 @@ def model_rows(quotes: DataFrame, settings: ModelSettings = ModelSettings()) ->
 
 @dataclass(frozen=True)
 class Encoding:
-    """A fitted transformer that adds the vector ``features``, and the names of its slots."""
+    """The ``levels`` of each categorical feature, and the mean and deviation of each number."""
 
-    transformer: PipelineModel
-    slot_names: list[str]
+    levels: dict[str, list[str | None]]
+    scales: dict[str, tuple[float, float]]
     n_train: int
 
+    def standard_scores(self) -> dict[str, str]:
+        """Each number's distance from its mean, in deviations."""
+        return {
+            name: f"(({name} - {double(mean)}) / {double(deviation)})"
+            for name, (mean, deviation) in self.scales.items()
+        }
+
+    def transform(self, quotes: DataFrame) -> DataFrame:
+        """Add the vector ``features``, whose entries are those of ``slot_names``."""
+        prepared = {f"_label_{name}": level_label_sql(name) for name in self.levels}
+        scaled = {f"_scaled_{name}": score for name, score in self.standard_scores().items()}
+        codes = [f"_code_{name}" for name in self.levels]
+        slots = [f"_slots_{name}" for name in self.levels]
+        stages = [
+            *(_indexer(name, values) for name, values in self.levels.items()),
+            # The last code is the indexer's for unseen values, so dropping it leaves all zeros.
+            OneHotEncoder(inputCols=codes, outputCols=slots, dropLast=True),
+            VectorAssembler(inputCols=[*slots, *scaled], outputCol="features"),
+        ]
+        quotes = derive(quotes, **prepared, **scaled)
+        return Pipeline(stages=stages).fit(quotes).transform(quotes)
+
+
+def slot_names(levels: dict[str, list[str | None]]) -> list[str]:
+    """The name of each one-hot slot, and then of each number."""
+    slots = [(name, "nan" if own is None else own) for name in levels for own in levels[name]]
+    numbers = [f"num__{name}" for name in NUMERIC_FEATURES]
+    return [f"cat__{name}_{own}" for name, own in slots] + numbers
+
+
+def level_label(level: str | None) -> str:
+    """A key for a level that is neither null nor empty, as maps and indexers need."""
+    return "null" if level is None else f"={level}"
+
+
+def level_label_sql(column: str) -> str:
+    """``level_label`` of a column."""
+    return f"coalesce('=' || {column}, 'null')"
+
 
 def fit_encoding(train: DataFrame) -> Encoding:
     """Learn one-hot slots and standard scores from training rows.
@@ -88,36 +131,12 @@ def fit_encoding(train: DataFrame) -> Encoding:
     moments = aggregate(train, [], n_train="count(*)", **scales).first()
     if not moments.n_train:
         raise NoTrainingRowsError("No training quote has all numeric features")
-    levels = _levels(train)
-
-    prepared = [f"coalesce('=' || {name}, 'null') AS _label_{name}" for name in levels]
-    for name in NUMERIC_FEATURES:
-        mean, deviation = map(double, moments[name])
-        prepared.append(f"({name} - {mean}) / {deviation} AS _scaled_{name}")
-    codes = [f"_code_{name}" for name in levels]
-    slots = [f"_slots_{name}" for name in levels]
-    stages = [
-        SQLTransformer(statement=f"SELECT *, {', '.join(prepared)} FROM __THIS__"),
-        *(_indexer(name, values) for name, values in levels.items()),
-        # The last code is the indexer's for unseen values, so dropping it leaves them all zeros.
-        OneHotEncoder(inputCols=codes, outputCols=slots, dropLast=True),
-        VectorAssembler(
-            inputCols=[*slots, *(f"_scaled_{name}" for name in NUMERIC_FEATURES)],
-            outputCol="features",
-        ),
-    ]
-    names = [
-        f"cat__{name}_{'nan' if level is None else level}"
-        for name, values in levels.items()
-        for level in values
-    ]
-    names += [f"num__{name}" for name in NUMERIC_FEATURES]
-    return Encoding(Pipeline(stages=stages).fit(train), names, moments.n_train)
+    learned = {name: tuple(moments[name]) for name in scales}
+    return Encoding(_levels(train), learned, moments.n_train)
 
 
 def _indexer(name: str, levels: list[str | None]) -> StringIndexerModel:
-    """MLlib has no label for null or for the empty string, so real values get a prefix."""
-    labels = ["null" if level is None else f"={level}" for level in levels]
+    labels = list(map(level_label, levels))
     return StringIndexerModel.from_labels(labels, f"_label_{name}", f"_code_{name}", "keep")
 
 

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import functions as F
 
-from quotelens.functions.frames import aggregate, derive, null_non_finite
-from quotelens.functions.numeric import positive
+from quotelens.functions.frames import aggregate, derive
+from quotelens.functions.numeric import finite, positive
 from quotelens.operators.joins import lookup
 from quotelens.schemas import INDEX_COLUMNS, PROCESSED_COLUMNS, QUOTE_COLUMNS
 
+_PROFILED_COLUMNS = {"raw": QUOTE_COLUMNS, "processed": PROCESSED_COLUMNS}
+
 _CLAIMS = [
     "supplier_id",
     "supplier_name",
@@ -33,18 +36,57 @@ _MASTER_DATA_CHECKS = {
 
 def quality_report(raw: DataFrame, processed: DataFrame) -> DataFrame:
     """Rows, columns and missing cells of the quotes before and after preprocessing."""
-    before = _profile(raw, "raw", QUOTE_COLUMNS)
-    return before.unionByName(_profile(processed, "processed", PROCESSED_COLUMNS))
+    before = raw.select(*_profile("raw", raw))
+    return before.union(processed.select(*_profile("processed", processed)))
 
 
-def _profile(frame: DataFrame, stage: str, columns: Sequence[str]) -> DataFrame:
-    filled_cells = " + ".join(f"count({name})" for name in columns)
-    return null_non_finite(frame).selectExpr(
-        f"'{stage}' AS stage",
-        "count(*) AS n_rows",
-        f"bigint({len(columns)}) AS n_columns",
-        f"{len(columns)} * count(*) - ({filled_cells}) AS null_cells",
-    )
+class QualityWatch:
+    """The figures of ``quality_report``, observed on passes that a job makes anyway."""
+
+    def __init__(self) -> None:
+        self._watched: dict[str, tuple[DataFrame, Observation]] = {}
+
+    def __call__(self, stage: str, quotes: DataFrame) -> DataFrame:
+        """The ``raw``, ``distinct`` or ``processed`` quotes, measured when they are first read."""
+        observation = Observation()
+        self._watched[stage] = quotes, observation
+        return quotes.observe(observation, *_profile(stage, quotes))
+
+    def report(self) -> dict[str, Any]:
+        """Rows, columns and null cells by stage, and the duplicates dropped, after those passes.
+
+        A task that is repeated after the loss of its executor is observed twice, and Spark skips a
+        pass whose result must be empty. Either shows in the number of raw rows, which Parquet
+        gives without reading a column, and the stages are then counted directly.
+        """
+        raw = self._watched["raw"][0]
+        found = {stage: _observed(observation) for stage, (_, observation) in self._watched.items()}
+        if not all(found.values()) or found["raw"]["n_rows"] != raw.count():
+            for stage, (quotes, _) in self._watched.items():
+                found[stage] = quotes.select(*_profile(stage, quotes)).first().asDict()
+        names = {"rows": "n_rows", "columns": "n_columns", "null_cells": "null_cells"}
+        report = {
+            stage: {name: found[stage][own] for name, own in names.items()}
+            for stage in _PROFILED_COLUMNS
+        }
+        return report | {"duplicates_dropped": found["raw"]["n_rows"] - found["distinct"]["n_rows"]}
+
+
+def _observed(observation: Observation) -> dict[str, Any]:
+    """Nothing for a pass that was skipped, on which ``get`` would fail."""
+    return observation.get if observation._jo.getRow().length() else {}
+
+
+def _profile(stage: str, quotes: DataFrame) -> list[Column]:
+    kinds, columns = dict(quotes.dtypes), _PROFILED_COLUMNS.get(stage, [])
+    values = (finite(name) if kinds[name] == "double" else name for name in columns)
+    n_missing = " + ".join(["0", *(f"int({value} IS NULL)" for value in values)])
+    return [
+        F.lit(stage).alias("stage"),
+        F.expr("count(*) AS n_rows"),
+        F.expr(f"{len(columns)}L AS n_columns"),
+        F.expr(f"coalesce(sum({n_missing}), 0) AS null_cells"),
+    ]
 
 
 def audit_master_data(

@@ -43,9 +43,9 @@ def clip_values(quotes: DataFrame) -> DataFrame:
     return derive(null_non_finite(quotes), **rules)
 
 
-def fill_indices(quotes: DataFrame) -> DataFrame:
+def fill_indices(quotes: DataFrame, origin: DataFrame | None = None) -> DataFrame:
     """Give a null index the nearest earlier reading by year, month and row, else the next one."""
-    return fill_gaps(quotes, INDEX_COLUMNS, FILL_PERIOD)
+    return fill_gaps(quotes, INDEX_COLUMNS, FILL_PERIOD, origin)
 
 
 def keep_valid(quotes: DataFrame, components: DataFrame, contracts: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,18 +19,29 @@ _LISTABLE_LOG_SIZE = 64
 _IS_LATER_COPY = "quote_id <=> _repeated_id AND row_no > _first_row_no"
 
 
-def first_copies(quotes: DataFrame, for_several_passes: bool = False) -> DataFrame:
+def first_copies(quotes: DataFrame) -> DataFrame:
     """Keep the first row of every quote id.
 
     If the repeated ids can be broadcast, the quotes themselves are not shuffled. Otherwise each
-    task sends only its own first copy of an id, so even a flood of copies stays balanced. A result
-    that is meant ``for_several_passes`` is then stored, so that this shuffle runs only once.
+    task sends only its own first copy of an id, so even a flood of copies stays balanced.
+    """
+    return _drop_later_copies(quotes, _broadcast_repeats(quotes))
+
+
+def first_copies_for_passes(
+    quotes: DataFrame, watch: Callable[[str, DataFrame], DataFrame]
+) -> tuple[DataFrame, DataFrame]:
+    """``first_copies`` for any number of passes over some columns, and for one over all of them.
+
+    If they take a shuffle they are stored, so that it runs only once. ``watch`` is applied to the
+    ``raw`` and the ``distinct`` quotes on the single pass that reads all columns of the log.
     """
     repeats = _broadcast_repeats(quotes)
+    watched = watch("distinct", _drop_later_copies(watch("raw", quotes), repeats))
     if repeats is not None:
-        return quotes.join(repeats, F.expr(_IS_LATER_COPY), "left_anti")
-    firsts = best_per_group(quotes, ["quote_id"], "row_no", 1, "_copy").drop("_copy")
-    return materialize(firsts, "first-copies") if for_several_passes else firsts
+        return _drop_later_copies(quotes, repeats), watched
+    stored = materialize(watched, "first-copies")
+    return stored, stored
 
 
 def mark_later_copies(quotes: DataFrame) -> DataFrame:
@@ -60,6 +73,12 @@ def audit_duplicates(quotes: DataFrame) -> DataFrame:
     return repeated.select("kept_row_no", "quote_id", "n_dropped", "n_conflicting")
 
 
+def _drop_later_copies(quotes: DataFrame, repeats: DataFrame | None) -> DataFrame:
+    if repeats is not None:
+        return quotes.join(repeats, F.expr(_IS_LATER_COPY), "left_anti")
+    return best_per_group(quotes, ["quote_id"], "row_no", 1, "_copy").drop("_copy")
+
+
 def _broadcast_repeats(quotes: DataFrame) -> DataFrame | None:
     """The repeated ids with their first row, marked for broadcast, or None if they are too many."""
     if not is_small(quotes, times=_LISTABLE_LOG_SIZE):

@@ -21,14 +21,18 @@ _ROWS_BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 _ALL_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 
 
-def fill_gaps(rows: DataFrame, columns: Sequence[str], period: Sequence[str]) -> DataFrame:
+def fill_gaps(
+    rows: DataFrame, columns: Sequence[str], period: Sequence[str], origin: DataFrame | None = None
+) -> DataFrame:
     """Fill ``columns`` in the order of ``period`` (nulls last), then of the unique ``row_no``.
 
     The fills are broadcast if they are few. Otherwise only the rows with a gap go to meet them.
+    They are worked out from ``origin``, if the same rows are cheaper to read in part from there.
     """
     has_gap = " OR ".join(f"{name} IS NULL" for name in columns)
     carries = [f"_carry_{name}" for name in columns]
-    carried = with_carries(rows.select("row_no", *period, *columns), columns, [*period, "row_no"])
+    readings = (rows if origin is None else origin).select("row_no", *period, *columns)
+    carried = with_carries(readings, columns, [*period, "row_no"])
     fills = materialize(carried.where(has_gap).select("row_no", *carries), "fills")
 
     def apply(part: DataFrame, fills: DataFrame) -> DataFrame:

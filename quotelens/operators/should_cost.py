@@ -6,12 +6,14 @@ The functions take quotes from ``enrichment.enrich`` whose indices and volume ar
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from quotelens.config import OVERPRICE_THRESHOLD, AnalysisWindow, CostModel
 from quotelens.functions.frames import aggregate, derive
 from quotelens.functions.numeric import clip, double, rounded
 from quotelens.functions.statistics import error_metrics
 from quotelens.operators.cleaning import PRICE_FLOOR
+from quotelens.schemas import INDEX_COLUMNS
 
 # The master data that the formula needs.
 COST_TABLES = (
@@ -138,6 +140,42 @@ def bridge_spend(
     )
 
 
+def stress_spend(
+    quotes: DataFrame, market: DataFrame, quantile: float = 0.95, model: CostModel = CostModel()
+) -> DataFrame:
+    """Per supplier and component, its spend repriced under each month of the analysis window.
+
+    Gives the lowest total, the one at ``quantile``, and the highest with its earliest month. Months
+    without three positive indices are left out. Quotes are summed at index 100 first, per currency,
+    so the months multiply those sums and not the quotes.
+    """
+    if not 0 <= quantile <= 1:
+        raise ValueError("The quantile must lie between 0 and 1")
+    key = ["supplier_id", "component_type"]
+    sizes = {"n_quotes": "sum(n_quotes)", "spend": "sum(spend)"}
+    neutral = aggregate(
+        _with_market_factors(quotes, model),
+        [*key, "material_beta", "energy_beta", "currency"],
+        n_quotes="count(*)",
+        spend="sum(total_order_value)",
+        value="sum(total_order_value / market_factor)",
+    )
+    usable = market.where(" AND ".join(f"{name} > 0" for name in INDEX_COLUMNS))
+    months = usable.select(F.collect_list(F.struct("date", *INDEX_COLUMNS)).alias("months"))
+    listed = F.from_json(F.lit(months.select(F.to_json("months")).first()[0]), months.dtypes[0][1])
+    repriced = neutral.repartition(*key).select("*", F.inline_outer(listed))
+    worth = " * ".join(["value", *(f"({factor})" for factor in market_factors(model).values())])
+    return aggregate(
+        aggregate(repriced, [*key, "date"], **sizes, total=f"sum({worth})"),
+        key,
+        **{name: f"max({name})" for name in sizes},
+        best_spend="min(total)",
+        stressed_spend=f"percentile(total, {double(quantile)})",
+        worst_spend="max(total)",
+        worst_date="min(struct(-total, date)).date",
+    )
+
+
 def _with_market_factors(quotes: DataFrame, model: CostModel) -> DataFrame:
     """The dated quotes with a value whose three factors are positive, and the factors' product."""
     factors = market_factors(model)

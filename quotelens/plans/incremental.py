@@ -3,7 +3,10 @@
 A new quote can change old rows in two ways. It may move its component's median, so rows are stored
 without their price ratio, and a reader joins the current medians. And it may become the reading
 that the leading index gaps of the next month borrow, so those few rows are kept aside, and are
-written again when their reading changes. Of the history, a batch reads only the quote ids.
+written again when their reading changes.
+
+Of the history, a batch reads only some buckets of three ledgers: the ids that resemble its own, the
+price counts of its own components, and the rows kept aside for a month whose reading it changes.
 """
 
 from __future__ import annotations
@@ -18,12 +21,12 @@ from quotelens.operators import features, gap_fill
 from quotelens.operators.cleaning import FILL_PERIOD, clip_values, keep_valid
 from quotelens.operators.duplicates import first_copies
 from quotelens.operators.joins import lookup, matching, not_matching
-from quotelens.operators.quantiles import quantiles_of_counts, value_counts
+from quotelens.plans.running import IDS_PER_BUCKET, QUOTE_ID_STEM, RunningMedians
 from quotelens.schemas import INDEX_COLUMNS, PROCESSED_COLUMNS, QUOTE_COLUMNS
 from quotelens.session import materialize, run_together, scratch_scope
-from quotelens.sources.batch_tables import BatchLog, KeyedTable, SummedTable
+from quotelens.sources.batch_tables import BatchLog, KeyedTable
+from quotelens.sources.ledger import Ledger
 
-_COMPONENT = ["component_type"]
 _KEY = ["origin", "source_no"]
 _STORED_COLUMNS = [name for name in PROCESSED_COLUMNS if name != "price_ratio_vs_median"]
 _HAS_GAP = " OR ".join(f"{name} IS NULL" for name in INDEX_COLUMNS)
@@ -40,22 +43,26 @@ class IncrementalQuotes:
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, components: DataFrame, contracts: DataFrame
+        self,
+        spark: SparkSession,
+        root: str,
+        components: DataFrame,
+        contracts: DataFrame,
+        ids_per_bucket: int = IDS_PER_BUCKET,
     ) -> None:
         self._spark = spark
         self._keep_valid = partial(keep_valid, components=components, contracts=contracts)
         self._ranges = BatchLog(spark, f"{root}/ranges")
-        self._ids = BatchLog(spark, f"{root}/quote_ids")
-        self._borrowers = BatchLog(spark, f"{root}/leading_gaps")
+        self._ids = Ledger(spark, f"{root}/quote_ids", QUOTE_ID_STEM, ids_per_bucket)
+        self._borrowers = Ledger(spark, f"{root}/leading_gaps", "_period", ids_per_bucket)
         self._months = BatchLog(spark, f"{root}/month_readings")
-        self._medians = BatchLog(spark, f"{root}/medians")
-        self._prices = SummedTable(spark, f"{root}/price_counts", [*_COMPONENT, "value"])
+        self._medians = RunningMedians(spark, root)
         self._table = KeyedTable(spark, f"{root}/table", _KEY)
 
     def read(self) -> DataFrame:
         """The processed quotes, each with its ``origin`` and its ``source_no`` there."""
         rows = self._table.read()
-        medians = self._medians.read([self._table.last_batch()])
+        medians = self._medians.read(self._table.last_batch())
         return features.with_price_ratio(rows, medians).select(*_KEY, *PROCESSED_COLUMNS)
 
     def loaded_through(self) -> int | None:
@@ -86,18 +93,18 @@ class IncrementalQuotes:
     def _load(self, batch: int, quotes: DataFrame) -> None:
         with scratch_scope(self._spark):
             added = self._prepare(batch, quotes.selectExpr("row_no", *QUOTE_COLUMNS))
-            valid = self._keep_valid(added)
+            valid = derive(self._keep_valid(added), batch=str(batch))
             covered = aggregate(quotes, [], first_row_no="min(row_no)", last_row_no="max(row_no)")
             writes = [
                 partial(self._update_months, batch, added),
-                partial(self._update_medians, batch, valid),
+                partial(self._medians.update, batch, derive(valid, n="1")),
                 partial(self._ranges.write, batch, covered),
-                partial(self._ids.write, batch, added.select("quote_id")),
-                partial(self._borrowers.write, batch, valid.where(_HAS_GAP)),
+                partial(self._ids.append, batch, added.select("quote_id")),
+                partial(self._borrowers.append, batch, valid.where(_HAS_GAP)),
             ]
             months, *_ = run_together(self._spark, writes)
-            settled = derive(valid.where(f"NOT ({_HAS_GAP})"), batch=str(batch))
-            borrowing = self._borrowing_rows(batch, months).select(*settled.columns)
+            settled = valid.where(f"NOT ({_HAS_GAP})")
+            borrowing = self._borrowing_rows(batch, valid, months).select(*settled.columns)
             self._table.upsert(batch, _as_stored(settled.union(borrowing)))
 
     def _prepare(self, batch: int, quotes: DataFrame) -> DataFrame:
@@ -107,7 +114,7 @@ class IncrementalQuotes:
         """
         unseen = first_copies(quotes)
         if batch:
-            known = self._ids.read(list(range(batch))).select("quote_id")
+            known = self._ids.read(batch, like=quotes)
             resent = materialize(matching(known, quotes, ["quote_id"]), "resent-ids")
             unseen = not_matching(unseen, resent, ["quote_id"])
         unseen = materialize(clip_values(unseen), "unseen")
@@ -137,15 +144,13 @@ class IncrementalQuotes:
         moved = {f"_moved_{name}": f"NOT _carry_{name} <=> _was_{name}" for name in INDEX_COLUMNS}
         return self._months.write(batch, derive(carried, **moved).drop(*borrowed))
 
-    def _update_medians(self, batch: int, valid: DataFrame) -> None:
-        self._prices.add(batch, value_counts(valid, _COMPONENT, "unit_price"))
-        counts = self._prices.terms()
-        self._medians.write(batch, quantiles_of_counts(counts, _COMPONENT, median_price=0.5))
-
-    def _borrowing_rows(self, batch: int, months: DataFrame) -> DataFrame:
+    def _borrowing_rows(self, batch: int, valid: DataFrame, months: DataFrame) -> DataFrame:
         """The batch's rows with a leading gap, and the older ones whose borrowed reading moved."""
-        carries = lookup(months.drop(*INDEX_COLUMNS))
-        joined = self._borrowers.read(list(range(batch + 1))).join(carries, "_period")
+        rows = valid.where(_HAS_GAP)
+        if batch:
+            changed = months.where(" OR ".join(f"_moved_{name}" for name in INDEX_COLUMNS))
+            rows = rows.unionByName(self._borrowers.read(batch, like=changed))
+        joined = rows.join(lookup(months.drop(*INDEX_COLUMNS)), "_period")
         moved = " OR ".join(f"({name} IS NULL AND _moved_{name})" for name in INDEX_COLUMNS)
         fills = {name: f"coalesce({name}, _carry_{name})" for name in INDEX_COLUMNS}
         return derive(joined.where(f"batch = {batch} OR {moved}"), **fills)

@@ -3,23 +3,28 @@
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, replace
 from functools import cached_property
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from quotelens.functions.frames import derive
-from quotelens.operators.audits import quality_report
+from quotelens.operators.audits import QualityWatch
 from quotelens.operators.cleaning import clip_values, fill_indices, keep_valid
-from quotelens.operators.duplicates import first_copies
+from quotelens.operators.duplicates import first_copies, first_copies_for_passes
 from quotelens.operators.features import component_medians, with_calendar, with_features
 from quotelens.schemas import INDEX_COLUMNS, PROCESSED_QUOTES, QUOTE_COLUMNS
-from quotelens.session import materialize, run_together
+from quotelens.session import materialize
 from quotelens.sources.filesystem import write_json
 from quotelens.sources.inputs import read_table
 from quotelens.sources.outputs import OutputFolder
-from quotelens.sources.text_files import parse_quote_lines
+from quotelens.sources.quote_records import join_records
+from quotelens.sources.text_files import accepted_quotes, parse_quote_lines, read_quote_lines
+
+# The input tables of a ``QuoteLog``.
+LOG_TABLES = ("supplier_quotes", "component_catalog", "contract_terms")
 
 logger = logging.getLogger(__name__)
 
@@ -29,12 +34,14 @@ class QuoteLog:
     """A raw quote log at each depth of preparation.
 
     Filling the indices and finding the medians each take extra passes over the log, so a job
-    asks for the shallowest view that has the columns it needs.
+    asks for the shallowest view that has the columns it needs. ``watch`` may attach observations
+    to the raw and the distinct quotes, on the one pass behind ``clean`` that reads all columns.
     """
 
     raw: DataFrame
     components: DataFrame
     contracts: DataFrame
+    watch: Callable[[str, DataFrame], DataFrame] = lambda _, quotes: quotes
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> QuoteLog:
@@ -50,8 +57,7 @@ class QuoteLog:
     @cached_property
     def distinct(self) -> DataFrame:
         """The first copy of every quote, valid or not, clipped, and cheap to read again."""
-        quotes = self.raw.selectExpr("row_no", *QUOTE_COLUMNS)
-        return clip_values(first_copies(quotes, for_several_passes=True))
+        return clip_values(self._first_copies[0])
 
     @cached_property
     def valid(self) -> DataFrame:
@@ -74,7 +80,8 @@ class QuoteLog:
     @cached_property
     def clean(self) -> DataFrame:
         """The rows that survive cleaning, with all quote columns and the index gaps filled."""
-        kept = keep_valid(fill_indices(self.distinct), self.components, self.contracts)
+        filled = fill_indices(clip_values(self._first_copies[1]), origin=self.distinct)
+        kept = keep_valid(filled, self.components, self.contracts)
         return kept.selectExpr("row_no", *QUOTE_COLUMNS)
 
     @cached_property
@@ -82,6 +89,10 @@ class QuoteLog:
         """``clean`` with all derived columns."""
         return with_features(self.clean, self.medians).selectExpr(*PROCESSED_QUOTES.names)
 
+    @cached_property
+    def _first_copies(self) -> tuple[DataFrame, DataFrame]:
+        return first_copies_for_passes(self.raw.selectExpr("row_no", *QUOTE_COLUMNS), self.watch)
+
     def _validated(self, distinct: DataFrame) -> DataFrame:
         unindexed = distinct.drop(*INDEX_COLUMNS)
         return with_calendar(keep_valid(unindexed, self.components, self.contracts))
@@ -91,14 +102,9 @@ def publish_processed(
     log: QuoteLog, output: OutputFolder, table: str = "processed_quotes"
 ) -> dict[str, Any]:
     """Replace the processed table. Returns its quality report, which is also stored beside it."""
-    output.write(table, log.processed)
-    profile = quality_report(log.raw, output.read(table))
-    stages, n_distinct = run_together(output.spark, [profile.collect, log.distinct.count])
-    report: dict[str, Any] = {
-        stage: {"rows": rows, "columns": columns, "null_cells": null_cells}
-        for stage, rows, columns, null_cells in stages
-    }
-    report["duplicates_dropped"] = report["raw"]["rows"] - n_distinct
+    watch = QualityWatch()
+    output.write(table, watch("processed", replace(log, watch=watch).processed))
+    report = watch.report()
     logger.info("%s: %s", table, report)
     write_json(output.spark, output.path(f"{table}_quality.json"), report)
     return report
@@ -109,4 +115,19 @@ def load_quote_lines(lines: DataFrame, output: OutputFolder) -> DataFrame:
     parsed = derive(parse_quote_lines(lines), line_text="IF(status = 'malformed', line_text, NULL)")
     parsed = materialize(parsed, "parsed-lines")
     output.write("malformed_lines", parsed.where("status = 'malformed'"))
-    return parsed.selectExpr("line_id", "file_name", "line_no", "status", *QUOTE_COLUMNS)
+    place = [own for own in ("line_id", "file_name", "line_no", "n_lines") if own in lines.columns]
+    return parsed.selectExpr(*place, "status", *QUOTE_COLUMNS)
+
+
+def publish_quote_files(
+    folder: str, output: OutputFolder, line_end: str | None = "\n"
+) -> DataFrame:
+    """Load the CSV files below a folder, whose quoted fields may span lines; a row per record.
+
+    Replaces ``accepted_quotes``, a raw log to preprocess, and the quarantine ``malformed_lines``.
+    With None as ``line_end``, a carriage return ends a line too, alone or before a line feed.
+    """
+    lines = read_quote_lines(output.spark, folder, line_end, in_subfolders=True)
+    records = load_quote_lines(join_records(lines), output)
+    output.write("accepted_quotes", accepted_quotes(records))
+    return records

@@ -10,6 +10,8 @@ from quotelens.config import ScoreWeights
 from quotelens.operators.scorecard import build_scorecard, for_display
 from quotelens.sources.outputs import OutputFolder
 
+SCORECARD_TABLES = ("supplier_scorecard", "supplier_scorecard_exact")
+
 logger = logging.getLogger(__name__)
 
 

@@ -13,31 +13,45 @@ from pyspark.sql import DataFrame, SparkSession
 from quotelens.config import RunConfig
 from quotelens.plans.acquisition import INDEX_TABLES, publish_market
 from quotelens.plans.assembly import publish_supplier_master
-from quotelens.plans.preparation import QuoteLog, load_quote_lines, publish_processed
+from quotelens.plans.preparation import LOG_TABLES, QuoteLog, publish_processed, publish_quote_files
 from quotelens.plans.pricing import HELD_OUT_TABLE, publish_price_models
 from quotelens.plans.reporting import REPORTS, publish_reports, table_sizes
 from quotelens.plans.scoring import publish_scorecard
+from quotelens.session import scratch_scope
 from quotelens.sources.filesystem import read_record, write_json
+from quotelens.sources.fingerprints import origin_of
 from quotelens.sources.inputs import read_table
 from quotelens.sources.outputs import OutputFolder
-from quotelens.sources.text_files import accepted_quotes, read_quote_lines, read_series_feeds
+from quotelens.sources.text_files import read_series_feeds
 
 logger = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class Stage:
-    """One step: what it publishes, and which settings and earlier stages shape that."""
+    """One step: what it publishes, and which files, settings and earlier stages shape that."""
 
     number: int
     name: str
     run: Callable[[OutputFolder, RunConfig], object]
     tables: tuple[str, ...]
     side_tables: tuple[str, ...] = ()
+    sources: Callable[[RunConfig], list[str]] = lambda _: []
     settings: tuple[str, ...] = ()
     after: tuple[int, ...] = ()
 
 
+def _market_sources(config: RunConfig) -> list[str]:
+    """The closing slash tells a folder from an input table of the same name."""
+    folders = [f"{path}/" for path in (config.series_files, config.backup_series_files) if path]
+    return [*(folders or ["market_series"]), "country_reference"]
+
+
+def _quote_sources(config: RunConfig) -> list[str]:
+    log, *catalogues = LOG_TABLES
+    return [f"{config.quote_files}/" if config.quote_files else log, *catalogues]
+
+
 def _acquire(output: OutputFolder, config: RunConfig) -> None:
     if config.series_files or config.backup_series_files:
         downloads = read_series_feeds(output.spark, config.series_files, config.backup_series_files)
@@ -55,15 +69,16 @@ def _register(output: OutputFolder, config: RunConfig) -> None:
 
 def _prepare(output: OutputFolder, config: RunConfig) -> None:
     if config.quote_files:
-        lines = read_quote_lines(output.spark, config.quote_files)
-        raw = accepted_quotes(load_quote_lines(lines, output))
+        publish_quote_files(config.quote_files, output, line_end=None)
+        raw = output.read("accepted_quotes")
     else:
         raw = read_table(output.spark, config.data_dir, "supplier_quotes")
     publish_processed(QuoteLog.of(raw, config.data_dir), output)
 
 
 def _model(output: OutputFolder, config: RunConfig) -> None:
-    publish_price_models(output.read("processed_quotes"), output, config.models)
+    quotes, origin = output.read("processed_quotes"), output.origin("processed_quotes")
+    publish_price_models(quotes, output, config.models, origin)
 
 
 def _score(output: OutputFolder, config: RunConfig) -> None:
@@ -76,16 +91,17 @@ STAGES = (
         "market indices",
         _acquire,
         tables=(*INDEX_TABLES, "country_reference"),
-        settings=("data_dir", "series_files", "backup_series_files", "window", "metal_weights"),
+        sources=_market_sources,
+        settings=("window", "metal_weights"),
     ),
-    Stage(2, "supplier master", _register, tables=("supplier_master",), settings=("data_dir",)),
     Stage(
-        3,
-        "processed quotes",
-        _prepare,
-        tables=("processed_quotes",),
-        settings=("data_dir", "quote_files"),
+        2,
+        "supplier master",
+        _register,
+        tables=("supplier_master",),
+        sources=lambda _: ["supplier_register", "country_reference"],
     ),
+    Stage(3, "processed quotes", _prepare, tables=("processed_quotes",), sources=_quote_sources),
     Stage(
         4,
         "price models",
@@ -120,19 +136,23 @@ def run_stages(
 ) -> list[int]:
     """Run the chosen stages in order, and return the numbers of those that had work to do.
 
-    A stage leaves a receipt after its last write. It is skipped if its tables are complete and
-    the receipt names the present settings and the present runs of the stages before it. ``redo``
-    ignores the receipts, which is how new data in the same input folder is taken in.
+    A stage leaves a receipt after its last write. It is skipped if its tables are still the ones
+    it wrote, and the receipt names the present input files, the present settings and the present
+    runs of the stages before it. ``redo`` ignores the receipts.
     """
     output = OutputFolder(spark, config.output_dir)
+    chosen = [stage for stage in STAGES if stage.number in only]
+    sources = {source for stage in chosen for source in stage.sources(config)}
+    files = origin_of(spark, config.data_dir, sources)
     executed = []
-    for stage in STAGES:
-        if stage.number not in only:
-            continue
-        basis = {name: repr(getattr(config, name)) for name in stage.settings}
+    for stage in chosen:
+        origin = {source: files[source] for source in stage.sources(config)}
+        for number in stage.after:
+            origin |= output.origin(*STAGES[number - 1].tables) or {}
+        basis = {name: repr(getattr(config, name)) for name in stage.settings} | {"origin": origin}
         basis |= {f"stage {n}": _read_receipt(output, n).get("run_id") for n in stage.after}
-        is_complete = output.has(*stage.tables, *stage.side_tables)
-        if is_complete and not redo and _read_receipt(output, stage.number).get("basis") == basis:
+        is_intact = output.origin(*stage.tables, *stage.side_tables) == origin
+        if is_intact and not redo and _read_receipt(output, stage.number).get("basis") == basis:
             logger.info("Stage %d (%s) is already finished", stage.number, stage.name)
             continue
         _execute(stage, output, config, basis)
@@ -157,7 +177,9 @@ def _execute(stage: Stage, output: OutputFolder, config: RunConfig, basis: dict)
     path = _receipt_path(output, stage.number)
     write_json(output.spark, path, {})
     started = time.monotonic()
-    stage.run(output, config)
+    with output.made_from(basis["origin"], *stage.tables, *stage.side_tables):
+        with scratch_scope(output.spark):
+            stage.run(output, config)
     seconds = round(time.monotonic() - started, 1)
     write_json(output.spark, path, {"run_id": uuid.uuid4().hex, "basis": basis, "seconds": seconds})
 

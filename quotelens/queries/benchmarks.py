@@ -9,7 +9,9 @@ from quotelens.functions.frames import null_non_finite
 from quotelens.operators import expectations
 from quotelens.operators.enrichment import ATTRIBUTE_COLUMNS, enrich
 from quotelens.operators.features import with_calendar, with_order_value
+from quotelens.operators.market import market_indices
 from quotelens.operators.price_book import target_prices
+from quotelens.operators.series import parse_observations
 from quotelens.operators.should_cost import (
     COST_TABLES,
     attribute_spend,
@@ -17,6 +19,7 @@ from quotelens.operators.should_cost import (
     formula_accuracy,
     overpriced,
     price_factors,
+    stress_spend,
     with_should_cost,
 )
 from quotelens.plans.acquisition import INDEX_TABLES, publish_indices, read_market
@@ -73,6 +76,15 @@ def spend_bridge(spark: SparkSession, data_dir: str, model: CostModel = CostMode
     return bridge_spend(with_order_value(with_calendar(quotes)), model=model)
 
 
+def market_stress_test(
+    spark: SparkSession, data_dir: str, quantile: float = 0.95, model: CostModel = CostModel()
+) -> DataFrame:
+    """How far each supplier's spend per component could move under any past month's markets."""
+    market = market_indices(parse_observations(read_table(spark, data_dir, "market_series")))
+    quotes = _clean_with(spark, data_dir, "component_catalog", "country_reference")
+    return stress_spend(with_order_value(with_calendar(quotes)), market, quantile, model)
+
+
 def target_price_book(
     spark: SparkSession,
     data_dir: str,

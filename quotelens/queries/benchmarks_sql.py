@@ -1,7 +1,7 @@
 """The benchmark queries in DuckDB SQL."""
 
 from quotelens.queries.common_sql import clip, finite, median, rounded
-from quotelens.queries.market_sql import COVERAGE_GRID
+from quotelens.queries.market_sql import COVERAGE_GRID, MARKET_ACQUISITION
 from quotelens.queries.quotes_sql import CLEAN_QUOTES, PROCESSED_QUOTES, RAW_QUOTES
 
 
@@ -127,6 +127,26 @@ WHERE quarter IS NOT NULL AND total_order_value IS NOT NULL
     AND material_factor > 0 AND energy_factor > 0 AND fx_factor > 0
 GROUP BY ALL"""
 
+MARKET_STRESS_TEST = f"""
+SELECT supplier_id, component_type, max(n_quotes) AS n_quotes, max(spend) AS spend,
+    min(total) AS best_spend, quantile_cont(total, 0.95) AS stressed_spend,
+    max(total) AS worst_spend, first(date ORDER BY total DESC, date) AS worst_date
+FROM (
+    SELECT supplier_id, component_type, m.date, count(*) AS n_quotes,
+        sum(total_order_value) AS spend,
+        sum(total_order_value * (1 + material_beta * (m.raw_material_index / 100 - 1))
+            * (1 + energy_beta * (m.energy_cost_index / 100 - 1))
+            * (1 + CASE WHEN currency = 'EUR' THEN 0.04 ELSE 0.28 END
+                * (100 / m.exchange_rate_index - 1))
+            / (material_factor * energy_factor * fx_factor) ORDER BY row_no) AS total
+    FROM ({costed(PROCESSED_QUOTES)}) q
+    LEFT JOIN ({MARKET_ACQUISITION}) m
+        ON m.raw_material_index > 0 AND m.energy_cost_index > 0 AND m.exchange_rate_index > 0
+    WHERE quarter IS NOT NULL AND total_order_value IS NOT NULL
+        AND material_factor > 0 AND energy_factor > 0 AND fx_factor > 0
+    GROUP BY ALL)
+GROUP BY ALL"""
+
 SPEND_BRIDGE = f"""
 WITH yearly AS (
     SELECT supplier_id, component_type, year, sum(order_volume)::DOUBLE AS v,

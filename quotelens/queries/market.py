@@ -9,8 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from quotelens.config import METAL_WEIGHTS, AnalysisWindow
 from quotelens.operators import baskets, market, series
 from quotelens.operators.star_schema import possible_quotes
-from quotelens.plans.acquisition import publish_basket_manifest, publish_market, read_market
+from quotelens.plans.acquisition import (
+    INDEX_TABLES,
+    publish_basket_manifest,
+    publish_market,
+    read_market,
+)
 from quotelens.session import materialize
+from quotelens.sources.fingerprints import publishing
 from quotelens.sources.inputs import read_table
 from quotelens.sources.outputs import OutputFolder
 from quotelens.sources.text_files import read_series_files
@@ -34,10 +40,10 @@ def market_acquisition(
     metal_weights: Mapping[str, float] = METAL_WEIGHTS,
 ) -> DataFrame:
     """Publish the metal, energy and exchange-rate indices; one row per month, as read back."""
-    output = OutputFolder.at(spark, output_dir)
     downloads = read_table(spark, data_dir, "market_series")
     countries = read_table(spark, data_dir, "country_reference")
-    publish_market(downloads, countries, output, window, metal_weights)
+    with publishing(spark, data_dir, ["market_series"], output_dir, *INDEX_TABLES) as output:
+        publish_market(downloads, countries, output, window, metal_weights)
     return read_market(output)
 
 

@@ -1,7 +1,8 @@
 """Queries that fit the price and award models, and report on them.
 
-The queries that fit a model always train. The reports on the best price model describe the run
-with the same settings that is stored in ``output_dir``; if there is none, they train and store one.
+The queries for a single model always train. The reports on the best price model describe the run
+that is stored in ``output_dir`` if it has the same settings and the input files have not changed
+since. Otherwise they train and store one.
 """
 
 from __future__ import annotations
@@ -15,13 +16,14 @@ from quotelens.functions.frames import literal_table
 from quotelens.models import diagnostics
 from quotelens.models.awards import AWARD_FEATURES, fit_award_odds, with_fitted_chance
 from quotelens.models.backtest import backtest_year
-from quotelens.models.encoding import NoTrainingRowsError, fit_encoding, model_rows, with_split
-from quotelens.models.regressors import BOOSTED, FOREST, LINEAR, PREDICTION, TrainingSet, fit_model
+from quotelens.models.encoding import PREDICTION, NoTrainingRowsError, model_rows, with_split
+from quotelens.models.regressors import BOOSTED, FOREST, LINEAR, TrainingSet
 from quotelens.plans import pricing
-from quotelens.plans.preparation import QuoteLog
+from quotelens.plans.preparation import LOG_TABLES, QuoteLog
 from quotelens.queries.quotes import quote_files_preprocess
 from quotelens.schemas import AWARD_COEFFICIENTS
 from quotelens.session import materialize
+from quotelens.sources.fingerprints import origin_of
 from quotelens.sources.outputs import OutputFolder
 
 
@@ -39,7 +41,7 @@ def price_features(
     """The feature row of each modelled quote, encoded by what the training rows alone show."""
     rows = _rows(spark, data_dir, settings)
     try:
-        rows = fit_encoding(rows.where("split = 'train'")).transformer.transform(rows)
+        rows = TrainingSet(rows).encoding().transform(rows)
         features = vector_to_array("features")
     except NoTrainingRowsError:
         features = F.lit(None).cast("array<double>")
@@ -74,8 +76,23 @@ def price_model_comparison(
     settings: ModelSettings = ModelSettings(),
 ) -> DataFrame:
     """Train the three price models; publish metrics, predictions, importances and the best one."""
+    origin, output = origin_of(spark, data_dir, LOG_TABLES), OutputFolder.at(spark, output_dir)
+    quotes = QuoteLog.read(spark, data_dir).clean
+    return pricing.publish_price_models(quotes, output, settings, origin).comparison()
+
+
+def deep_forest_comparison(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: ModelSettings = ModelSettings(),
+) -> DataFrame:
+    """Every modelled quote's price under the forest with and without its depth limit.
+
+    Both forests' metrics and depths are published. The limit is the settings' ``forest_depth``.
+    """
     quotes, output = QuoteLog.read(spark, data_dir).clean, OutputFolder.at(spark, output_dir)
-    return pricing.publish_price_models(quotes, output, settings).comparison()
+    return pricing.publish_forest_depths(quotes, output, settings)
 
 
 def price_predictions(
@@ -204,7 +221,7 @@ def _stored_run(
     spark: SparkSession, data_dir: str, output_dir: str | None, settings: ModelSettings
 ) -> OutputFolder:
     output = OutputFolder.at(spark, output_dir)
-    if not pricing.has_run(output, settings):
+    if not pricing.has_run(output, settings, data_dir):
         price_model_comparison(spark, data_dir, output.root, settings)
     return output
 
@@ -213,5 +230,5 @@ def _fit_and_predict(
     spark: SparkSession, data_dir: str, name: str, settings: ModelSettings
 ) -> DataFrame:
     rows = _rows(spark, data_dir, settings)
-    model = fit_model(name, TrainingSet.of(rows), settings)
-    return model.predictor.transform(rows).select("row_no", "split", "unit_price", PREDICTION)
+    model = TrainingSet(rows, settings).fit(name)
+    return model.transform(rows).select("row_no", "split", "unit_price", PREDICTION)

@@ -8,14 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quotelens.config import AnalysisWindow
 from quotelens.operators import audits, cleaning, duplicates
+from quotelens.operators.features import with_order_value
+from quotelens.operators.history import supplier_versions
 from quotelens.operators.market import market_indices
 from quotelens.operators.ordering import consecutive_parts
 from quotelens.operators.star_schema import offer_coverage
 from quotelens.plans.acquisition import INDEX_TABLES
 from quotelens.plans.assembly import publish_quote_facts, publish_supplier_master
 from quotelens.plans.incremental import IncrementalQuotes
-from quotelens.plans.preparation import QuoteLog, load_quote_lines, publish_processed
+from quotelens.plans.preparation import LOG_TABLES, QuoteLog, load_quote_lines, publish_processed
 from quotelens.queries.market import market_acquisition, series_ingest
+from quotelens.sources.fingerprints import publishing
 from quotelens.sources.inputs import read_table
 from quotelens.sources.outputs import OutputFolder
 from quotelens.sources.text_files import accepted_quotes, read_quote_lines
@@ -28,6 +31,15 @@ def supplier_master(spark: SparkSession, data_dir: str, output_dir: str | None =
     return publish_supplier_master(register, countries, OutputFolder.at(spark, output_dir))
 
 
+def supplier_history(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Publish when each supplier changed its name or country; rows as read back."""
+    quotes, output = QuoteLog.read(spark, data_dir).valid, OutputFolder.at(spark, output_dir)
+    output.write("supplier_history", supplier_versions(with_order_value(quotes)))
+    return output.read("supplier_history")
+
+
 def quote_fact_assembly(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -53,8 +65,8 @@ def processed_quotes(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Publish the clean quotes with their derived features; rows as read back."""
-    output = OutputFolder.at(spark, output_dir)
-    publish_processed(QuoteLog.read(spark, data_dir), output)
+    with publishing(spark, data_dir, LOG_TABLES, output_dir, "processed_quotes") as output:
+        publish_processed(QuoteLog.read(spark, data_dir), output)
     return output.read("processed_quotes")
 
 

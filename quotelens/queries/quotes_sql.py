@@ -131,6 +131,24 @@ SELECT supplier_id, supplier_name, country, region, supplier_region, archetype,
     coalesce(array_to_string(served, '; '), '') AS components_served
 FROM suppliers LEFT JOIN country_reference USING (country)"""
 
+SUPPLIER_HISTORY = f"""
+WITH taken AS (FROM ({PROCESSED_QUOTES}) WHERE date IS NOT NULL AND supplier_name IS NOT NULL),
+months AS (
+    SELECT DISTINCT ON (supplier_id, date) supplier_id, date, supplier_name, country
+    FROM taken ORDER BY row_no DESC),
+changes AS (
+    FROM months WINDOW own AS (PARTITION BY supplier_id ORDER BY date)
+    QUALIFY lag([supplier_name, country]) OVER own IS DISTINCT FROM [supplier_name, country]),
+versions AS (
+    SELECT supplier_id, row_number() OVER own AS version_no, supplier_name, country,
+        date AS valid_from, lead(date) OVER own AS valid_to
+    FROM changes WINDOW own AS (PARTITION BY supplier_id ORDER BY date))
+SELECT v.*, max(date) AS last_quoted, count(*) AS n_quotes,
+    coalesce(sum(total_order_value), 0) AS spend
+FROM versions v JOIN taken t ON t.supplier_id = v.supplier_id
+    AND date >= valid_from AND date < coalesce(valid_to, DATE 'infinity')
+GROUP BY ALL"""
+
 QUOTE_FACT_ASSEMBLY = f"""
 SELECT q.row_no, q.quote_id AS source_quote_id, q.* EXCLUDE (row_no) REPLACE (
     printf('QT-%06d', row_number() OVER (

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quotelens.config import ModelSettings, RunConfig
 from quotelens.plans.acquisition import INDEX_TABLES, publish_indices
-from quotelens.plans.preparation import QuoteLog, publish_processed
+from quotelens.plans.preparation import LOG_TABLES, QuoteLog, publish_processed
 from quotelens.plans.pricing import has_run, publish_price_models
 from quotelens.plans.reporting import REPORTS, publish_reports, table_sizes
-from quotelens.plans.scoring import publish_scorecard
+from quotelens.plans.scoring import SCORECARD_TABLES, publish_scorecard
 from quotelens.plans.stages import run_stages, stage_tables
+from quotelens.sources.fingerprints import is_current, origin_of
 from quotelens.sources.inputs import read_table
 from quotelens.sources.outputs import OutputFolder
 
@@ -24,18 +25,21 @@ def report_tables(
     """Publish the ten tables behind the figures; one row per table.
 
     They are built from the stored output of the earlier stages. What ``output_dir`` does not hold
-    yet is published there first.
+    yet, or holds for other input files, is published there first.
     """
     output = OutputFolder.at(spark, output_dir)
-    if not output.has(*INDEX_TABLES):
-        publish_indices(read_table(spark, data_dir, "market_series"), output)
-    if not output.has("processed_quotes"):
-        publish_processed(QuoteLog.read(spark, data_dir), output)
-    quotes = output.read("processed_quotes")
-    if not output.has("supplier_scorecard_exact"):
-        publish_scorecard(quotes, output)
-    if not has_run(output, settings):
-        publish_price_models(quotes, output, settings)
+    if not is_current(spark, data_dir, output.origin(*INDEX_TABLES)):
+        with output.made_from(origin_of(spark, data_dir, ["market_series"]), *INDEX_TABLES):
+            publish_indices(read_table(spark, data_dir, "market_series"), output)
+    if not is_current(spark, data_dir, output.origin("processed_quotes")):
+        with output.made_from(origin_of(spark, data_dir, LOG_TABLES), "processed_quotes"):
+            publish_processed(QuoteLog.read(spark, data_dir), output)
+    quotes, origin = output.read("processed_quotes"), output.origin("processed_quotes")
+    if output.origin(*SCORECARD_TABLES) != origin:
+        with output.made_from(origin, *SCORECARD_TABLES):
+            publish_scorecard(quotes, output)
+    if not has_run(output, settings, data_dir):
+        publish_price_models(quotes, output, settings, origin)
     publish_reports(output)
     return table_sizes(output, list(enumerate(REPORTS, start=1)), "figure")
 

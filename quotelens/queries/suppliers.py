@@ -11,11 +11,12 @@ from quotelens.models.price_levels import price_levels
 from quotelens.models.segments import segment_suppliers
 from quotelens.operators import rescoring, scorecard, sourcing, supplier_reports
 from quotelens.operators.features import with_order_value
+from quotelens.operators.frontier import efficient_suppliers
 from quotelens.operators.scorecard import DECISION_COLUMNS, SCORE_COLUMNS, SUPPLIER_KEY
-from quotelens.plans.preparation import QuoteLog
-from quotelens.plans.scoring import publish_scorecard
+from quotelens.plans.preparation import LOG_TABLES, QuoteLog
+from quotelens.plans.scoring import SCORECARD_TABLES, publish_scorecard
+from quotelens.sources.fingerprints import publishing
 from quotelens.sources.inputs import read_table
-from quotelens.sources.outputs import OutputFolder
 
 logger = logging.getLogger(__name__)
 
@@ -27,8 +28,8 @@ def supplier_scorecard(
     weights: ScoreWeights = ScoreWeights(),
 ) -> DataFrame:
     """Publish every supplier's score from 0 to 100, its category and the recommended action."""
-    output = OutputFolder.at(spark, output_dir)
-    publish_scorecard(_priced(spark, data_dir), output, weights)
+    with publishing(spark, data_dir, LOG_TABLES, output_dir, *SCORECARD_TABLES) as output:
+        publish_scorecard(_priced(spark, data_dir), output, weights)
     return output.read("supplier_scorecard_exact")
 
 
@@ -125,6 +126,12 @@ def dependency_reduction_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return sourcing.reallocate_volume(quotes, scorecard.build_scorecard(quotes))
 
 
+def supplier_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per component, who is unbeaten across the five scores, and who could replace the others."""
+    quotes = _priced(spark, data_dir)
+    return efficient_suppliers(quotes, scorecard.build_scorecard(quotes))
+
+
 def award_savings_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The awards that passed over a rival's cheaper and no worse quote, with the saving missed."""
     return sourcing.missed_savings(with_order_value(QuoteLog.read(spark, data_dir).valid))

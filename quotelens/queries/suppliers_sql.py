@@ -1,5 +1,6 @@
 """The supplier queries in DuckDB SQL."""
 
+from quotelens.operators.scorecard import SCORE_COLUMNS
 from quotelens.queries.common_sql import median, rounded
 from quotelens.queries.quotes_sql import CLEAN_QUOTES, PROCESSED_QUOTES
 
@@ -184,6 +185,23 @@ SELECT country, component_type, count(DISTINCT supplier_id) AS n_suppliers,
 FROM ({PROCESSED_QUOTES}) JOIN ({SUPPLIER_DECISIONS}) USING ({_SUPPLIER})
 GROUP BY country, component_type"""
 
+SUPPLIER_FRONTIER = f"""
+WITH entrants AS MATERIALIZED (
+    FROM (SELECT DISTINCT component_type, {_SUPPLIER} FROM ({CLEAN_QUOTES}))
+    JOIN ({SUPPLIER_SCORECARD}) USING ({_SUPPLIER})
+    WHERE {" AND ".join(f"{score} IS NOT NULL" for score in SCORE_COLUMNS)})
+SELECT s.component_type, s.supplier_id, s.supplier_name, s.country, s.final_supplier_score,
+    r.supplier_id IS NULL AS is_frontier, r.supplier_id AS replacement_supplier_id,
+    r.supplier_name AS replacement_supplier_name, r.country AS replacement_country,
+    r.final_supplier_score AS replacement_score
+FROM entrants s LEFT JOIN entrants r
+    ON r.component_type = s.component_type AND r.supplier_id <> s.supplier_id
+    AND {" AND ".join(f"r.{score} >= s.{score}" for score in SCORE_COLUMNS)}
+    AND ({" OR ".join(f"r.{score} > s.{score}" for score in SCORE_COLUMNS)})
+QUALIFY row_number() OVER (
+    PARTITION BY s.component_type, s.supplier_id, s.supplier_name, s.country
+    ORDER BY r.final_supplier_score DESC, r.supplier_id, r.supplier_name, r.country) = 1"""
+
 DEPENDENCY_REDUCTION_PLAN = f"""
 WITH parties AS (
     SELECT component_type, {_SUPPLIER}, final_supplier_score AS score,

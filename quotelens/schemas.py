@@ -152,18 +152,30 @@ SUPPLIER_MASTER = _schema(
 QUOTE_FACTS = _schema(**QUOTE_FIELDS)
 PROCESSED_QUOTES = _schema(row_no=LONG, **QUOTE_FIELDS, **DERIVED_FIELDS)
 REJECTED_QUOTES = _schema(row_no=LONG, **QUOTE_FIELDS, received_at=INSTANT, reason=TEXT)
-MALFORMED_LINES = _schema(line_id=LONG, file_name=TEXT, line_no=LONG, line_text=TEXT)
-MODEL_COMPARISON = _schema(
-    model=TEXT,
-    n_rows=LONG,
-    n_test=LONG,
-    mae=DOUBLE,
-    rmse=DOUBLE,
-    r2=DOUBLE,
-    mape_pct=DOUBLE,
-    r2_train=DOUBLE,
-    is_best=FLAG,
+ACCEPTED_QUOTES = _schema(row_no=LONG, **QUOTE_FIELDS)
+SUPPLIER_HISTORY = _schema(
+    supplier_id=TEXT,
+    version_no=LONG,
+    supplier_name=TEXT,
+    country=TEXT,
+    valid_from=DATE,
+    valid_to=DATE,
+    last_quoted=DATE,
+    n_quotes=LONG,
+    spend=DOUBLE,
 )
+MALFORMED_LINES = _schema(line_id=LONG, file_name=TEXT, line_no=LONG, line_text=TEXT)
+_MODEL_METRICS = {
+    "n_rows": LONG,
+    "n_test": LONG,
+    "mae": DOUBLE,
+    "rmse": DOUBLE,
+    "r2": DOUBLE,
+    "mape_pct": DOUBLE,
+    "r2_train": DOUBLE,
+}
+MODEL_COMPARISON = _schema(model=TEXT, **_MODEL_METRICS, is_best=FLAG)
+FOREST_DEPTHS = _schema(forest=TEXT, **_MODEL_METRICS, greatest_depth=LONG)
 PRICE_PREDICTIONS = _schema(
     row_no=LONG,
     component_type=TEXT,

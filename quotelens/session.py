@@ -147,12 +147,6 @@ def materialize(
     return spark.read.schema(frame.schema).parquet(path)
 
 
-def checkpoint(frame: DataFrame) -> DataFrame:
-    """Compute ``frame`` once, reliably, keeping its partitions and the order within them."""
-    shared_dir(frame.sparkSession)
-    return frame.checkpoint()
-
-
 def run_together(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> list[Result]:
     """Submit independent Spark jobs at once, so that short ones do not leave the cluster idle."""
     targets = [inheritable_thread_target(spark)(job) for job in jobs]

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from quotelens.session import materialize
+
 SMALL_TABLE_SETTING = "spark.quotelens.smallTableBytes"
 DEFAULT_SMALL_TABLE_BYTES = 10 * 1024 * 1024
 
@@ -30,3 +32,10 @@ def partitions_for(frame: DataFrame) -> int:
     configured = int(spark.conf.get(SHUFFLE_PARTITIONS_SETTING))
     cores = spark.sparkContext.defaultParallelism
     return min(configured, cores) if is_small(frame, times=cores) else configured
+
+
+def on_all_cores(stored: DataFrame) -> DataFrame:
+    """A stored table in at least a file per core, for work that costs much more than reading it."""
+    cores = stored.sparkSession.sparkContext.defaultParallelism
+    is_spread = len(stored.inputFiles()) >= cores
+    return stored if is_spread else materialize(stored.repartition(cores), "spread")

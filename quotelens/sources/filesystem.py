@@ -36,12 +36,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in filesystem.listStatus(location)]
 
 
-def write_json(spark: SparkSession, path: str, document: Any) -> None:
+def write_json(spark: SparkSession, path: str, document: Any, indent: int | None = 2) -> None:
     """Replace one JSON file. Dates are written in ISO form."""
     filesystem, location = resolve(spark, path)
     stream = filesystem.create(location, True)
     try:
-        stream.write(json.dumps(document, indent=2, default=str).encode())
+        stream.write(json.dumps(document, indent=indent, default=str).encode())
     finally:
         stream.close()
 

@@ -7,9 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from quotelens.schemas import INPUT_TABLES
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Where an input table lies."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table as it is stored, with its declared schema."""
-    return spark.read.schema(INPUT_TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(INPUT_TABLES[name]).parquet(table_path(data_dir, name))
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> dict[str, DataFrame]:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +12,10 @@ from pyspark.sql.types import StructType
 from quotelens import schemas
 from quotelens.session import scratch_path
 from quotelens.sources.csv import read_csv, write_csv
-from quotelens.sources.filesystem import is_committed, replacing
+from quotelens.sources.filesystem import is_committed, read_record, replacing, write_json
+
+# Lies within a table's folder, and so goes when the table is replaced.
+_ORIGIN_FILE = "_origin.json"
 
 
 @dataclass(frozen=True)
@@ -30,15 +35,18 @@ LAYOUTS = {
     "country_reference": Layout("csv", schemas.INPUT_TABLES["country_reference"]),
     "basket_manifest": Layout("json", schemas.BASKET_MANIFEST),
     "supplier_master": Layout("csv", schemas.SUPPLIER_MASTER),
+    "supplier_history": Layout("parquet", schemas.SUPPLIER_HISTORY),
     "quote_facts": Layout("parquet", schemas.QUOTE_FACTS),
     "processed_quotes": Layout("parquet", schemas.PROCESSED_QUOTES, partition_by="year"),
     "processed_quotes_csv": Layout("csv", schemas.PROCESSED_QUOTES),
     "processed_uploads": Layout("csv", schemas.PROCESSED_QUOTES),
     "rejected_quotes": Layout("parquet", schemas.REJECTED_QUOTES),
+    "accepted_quotes": Layout("parquet", schemas.ACCEPTED_QUOTES),
     "malformed_lines": Layout("parquet", schemas.MALFORMED_LINES),
     "price_model_comparison": Layout("csv", schemas.MODEL_COMPARISON),
     "price_predictions": Layout("csv", schemas.PRICE_PREDICTIONS),
     "feature_importance": Layout("csv", schemas.FEATURE_IMPORTANCE),
+    "forest_depth_comparison": Layout("csv", schemas.FOREST_DEPTHS),
     "priced_quotes": Layout("parquet", schemas.PRICED_QUOTES),
     "price_book": Layout("parquet", schemas.PRICE_BOOK, partition_by="year"),
     "award_coefficients": Layout("csv", schemas.AWARD_COEFFICIENTS),
@@ -98,3 +106,15 @@ class OutputFolder:
             return read_csv(self.spark, self.path(name), layout.schema)
         stored = self.spark.read.load(self.path(name), layout.format, layout.schema)
         return stored.selectExpr(*layout.schema.names) if layout.schema else stored
+
+    @contextmanager
+    def made_from(self, origin: Mapping[str, str], *names: str) -> Iterator[None]:
+        """Note ``fingerprints.origin_of`` their inputs on the tables that the block publishes."""
+        yield
+        for name in names:
+            write_json(self.spark, self.path(f"{name}/{_ORIGIN_FILE}"), origin)
+
+    def origin(self, *names: str) -> dict[str, str] | None:
+        """What these tables were made from; None unless all are complete and agree on that."""
+        origins = [read_record(self.spark, self.path(f"{name}/{_ORIGIN_FILE}")) for name in names]
+        return origins[0] if self.has(*names) and origins.count(origins[0]) == len(names) else None

@@ -14,22 +14,29 @@ from quotelens.operators.joins import join_dimension
 from quotelens.operators.ordering import number_rows
 from quotelens.schemas import DOUBLE, INPUT_TABLES, LONG, QUOTE_COLUMNS, QUOTE_FIELDS
 from quotelens.session import materialize
-from quotelens.sources.filesystem import exists
+from quotelens.sources.filesystem import exists, resolve
 
 _PARSERS = {LONG: parse_long, DOUBLE: parse_double}
 
 # Spark reports file names as parts of a URI, in which a plus sign stands for itself.
-_FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
+_DECODED = "url_decode(replace({}, '+', '%2B'))"
+_FILE_NAME = _DECODED.format("_metadata.file_name")
 
 
-def read_quote_lines(spark: SparkSession, folder: str) -> DataFrame:
+def read_quote_lines(
+    spark: SparkSession, folder: str, line_end: str | None = None, in_subfolders: bool = False
+) -> DataFrame:
     """The lines of all files in a folder, with ``line_id`` running through them in name order.
 
-    ``line_no`` counts from 1 within a file. Large files are read in parallel parts.
+    ``file_name`` is the path below the folder, and ``line_no`` counts from 1 within a file. Large
+    files are read in parallel parts. Without a ``line_end``, each of the usual three ends a line.
     """
-    lines = spark.read.text(folder).selectExpr(
+    filesystem, location = resolve(spark, folder)
+    below = f"^[^/]*(?://[^/]*)?+(?:/[^/]+){{{filesystem.makeQualified(location).depth()}}}/(.*)"
+    path = _DECODED.format(f"regexp_extract(_metadata.file_path, '{below}')")
+    lines = spark.read.text(folder, lineSep=line_end, recursiveFileLookup=in_subfolders).selectExpr(
         "_metadata.file_path AS file_path",
-        f"{_FILE_NAME} AS file_name",
+        f"coalesce(nullif({path}, ''), {_FILE_NAME}) AS file_name",
         "_metadata.file_block_start AS part_start",
         "monotonically_increasing_id() AS place_in_part",
         "value AS line_text",

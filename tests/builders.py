@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import UTC, date, datetime
 from pathlib import Path
 from typing import Any
@@ -131,3 +132,16 @@ def evaluate(spark: SparkSession, expression: str, values: Iterable, kind: str)
     """An SQL expression of ``x`` for each value."""
     frame = literal_table(spark, enumerate(values), f"row_no bigint, x {kind}").repartition(2)
     return column(frame.selectExpr("row_no", f"{expression} AS result"), "result")
+
+
+@contextmanager
+def unreadable(*folders: Path) -> Iterator[None]:
+    """Spoil the Parquet files below some folders for a while, so that reading one would fail."""
+    contents = {file: file.read_bytes() for own in folders for file in own.rglob("*.parquet")}
+    assert contents
+    for file, content in contents.items():
+        file.write_bytes(bytes(len(content)))
+    yield
+    for file, content in contents.items():
+        if file.exists():
+            file.write_bytes(content)

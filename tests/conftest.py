@@ -42,6 +42,26 @@ def either_spark(request: pytest.FixtureRequest) -> SparkSession:
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture
+def plans(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> list[str]:
+    """Fills with the physical plan of every DataFrame that the test writes or fetches."""
+    frame_type, explained = type(spark.range(0)), []
+
+    def recorded(action):
+        def run(frame):
+            computed = frame.groupBy().count() if action.__name__ == "count" else frame
+            execution = computed._jdf.queryExecution()
+            explained.append(spark._jvm.PythonSQLUtils.explainString(execution, "formatted"))
+            return action(frame)
+
+        return run
+
+    monkeypatch.setattr(frame_type, "write", property(recorded(frame_type.write.fget)))
+    for action in ("collect", "count", "isEmpty", "toArrow"):
+        monkeypatch.setattr(frame_type, action, recorded(getattr(frame_type, action)))
+    return explained
+
+
 @pytest.fixture(scope="session")
 def small_data() -> str:
     """A few thousand quotes."""

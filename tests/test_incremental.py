@@ -1,15 +1,21 @@
 """Loading batch by batch ends with the table of a full rebuild, whatever happens in between."""
 
+import math
+
 import pytest
 
+from quotelens.functions.frames import derive
 from quotelens.operators.ordering import consecutive_parts
 from quotelens.plans.incremental import IncrementalQuotes
 from quotelens.plans.preparation import QuoteLog
+from quotelens.plans.running import QUOTE_ID_STEM
 from quotelens.queries.quotes import incremental_quote_load, quote_files_load
 from quotelens.queries.quotes_sql import INCREMENTAL_QUOTE_LOAD
 from quotelens.sources.batch_tables import BatchLog
+from quotelens.sources.ledger import Ledger
+from quotelens.sources.outputs import MissingTableError
 from quotelens.sources.text_files import accepted_quotes
-from tests.builders import catalogues, column, quote_log, quotes
+from tests.builders import catalogues, column, quote_log, quotes, unreadable
 from tests.comparing import assert_same_rows, run_sql
 
 HISTORY = [
@@ -83,3 +89,37 @@ def test_lines_after_a_finished_load_are_merged_under_other_boundaries(spark, sm
     assert_same_rows(resumed.toArrow(), run_sql(INCREMENTAL_QUOTE_LOAD, small_data))
     rewritten = BatchLog(spark, str(root / "table" / "changes")).read().where("origin = 'history'")
     assert rewritten.count() < 0.25 * resumed.count()
+
+
+def test_a_small_batch_reads_few_buckets_of_the_known_ids(spark, tmp_path):
+    sound = quotes(spark, [{}]).drop("row_no")
+    history = sound.selectExpr("*", "explode(sequence(100000L, 131999L)) AS row_no")
+    history = derive(history, quote_id="'QT-' || row_no")
+    stored = IncrementalQuotes(spark, str(tmp_path), *catalogues(spark), ids_per_bucket=1000)
+    stored.load_history(history)
+
+    upload = quotes(spark, [{"quote_id": name} for name in ("QT-104321", "QT-132000", "QT-132001")])
+    opened = Ledger(spark, f"{tmp_path}/quote_ids", QUOTE_ID_STEM).read(1, like=upload)
+    assert opened.count() < history.count() / 4
+    needed = {file.split("/")[-2] for file in opened.inputFiles()}
+    with unreadable(*(b for b in tmp_path.glob("quote_ids/*/bucket=*") if b.name not in needed)):
+        assert stored.load_uploads(upload)
+    added = stored.read().where("origin = 'upload'")
+    assert column(added, "quote_id", order="source_no") == ["QT-132000", "QT-132001"]
+
+
+def test_a_ledger_keeps_every_batch_once_in_few_runs(spark, tmp_path):
+    ledger = Ledger(spark, str(tmp_path), "id", bucket_rows=8)
+    for batch in [*range(9), 8, 9, 10, 11]:
+        ledger.append(batch, spark.range(5 * batch, 5 * batch + 5, numPartitions=1))
+        runs = {file.split("/")[-3] for file in ledger.read(batch + 1).inputFiles()}
+        assert len(runs) <= math.log2(batch + 1) + 1
+    assert {path.name for path in tmp_path.iterdir()} == {f"run={n}" for n in (0, 8, 10, 11)}
+    for before in (11, 12):
+        assert column(ledger.read(before), "id", order="id") == list(range(5 * before))
+    near = column(ledger.read(12, like=spark.range(17, 18)), "id", order="id")
+    assert 17 in near and len(near) < 30
+
+    (tmp_path / "run=10" / "_run.json").unlink()
+    with pytest.raises(MissingTableError, match="run=10"):
+        ledger.read(12)

@@ -3,14 +3,20 @@
 import re
 
 import pytest
+from pyspark.sql import Observation
 
 from quotelens.operators.cleaning import fill_indices
 from quotelens.operators.duplicates import first_copies
 from quotelens.operators.joins import lookup
 from quotelens.operators.ordering import consecutive_parts, ordered_slices
+from quotelens.plans.preparation import QuoteLog, publish_processed
 from quotelens.queries import benchmarks, catalogue, suppliers
+from quotelens.queries.quotes_sql import DUPLICATE_QUOTE_AUDIT, QUALITY_REPORT
 from quotelens.sizing import is_small, partitions_for
 from quotelens.sources.inputs import read_table
+from quotelens.sources.outputs import OutputFolder
+from tests.builders import quote_log
+from tests.comparing import run_sql
 
 
 @pytest.fixture
@@ -92,21 +98,30 @@ def test_one_huge_month_is_cut_evenly_however_sparse_its_row_numbers(spark_at_sc
 
 
 @pytest.mark.parametrize("name", ["processed_quotes", "should_cost", "renegotiation_targets"])
-def test_a_large_log_is_deduplicated_once(spark_at_scale, small_data, monkeypatch, name):
-    frame_type, plans = type(spark_at_scale.range(0)), []
+def test_a_large_log_is_deduplicated_once(spark_at_scale, small_data, plans, name):
+    catalogue()[name](spark_at_scale, small_data).collect()
+    assert sum(plan.count("hashpartitioning(quote_id") for plan in plans) == 1
 
-    def recorded(action):
-        def run(frame):
-            plans.append(frame._jdf.queryExecution().executedPlan().toString())
-            return action(frame)
 
-        return run
+def test_the_quality_report_takes_no_pass_of_its_own(either_spark, small_data, plans):
+    log = QuoteLog.read(either_spark, small_data)
+    report = publish_processed(log, OutputFolder.at(either_spark, None))
+    scans = re.findall(r"quotes.parquet\]\n(?:Pushed.*\n)?ReadSchema: (.*)", "".join(plans))
+    assert sum("supplier_name" in columns for columns in scans) == 1
+    assert sum("processed_quotes" in plan for plan in plans) == 0
 
-    monkeypatch.setattr(frame_type, "write", property(recorded(frame_type.write.fget)))
-    for action in ("collect", "count"):
-        monkeypatch.setattr(frame_type, action, recorded(getattr(frame_type, action)))
-    catalogue()[name](spark_at_scale, small_data).collect()
-    assert sum(plan.count("hashpartitioning(quote_id") for plan in plans) == 1
+    for stage, *figures in run_sql(QUALITY_REPORT, small_data).to_pandas().to_numpy():
+        assert list(report[stage].values()) == figures
+    audit = run_sql(DUPLICATE_QUOTE_AUDIT, small_data)
+    assert report["duplicates_dropped"] == sum(audit["n_dropped"].to_pylist()) > 0
+
+
+def test_observations_that_a_repeated_task_has_spoilt_are_not_reported(spark, monkeypatch):
+    observed = Observation.get.fget
+    monkeypatch.setattr(Observation, "get", property(lambda own: observed(own) | {"n_rows": 99}))
+    log = quote_log(spark, [{"quote_id": "A"}] * 3)
+    raw, processed, n_dropped = publish_processed(log, OutputFolder.at(spark, None)).values()
+    assert (raw["rows"], processed["rows"], n_dropped) == (3, 1, 2)
 
 
 def test_the_time_ranges_of_a_replay_reach_the_scan(spark, small_data, plan_of):

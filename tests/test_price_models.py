@@ -11,21 +11,25 @@ import pytest
 from quotelens.config import ModelSettings
 from quotelens.functions.frames import derive, literal_table
 from quotelens.models.backtest import backtest_year
-from quotelens.models.comparison import train_models
+from quotelens.models.comparison import load_model, train_models
 from quotelens.models.diagnostics import bin_residuals
 from quotelens.models.encoding import (
     CATEGORICAL_FEATURES,
     NUMERIC_FEATURES,
+    PREDICTION,
     NoTrainingRowsError,
     fit_encoding,
     model_rows,
+    slot_names,
     with_split,
 )
-from quotelens.models.regressors import BOOSTED, FOREST, LINEAR, PREDICTION
-from quotelens.plans.preparation import QuoteLog
+from quotelens.models.linear import FitError, fit_linear, solve_least_squares
+from quotelens.models.regressors import BOOSTED, FOREST, LINEAR
+from quotelens.plans.preparation import LOG_TABLES, QuoteLog
 from quotelens.plans.pricing import has_run, publish_price_models
 from quotelens.queries import models
 from quotelens.queries.quotes_sql import PROCESSED_QUOTES
+from quotelens.sources.fingerprints import origin_of
 from quotelens.sources.outputs import MissingTableError, OutputFolder
 from tests.builders import QUICK_MODELS, column, quote_line, quotes
 from tests.comparing import run_sql
@@ -79,9 +83,10 @@ class TestSplitAndEncoding:
         regions = ["", "null", "Ａ", "\U0001f697", None]
         encoding = fit_encoding(quotes(spark, [{"region": region} for region in regions[::-1]]))
         fresh = [{"region": name, "order_volume": 1003} for name in [*regions, "new"]]
-        encoded = encoding.transformer.transform(quotes(spark, fresh)).select("row_no", "features")
+        encoded = encoding.transform(quotes(spark, fresh)).select("row_no", "features")
         vectors = np.array([vector.toArray() for vector in column(encoded, "features")])
-        assert encoding.slot_names[3:8] == [f"cat__region_{name}" for name in [*regions[:4], "nan"]]
+        names = [f"cat__region_{name}" for name in [*regions[:4], "nan"]]
+        assert slot_names(encoding.levels)[3:8] == names
         np.testing.assert_array_equal(vectors[:, 3:8], np.eye(6, 5))
         np.testing.assert_array_equal(vectors[0, 9:], [3, 0, 0, 0, 0, 0, 0, 0])
 
@@ -99,7 +104,30 @@ def test_linear_model_is_the_exact_least_squares_fit(spark, medium_data, clean,
     assert np.isfinite(predicted).all()
     has_only_seen_levels = features.iloc[:, : -len(NUMERIC_FEATURES)].sum(axis=1) == 5
     misses = (predicted - design @ coefficients)[has_only_seen_levels]
-    assert misses.abs().max() < 1e-4 * train.unit_price.std()
+    assert misses.abs().max() < 1e-8 * train.unit_price.std()
+
+
+def test_collinear_and_constant_features_are_fitted_exactly(spark):
+    changes = [
+        {"country": f"Land {n % 4}", "region": ["Near", None][n % 2], "order_volume": n * n}
+        | {"lead_time_days": n, "logistics_cost": 1e9 + 3 * n, "unit_price": 5.0 * n + 7 * (n % 4)}
+        for n in range(40)
+    ]
+    train = quotes(spark, changes)
+    model = fit_linear(train, fit_encoding(train))
+    prices = column(train, "unit_price")
+    assert column(model.transform(train), PREDICTION) == pytest.approx(prices, abs=1e-6)
+    unseen = model.transform(quotes(spark, [changes[0] | {"country": "New", "region": "New"}]))
+    assert column(unseen, PREDICTION) == [pytest.approx(7 * 1.5)]
+
+
+def test_normal_equations_without_a_solution_raise():
+    sizes, crossed = np.ones(1), np.zeros((1, 3))
+    contradictory = np.array([[1.0, 1, 1], [1, 1, 0], [1, 0, 1]])
+    with pytest.raises(FitError, match="missed by"):
+        solve_least_squares(sizes, crossed, contradictory)
+    with pytest.raises(FitError, match="overflow"):
+        solve_least_squares(sizes, crossed, contradictory + np.inf)
 
 
 class TestFullSizeRun:
@@ -113,7 +141,8 @@ class TestFullSizeRun:
     @pytest.fixture(scope="class")
     @staticmethod
     def run(spark, medium_data, output):
-        return publish_price_models(QuoteLog.read(spark, medium_data).clean, output)
+        origin = origin_of(spark, medium_data, LOG_TABLES)
+        return publish_price_models(QuoteLog.read(spark, medium_data).clean, output, origin=origin)
 
     @pytest.fixture(scope="class")
     @staticmethod
@@ -121,8 +150,8 @@ class TestFullSizeRun:
         """The modelled quotes with one column of predictions per model."""
         rows = model_rows(QuoteLog.read(spark, medium_data).clean)
         predictions = {
-            name: by_row(model.predictor.transform(rows).select("row_no", PREDICTION))
-            for name, model in run.models.items()
+            name: by_row(load_model(run.output, name).transform(rows).select("row_no", PREDICTION))
+            for name in run.fits
         }
         return clean[clean.is_modelled].assign(**predictions)
 
@@ -140,9 +169,8 @@ class TestFullSizeRun:
         assert rmse(test[name] - test.unit_price) <= 0.8 * rmse(naive - test.unit_price)
 
     def test_each_ensemble_is_one_model_of_full_size(self, run):
-        for name, size in ((FOREST, 300), (BOOSTED, 400)):
-            stages = run.models[name].predictor.stages
-            assert [len(s.treeWeights) for s in stages if hasattr(s, "treeWeights")] == [size]
+        for name, depths in ((FOREST, [8] * 300), (BOOSTED, [0] + [3] * 400)):
+            assert [tree.depths.max() for tree in load_model(run.output, name).trees] == depths
 
     def test_published_metrics_are_those_of_the_predictions(self, scored, output):
         train, test = scored[scored.split == "train"], scored[scored.split == "test"]
@@ -185,7 +213,7 @@ class TestFullSizeRun:
         assert ranked.importance_rank.tolist() == list(range(1, features.shape[1] + 1))
         assert ranked.importance.is_monotonic_decreasing and ranked.importance.min() >= 0
         assert ranked.importance.sum() == pytest.approx(1)
-        assert run.models[FOREST].importances.sum() == pytest.approx(1)
+        assert sum(run.fits[FOREST]["importances"].values()) == pytest.approx(1)
         assert ranked.feature[0].startswith("cat__component_")
         top = report(models.top_features).orderBy("importance_rank").toPandas()
         assert top.feature.tolist() == ranked.feature[:12].tolist()
@@ -197,10 +225,13 @@ class TestFullSizeRun:
         assert flagged.excess.equals(scored.unit_price - scored[run.best_name])
         assert flagged.is_overpriced.equals(scored.unit_price > scored[run.best_name] * 1.1)
 
-    def test_a_run_is_reused_only_from_its_folder_and_for_its_settings(self, spark, run, output):
-        assert has_run(output, ModelSettings())
-        assert not has_run(output, replace(ModelSettings(), seed=1))
-        assert not has_run(OutputFolder.at(spark, None), ModelSettings())
+    def test_a_run_is_reused_only_from_its_folder_and_for_its_settings_and_data(
+        self, spark, small_data, medium_data, run, output
+    ):
+        assert has_run(output, ModelSettings(), medium_data)
+        assert not has_run(output, ModelSettings(), small_data)
+        assert not has_run(output, replace(ModelSettings(), seed=1), medium_data)
+        assert not has_run(OutputFolder.at(spark, None), ModelSettings(), medium_data)
 
     def test_uploads_are_priced_clearly_better_than_by_the_mean(self, report, scored):
         priced = by_row(report(models.new_quote_pricing)).query("status == 'priced'")
@@ -249,7 +280,7 @@ def test_the_models_take_five_thousand_levels(spark):
     rows = model_rows(quotes(spark, changes), ModelSettings(test_share=0))
     run = train_models(rows, ModelSettings(forest_trees=1, forest_depth=1, boosting_trees=1))
     assert len(run.slot_names) == 5000 + 4 + len(NUMERIC_FEATURES)
-    assert run.metrics[LINEAR].r2_train == pytest.approx(1)
+    assert run.fits[LINEAR]["metrics"]["r2_train"] == pytest.approx(1)
 
 
 @pytest.mark.parametrize("query", [models.forest_price_model, models.boosted_price_model])

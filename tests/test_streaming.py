@@ -5,11 +5,13 @@ from datetime import date
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from quotelens.operators.scorecard import build_scorecard
 from quotelens.session import shared_dir
 from quotelens.sources.filesystem import list_names
 from quotelens.streaming.quotes import PriceAlerts, QuoteRegister, SupplierScores
 from quotelens.streaming.series import MonthlyMeans
-from tests.builders import catalogues, column, downloads, master_data, quotes
+from tests.builders import catalogues, column, downloads, master_data, quote_log, quotes, unreadable
+from tests.comparing import assert_same_rows
 
 
 def deliver(job, rows):
@@ -63,6 +65,30 @@ def test_scores_follow_every_batch_and_a_supplier_without_quotes_disappears(spar
     assert dict(job.read().select(*shown).collect()) == {"fair": 65.0, "dear": 35.0}
 
 
+def test_a_batch_reads_prices_only_of_its_own_component_and_only_if_its_median_moves(
+    spark, tmp_path
+):
+    job, delivered = SupplierScores(spark, str(tmp_path), *catalogues(spark)), []
+
+    def deliver_and_compare(component, prices):
+        changes = [
+            {"row_no": n, "quote_id": f"Q{n}", "supplier_id": f"S{n % 4}"}
+            | {"component_type": component, "unit_price": price}
+            for n, price in enumerate(prices, start=len(delivered))
+        ]
+        delivered.extend(changes)
+        scores = deliver(job, quotes(spark, changes))
+        rebuilt = build_scorecard(quote_log(spark, delivered).priced).select(*scores.columns)
+        assert_same_rows(scores.toArrow(), rebuilt.toArrow())
+
+    deliver_and_compare("Axle", [90.0, 100.0, 130.0, 170.0])
+    with unreadable(tmp_path / "price_counts", tmp_path / "supplier_prices"):
+        deliver_and_compare("Mirror", [10.0, 35.0, 20.0])
+        deliver_and_compare("Mirror", [50.0, 60.0])
+    with unreadable(tmp_path / "supplier_prices"):
+        deliver_and_compare("Axle", [1.0, 999.0])
+
+
 def test_a_backlog_is_read_in_bounded_batches_that_leave_bounded_storage(spark, tmp_path):
     for number in range(6):
         resent = quotes(spark, [{"row_no": 9 - number, "unit_price": 1.0 + number}])
@@ -73,8 +99,9 @@ def test_a_backlog_is_read_in_bounded_batches_that_leave_bounded_storage(spark,
 
     assert job.read().select("n_quotes", "total_spend").collect() == [(1, 6000.0)]
     assert set(list_names(spark, shared_dir(spark))) <= scratch_before
-    kept = {"scores": "45", "register/snapshots": "24"}
-    kept |= {"sums/changes": "345", "prices/changes": "345"}
+    kept = {"sums/snapshots": "24", "sums/changes": "345"}
+    kept |= dict.fromkeys(["scores", "medians", "ratio_sums"], "45")
+    kept |= dict.fromkeys(["counted", "price_counts", "supplier_prices"], "045")
     for folder, batches in kept.items():
         assert "".join(sorted(path.name[-1] for path in (tmp_path / folder).iterdir())) == batches
 
