@@ -1,12 +1,61 @@
-"""A kd-tree over the low-dimensional points of one task, searched by many centres at once."""
+"""A kd-tree over low-dimensional points: its top cuts a table into cells, the rest one task's."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 
 
+@dataclass(frozen=True)
+class KdCells:
+    """The cuts of a complete tree, level by level. Node n has the children 2n + 1 and 2n + 2."""
+
+    axes: np.ndarray
+    cuts: np.ndarray
+
+    @classmethod
+    def fit(cls, sample: np.ndarray, depth: int) -> KdCells:
+        """Halve a sample ``depth`` times, each part at the median of its widest axis."""
+        parts, axes, cuts = [sample], np.zeros(2**depth - 1, int), np.zeros(2**depth - 1)
+        for node in range(len(cuts)):
+            if len(own := parts[node]):
+                axes[node] = np.ptp(own, axis=0).argmax()
+                cuts[node] = np.median(own[:, axes[node]])
+            is_above = own[:, axes[node]] > cuts[node]
+            parts += [own[~is_above], own[is_above]]
+        return cls(axes, cuts)
+
+    @property
+    def n_cells(self) -> int:
+        """How many leaves the tree has."""
+        return len(self.cuts) + 1
+
+    def locate(self, points: np.ndarray) -> np.ndarray:
+        """The cell of each point."""
+        nodes, rows = np.zeros(len(points), np.int64), np.arange(len(points))
+        for _ in range(len(self.cuts).bit_length()):
+            nodes = 2 * nodes + 1 + (points[rows, self.axes[nodes]] > self.cuts[nodes])
+        return nodes - len(self.cuts)
+
+
+def cells_within(
+    low: np.ndarray, high: np.ndarray, centres: np.ndarray, radii: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs of a centre and a cell whose box is within its squared radius, by centre."""
+    if len(low) == 1:
+        asking, cells = np.arange(len(centres)), np.zeros(len(centres), np.int64)
+    else:
+        parents = np.minimum(low[::2], low[1::2]), np.maximum(high[::2], high[1::2])
+        asking, cells = cells_within(*parents, centres, radii)
+        asking, cells = np.repeat(asking, 2), (2 * cells[:, None] + [0, 1]).ravel()
+    gaps = np.maximum(np.maximum(low[cells] - centres[asking], centres[asking] - high[cells]), 0)
+    distances = np.einsum("ij,ij->i", gaps, gaps)
+    is_near = (distances <= radii[asking]) & (distances < np.inf)
+    return asking[is_near], cells[is_near]
+
+
 class KdTree:
     """Halves its points at the median of their widest axis until at most ``leaf_size`` are left."""
 

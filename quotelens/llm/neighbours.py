@@ -6,33 +6,42 @@ are therefore fetched outwards from the query and verified until the squared rad
 divided by the squared distance of the k-th best so far, passes a chi-square quantile: a better
 vector would by then have turned up with that probability.
 
-Spark cuts the vectors into shards and the queries into blocks. Each task indexes one shard and
-answers one block, and only the best k of each shard are shuffled.
+The top of the kd-tree cuts the vectors into cells, and each task builds the rest of it for one. A
+query searches its own cell first. With the bound found there, it then goes only to the cells
+within its chi-square radius. Vectors are never copied, and queries stream past them in batches.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark import Accumulator
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotelens.llm.arrays import list_parts
-from quotelens.llm.kd_tree import KdTree
-from quotelens.llm.tables import vector_norm
+from quotelens.llm.arrays import list_column, list_parts, ranges, run_offsets, scramble
+from quotelens.llm.kd_tree import KdCells, KdTree, cells_within
+from quotelens.llm.tables import shuffle_partitions, stage, vector_norm
 from quotelens.operators.ordering import best_per_group
+from quotelens.session import scratch_scope
 
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
+_PLACED = "vec_id long, embedding array<double>, width int, point array<double>, shard long"
 
-# Projections are rounded to this grid, on which squared distances are exact. A point on the edge
-# of a ring is then fetched once, in whatever order a matrix product adds up its terms.
+# Projections are rounded to this grid, on which squared distances are exact. A leaf on the edge of
+# a ring is then fetched once, in whatever order a matrix product adds up its terms.
 _GRID = 2.0**-16
 
 _FIRST_RADIUS = 1 / 16
 _RADIUS_GROWTH = 4
+_QUERIES_AT_ONCE = 2_048
 _PENDING_PAIRS = 1 << 15
 _PRODUCTS_AT_ONCE = 1 << 18
 
@@ -41,14 +50,16 @@ _PRODUCTS_AT_ONCE = 1 << 18
 class SearchSettings:
     """``confidence`` is the least chance of finding a true neighbour, and so the expected recall.
 
-    A task holds about ``shard_rows`` vectors and ``block_rows`` queries.
+    A task holds about ``shard_rows`` vectors. The cuts between the cells come from a sample of
+    ``samples_per_cell``, for at most ``max_cells``; beyond that, a cell is dealt to several shards.
     """
 
     dimensions: int = 8
     confidence: float = 0.98
     leaf_size: int = 128
     shard_rows: int = 16_384
-    block_rows: int = 2_048
+    max_cells: int = 16_384
+    samples_per_cell: int = 64
     seed: int = 0
 
     def __post_init__(self) -> None:
@@ -57,35 +68,37 @@ class SearchSettings:
 
 
 def nearest_neighbours(
-    queries: DataFrame, vectors: DataFrame, k: int, settings: SearchSettings = SearchSettings()
+    queries: DataFrame,
+    vectors: DataFrame,
+    k: int,
+    settings: SearchSettings = SearchSettings(),
+    n_verified: Accumulator[int] | None = None,
 ) -> DataFrame:
     """``(query_id, rank, vec_id, score)``: the ``k`` vectors found of largest inner product.
 
     Both tables have ``vec_id`` and ``embedding``. A query never finds its own id, and finds only
     vectors of its own number of components; if there are at most ``k``, it finds them all. Scores
-    are exact, in double precision, and ties go to the smaller id. Repeated rows count once. Rows
-    without an id, and vectors that are null, zero or have a null or non-finite component, take no
-    part.
+    are exact, in double precision, and ties go to the smaller id. Rows without an id, and vectors
+    that are null, zero or have a null or non-finite component, take no part. Of several vectors
+    with one id, only the first in lexicographic order does. ``n_verified`` counts the inner
+    products that the search takes.
     """
-    queries, vectors = _usable(queries), _usable(vectors)
-    n_blocks = max(1, math.ceil(queries.count() / settings.block_rows))
-    n_shards = max(1, math.ceil(vectors.count() / settings.shard_rows))
-    blocks = queries.withColumn("block", _one_of(n_blocks)).withColumn("shard", _each_of(n_shards))
-    shards = vectors.withColumn("shard", _one_of(n_shards)).withColumn("block", _each_of(n_blocks))
-
-    def search(block: pa.Table, shard: pa.Table) -> pa.Table:
-        if not block.num_rows or not shard.num_rows:
-            return _FOUND.empty_table()
-        return _search_shard(block, shard, k, settings)
-
-    cell = ("width", "shard", "block")
-    found = (
-        blocks.groupBy(*cell)
-        .cogroup(shards.groupBy(*cell))
-        .applyInArrow(search, "query_id long, vec_id long, score double")
-    )
-    best = best_per_group(found, ["query_id"], "score DESC, vec_id", k, "rank")
-    return best.selectExpr("query_id", "int(rank) AS rank", "vec_id", "score")
+    with scratch_scope(vectors.sparkSession) as scope:
+        vectors = stage(_usable(vectors), "vectors")
+        index = _Index.of(vectors, k, settings)
+        vectors = stage(vectors.mapInArrow(index.place, _PLACED), "placed-vectors")
+        place_queries = partial(index.place, as_queries=True)
+        queries = stage(_usable(queries).mapInArrow(place_queries, _PLACED), "placed-queries")
+        search = partial(_search, vectors, index, n_verified)
+
+        at_home = search(queries.withColumn("floor", F.lit(-math.inf)))
+        kth = at_home.where(F.col("rank") == k).selectExpr("query_id AS vec_id", "score AS floor")
+        bounded = queries.join(kth, "vec_id", "left").fillna({"floor": -math.inf})
+        route = partial(index.route, *_bounding_boxes(vectors, index))
+        routed = bounded.mapInArrow(route, f"{_PLACED}, floor double, shards array<long>")
+        abroad = search(routed.withColumn("shard", F.explode("shards")).drop("shards"))
+        best = _best(at_home.union(abroad), k)
+        return scope.keep(best.selectExpr("query_id", "int(rank) AS rank", "vec_id", "score"))
 
 
 def chi_square_quantile(probability: float, degrees: int) -> float:
@@ -104,88 +117,196 @@ def chi_square_quantile(probability: float, degrees: int) -> float:
 
 def _usable(vectors: DataFrame) -> DataFrame:
     usable = vectors.where(F.col("vec_id").isNotNull() & vector_norm().isNotNull())
-    return usable.selectExpr("bigint(vec_id) AS vec_id", "embedding", "size(embedding) AS width")
+    firsts = usable.groupBy(F.expr("bigint(vec_id) AS vec_id")).agg(F.min("embedding").alias("own"))
+    return firsts.selectExpr("vec_id", "cast(own AS array<double>) AS embedding", "size(own) width")
 
 
-def _one_of(n_parts: int) -> Column:
-    return F.pmod(F.xxhash64("vec_id"), n_parts).cast("int")
+def _best(found: DataFrame, k: int) -> DataFrame:
+    return best_per_group(found, ["query_id"], "score DESC, vec_id", k, "rank")
 
 
-def _each_of(n_parts: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(n_parts - 1)))
+def _bounding_boxes(vectors: DataFrame, index: _Index) -> tuple[np.ndarray, np.ndarray]:
+    """The lowest and highest coordinates in each cell. An empty cell's box holds no point."""
+    cell = f"shard DIV {index.shards_per_cell} AS cell"
+    axes = vectors.selectExpr(cell, "posexplode(point)").groupBy("cell", "pos")
+    extremes = axes.agg(F.min("col"), F.max("col")).toArrow()
+    *places, lowest, highest = map(np.asarray, extremes.columns)
+    low = np.full((index.cells.n_cells, index.settings.dimensions), np.inf)
+    high = -low
+    low[*places], high[*places] = lowest, highest
+    return low, high
 
 
-def _search_shard(block: pa.Table, shard: pa.Table, k: int, settings: SearchSettings) -> pa.Table:
-    best = _Leaders(*_matrix(block), *_matrix(shard), k)
-    random = np.random.default_rng([settings.seed, shard["shard"][0].as_py()])
-    centres, points = _project(best.queries, best.vectors, settings.dimensions, random)
-    tree = KdTree(points, settings.leaf_size)
-    quantile = chi_square_quantile(settings.confidence, settings.dimensions)
-
-    searching = np.arange(len(centres))
-    reached, radii = np.full(len(centres), -1.0), np.full(len(centres), _FIRST_RADIUS)
-    while len(searching):
-        for asking, rows, distances in tree.leaves_within(centres, radii, searching):
-            in_ring = (distances > reached[asking, None]) & (distances <= radii[asking, None])
-            best.verify(asking, rows, in_ring)
-        best.settle()
-        needed = quantile * best.kth_distances()
-        searching = searching[radii[searching] < needed[searching]]
-        reached, radii = radii, np.minimum(_RADIUS_GROWTH * radii, needed)
-        farthest = np.maximum(centres[searching] - tree.low, tree.high - centres[searching])
-        searching = searching[reached[searching] < (farthest**2).sum(axis=1)]
-    return best.table()
-
-
-def _matrix(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct ids, ascending, and their vectors."""
-    ids, firsts = np.unique(rows["vec_id"].to_numpy(), return_index=True)
-    return ids, list_parts(rows["embedding"])[0].reshape(rows.num_rows, -1)[firsts].astype(float)
-
+def _search(
+    vectors: DataFrame, index: _Index, n_verified: Accumulator[int] | None, queries: DataFrame
+) -> DataFrame:
+    """Each query's best vectors in the shards that it names, of those that reach its ``floor``."""
+    rows = queries.unionByName(vectors, allowMissingColumns=True)
+    dealt = rows.repartition(shuffle_partitions(rows), "shard", "width")
+    in_order = dealt.sortWithinPartitions("shard", "width", F.isnotnull("floor"), "vec_id")
+    task = partial(index.search, n_verified)
+    found = in_order.mapInArrow(task, "query_id long, vec_id long, score double")
+    return stage(_best(found, index.k), "neighbours")
 
-def _project(
-    queries: np.ndarray, vectors: np.ndarray, dimensions: int, random: np.random.Generator
-) -> tuple[np.ndarray, np.ndarray]:
-    """Project from a unit sphere on which the nearest vector has the largest inner product.
 
-    Vectors are scaled by the longest one and lifted onto the sphere along one more axis, on which
-    queries are zero. All short vectors share that axis, so its image is given the mean length and
-    not left to one draw.
-    """
-    projection = random.standard_normal((vectors.shape[1], dimensions))
-    norms = np.linalg.norm(vectors, axis=1, keepdims=True)
-    points = vectors / norms.max() @ projection + np.sqrt(1 - (norms / norms.max()) ** 2)
-    centres = queries / np.linalg.norm(queries, axis=1, keepdims=True) @ projection
-    return np.rint(centres / _GRID) * _GRID, np.rint(points / _GRID) * _GRID
+@dataclass(frozen=True)
+class _Index:
+    """What all tasks agree on: the projection, its cells, and when a search may stop."""
+
+    settings: SearchSettings
+    k: int
+    longest: float
+    quantile: float
+    cells: KdCells
+    shards_per_cell: int
+
+    @classmethod
+    def of(cls, vectors: DataFrame, k: int, settings: SearchSettings) -> _Index:
+        """Measure all vectors, and cut the cells by a seeded sample of them."""
+        n_vectors, longest = vectors.agg(F.count("*"), F.max(vector_norm())).first()
+        n_shards = max(n_vectors / settings.shard_rows, 1)
+        depth = min(math.ceil(math.log2(n_shards)), int(math.log2(settings.max_cells)))
+        quantile = chi_square_quantile(settings.confidence, settings.dimensions)
+        whole = cls(settings, k, longest or 1.0, quantile, KdCells.fit(np.zeros((0, 1)), 0), 1)
+        if n_shards == 1:
+            return whole
+        share = settings.samples_per_cell * 2**depth / n_vectors
+        draw = F.pmod(F.xxhash64(F.lit(settings.seed), "vec_id"), 2**53) / 2**53
+        drawn = vectors.where(draw < share)
+        sample = drawn.mapInArrow(whole.place, _PLACED).select("vec_id", "point").toArrow()
+        points = list_parts(sample["point"])[0].reshape(-1, settings.dimensions)
+        cells = KdCells.fit(_set_apart(points, sample["vec_id"].to_numpy())[0], depth)
+        return cls(settings, k, longest, quantile, cells, math.ceil(n_shards / cells.n_cells))
+
+    def place(
+        self, batches: Iterable[pa.RecordBatch], as_queries: bool = False
+    ) -> Iterator[pa.RecordBatch]:
+        """Add ``point`` and ``shard``, from a unit sphere where nearest means largest product.
+
+        Vectors are scaled by the longest one and lifted onto the sphere along one more axis, on
+        which queries are zero. All short vectors share that axis, so its image is given the mean
+        length and not left to one draw.
+        """
+        for batch in batches:
+            for width in batch["width"].unique().to_pylist():
+                rows = batch.filter(pc.equal(batch["width"], width))
+                vectors, shape = _matrix(rows, "embedding"), (width, self.settings.dimensions)
+                projection = np.random.default_rng(self.settings.seed).standard_normal(shape)
+                norms = np.linalg.norm(vectors, axis=1, keepdims=True)
+                scales = norms if as_queries else np.maximum(norms, self.longest)
+                points = vectors / scales @ projection
+                points = np.rint((points + np.sqrt(1 - (norms / scales) ** 2)) / _GRID) * _GRID
+                apart, hashes = _set_apart(points, rows["vec_id"].to_numpy())
+                part = hashes % self.shards_per_cell
+                shards = self.cells.locate(apart) * self.shards_per_cell + part
+                listed = list_column(points.ravel(), np.arange(len(rows) + 1) * points.shape[1])
+                yield rows.append_column("point", listed).append_column("shard", pa.array(shards))
+
+    def route(
+        self, low: np.ndarray, high: np.ndarray, batches: Iterable[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
+        """Add the other ``shards`` that may hold a vector above a query's ``floor``."""
+        parts = np.arange(self.shards_per_cell)
+        step = max(_PRODUCTS_AT_ONCE // (len(low) * len(parts)), 1)
+        for rows in (own[at : at + step] for own in batches for at in range(0, len(own), step)):
+            values, offsets = list_parts(rows["embedding"])
+            scales = np.sqrt(np.add.reduceat(values**2, offsets[:-1])) * self.longest
+            radii = self._radii(rows["floor"].to_numpy() / scales)
+            asking, cells = cells_within(low, high, _matrix(rows, "point"), radii)
+            shards = (cells[:, None] * len(parts) + parts).ravel()
+            asking = np.repeat(asking, len(parts))
+            is_other = shards != rows["shard"].to_numpy()[asking]
+            offsets = np.searchsorted(asking[is_other], np.arange(len(rows) + 1))
+            yield rows.append_column("shards", list_column(shards[is_other], offsets))
+
+    def search(
+        self, n_verified: Accumulator[int] | None, batches: Iterable[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
+        """Index each shard's vectors, and answer the queries that follow them."""
+        indexed = None
+        for (*shard, is_query), pieces in groupby(_runs(batches), lambda piece: piece[0]):
+            if not is_query:
+                rows = pa.Table.from_batches(piece for _, piece in pieces)
+                rows = rows.take(_first_copies(_matrix(rows, "embedding"), self.k + 1))
+                indexed, ids, vectors = shard, rows["vec_id"].to_numpy(), _matrix(rows, "embedding")
+                tree = KdTree(_matrix(rows, "point"), self.settings.leaf_size)
+            for _, queries in pieces if is_query and shard == indexed else ():
+                best = _Leaders(queries, ids, vectors, self.k, self.longest)
+                self._search_rings(tree, _matrix(queries, "point"), best)
+                if n_verified is not None:
+                    n_verified.add(best.n_verified)
+                yield from best.table().to_batches()
+
+    def _search_rings(self, tree: KdTree, centres: np.ndarray, best: _Leaders) -> None:
+        """A leaf is verified as a whole, in the ring that holds its nearest point."""
+        searching = np.arange(len(centres))
+        reached, radii = np.full(len(centres), -1.0), np.full(len(centres), _FIRST_RADIUS)
+        farthest = (np.maximum(centres - tree.low, tree.high - centres) ** 2).sum(axis=1)
+        while len(searching):
+            for asking, rows, distances in tree.leaves_within(centres, radii, searching):
+                nearest = distances.min(axis=1)
+                best.verify(asking[(nearest > reached[asking]) & (nearest <= radii[asking])], rows)
+            best.settle()
+            needed = np.minimum(self._radii(best.bars() / best.scale), farthest)
+            searching = searching[radii[searching] < needed[searching]]
+            reached, radii = radii, np.minimum(_RADIUS_GROWTH * radii, needed)
+
+    def _radii(self, cosines: np.ndarray) -> np.ndarray:
+        """The squared radii at which the chi-square test holds, with room for the grid."""
+        distances = np.sqrt(self.quantile * np.maximum(2 - 2 * cosines, 0))
+        return (distances + _GRID * math.sqrt(self.settings.dimensions)) ** 2
+
+
+def _matrix(rows: pa.Table | pa.RecordBatch, column: str) -> np.ndarray:
+    return list_parts(rows[column])[0].reshape(rows.num_rows, -1)
+
+
+def _set_apart(points: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Points moved within the grid by a hash of their ids, so that a cut can divide even copies."""
+    hashes = (scramble(ids.view(np.uint64)) >> 1).view(np.int64)
+    return points + hashes[:, None] / 2**63 * _GRID, hashes
+
+
+def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[tuple, pa.RecordBatch]]:
+    """Bounded pieces that are all of one shard and width, and all vectors or all queries."""
+    for batch in batches:
+        keys = list(map(np.asarray, [batch["shard"], batch["width"], batch["floor"].is_valid()]))
+        for start, end in pairwise(run_offsets(*keys, np.arange(len(batch)) // _QUERIES_AT_ONCE)):
+            yield tuple(key[start] for key in keys), batch[start:end]
+
+
+def _first_copies(vectors: np.ndarray, count: int) -> np.ndarray:
+    """The first rows of each distinct vector. Ties go to these, so no query could find the rest."""
+    whole_rows = np.ascontiguousarray(vectors).view(f"V{vectors[0].nbytes}").ravel()
+    _, kinds, sizes = np.unique(whole_rows, return_inverse=True, return_counts=True)
+    return np.sort(np.argsort(kinds, kind="stable")[ranges(0, sizes) < count])
 
 
 class _Leaders:
-    """The best ``k`` verified vectors of each query."""
+    """The best ``k`` verified vectors of each query, of those that reach its floor."""
 
     def __init__(
-        self,
-        query_ids: np.ndarray,
-        queries: np.ndarray,
-        ids: np.ndarray,
-        vectors: np.ndarray,
-        k: int,
+        self, queries: pa.RecordBatch, ids: np.ndarray, vectors: np.ndarray, k: int, longest: float
     ) -> None:
-        self.query_ids, self.queries, self.ids, self.vectors = query_ids, queries, ids, vectors
-        self.scale = np.linalg.norm(queries, axis=1) * np.linalg.norm(vectors, axis=1).max()
+        self.query_ids, self.floors = queries["vec_id"].to_numpy(), queries["floor"].to_numpy()
+        self.queries, self.ids, self.vectors = _matrix(queries, "embedding"), ids, vectors
+        self.scale = np.linalg.norm(self.queries, axis=1) * longest
         self.scores = np.full((len(queries), k), -np.inf)
         self.rows = np.zeros((len(queries), k), np.int64)
         self.pending: list[np.ndarray] = []
-        self.n_pending = 0
-
-    def verify(self, asking: np.ndarray, rows: np.ndarray, wanted: np.ndarray) -> None:
-        """Score the wanted pairs of queries and rows, and note those that may join the leaders."""
-        has_any = wanted.any(axis=1)
-        asking, wanted = asking[has_any], wanted[has_any]
-        floors = self.scores[asking, -1] - 1e-12 * self.scale[asking]
-        scores = self.queries[asking] @ self.vectors[rows].T
-        query, row = np.nonzero(wanted & (scores >= floors[:, None]))
+        self.n_pending = self.n_verified = 0
+
+    def bars(self) -> np.ndarray:
+        """The score that a vector needs to be among each query's best."""
+        return np.maximum(self.scores[:, -1], self.floors)
+
+    def verify(self, asking: np.ndarray, rows: np.ndarray) -> None:
+        """Score some rows for some queries, and note the pairs that may join the leaders."""
+        bars = self.bars()[asking] - 1e-12 * self.scale[asking]
+        query, row = np.nonzero(self.queries[asking] @ self.vectors[rows].T >= bars[:, None])
         self.pending.append(np.stack([asking[query], rows[row]]))
         self.n_pending += len(query)
+        self.n_verified += len(asking) * len(rows)
         if self.n_pending > _PENDING_PAIRS:
             self.settle()
 
@@ -212,10 +333,6 @@ class _Leaders:
             for query, row in np.array_split(pairs, n_parts, axis=1)
         ]
 
-    def kth_distances(self) -> np.ndarray:
-        """The squared distance of each k-th leader on the unit sphere; infinite without one."""
-        return 2 - 2 * self.scores[:, -1] / self.scale
-
     def table(self) -> pa.Table:
         """One row per leader."""
         query, place = np.nonzero(self.scores > -np.inf)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 
 import numpy as np
 import pytest
@@ -12,7 +13,7 @@ from quotelens.llm.kd_tree import KdTree
 from quotelens.llm.neighbours import SearchSettings, chi_square_quantile, nearest_neighbours
 from tests.llm.corpora import stored, vectors, with_clashes
 
-SMALL_TASKS = SearchSettings(shard_rows=700, block_rows=40, leaf_size=16)
+SMALL_TASKS = SearchSettings(shard_rows=300, max_cells=4, leaf_size=16)
 
 
 def recall(found, table: dict[int, list[float]], k: int) -> float:
@@ -37,7 +38,7 @@ def test_recall_on_the_embeddings(session, medium_data):
     assert recall(found, stored(medium_data, "embeddings", "vec_id", "embedding"), 20) >= 0.9
 
 
-def test_recall_with_unequal_lengths_over_several_shards_and_blocks(session):
+def test_recall_with_unequal_lengths_over_several_cells_and_shards(session):
     random = np.random.default_rng(5)
     matrix = random.normal(size=(2000, 24)) * random.lognormal(0, 1, (2000, 1))
     table = dict(enumerate(matrix.tolist()))
@@ -46,10 +47,24 @@ def test_recall_with_unequal_lengths_over_several_shards_and_blocks(session):
     assert recall(found, table, 10) >= 0.9
 
 
+def test_clustered_vectors_are_found_with_few_inner_products(session, plans):
+    random = np.random.default_rng(6)
+    matrix = random.normal(size=(60, 32))[random.integers(60, size=6000)]
+    matrix += 0.1 * random.normal(size=matrix.shape)
+    table = dict(enumerate((matrix / np.linalg.norm(matrix, axis=1, keepdims=True)).tolist()))
+    frame = vectors(session, [(number, vector, 0) for number, vector in table.items()])
+    sixteen_cells = SearchSettings(shard_rows=400, leaf_size=32)
+    n_verified = session.sparkContext.accumulator(0)
+    found = nearest_neighbours(frame.where("vec_id % 20 = 0"), frame, 20, sixteen_cells, n_verified)
+    assert recall(found, table, 20) >= 0.9
+    assert n_verified.value < 0.1 * 300 * 6000
+    assert re.findall(r"Arguments: explode\((\w+)", "".join(plans)) == ["shards"]
+
+
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(session):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0]]
     rows = [(0, [1.0, 0.0]), (9, [2.0, 5.0]), (4, [2.0, -1.0]), (4, [2.0, -1.0]), (7, [-3.0, 0.0])]
-    rows += [(None, [9.0, 9.0]), (8, [1.0, 1.0, 1.0]), *enumerate(unusable, 20)]
+    rows += [(None, [9.0, 9.0]), (9, [3.0, 0.0]), (8, [1.0, 1.0, 1.0]), *enumerate(unusable, 20)]
     frame = with_clashes(vectors(session, [(*row, None) for row in rows]))
     found = nearest_neighbours(frame.where("vec_id IN (0, 8) OR vec_id >= 20"), frame, 20)
     assert sorted(map(tuple, found.collect())) == [(0, 1, 4, 2.0), (0, 2, 9, 2.0), (0, 3, 7, -3.0)]
