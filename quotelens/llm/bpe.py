@@ -51,6 +51,8 @@ def encode(
     A null or empty text has no ids. A special token that is spelled out in a text gets its id.
     Every input row gives one output row, also if its id is null or repeated. ``frequent_words``
     bounds the broadcast and has no effect on the result.
+
+    A text of any length is encoded whole; its task holds its words, at about four times its size.
     """
     filled, assemble = _join_words(docs, vocabulary, frequent_words)
     return filled.mapInArrow(releasing_memory(assemble), _ENCODED)

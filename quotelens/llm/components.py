@@ -2,27 +2,48 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotelens.llm.tables import stage, with_group_totals
 
+_LINKS_AT_ONCE = 1 << 20
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """``(id, root)`` for each linked id but the smallest of its component, which is the root.
 
     ``links`` has two columns of ids. Large-star and small-star steps (Kiveris et al., 2014)
     alternate until the links form stars. That takes a polylogarithmic number of steps, none of
-    which adds to the number of links or gathers the neighbours of an id in one task.
+    which adds to the number of links or gathers the neighbours of an id in one task. Before
+    each of them, every task turns the links that it holds into stars, which saves most steps.
     """
     ordered = links.toDF("a", "b").selectExpr("greatest(a, b) AS id", "least(a, b) AS root")
     links = stage(ordered.where("id != root").distinct(), "links")
-    while not _is_star_forest(links):
+    while not _is_star_forest(links := stage(links.mapInArrow(_contract, links.schema), "stars")):
         links = stage(_small_star(_large_star(links)).distinct(), "links")
     return links
 
 
+def _contract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def stars(held: list[pa.RecordBatch]) -> pa.RecordBatch:
+        ids, roots = spanning_links(*map(np.asarray, pa.concat_batches(held).columns))
+        return pa.record_batch({"id": ids, "root": roots}).filter(ids != roots)
+
+    held = []
+    for batch in batches:
+        if sum(map(len, held)) >= _LINKS_AT_ONCE:
+            yield stars(held)
+            held = []
+        held.append(batch)
+    if held:
+        yield stars(held)
+
+
 def _large_star(links: DataFrame) -> DataFrame:
     """Link the larger neighbours of each id to the smallest id in its neighbourhood."""
     both_ways = links.selectExpr("stack(2, id, root, root, id) AS (centre, other)")

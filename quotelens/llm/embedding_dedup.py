@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from quotelens.llm.arrays import list_column, list_parts, ranges
 from quotelens.llm.components import connected_components, spanning_links
 from quotelens.llm.lattice import LatticeHash
-from quotelens.llm.tables import join_spread, stage, vector_norm, with_group_totals
+from quotelens.llm.tables import freeing_scratch, join_spread, stage, vector_norm, with_group_totals
 from quotelens.llm.tiles import Meeting, hold_meetings, seat_members
 
 _PAIRS_AT_ONCE = 1 << 18
@@ -39,6 +39,7 @@ class CosineSettings:
             raise ValueError("threshold must lie strictly between 0 and 1")
 
 
+@freeing_scratch
 def duplicate_vectors(
     vectors: DataFrame, settings: CosineSettings = CosineSettings(), within: str | None = "label"
 ) -> DataFrame:

@@ -52,7 +52,8 @@ def allot(docs: DataFrame, settings: MixSettings = MixSettings()) -> DataFrame:
     Sizes are words. The words taken of a source miss its target by at most half a document. If the
     caps leave less than the mix should hold, every weighted source is taken up to its cap. Null is
     a source like any other, and a source without words is not taken. A repeated row counts each
-    time, and its copies are taken equally often. Nothing depends on order or partitioning.
+    time, and its copies are taken equally often. Nothing depends on order or partitioning. A text
+    of any length is counted whole, and is never shuffled.
     """
     sized = stage(_sized(docs, settings.seed, doc_id(), "source"), "sizes")
     planned = _with_repeats(sized, _plan(sized, settings), sized)

@@ -8,35 +8,39 @@ Everything is built-in SQL functions, the trees included.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotelens.llm.pii_candidates import KINDS, propose
 from quotelens.llm.pii_examples import annotated_sentences
 from quotelens.llm.pii_model import SpanModel, SpanModelSettings, fit_span_model
 from quotelens.llm.spans import apply_cuts, merge_spans
-from quotelens.llm.tables import packed_row, row_key, stage, text, unpack_row
+from quotelens.llm.tables import freeing_scratch, packed_row, row_key, stage, text, unpack_row
 from quotelens.operators.joins import lookup
 
 _KEY = ["key_id", "key_hash"]
 
 
 def fit_default_model(
-    spark: SparkSession,
-    n_sentences: int = 12_000,
-    settings: SpanModelSettings = SpanModelSettings(),
+    docs: DataFrame, n_sentences: int = 12_000, settings: SpanModelSettings = SpanModelSettings()
 ) -> SpanModel:
-    """Train on generated sentences. With annotated documents, use ``fit_span_model`` instead."""
-    return fit_span_model(annotated_sentences(spark, n_sentences, settings.seed), settings)
+    """Train on values planted in passages of ``docs``, and calibrate on formats not trained on.
+
+    With annotated documents, use ``fit_span_model`` instead.
+    """
+    sentences = annotated_sentences(docs, n_sentences, settings.seed)
+    return fit_span_model(sentences, settings, hold_out_by="format")
 
 
+@freeing_scratch
 def find_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
     """Add ``spans``: the ``kind``, ``start``, ``end`` and ``certain`` of each finding.
 
     Positions are code points, the end exclusive. Spans are ordered by start, then by kind as in
     ``KINDS``. Every certain span is listed; one that the model accepts is left out if it lies
     within another finding. A null or empty text has no spans. Every input row gives one output
-    row, also if its id is null or repeated.
+    row, also if its id is null or repeated. A text of any length is searched whole, and its task
+    holds one copy of it per generator that finds something.
     """
     place = F.array_position(F.lit(list(KINDS)), F.col("kind")).alias("place")
     found = F.sort_array(F.collect_list(F.struct("start", place, "end", "kind", "certain")))
@@ -46,6 +50,7 @@ def find_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
     return unpack_row(_attach(docs, listed), spans=F.expr(spans))
 
 
+@freeing_scratch
 def redact(docs: DataFrame, model: SpanModel, length_column: str | None = None) -> DataFrame:
     """``docs`` with each finding replaced by its kind, such as ``[EMAIL]``.
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -35,6 +35,7 @@ _HOST = r"[A-Za-z0-9-]++"
 _SPELLED_AT = r"(?: ?[\[({<](?i:at)[\])}>] ?| (?i:at) | @ )"
 _SPELLED_DOT = r"(?:\.| ?[\[({<](?i:dot)[\])}>] ?| (?i:dot) )"
 _OCTET = r"[0-9]{1,3}"
+_HEXTET = r"[0-9A-Fa-f]{1,4}+"
 
 # Repeats are possessive, and a match starts only where a run of its first characters does. That
 # changes no match, but keeps the search linear and off the stack on very long runs.
@@ -53,7 +54,7 @@ GENERATORS = (
         r"[@\])}>]| dot | DOT ",
         rf"(?<!{_LOCAL}){_LOCAL}++{_SPELLED_AT}{_HOST}(?:{_SPELLED_DOT}{_HOST})++(?!@)",
     ),
-    Generator("ip", ":", r"(?<![0-9A-Za-z:])[0-9A-Fa-f]{1,4}+(?:::?[0-9A-Fa-f]{1,4}+){2,7}+"),
+    Generator("ip", ":", rf"(?<![0-9A-Za-z:]){_HEXTET}(?=:[0-9A-Fa-f]*+:)(?:::?{_HEXTET}){{1,7}}+"),
     Generator(
         "ip", "[0-9]", rf"(?<![0-9]){_OCTET}(?:(?:\[\.\]|{_SPELLED_DOT}){_OCTET}){{3}}(?![0-9])"
     ),
@@ -70,16 +71,41 @@ GENERATORS = (
         r"[0-9]{3,4}[ .-]?[0-9]{3,4}(?![0-9])",
     ),
     Generator("phone", "[0-9]", r"(?<![0-9])(?:[0-9]{7,13}|[0-9]{2}(?:[ .][0-9]{2}){4})(?![0-9])"),
+    Generator(
+        "phone",
+        "[0-9]",
+        r"(?<![0-9])(?=[(+0-9])(?=(?:[ ()+./-]{0,3}+[0-9]){7})\+?(?:[0-9]{1,4}+ ?(?=\())?"
+        r"(?:\(\+?[0-9]{1,5}+\)[ .-]?)?"
+        r"[0-9]{1,11}+(?:(?:[ ./-]| [/-] )[0-9]{1,11}+){0,5}+(?![0-9])",
+    ),
+)
+
+# How a number starts that is written for dialling: with a country code, a trunk prefix, an area
+# code in brackets, or as in the North American plan. And the usual ways to write a date.
+_DIALLED = (
+    r"^(?:\(|\+|00[1-9][0-9]{0,2}[ .-]|0[1-9][0-9]{0,3}[ ./-]"
+    r"|(?:1[ .-])?[2-9][0-9]{2}([ .-])[2-9][0-9]{2}\1[0-9]{4}\z)"
 )
+_DATE = r"^(?:[12]\d{3}([./-])\d{1,2}\1\d{1,2}|\d{1,2}([./-])\d{1,2}\2[12]\d{3})\b"
+
+# The digits of a card of one of the large issuers: how they start, and how many there are.
+_ISSUED_CARD = r"^(?:3\d{13,15}|[456]\d{15}|2[2-7]\d{14})\z"
+
+# The first group of a global, a unique local or a link-local IPv6 address.
+_IPV6_START = r"(?i)^(?:[23][0-9a-f]{3}|f[cd][0-9a-f]{2}|fe80):"
 
 # Words that, shortly before a span, speak for or against its being personal data.
 PERSONAL_CUES = {
-    "email": ("mail", "email", "contact", "write", "courriel", "correo", "kontakt"),
-    "ip": ("ip", "host", "client", "server", "address", "login"),
-    "card": ("card", "visa", "mastercard", "amex", "karte", "carte", "tarjeta"),
-    "phone": ("call", "phone", "tel", "mobile", "fax", "telefon", "téléphone", "teléfono"),
+    "email": "mail email contact write send reach courriel correo kontakt".split(),
+    "ip": "ip ipv4 ipv6 host client server address login gateway router ping".split(),
+    "card": "card visa mastercard amex credit debit karte kreditkarte carte tarjeta".split(),
+    "phone": """call calls called phone telephone tel ph mobile mob cell cellphone landline fax text
+        sms whatsapp ring dial reach contact hotline voicemail telefon handy rufnummer téléphone
+        tél portable appelez teléfono móvil celular llame""".split(),
 }
-IMPERSONAL_CUES = ("order", "invoice", "isbn", "version", "build", "serial", "part", "total", "ref")
+IMPERSONAL_CUES = """order invoice receipt ticket tracking isbn version build serial part model item
+    sku lot batch code id ref reference total price cost size sizes score scores pages timestamp
+    bestellung rechnung artikel commande facture pedido factura""".split()
 
 
 def luhn_sum(digits: Column) -> Column:
@@ -149,33 +175,50 @@ def _matches(texts: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def _shapes() -> dict[str, tuple[Column, Column]]:
+    """Per kind: whether a value could be one at all, and whether it is written like one."""
+    value, n_digits = F.col("value"), F.length("digits")
+    is_ipv6 = value.contains("::") | (F.regexp_count(value, F.lit(":")) == 7)
+    is_disguised = value.rlike(r"(?i)[\[({<@]|\bdot\b")
+    is_issued = F.col("passes_luhn") & F.col("digits").rlike(_ISSUED_CARD)
+    is_dialled = value.rlike(_DIALLED) & (n_digits > 8)
+    return {
+        "email": (value.rlike(r"[^A-Za-z0-9][A-Za-z]{2,6}\z"), is_disguised),
+        "ip": (is_ipv6 | is_disguised, value.rlike(_IPV6_START) | is_disguised),
+        "card": (n_digits.between(12, 19), is_issued),
+        "phone": (n_digits.between(7, 15) & ~value.rlike(_DATE), is_dialled),
+    }
+
+
 def _features() -> list[Column]:
+    """Those that mean the same for all kinds let the trees carry over to formats not trained on."""
     value, before, after = F.col("value"), F.col("before"), F.col("after")
 
     def count(pattern: str) -> Column:
         return F.regexp_count(value, F.lit(pattern))
 
     def follows(cues: Sequence[str]) -> Column:
-        return before.rlike(rf"(?U)\b(?:{'|'.join(cues)})\b.{{0,16}}\z")
+        """How many characters back the nearest cue starts; beyond the context if there is none."""
+        since = F.length(F.regexp_extract(before, rf"(?Us)^.*\b((?:{'|'.join(cues)})\b.*)", 1))
+        return F.when(since > 0, since).otherwise(_CONTEXT_CHARS + 1)
+
+    def by_kind(choices: Mapping[str, Column]) -> Column:
+        return F.coalesce(*(F.when(F.col("kind") == kind, own) for kind, own in choices.items()))
 
-    own_cue = (F.when(F.col("kind") == kind, follows(PERSONAL_CUES[kind])) for kind in KINDS)
+    likeness = {
+        kind: is_possible.cast("int") + (is_possible & is_usual).cast("int")
+        for kind, (is_possible, is_usual) in _shapes().items()
+    }
     formats = [
+        by_kind(likeness),
         *(F.col("kind") == kind for kind in KINDS),
-        F.length("value"),
         F.length("digits"),
-        F.ascii("digits"),
-        F.col("passes_luhn"),
-        *map(count, ("[0-9]+", "[A-Za-z]", " ", r"\.", "-", ":", "/", r"[\[({<]", "::")),
-        F.length(F.regexp_extract(value, "^[^0-9]*+([0-9]*)", 1)),
-        value.rlike(r"^(?:\+|00)"),
-        value.rlike(r"(?i)\bdot\b"),
-        value.rlike(r"(?i) at "),
-        value.rlike(r"[^A-Za-z0-9][A-Za-z]{2,6}\z"),
-        value.rlike(r"(?<![0-9])(?:25[6-9]|2[6-9][0-9]|[3-9][0-9]{2})"),
+        *map(count, ("[0-9]+", r"[05]0(?![0-9])", r"(?<![0-9])(?:19|20)[0-9]{2}(?![0-9])")),
+        F.length(F.regexp_extract(F.reverse(value), "^[0-9]*", 0)),
     ]
+    own_cue = by_kind({kind: follows(cues) for kind, cues in PERSONAL_CUES.items()})
     contexts = [
-        F.coalesce(*own_cue),
-        follows(IMPERSONAL_CUES),
+        F.signum(follows(IMPERSONAL_CUES) - own_cue),
         before.rlike(r"(?:[\p{L}0-9_]|[0-9][./-])\z"),
         after.rlike(r"^(?:[\p{L}0-9_]|[./-][0-9])"),
         before.rlike(r"[$€£#=] ?\z"),

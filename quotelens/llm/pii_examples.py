@@ -1,17 +1,23 @@
 """Annotated sentences for training the span model where nobody has annotated a corpus.
 
-Each sentence holds one value that is drawn at random in a known format, so its label and place are
-known. All values are made up.
+Each sentence is a real passage into which one value is planted. The value is drawn at random in a
+known format, so its label and place are known. Formats are put together from their parts, so that
+there are enough to hold whole ones out of a fit. All values are made up.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from itertools import product
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quotelens.functions.frames import literal_table
 from quotelens.llm.pii_candidates import IMPERSONAL_CUES, KINDS, PERSONAL_CUES, luhn_sum
+from quotelens.llm.tables import text
 
-# What the placeholders in a format stand for. A final "L" is the Luhn check digit.
+# What the placeholders in a format stand for. A final "L" is the Luhn check digit, and a final "W"
+# a wrong one, so that a number that is meant to be no card does not become one by chance.
 _ALPHABETS = {
     "#": "0123456789",
     "N": "23456789",
@@ -19,92 +25,114 @@ _ALPHABETS = {
     "H": "0123456789abcdef",
 }
 
-# Formats that are personal data in any sentence.
+
+def _combined(*choices: tuple[str, ...]) -> list[str]:
+    return ["".join(parts) for parts in product(*choices)]
+
+
+def _separated(separators: str | tuple[str, ...], *groupings: str) -> list[str]:
+    return [grouping.replace("|", separator) for grouping in groupings for separator in separators]
+
+
+# A date stays one after "call", and a number without any prefix is no phone number after "part".
+_DATES = _separated("-./", "20##|0N|1#", "19##|1#|2#", "1#|0N|20##", "0N|2#|19##", "0N|0N|20##")
+_BARE_PHONES = _separated(" -.", "N##|N##|####")
+
+# Formats that are personal data without any word to say so.
 _PERSONAL = {
-    "email": (
-        "~~~~.~~~~~ [at] ~~~~~~ [dot] com",
-        "~~~~~~## (at) ~~~~~.org",
-        "~.~~~~~[at]~~~~~~~.de",
-        "~~~~~ at ~~~~~~~ dot net",
-        "~~~_~~~~ AT ~~~~ DOT co DOT uk",
-        "~~~~~~~ @ ~~~~~#.~~~~~~.com",
-    ),
-    "ip": (
-        "2HHH:HHH:HHHH:HHHH:HHHH:HHH:HHHH:HHHH",
-        "2HHH:HHHH::HHH:HHHH",
-        "fe80::HHHH:HHHH:HHHH:HHHH",
-        "1##[.]N#[.]#[.]1##",
+    "email": [
+        *_combined(
+            ("~~~~.~~~~~", "~~~~~~##", "~~~"),
+            (" [at] ", " (at) ", "[at]", "{AT}", " @ "),
+            ("~~~~~~ [dot] com", "~~~~~.org", "~~~~(dot)de", "~~~#.~~~~~~.co.uk"),
+        ),
+        *_combined(
+            ("~~~~~", "~~~_~~~~", "~.~~~~~#"),
+            (" at ~~~~~~~ dot net", " AT ~~~~ DOT co DOT uk", " at ~~~ [dot] io"),
+        ),
+    ],
+    "ip": [
+        *_combined(
+            ("2HHH:HHH", "2HHH:HHHH:HH", "fe80", "fdHH:HHHH"),
+            ("::N", "::HH", "::HHH:HHHH", "::HHHH:HHHH:HHHH:HHHH"),
+        ),
+        *_combined(("2HHH:HHH:", "2HHH:HHHH:"), ("HHHH:HHHH:HHHH:HHH:HHHH:HHHH", "0:0:H:HH:0:N")),
+        *_separated(
+            ("[.]", " dot ", " [dot] ", "(dot)"), "1##|N#|#|1##", "N#|1##|N|N#", "1#|#|#|N"
+        ),
         "N#.1##.N#[.]N",
-        "N# dot 1## dot N dot N#",
-    ),
-    "card": (
-        "4###.####.####.###L",
-        "5###/####/####/###L",
-        "5### #### #### ###L",
-        "6###-####-####-###L",
-        "4##############L",
-        "5##############L",
-        "3###.######.####L",
+    ],
+    "card": _separated(
+        (".", "/", " ", "-", ""),
+        "4###|####|####|###L",
+        "5###|####|####|###L",
+        "6###|####|####|###L",
+        "3###|######|####L",
     ),
-    "phone": (
-        "(N##) N##-####",
-        "N##-N##-####",
-        "N##.N##.####",
+    "phone": [
+        *_BARE_PHONES,
+        *_separated(" -.", "1|N##|N##|####", "(N##) N##|####", "(N##)N##|####"),
+        *_separated(" -", "0N#|####|####", "0N###|######", "01##|###|####", "0N##|###|###"),
+        *_separated(" -", "(0N#) ####|####", "(0N) ####|####", "0N#|###|##|##", "(N#) 9####|####"),
+        *_separated((" ", "/", "-", " / "), "0N#|#######", "0N##|######", "01##|########"),
+        *_separated(" .-", "0N|##|##|##|##"),
+        *_combined(
+            ("+N# ", "00N# ", "(+N#) "),
+            ("N## ### ####", "N# #######", "N## ## ## ##", "N#########"),
+        ),
         "+1 (N##) N##-####",
-        "+N# N## ### ####",
-        "00N# N# #######",
-        "0N#/#######",
-        "0N# #### ####",
-        "0N ## ## ## ##",
-    ),
+    ],
 }
 
 # Formats that are personal data only after a word that says so.
 _AMBIGUOUS = {
-    "email": ("~~~~.~~~~~~ at ~~~~~~.com (~~~~)",),
-    "card": ("#### #### #### ####", "####-####-####-####", "################"),
-    "phone": ("N#########", "0N#########", "N## ### ###", "N## ### ####"),
+    "email": _combined(("~~~~.~~~~~~", "~~~~~#"), (" at ~~~~~~.com (~~~~)", " at ~~~~.org [~~]")),
+    "card": _separated((" ", "-", ""), "####|####|####|###W", "####|######|####W"),
+    "phone": [
+        *_separated(" -", "N##|###|###", "N##|####", "N###|####", "N####|#####", "N##|##|##|##"),
+        *("N#########", "0N#########", "N########", "1N#########", "01#########"),
+    ],
 }
 
 # Formats that resemble a kind of personal data and are none: places, amounts, times, hardware
-# addresses, versions, hashes, dates and book numbers.
+# addresses, versions, hashes, dates, ranges, lists, postal codes, overlong and book numbers.
 _HARMLESS = {
-    "email": ("~~~~ at N.## (~~~)", "~~~~~ @ N#.##", "~~~~~ at ~~~~~~.## (~~~~)", "~~~ @ v#.#.#"),
-    "ip": ("1#:3#:4#", "N:#:#", "HH:HH:HH:HH:HH:HH", "N.#.9##.N##", "7##.###.###.###"),
-    "card": (
-        "1############",
-        "20##1#2#1#3#4#",
-        "###############",
-        "##################",
-        "################ ################",
-        "###-#### ################",
-        "~H~#############~H",
-        "20##/20##/20##/20##",
-        "9###-####-####-##",
-    ),
-    "phone": (
-        "20##0N1#",
-        "1#########",
-        "~H~########~HH",
-        "HH~##########",
-        "#########~H~H",
-        "N## ### ### EUR",
-        "$N#######",
-        "N#.###.###",
-        "N#.######",
-        "978-##########",
-        "20##-######",
-        "N# ## ## ## ##",
+    "email": _combined(
+        ("~~~~", "~~~~~~~#"), (" at N.## (~~~)", " @ N#.##", " at ~~~~~~.## (~~~~)", " @ v#.#.#")
     ),
+    "ip": [
+        *("1#:3#:4#", "N:#:#", "0#:1#:2#:3#", "1:N:1#", "N#:N#:N#", "N:1#:5#", "dad::add", "a::b"),
+        *("HH:HH:HH:HH:HH:HH", "00:1H:HH:HH:HH:HH", "HH:HH:HH:HH", "face::feed", "ab::cafe::be"),
+        *("N.#.9##.N##", "7##.###.###.###", "1#.#.#.4##", "N.3##.###.###"),
+    ],
+    "card": [
+        *("1############", "20##1#2#1#3#4#", "##############W", "#################W"),
+        *("1############### 8###############", "###-#### 9###############", "~H~#############~H"),
+        *_separated("/ -", "20##|20##|20##|20##", "N#00|N#00|N000|N#00", "9###|####|####|##"),
+    ],
+    "phone": [
+        *_DATES,
+        *_separated(" .", "N#|###|###", "N|###|###|###", "N##|###|### EUR", "N##|000|000"),
+        *_separated(" -/", "N#0|N00|1#00", "N00|N50|N000", "1#|N#|N#|N#|N#", "N|1#|N#|1##|N##"),
+        *_separated(("-", " - ", " ", "/"), "19##|20##", "N#00|N#00", "20##|20##|20##"),
+        *("20##0N1#", "1#########", "~H~########~HH", "HH~##########", "#########~H~H"),
+        *("$N#######", "N#.######", "0.########", "N####.##", "20##-######", "N####-####"),
+        *_combined(("+N ", "+N# ", "+1-"), ("7###############", "############ 1#############")),
+        *("978-##########", "978-#-##-######-#", "0-N##-#####-#", "1#.#.#####.###"),
+    ],
 }
 
-_OPENINGS = ("", "~~~~~ ~~~ ", "~~~~~~~. ", "~~~~, ", "~~~~~\n", '~~~ "')
-_JOINTS = (" ", ": ", " no. ", " ~~ ")
-_CLOSINGS = ("", " ~~~~~ ~~", ". ~~~~", ", ~~~", "\n~~~~~~", '" ~~~')
+_JOINTS = (" ", ": ", " no. ", " ~~ ", " ~~~ ~~ ", " ~~~~~~ ~~ ", ". ")
+_CLOSINGS = (" ", ". ", ", ", "\n", '" ', ") ", "; ")
+_PASSAGE_CHARS = 40
 
 
-def annotated_sentences(spark: SparkSession, n_sentences: int, seed: int) -> DataFrame:
-    """``(doc_id, text, spans)``, with at most one span of ``kind``, ``start`` and ``end``."""
+def annotated_sentences(docs: DataFrame, n_sentences: int, seed: int) -> DataFrame:
+    """``(doc_id, text, spans, format)``, with at most one span of ``kind``, ``start`` and ``end``.
+
+    The passages come from a seeded sample of at most ``n_sentences`` of the documents. Without any
+    document, a sentence is just its value and the words that introduce it.
+    """
 
     def pick(options: Column, *purpose: Column) -> Column:
         draw = F.xxhash64(F.lit(seed), "id", *purpose)
@@ -113,7 +141,7 @@ def annotated_sentences(spark: SparkSession, n_sentences: int, seed: int) -> Dat
     def fill(form: Column, purpose: str) -> Column:
         def draw(char: Column, place: Column) -> Column:
             drawn = (
-                F.when(char == sign, pick(F.lit(list(alphabet)), F.lit(purpose), place))
+                F.when(char == sign, pick(F.split(F.lit(alphabet), ""), F.lit(purpose), place))
                 for sign, alphabet in _ALPHABETS.items()
             )
             return F.coalesce(*drawn, char)
@@ -123,38 +151,61 @@ def annotated_sentences(spark: SparkSession, n_sentences: int, seed: int) -> Dat
     def any_of(options: tuple[str, ...], purpose: str) -> Column:
         return pick(F.lit(list(options)), F.lit(purpose))
 
-    kinds, forms, cues, labels = (F.lit(list(column)) for column in zip(*_cases(), strict=True))
-    case = F.pmod("id", F.size(kinds)).cast("int")
-    cue = F.nullif(pick(F.split(F.get(cues, case), " "), F.lit("cue")), F.lit(""))
-    lead = F.concat_ws("", any_of(_OPENINGS, "opening"), F.concat(cue, any_of(_JOINTS, "joint")))
-    parts = spark.range(n_sentences).select(
-        F.col("id").alias("doc_id"),
-        F.get(kinds, case).alias("kind"),
-        F.get(labels, case).alias("is_personal"),
-        fill(lead, "lead").alias("lead"),
-        fill(F.get(forms, case), "value").alias("value"),
-        fill(any_of(_CLOSINGS, "closing"), "tail").alias("tail"),
+    spark, cases = docs.sparkSession, [(n, *case) for n, case in enumerate(_cases())]
+    schema = "case_no long, kind string, format string, cues array<string>, is_personal boolean"
+    sentences = spark.range(n_sentences).withColumn("case_no", F.pmod("id", len(cases)))
+    sentences = sentences.join(F.broadcast(literal_table(spark, cases, schema)), "case_no")
+    cue = F.concat(pick(F.col("cues"), F.lit("cue")), fill(any_of(_JOINTS, "joint"), "lead"))
+    passages = F.broadcast(_passages(docs, n_sentences, seed))
+    parts = sentences.join(passages, "id", "left").withColumns(
+        {
+            "lead": F.concat_ws("", "opening", cue),
+            "value": fill(F.col("format"), "value"),
+            "tail": F.concat_ws("", any_of(_CLOSINGS, "closing"), "ending"),
+        }
     )
     unchecked = F.concat(F.regexp_replace("value", "[^0-9]", ""), F.lit("0"))
-    check_digit = F.pmod(-luhn_sum(unchecked), 10).cast("string")
-    return parts.withColumn("value", F.replace("value", F.lit("L"), check_digit)).selectExpr(
-        "doc_id",
+    last_digit = F.pmod(F.col("value").endswith("W").cast("int") - luhn_sum(unchecked), 10)
+    checked = F.regexp_replace("value", F.lit("[LW]$"), last_digit.cast("string"))
+    return parts.withColumn("value", checked).selectExpr(
+        "id AS doc_id",
         "concat(lead, value, tail) AS text",
         """filter(
             array(struct(kind, length(lead) AS start, length(lead) + length(value) AS end)),
             span -> is_personal) AS spans""",
+        "format",
+    )
+
+
+def _passages(docs: DataFrame, n_sentences: int, seed: int) -> DataFrame:
+    """An ``opening`` and an ``ending`` for each sentence ``id``, from a random place in a text.
+
+    Digits and at signs are taken out, so that a passage holds no personal data of its own.
+    """
+    draw = F.xxhash64(F.lit(seed), "text")
+    excerpt = F.substring("text", F.pmod(draw, F.length("text") + 1), 2 * _PASSAGE_CHARS)
+    excerpts = docs.select(text()).select(draw.alias("draw"), excerpt.alias("excerpt"))
+    in_order = Window.orderBy("draw", "excerpt")
+    drawn = excerpts.orderBy("draw", "excerpt").limit(n_sentences).select(
+        (F.row_number().over(in_order) - 1).alias("first"),
+        F.count("*").over(Window.partitionBy()).alias("step"),
+        F.regexp_replace("excerpt", "[0-9@]", "").alias("excerpt"),
+    )
+    return drawn.selectExpr(
+        f"explode(sequence(first, {n_sentences - 1}L, step)) AS id",
+        f"left(excerpt, {_PASSAGE_CHARS}) || ' ' AS opening",
+        f"substr(excerpt, {_PASSAGE_CHARS + 1}) AS ending",
     )
 
 
-def _cases() -> list[tuple[str, str, str, bool]]:
+def _cases() -> list[tuple[str, str, tuple[str | None, ...], bool]]:
     """The kind, the format, the words of which one comes before it, and whether it is personal."""
-    cases, impersonal = [], " ".join(IMPERSONAL_CUES)
+    cases = []
     for kind in KINDS:
-        personal = " ".join(PERSONAL_CUES[kind])
-        for form in _PERSONAL[kind]:
-            cases += [(kind, form, "", True), (kind, form, personal, True)]
-        for form in _AMBIGUOUS.get(kind, ()):
-            cases += [(kind, form, personal, True)]
-        for form in (*_AMBIGUOUS.get(kind, ()), *_HARMLESS[kind]):
-            cases += [(kind, form, "", False), (kind, form, impersonal, False)]
-    return cases
+        personal, ambiguous = PERSONAL_CUES[kind], _AMBIGUOUS.get(kind, [])
+        cases += [(kind, form, (None,), True) for form in _PERSONAL[kind]]
+        cases += [(kind, form, personal, True) for form in _PERSONAL[kind] + ambiguous]
+        for form in ambiguous + _HARMLESS[kind]:
+            cases += [(kind, form, (None,), False), (kind, form, IMPERSONAL_CUES, False)]
+    cases += [("phone", form, PERSONAL_CUES["phone"], False) for form in _DATES]
+    return cases + [("phone", form, IMPERSONAL_CUES, False) for form in _BARE_PHONES]

@@ -4,15 +4,17 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator, Mapping
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quotelens.llm.pii_candidates import propose
 from quotelens.llm.tables import row_key, stage, text
+from quotelens.session import scratch_scope
+from quotelens.sources.filesystem import read_json, write_json
 
 _KEY = ["key_id", "key_hash"]
 _CALIBRATION_SHARE = 0.3
@@ -46,29 +48,43 @@ class SpanModel:
         cuts = (F.when(F.col("kind") == kind, cut) for kind, cut in self.thresholds.items())
         return F.expr(self.score_sql) >= F.coalesce(*cuts, F.lit(float("inf")))
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to one JSON file."""
+        write_json(spark, path, asdict(self))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> SpanModel:
+        """Read what ``save`` has written. The file holds SQL, so trust it as you would code."""
+        return cls(**read_json(spark, path))
+
 
 def fit_span_model(
-    annotated: DataFrame, settings: SpanModelSettings = SpanModelSettings()
+    annotated: DataFrame,
+    settings: SpanModelSettings = SpanModelSettings(),
+    hold_out_by: str = "text",
 ) -> SpanModel:
     """Learn from documents whose ``spans`` list the ``kind``, ``start`` and ``end`` of all data.
 
-    A proposal is right if it equals one of the spans. Three tenths of the documents are held out
-    of the fit and calibrate the thresholds. Without any proposal, the model accepts nothing.
+    A proposal is right if it equals one of the spans. Any other is wrong, unless it is certain or a
+    part of a span. The documents with three tenths of the values of ``hold_out_by`` are held out of
+    the fit and calibrate the thresholds. Without any proposal, the model accepts nothing.
     """
-    examples = stage(_examples(annotated, settings), "span-examples")
-    training = examples.where("NOT held_out").withColumn("features", array_to_vector("features"))
-    if training.isEmpty():
-        return SpanModel("0d", {})
-    trees = GBTClassifier(
-        maxIter=settings.n_trees,
-        maxDepth=settings.depth,
-        stepSize=settings.learning_rate,
-        minInstancesPerNode=5,
-        seed=settings.seed,
-    ).fit(training)
-    score_sql = trees_as_sql(trees)
-    held_out = examples.where("held_out").selectExpr("kind", "label", f"{score_sql} AS score")
-    return SpanModel(score_sql, calibrate(held_out, settings.precision))
+    with scratch_scope(annotated.sparkSession):
+        examples = stage(_examples(annotated, settings, hold_out_by), "span-examples")
+        vectors = examples.withColumn("features", array_to_vector("features"))
+        training = vectors.where("NOT held_out")
+        if training.isEmpty():
+            return SpanModel("0d", {})
+        trees = GBTClassifier(
+            maxIter=settings.n_trees,
+            maxDepth=settings.depth,
+            stepSize=settings.learning_rate,
+            minInstancesPerNode=5,
+            seed=settings.seed,
+        ).fit(training)
+        score_sql = trees_as_sql(trees)
+        held_out = examples.where("held_out").selectExpr("kind", "label", f"{score_sql} AS score")
+        return SpanModel(score_sql, calibrate(held_out, settings.precision))
 
 
 def calibrate(scored: DataFrame, precision: float) -> dict[str, float]:
@@ -104,12 +120,17 @@ def trees_as_sql(model: GBTClassificationModel) -> str:
     return " + ".join(f"{w}d * {tree}" for w, tree in zip(model.treeWeights, trees, strict=True))
 
 
-def _examples(annotated: DataFrame, settings: SpanModelSettings) -> DataFrame:
-    docs = stage(annotated.select(*row_key(), text(), "spans"), "annotated")
-    span = [*_KEY, "kind", "start", "end"]
-    truth = docs.select(*_KEY, F.inline("spans")).select(*span, F.lit(1.0).alias("label"))
-    labelled = propose(docs, _KEY).join(truth.distinct(), span, "left").fillna({"label": 0.0})
+def _examples(annotated: DataFrame, settings: SpanModelSettings, hold_out_by: str) -> DataFrame:
     seed = F.lit(settings.seed)
+    draw = F.pmod(F.xxhash64(seed, hold_out_by), 100)
+    held_out = (draw < 100 * _CALIBRATION_SHARE).alias("held_out")
+    docs = stage(annotated.select(*row_key(), text(), "spans", held_out), "annotated")
+    span = [*_KEY, "kind", "start", "end"]
+    truth = docs.select(*_KEY, "spans").dropDuplicates(_KEY)
+    proposals = propose(docs, [*_KEY, "held_out"]).join(truth, _KEY)
+    is_right = F.expr("exists(spans, s -> (s.kind, s.start, s.end) = (kind, start, end)) IS TRUE")
+    is_within = F.expr("exists(spans, s -> s.start <= start AND s.end >= end) IS TRUE")
+    judged = proposals.where(is_right | ~(is_within | F.col("certain")))
+    labelled = judged.withColumn("label", is_right.cast("double"))
     sample = labelled.orderBy(F.xxhash64(seed, *span), "features").limit(settings.max_candidates)
-    held_out = F.pmod(F.xxhash64(seed, *_KEY), 100) < 100 * _CALIBRATION_SHARE
-    return sample.select("kind", "features", "label", held_out.alias("held_out"))
+    return sample.select("kind", "features", "label", "held_out")

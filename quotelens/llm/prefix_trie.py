@@ -139,7 +139,8 @@ def _survey_shard(sequences: pa.Table, overlap: pa.Table) -> pa.Table:
     It can be a leaf only in the last, since longer sequences sort after their prefix.
     """
     shard, n_inherited, n_continued = (column[0].as_py() for column in overlap.columns)
-    rows = sorted(zip(*(sequences[n].to_pylist() for n in ("ids", "words", "conv_id")), strict=True))
+    given = sequences.select(["ids", "words", "conv_id"]).to_pydict()
+    rows = sorted(zip(*given.values(), strict=True))
     distinct = [(*key, [row[2] for row in same]) for key, same in groupby(rows, lambda r: r[:2])]
 
     tree, words, members = TernaryTree(), {}, {}

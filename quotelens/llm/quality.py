@@ -10,13 +10,14 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quotelens.llm.arrays import binary_column, byte_parts, portions, rebatch, releasing_memory
 from quotelens.llm.attention import AttentionModel, TrainingSettings, fit_attention_model
 from quotelens.llm.passages import N_FEATURES, PASSAGE_BYTES, describe_passages
 from quotelens.llm.tables import doc_id, packed_row, text, unpack_row
+from quotelens.sources.filesystem import read_json, write_json
 
 ACCEPTED_FROM = 0.7
 
@@ -58,11 +59,22 @@ def fit_quality_model(
     return fit_attention_model(instances, offsets, bags["label"].to_numpy(), settings)
 
 
+def save_quality_model(model: AttentionModel, spark: SparkSession, path: str) -> None:
+    """Write the weights to one JSON file."""
+    write_json(spark, path, {name: own.tolist() for name, own in model._asdict().items()}, None)
+
+
+def load_quality_model(spark: SparkSession, path: str) -> AttentionModel:
+    """Read what ``save_quality_model`` has written."""
+    return AttentionModel(**{name: np.array(own) for name, own in read_json(spark, path).items()})
+
+
 def score_quality(docs: DataFrame, model: AttentionModel) -> DataFrame:
     """Add ``score``, from 0 to 1: how likely the text is to be of good quality.
 
     Every passage of the text counts, and nothing but the text does. A null or empty text is
-    scored as one empty passage. Each row is scored on its own, whatever its id.
+    scored as one empty passage. Each row is scored on its own, whatever its id. A text of any
+    length is scored whole, with memory in proportion to it.
     """
 
     def score_texts(texts: pa.Array) -> pa.Array:

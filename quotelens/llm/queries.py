@@ -1,7 +1,8 @@
 """Each operator applied with its default settings to a whole input table.
 
 The queries are functions of a session and an input folder. Where an operator gives texts or ids,
-its query gives their counts and digests, by which two runs are cheap to compare.
+its query gives their counts and digests, by which two runs are cheap to compare. A query with a
+``model_dir`` takes its classifier from there, and fits and stores it only if there is none.
 """
 
 from __future__ import annotations
@@ -20,12 +21,14 @@ from quotelens.llm.attention import AttentionModel
 from quotelens.llm.embedding_dedup import duplicate_vectors
 from quotelens.llm.neighbours import nearest_neighbours
 from quotelens.llm.pii_candidates import KINDS
+from quotelens.llm.pii_model import SpanModel
 from quotelens.llm.suffix_dedup import remove_repeats
 from quotelens.llm.tables import read_input, stage, text
 from quotelens.llm.token_counts import UnigramVocabulary, count_tokens
 from quotelens.llm.vocabularies import BpeVocabulary, tokenizer_file
 from quotelens.llm.weighted_minhash import duplicate_classes
 from quotelens.session import scratch_path
+from quotelens.sources.filesystem import read_record
 
 BYTE_BPE_FILE = "byte_bpe_50k.json"
 WORD_BPE_FILE = "word_bpe_49k.json"
@@ -71,10 +74,10 @@ def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return duplicate_vectors(read_input(spark, data_dir, "embeddings"))
 
 
-def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def quality_scores(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Each document's quality score, from a model that has not seen the held-out quarter."""
     docs = read_input(spark, data_dir, "documents").select("doc_id", "text")
-    return quality.score_quality(docs, trained_quality_model(docs, data_dir)).select(
+    return quality.score_quality(docs, trained_quality_model(docs, data_dir, model_dir)).select(
         "doc_id",
         _is_held_out().alias("held_out"),
         "score",
@@ -82,16 +85,35 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def trained_quality_model(docs: DataFrame, data_dir: str) -> AttentionModel:
+def trained_quality_model(
+    docs: DataFrame, data_dir: str, model_dir: str | None = None
+) -> AttentionModel:
     """The quality model for ``docs``, learned from the folder's labels but the held-out quarter."""
-    labels = read_input(docs.sparkSession, data_dir, "labels")
-    return quality.fit_quality_model(docs, labels.where(~_is_held_out()))
-
-
-def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    spark, path = docs.sparkSession, f"{model_dir}/quality_model.json"
+    if model_dir and read_record(spark, path):
+        return quality.load_quality_model(spark, path)
+    labels = read_input(spark, data_dir, "labels")
+    model = quality.fit_quality_model(docs, labels.where(~_is_held_out()))
+    if model_dir:
+        quality.save_quality_model(model, spark, path)
+    return model
+
+
+def trained_span_model(docs: DataFrame, model_dir: str | None = None) -> SpanModel:
+    """The model for personal data, learned from values planted in passages of ``docs``."""
+    spark, path = docs.sparkSession, f"{model_dir}/span_model.json"
+    if model_dir and read_record(spark, path):
+        return SpanModel.load(spark, path)
+    model = pii.fit_default_model(docs)
+    if model_dir:
+        model.save(spark, path)
+    return model
+
+
+def personal_data(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Each document's certain findings, counted and digested, and a list of all its findings."""
     docs = read_input(spark, data_dir, "documents").select("doc_id", "text")
-    found = pii.find_personal_data(docs, pii.fit_default_model(spark))
+    found = pii.find_personal_data(docs, trained_span_model(docs, model_dir))
 
     def listing(spans: str) -> str:
         return f"array_join(transform({spans}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"

@@ -20,7 +20,13 @@ from quotelens.llm.arrays import (
     scramble,
 )
 
-# Words are made of ASCII letters and digits, and of everything outside ASCII.
+# Scripts that put no spaces between words, and pictographs: each of their characters is a word.
+_UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}\p{So}]"
+
+# What parts words outside ASCII: all but letters, marks, numbers and pictographs.
+_WIDE_BREAKS = r"[^\x00-\x7f\pL\pM\pN\p{So}]+"
+
+# With both set off by plain spaces, all bytes outside ASCII belong to words.
 _IS_WORD_BYTE = np.array([byte > 127 or chr(byte).isalnum() for byte in range(256)])
 
 _TABLE_BITS = 13
@@ -31,9 +37,11 @@ def count_shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray,
     """Each text's distinct shingles in ascending order, their counts, and the texts' offsets.
 
     A shingle is ``width`` consecutive words in lower case, as a signed 64-bit hash. A text with
-    fewer words is one shingle, and a text without words has none.
+    fewer words is one shingle, and a text without words has none. Words are runs of letters, marks
+    and numbers of any script, or single characters in a script without spaces.
     """
-    data, text_offsets = byte_parts(pc.utf8_lower(texts))
+    spaced = pc.replace_substring_regex(pc.utf8_lower(texts), _WIDE_BREAKS, " ")
+    data, text_offsets = byte_parts(pc.replace_substring_regex(spaced, _UNSPACED, r" \0 "))
     starts, lengths = find_words(_IS_WORD_BYTE[data], text_offsets)
     n_words = np.diff(np.searchsorted(starts, text_offsets))
     padded_offsets = offsets_of(np.maximum(n_words, width))

@@ -28,6 +28,7 @@ from quotelens.llm.spans import apply_cuts, merge_spans
 from quotelens.llm.suffixes import SuffixLayout
 from quotelens.llm.tables import (
     doc_id,
+    freeing_scratch,
     packed_row,
     shuffle_partitions,
     stage,
@@ -57,16 +58,26 @@ class SuffixSettings:
             raise ValueError("fan_out must be at least 2")
 
 
+@freeing_scratch
 def remove_repeats(docs: DataFrame, settings: SuffixSettings = SuffixSettings()) -> DataFrame:
     """Add ``removed``, the maximal byte ranges ``[start, end)`` that go, and ``kept``, the rest.
 
     A byte of the UTF-8 text goes if it lies in ``min_bytes`` consecutive bytes that a document with
     a smaller id holds too. Bytes are compared, not hashes, and always those of the input. Repeats
     within a document stay. ``kept`` is binary, since a range may end inside a character. Null,
-    empty and short texts lose nothing. Rows that repeat an id are one document and should repeat
-    its text; rows without an id take no part and lose nothing.
+    empty and short texts lose nothing. Rows that repeat an id are one document. If their texts
+    differ, it is the one that comes first by bytes; the others, like rows without an id, take no
+    part and lose nothing. A text may have up to 2 GB, and is held whole by one task.
     """
     texts = docs.select(doc_id(), text()).dropna()
+    repeated = stage(texts.groupBy("doc_id").count().where("count > 1"), "repeated-ids")
+    rows = docs.select(packed_row(), doc_id(), text())
+    if not repeated.isEmpty():
+        copies = texts.join(lookup(repeated), "doc_id", "left_semi").groupBy("doc_id")
+        chosen = lookup(stage(copies.agg(F.sha2(F.min("text"), 256).alias("chosen")), "chosen"))
+        counts = F.expr("IF(chosen != sha2(text, 256), NULL, doc_id)")
+        rows = rows.join(chosen, "doc_id", "left").withColumn("doc_id", counts)
+        texts = rows.select("doc_id", "text").dropna()
     found = stage(_sort_buckets(texts, settings), "repeats")
     at_boundaries = with_group_totals(
         found.where("window IS NOT NULL"), "window", ["doc_id", "start"], first=(F.min, "doc_id")
@@ -75,7 +86,7 @@ def remove_repeats(docs: DataFrame, settings: SuffixSettings = SuffixSettings())
         at_boundaries.where("doc_id > first").drop("first")
     )
     cuts = stage(merge_spans(repeats, ["doc_id"], F.lit("")), "cuts")
-    joined = docs.select(packed_row(), doc_id()).join(lookup(cuts), "doc_id", "left")
+    joined = rows.select("row", "doc_id").join(lookup(cuts), "doc_id", "left")
     whole_text = F.coalesce(F.col("row.text").cast("string"), F.lit(""))
     return unpack_row(
         joined,

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import wraps
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quotelens.session import materialize
+from quotelens.session import materialize, scratch_scope
 from quotelens.sizing import SHUFFLE_PARTITIONS_SETTING
 
 ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -43,6 +44,17 @@ def stage(frame: DataFrame, label: str, large_rows: bool = False) -> DataFrame:
     return materialize(frame, label, _STAGING_SETTINGS | layout)
 
 
+def freeing_scratch(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make an operator free all the tables that it stages, but those that its result reads."""
+
+    @wraps(operator)
+    def run(table: DataFrame, /, *args: object, **options: object) -> DataFrame:
+        with scratch_scope(table.sparkSession) as scope:
+            return scope.keep(operator(table, *args, **options))
+
+    return run
+
+
 def shuffle_partitions(frame: DataFrame) -> int:
     """How many partitions the session gives a shuffle."""
     return int(frame.sparkSession.conf.get(SHUFFLE_PARTITIONS_SETTING))

@@ -137,7 +137,8 @@ def count_tokens(
 
     A text is read with a space before it and is not normalised. A null or empty text has no
     tokens. All rows of a group add up, repeated ones too, and null is a value like any other.
-    ``frequent_words`` bounds the broadcast and has no effect on the result.
+    ``frequent_words`` bounds the broadcast and has no effect on the result. A text of any length
+    is counted whole; its task holds the list of its pre-tokens, at about four times its size.
     """
     table = stage(pre_token_table(docs, vocabulary), "pre-tokens")
     frequent, rare = (part.drop("n") for part in split_by_frequency(table, frequent_words))

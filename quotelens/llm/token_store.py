@@ -23,7 +23,7 @@ from quotelens.llm.arrays import list_column, list_parts
 from quotelens.llm.tables import ARROW_BATCH_SETTING, doc_id, text
 from quotelens.llm.vocabularies import BpeVocabulary, CachingEncoder, Encoder
 from quotelens.operators.joins import lookup
-from quotelens.session import temporary_settings
+from quotelens.session import with_settings
 
 _TOKENS = "doc_id long, shard int, offset long, n_tokens long, ids array<int>"
 _SHARDS = "shard int, n_documents long, n_tokens long, first_id long, last_id long, start long"
@@ -66,7 +66,8 @@ def write_tokens(
 
     A null or empty text is the end id alone. Every row is written, also if its id is repeated;
     rows of one id are ordered by a hash of their text, and rows without an id come first. An
-    existing store is never replaced: that raises.
+    existing store is never replaced: that raises. A text of any length is encoded whole and stored
+    as one row, with memory in proportion to it.
     """
     encoder_type = CachingEncoder if vocabulary.is_word_level() else Encoder
 
@@ -95,8 +96,8 @@ def write_tokens(
     order = ["doc_id", F.xxhash64("text")]
     ordered = texts.repartitionByRange(n_shards, *order).sortWithinPartitions(*order)
     tokens = ordered.withColumn("text", F.make_valid_utf8("text")).mapInArrow(encode, _TOKENS)
-    with temporary_settings(spark, {ARROW_BATCH_SETTING: _TEXT_AT_ONCE}):
-        tokens.write.options(**layout.orc_options()).orc(f"{path}/tokens")
+    tokens = with_settings(tokens, {ARROW_BATCH_SETTING: _TEXT_AT_ONCE})
+    tokens.write.options(**layout.orc_options()).orc(f"{path}/tokens")
 
     shards = _stored_tokens(spark, path).groupBy("shard").agg(
         F.count("*").alias("n_documents"),

@@ -39,6 +39,7 @@ from quotelens.llm.components import connected_components
 from quotelens.llm.shingles import WeightedSampler, count_shingles
 from quotelens.llm.tables import (
     doc_id,
+    freeing_scratch,
     join_spread,
     packed_row,
     shuffle_partitions,
@@ -85,6 +86,7 @@ def inverse_frequency(frequency: np.ndarray, n_texts: int) -> np.ndarray:
     return 1 + np.log1p(np.log((1 + n_texts) / (1 + frequency)))
 
 
+@freeing_scratch
 def duplicate_classes(docs: DataFrame, settings: MinHashSettings = MinHashSettings()) -> DataFrame:
     """``(doc_id, class_id, kept)`` per document. A class is named after its smallest id, kept.
 
@@ -93,12 +95,13 @@ def duplicate_classes(docs: DataFrame, settings: MinHashSettings = MinHashSettin
     count in the text times its ``inverse_frequency`` over the whole corpus, in which exact copies
     count once. Texts without words, such as null and empty ones, link only with exact copies.
     Rows that repeat an id are one document, with the links of all its texts. Rows without an id
-    take no part.
+    take no part. A text of any length is compared whole, with memory in proportion to it.
     """
     classes = _classes_of_ids(docs, settings)
     return classes.selectExpr("doc_id", "class_id", "doc_id = class_id AS kept")
 
 
+@freeing_scratch
 def drop_near_duplicates(
     docs: DataFrame, settings: MinHashSettings = MinHashSettings()
 ) -> DataFrame:

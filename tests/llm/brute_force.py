@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import re
+import unicodedata
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Mapping
 from functools import cache
@@ -44,8 +45,17 @@ def near_duplicate_classes(texts: Mapping[int, str | None], threshold: float = 0
     return smallest_reachable(texts, links + [(n, firsts[text or ""]) for n, text in texts.items()])
 
 
+@cache
+def _set_off(char: str) -> str:
+    category, script = unicodedata.category(char), unicodedata.name(char, "?").split()[0]
+    if category[0] not in "LMN" and category != "So":
+        return " "
+    unspaced = ("CJK", "HIRAGANA", "KATAKANA", "THAI", "LAO", "KHMER", "MYANMAR")
+    return f" {char} " if category == "So" or script in unspaced else char
+
+
 def _shingles(text: str) -> Counter:
-    words = re.findall(r"[0-9a-z\x80-\U0010ffff]+", text.lower())
+    words = "".join(map(_set_off, text.lower())).split()
     return Counter(tuple(words[at : at + 5]) for at in range(max(len(words) - 4, bool(words))))
 
 

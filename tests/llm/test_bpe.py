@@ -13,7 +13,15 @@ from quotelens.functions.frames import literal_table
 from quotelens.llm import bpe, queries
 from quotelens.llm.vocabularies import BpeVocabulary, tokenizer_file
 from quotelens.llm.word_table import split_by_frequency
-from tests.llm.corpora import ODD_TEXTS, by_id, documents, executed_plan, stored, with_clashes
+from tests.llm.corpora import (
+    ODD_TEXTS,
+    by_id,
+    documents,
+    executed_plan,
+    prose,
+    stored,
+    with_clashes,
+)
 
 
 @pytest.fixture(scope="module")
@@ -56,6 +64,13 @@ def test_odd_and_repeated_rows_encode_alike(session, vocabulary, tokenizer, freq
     )
 
 
+def test_a_text_of_megabytes_makes_the_round_trip(session, vocabulary, tokenizer):
+    passage = " " + " ".join(prose(0, 5000))
+    (row,) = bpe.round_trip(documents(session, [passage * 100]), vocabulary).collect()
+    assert row.ids == tokenizer.encode(passage, add_special_tokens=False).ids * 100
+    assert row.decoded == passage * 100
+
+
 def test_any_ids_decode_as_in_the_tokenizer_and_without_a_shuffle(session, vocabulary, tokenizer):
     draw = random.Random(1)
     lists = [[], [50256, 99999], *(draw.choices(range(400), k=30) for _ in range(100))]

@@ -10,6 +10,8 @@ import pyarrow.parquet as pq
 
 import corpus_pipeline
 from quotelens.llm.tables import read_input, stage
+from quotelens.session import shared_dir
+from quotelens.sources.filesystem import list_names
 from tests.llm.brute_force import near_duplicate_classes, standard_format_spans
 from tests.llm.corpora import ODD_TEXTS, documents, stored, with_clashes
 
@@ -44,10 +46,14 @@ def test_every_stage_acts_on_what_the_one_before_kept(session, medium_data):
     assert Counter((row.doc_id, row.decoded_sha256) for row in encoded) == Counter(digests)
 
 
-def test_a_run_over_empty_tables_gives_an_empty_table(session, small_data, tmp_path):
+def test_a_run_over_empty_tables_leaves_only_its_empty_result(session, small_data, tmp_path):
     for name in ("documents.parquet", "labels.parquet"):
         schema: pa.Schema = pq.read_schema(f"{small_data}/{name}")
         pq.write_table(schema.empty_table(), tmp_path / name)
+    of_another_run = stage(session.range(3), "other")
+    before = set(list_names(session, shared_dir(session)))
     result = corpus_pipeline.run(session, str(tmp_path))
+    left = {name.split("-")[0] for name in set(list_names(session, shared_dir(session))) - before}
+    assert left - {"rdd"} == {"tokenize"} and of_another_run.count() == 3
     assert result.columns == ["doc_id", "ids", "n_tokens", "decoded_sha256"]
     assert result.isEmpty()

@@ -12,7 +12,7 @@ from quotelens.functions.frames import literal_table
 from quotelens.llm import queries
 from quotelens.llm.mixing import MixSettings, allot, mix, water_fill
 from tests.llm.brute_force import water_levels
-from tests.llm.corpora import by_id, executed_plan, stored, with_clashes
+from tests.llm.corpora import by_id, stored, with_clashes
 
 SCHEMA = "doc_id long, text string, source string"
 
@@ -34,12 +34,12 @@ def assert_mixed(rows: dict, texts: dict, sources: dict) -> None:
         assert max(repeats) <= 3 and max(repeats) - min(repeats) <= 1
 
 
-def test_the_documents_reach_their_targets_without_python(session, medium_data):
+def test_the_documents_reach_their_targets_without_python(session, medium_data, plans):
     mixed = queries.source_mix(session, medium_data)
     rows = by_id(mixed)
     assert all(row.taken == row.size * row.repeats for row in rows.values())
     assert_mixed(rows, *(stored(medium_data, "documents", "doc_id", c) for c in ("text", "source")))
-    assert not re.search("Python|Pandas|Arrow", executed_plan(mixed))
+    assert len(plans) > 1 and not re.search("Python|Pandas|Arrow", "".join(plans))
 
 
 def test_hot_tiny_empty_and_null_sources_in_any_order(session, spark_at_scale):
@@ -69,6 +69,11 @@ def test_the_mix_repeats_whole_rows_by_named_weights(session):
     assert taken == {(1, "mine"): 6, (None, "mine"): 1}
 
 
+def test_a_text_of_megabytes_is_counted_whole(session):
+    (row,) = allot(literal_table(session, [(1, "a word " * 500_000, "books")], SCHEMA)).collect()
+    assert (row.size, row.repeats) == (1_000_000, 1)
+
+
 def test_an_empty_table_mixes_to_nothing(session):
     assert mix(literal_table(session, [], SCHEMA)).collect() == []
 

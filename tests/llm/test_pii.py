@@ -17,19 +17,26 @@ from pyspark.sql import functions as F
 
 from quotelens.functions.frames import literal_table
 from quotelens.llm import pii, queries
-from quotelens.llm.pii_candidates import KINDS
+from quotelens.llm.pii_candidates import KINDS, propose
 from quotelens.llm.pii_examples import annotated_sentences
-from quotelens.llm.pii_model import calibrate, trees_as_sql
+from quotelens.llm.pii_model import calibrate, fit_span_model, trees_as_sql
+from quotelens.llm.tables import read_input, stage
+from tests.llm import sentences
 from tests.llm.brute_force import standard_format_spans
-from tests.llm.corpora import ODD_TEXTS, by_id, documents, executed_plan, stored, with_clashes
+from tests.llm.corpora import ODD_TEXTS, by_id, documents, stored, with_clashes
 
 
 @pytest.fixture(scope="module")
-def model(session):
-    return pii.fit_default_model(session)
+def corpus(session, small_data):
+    return read_input(session, small_data, "documents")
 
 
-def test_the_findings_in_the_documents(session, medium_data):
+@pytest.fixture(scope="module")
+def model(corpus):
+    return pii.fit_default_model(corpus)
+
+
+def test_the_findings_in_the_documents(session, medium_data, plans):
     found = queries.personal_data(session, medium_data)
     rows, texts = by_id(found), stored(medium_data, "documents", "doc_id", "text")
     assert rows.keys() == texts.keys()
@@ -40,7 +47,7 @@ def test_the_findings_in_the_documents(session, medium_data):
         assert Counter({kind: row[f"n_{kind}"] for kind in KINDS}) == Counter(s[0] for s in spans)
         assert set(listed) <= set(row.spans.split(","))
         assert spans or row.spans == ""
-    assert not re.search("Python|Pandas|Arrow", executed_plan(found))
+    assert len(plans) > 1 and not re.search("Python|Pandas|Arrow", "".join(plans))
 
 
 def test_standard_formats_are_found_exactly_in_awkward_texts(session, model):
@@ -48,7 +55,7 @@ def test_standard_formats_are_found_exactly_in_awkward_texts(session, model):
     parts = [*"0159.. --+(@_é😀\x01\n", "a.b", "@x.y", "255", "256", "+49 "]
     parts += ["4111 1111 1111 1111", "1.2.3.4"]
     texts = [*ODD_TEXTS, "a@b.c_d@e.f", "0001.2.3.4.5.6.7.8"]
-    texts += ["7" * 3000, "1 " * 20000, "a@b" + ".c" * 9000]
+    texts += ["many words " * 300_000 + "a@b.cc", "7" * 3000, "1 " * 20000, "a@b" + ".c" * 9000]
     texts += ["".join(draw.choices(parts, k=20)) for _ in range(500)]
     rows = by_id(pii.find_personal_data(documents(session, texts), model))
     for number, text in enumerate(texts):
@@ -56,15 +63,68 @@ def test_standard_formats_are_found_exactly_in_awkward_texts(session, model):
         assert certain == standard_format_spans(text or ""), text
 
 
-def test_the_trees_add_spans_precisely_on_unseen_sentences(session, model):
-    sentences = annotated_sentences(session, 1500, seed=99).withColumnRenamed("spans", "truth")
-    outcomes = Counter(
-        (bool(row.truth), bool(row.spans))
-        for row in pii.find_personal_data(sentences, model).collect()
-        if not any(span.certain for span in row.spans)
+def precision_and_recall(found) -> tuple[float, float]:
+    """By sentence, for those whose value is not certain. A value counts if it is covered whole."""
+    rows = [row for row in found.collect() if not any(span.certain for span in row.spans)]
+    n_found = sum(
+        any(span.start <= value.start and span.end >= value.end for span in row.spans)
+        for row in rows
+        for value in row.truth
     )
-    assert outcomes[True, True] >= 0.95 * (outcomes[True, True] + outcomes[False, True])
-    assert outcomes[True, True] >= 0.9 * (outcomes[True, True] + outcomes[True, False]) > 400
+    n_wrong = sum(bool(row.spans) and not row.truth for row in rows)
+    return n_found / (n_found + n_wrong), n_found / sum(len(row.truth) for row in rows)
+
+
+def test_the_trees_add_spans_precisely_on_unseen_sentences(corpus, model):
+    unseen = annotated_sentences(corpus, 1500, seed=99).withColumnRenamed("spans", "truth")
+    precision, recall = precision_and_recall(pii.find_personal_data(unseen, model))
+    assert precision >= 0.95 and recall >= 0.9
+
+
+def test_the_trees_know_formats_that_neither_fit_nor_calibration_has_seen(corpus, record_property):
+    is_unseen = F.crc32("format") % 5 == 0
+    seen = annotated_sentences(corpus, 12_000, 0).where(~is_unseen)
+    model = fit_span_model(seen, hold_out_by="format")
+    unseen = annotated_sentences(corpus, 6000, 99).where(is_unseen)
+    unseen = unseen.withColumnRenamed("spans", "truth")
+    figures = precision_and_recall(pii.find_personal_data(unseen, model))
+    record_property("precision_and_recall", figures)
+    assert min(figures) >= 0.9
+
+
+def test_the_trees_judge_hand_written_sentences(session, model, record_property):
+    rows = [(text, []) for text in sentences.HARMLESS]
+    for marked in sentences.PERSONAL:
+        rows.append((re.sub("[«»]", "", marked), [(marked.index("«"), marked.index("»") - 1)]))
+    table = literal_table(session, rows, "text string, truth array<struct<start: int, end: int>>")
+    found = pii.find_personal_data(table.withColumn("doc_id", F.lit(1)), model)
+    figures = precision_and_recall(found)
+    record_property("precision_and_recall", figures)
+    assert min(figures) >= 0.9
+
+
+def test_added_spans_are_the_accepted_proposals_that_lie_within_no_other(session, model):
+    texts = [re.sub("[«»]", "", text) for text in sentences.PERSONAL + sentences.HARMLESS]
+    docs = documents(session, [*texts, " ".join(texts)])
+    proposals = stage(propose(docs, ["doc_id"]), "proposals")
+    proposals = proposals.withColumn("score", F.expr(model.score_sql))
+    accepted = {
+        (row.doc_id, row.start, row.end, row.certain)
+        for row in proposals.collect()
+        if row.certain or row.score >= model.thresholds[row.kind]
+    }
+    expected = {
+        (number, start, end)
+        for number, start, end, certain in accepted
+        if certain or sum(n == number and a <= start and end <= b for n, a, b, _ in accepted) == 1
+    }
+    found = pii.find_personal_data(docs, model).collect()
+    assert {(row.doc_id, span.start, span.end) for row in found for span in row.spans} == expected
+
+
+def test_a_stored_model_is_taken_as_it_is(session, model, tmp_path):
+    model.save(session, f"{tmp_path}/span_model.json")
+    assert queries.trained_span_model(session.range(0), str(tmp_path)) == model
 
 
 def test_redaction_replaces_findings_and_nothing_else(session, model):

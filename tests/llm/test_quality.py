@@ -14,6 +14,7 @@ from quotelens.llm import queries
 from quotelens.llm.attention import TrainingSettings, fit_attention_model
 from quotelens.llm.passages import describe_passages
 from quotelens.llm.quality import drop_low_quality, fit_quality_model, score_quality
+from quotelens.llm.tables import read_input
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, stored, with_clashes
 
 LABELS = "doc_id long, quality int"
@@ -94,6 +95,23 @@ def test_odd_rows_are_scored_and_filtered_with_all_their_columns(session):
     assert {(row.text, row.score) for row in kept.collect()} == expected
 
 
+def test_a_stored_model_scores_like_a_plain_pass_over_the_passages(session, small_data, tmp_path):
+    docs = read_input(session, small_data, "documents")
+    model = queries.trained_quality_model(docs, small_data, str(tmp_path))
+    loaded = queries.trained_quality_model(session.range(0), "no folder", str(tmp_path))
+    texts = [*ODD_TEXTS, " ".join(prose(0, 700)), " ".join(prose(1, 5000)) * 100]
+    rows = by_id(score_quality(documents(session, texts), loaded))
+    for number, text in enumerate(texts):
+        weights, pooled = 0, 0
+        for passage in np.concatenate(list(describe_passages(pa.array([text or ""]))[0])):
+            encoded = np.tanh(passage @ model.encoder + model.encoder_bias)
+            gated = np.tanh(encoded @ model.content) / (1 + np.exp(-encoded @ model.gate))
+            weight = np.exp(gated @ model.attention)
+            weights, pooled = weights + weight, pooled + weight * encoded
+        odds = np.exp(pooled / weights @ model.output + model.output_bias[0])
+        assert rows[number].score == pytest.approx(odds / (1 + odds), abs=1e-9)
+
+
 def test_without_labels_nothing_is_rejected(session):
     docs = documents(session, ["some text", None])
     model = fit_quality_model(docs.limit(0), literal_table(session, [], LABELS))

@@ -54,6 +54,19 @@ def test_repeated_rows_and_rows_without_an_id(session):
     assert found == {(1, whole, "mine"): 2, (None, whole, "mine"): 1, (2, b"", "mine"): 2}
 
 
+def test_the_cuts_of_one_text_are_not_applied_to_another_with_its_id(session):
+    shared, unrelated = "a" + " ".join(prose(2, 20)), "z" + " ".join(prose(3, 20))
+    docs = documents(session, [shared, unrelated, shared, unrelated], ids=[1, 2, 2, 3])
+    found = [(row.doc_id, row.kept.decode()) for row in remove_repeats(docs).collect()]
+    assert sorted(found) == [(1, shared), (2, ""), (2, unrelated), (3, unrelated)]
+
+
+def test_a_repeat_at_the_end_of_megabytes_of_text_is_found(session):
+    own, passage = " ".join(prose(5, 500_000)), " ".join(prose(6, 30)).upper()
+    rows = by_id(remove_repeats(documents(session, [passage, own + passage])))
+    assert rows[1].kept == own.encode()
+
+
 def test_an_empty_table_has_no_repeats(session):
     assert remove_repeats(documents(session, [])).collect() == []
 

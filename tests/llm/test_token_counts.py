@@ -40,6 +40,12 @@ def test_odd_texts_with_hardly_any_word_broadcast(session, vocabulary):
     assert_counted(by_id(counts), dict(enumerate(ODD_TEXTS)), vocabulary)
 
 
+def test_a_text_of_megabytes_is_counted_whole(session, vocabulary):
+    texts = [" ".join(["considerably long"] * times) for times in (1, 200_000)]
+    rows = by_id(count_tokens(documents(session, texts), vocabulary))
+    assert rows[1].n_tokens == 200_000 * rows[0].n_tokens
+
+
 def test_groups_add_up_their_rows_repeated_and_null_ones_too(session):
     pieces = UnigramVocabulary.from_log_probabilities({" ab": -1, " a": -1, "b": -1, " ": -1})
     docs = documents(session, ["ab ab", "ab ab", "abé", None], ids=[1, 1, None, 2])

@@ -51,6 +51,13 @@ def test_odd_and_repeated_rows_are_all_stored(session, tmp_path, file_name):
         write_tokens(docs, str(tmp_path), vocabulary, end_id=7)
 
 
+def test_a_text_of_megabytes_is_stored_whole(session, tmp_path, vocabulary):
+    passage = " ".join(prose(0, 5000)) + " "
+    write_tokens(documents(session, [passage * 100]), str(tmp_path), vocabulary, end_id=2)
+    (row,) = read_tokens(session, str(tmp_path)).collect()
+    assert row.ids == [*encode_all(vocabulary, [passage])[0] * 100, 2]
+
+
 def test_an_empty_table_gives_an_empty_store(session, tmp_path, vocabulary):
     write_tokens(documents(session, []), str(tmp_path), vocabulary, end_id=2)
     assert read_tokens(session, str(tmp_path)).collect() == []

@@ -43,6 +43,18 @@ def test_no_link_is_lost_in_a_tiled_family_around_the_threshold(session):
     assert classes_of(duplicate_classes(documents(session, texts), settings)) == expected
 
 
+def test_near_copies_without_plain_spaces_are_linked(session):
+    draw, texts = random.Random(4), []
+    for first, size in ((0x4E00, 3000), (0x3042, 80), (0x0E01, 40), (0x1F600, 60)):
+        chars = [chr(first + draw.randrange(size)) + "。" * (n % 17 == 0) for n in range(400)]
+        texts += ["".join(chars), "".join([*chars[:200], "丁", *chars[201:]])]
+    for seed, gap in enumerate(["\u00a0", "\u3000", "—"]):
+        texts += [gap.join(prose(seed, 200)), " ".join([*prose(seed, 199), "changed"])]
+    expected = {number: number - number % 2 for number in range(len(texts))}
+    assert near_duplicate_classes(dict(enumerate(texts))) == expected
+    assert classes_of(duplicate_classes(documents(session, texts))) == expected
+
+
 def test_one_row_of_each_class_stays_with_all_its_columns(session):
     words = prose(1, 300)
     original, edited = " ".join(words), " ".join([*words[:-1], "changed"])
@@ -55,6 +67,12 @@ def test_one_row_of_each_class_stays_with_all_its_columns(session):
     assert rows == [(*row, "mine") for row in expected]
 
 
+def test_texts_of_megabytes_are_compared_whole(session):
+    start, end, other = (" ".join(prose(seed, 250_000)) for seed in range(3))
+    docs = documents(session, [f"{start} {end}", f"{start} edited {end}", f"{start} {other}"])
+    assert classes_of(duplicate_classes(docs)) == {0: 0, 1: 0, 2: 2}
+
+
 def test_an_empty_table_has_no_classes(session):
     assert duplicate_classes(documents(session, [])).collect() == []
 
