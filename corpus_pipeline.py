@@ -1,7 +1,8 @@
 """From raw documents to token ids: filter, deduplicate, redact, mix and encode.
 
 Each stage takes a session, the documents that the stage before it kept, and the input folder. All
-stages but the last return the columns of the documents.
+stages but the last return the columns of the documents, whatever their names, and hand on nulls in
+any of them. Texts of any length are taken whole, and an empty table gives an empty one.
 """
 
 from __future__ import annotations
@@ -10,34 +11,55 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelens.llm import bpe, mixing, pii, quality, weighted_minhash
-from quotelens.llm.queries import BYTE_BPE_FILE, trained_quality_model
+from quotelens.llm.queries import BYTE_BPE_FILE, trained_quality_model, trained_span_model
 from quotelens.llm.tables import read_input, stage
 from quotelens.llm.vocabularies import BpeVocabulary, tokenizer_file
+from quotelens.session import scratch_scope
+
+# Names a folder in which the two classifiers are kept, so that later runs need not fit them.
+MODEL_DIR_SETTING = "spark.quotelens.corpusModelDir"
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier, trained on the folder's labels, rejects."""
-    return quality.drop_low_quality(docs, trained_quality_model(docs, sf_dir))
+    """Drop the documents that a classifier, trained on the folder's labels, rejects.
+
+    Each row is judged by its text alone, so repeated rows stay or go together, whatever their id.
+    A score on the threshold stays. Without labels, nothing is dropped.
+    """
+    model = trained_quality_model(docs, sf_dir, spark.conf.get(MODEL_DIR_SETTING, None))
+    return quality.drop_low_quality(docs, model)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of exact and near copies."""
+    """Keep the document with the smallest id of each group of exact and near copies.
+
+    Of repeated rows one stays, as does one of all null and empty texts. Rows without an id stay.
+    """
     return weighted_minhash.drop_near_duplicates(docs)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by the name of its kind, and measure the changed texts again."""
-    lengths = "n_chars" if "n_chars" in docs.columns else None
-    return pii.redact(docs, pii.fit_default_model(spark), length_column=lengths)
+    """Replace personal data by the name of its kind, and measure the changed texts again.
+
+    Every row stays, repeated or without an id, and a null text stays null.
+    """
+    model = trained_span_model(docs, spark.conf.get(MODEL_DIR_SETTING, None))
+    return pii.redact(docs, model, length_column="n_chars" if "n_chars" in docs.columns else None)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop and repeat documents so that the sources reach their weights. Repeats keep their id."""
+    """Drop and repeat documents so that the sources reach their weights. Repeats keep their id.
+
+    A null source is one more source, and repeated rows each add to their source's size.
+    """
     return mixing.mix(docs)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's token ids, with a digest of their decoding to hold against that of its text."""
+    """Each row's token ids, with a digest of their decoding to hold against that of its text.
+
+    Every row gives one row, repeated or without an id. A null or empty text has no ids.
+    """
     vocabulary = BpeVocabulary.load(tokenizer_file(BYTE_BPE_FILE))
     return bpe.round_trip(docs, vocabulary).select(
         "doc_id",
@@ -57,8 +79,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each result is written as Parquet and read again."""
-    docs = read_input(spark, sf_dir, "documents")
-    for name, apply_stage in STAGES:
-        docs = stage(apply_stage(spark, docs, sf_dir), name)
-    return docs
+    """Apply all stages to ``documents``. Each result is written as Parquet and read again.
+
+    A stage's input and scratch tables are freed once its result is written, so only the last stays.
+    """
+    return _run_through(spark, sf_dir, len(STAGES))
+
+
+def _run_through(spark: SparkSession, sf_dir: str, n_stages: int) -> DataFrame:
+    if not n_stages:
+        return read_input(spark, sf_dir, "documents")
+    name, apply_stage = STAGES[n_stages - 1]
+    with scratch_scope(spark) as scope:
+        docs = _run_through(spark, sf_dir, n_stages - 1)
+        return scope.keep(stage(apply_stage(spark, docs, sf_dir), name))
