@@ -10,7 +10,7 @@ from typing import NamedTuple
 import numpy as np
 
 from quotelens.llm.arrays import offsets_of
-from quotelens.llm.word_ids import FIRST_WORD_ID
+from quotelens.llm.ngrams import FIRST_WORD_ID
 
 # Counts above this are reliable, and are not discounted.
 HIGHEST_DISCOUNTED = 5
@@ -59,7 +59,7 @@ class ContextSums(NamedTuple):
 class Unigrams:
     """The counts of all words: ids are ranks, so ``n_words`` ids in a row share each of ``counts``.
 
-    N tokens have fewer than sqrt(2 N) different counts, so this stays small enough to broadcast.
+    N tokens have fewer than sqrt(2 N) different counts, so this stays small enough for any task.
     """
 
     counts: np.ndarray

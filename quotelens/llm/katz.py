@@ -14,7 +14,7 @@ a block of documents or a shard: a row with an ``address`` and a ``parcel`` of `
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -25,16 +25,25 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from quotelens.llm import ngrams
-from quotelens.llm.arrays import list_parts, offsets_of, owners, releasing_memory, run_offsets
+from quotelens.llm.arrays import list_parts, offsets_of, owners, run_offsets
 from quotelens.llm.discounts import (
     HIGHEST_DISCOUNTED,
     ContextSums,
     Unigrams,
     good_turing_discounts,
 )
-from quotelens.llm.parcels import FAN_OUT, PARCELS, Route, pack, parcel_rows, receive, unpack
+from quotelens.llm.parcels import (
+    PARCELS,
+    Columns,
+    Route,
+    for_each,
+    pack,
+    parcel_rows,
+    receive,
+    unpack,
+)
 from quotelens.llm.tables import stage
-from quotelens.llm.word_ids import BLOCK_BYTES, Block, Corpus, encode_corpus
+from quotelens.llm.word_ids import Block, Corpus, TaskSizes, Vocabulary, encode_corpus
 from quotelens.operators.ordering import number_rows
 from quotelens.session import scratch_scope
 
@@ -51,27 +60,22 @@ _TABLE = """address long, parcel binary, boundaries array<struct<
 _SCORES = """doc_id long, is_training boolean, n_tokens long, n_known long,
     base_score double, score double"""
 
-Columns = Sequence[np.ndarray]
-
 
 @dataclass(frozen=True)
 class KatzSettings:
     """Only ``order`` changes the scores.
 
-    A task holds a block of about ``block_bytes`` of text, or a shard of about ``shard_ngrams``, up
-    to a million shards. Documents meet the highest order in ``waves``, each of which frees its
-    shuffles before the next.
+    An order has up to a million shards, which beyond that outgrow their ``sizes``. Documents meet
+    the highest order in ``waves``, each of which frees its shuffles before the next.
     """
 
     order: int = 3
-    block_bytes: int = BLOCK_BYTES
-    shard_ngrams: int = 600_000
     waves: int = 2
-    fan_out: int = FAN_OUT
+    sizes: TaskSizes = TaskSizes()
 
     def __post_init__(self) -> None:
-        if self.order < 2 or self.fan_out < 2 or self.waves < 1:
-            raise ValueError("order and fan_out must be at least 2, and waves at least 1")
+        if self.order < 2 or self.waves < 1:
+            raise ValueError("order must be at least 2, and waves at least 1")
 
 
 @dataclass(frozen=True)
@@ -82,15 +86,14 @@ class Level:
     route: Route
     discounts: np.ndarray
     splitters: Broadcast[np.ndarray]
-    boundaries: Broadcast[tuple[np.ndarray, ContextSums]]
+    boundaries: Broadcast[Columns]
 
 
 @dataclass(frozen=True)
 class KatzModel:
     """The ranked words, their counts, and the ``levels`` from bigrams upwards."""
 
-    vocabulary: DataFrame
-    unigrams: Broadcast[Unigrams]
+    vocabulary: Vocabulary
     levels: tuple[Level, ...]
     settings: KatzSettings
 
@@ -98,9 +101,9 @@ class KatzModel:
 def fit_katz(docs: DataFrame, settings: KatzSettings = KatzSettings()) -> KatzModel:
     """Learn from all texts. A repeated row counts each time, and a null text is one ``END``."""
     with scratch_scope(docs.sparkSession) as scope:
-        model = _fit(encode_corpus(docs, F.lit(True), None, settings.block_bytes), settings)
-        for table in (model.vocabulary, *(level.table for level in model.levels)):
-            scope.keep(table)
+        model = _fit(encode_corpus(docs, F.lit(True), settings.sizes), settings)
+        for part in (model.vocabulary, *model.levels):
+            scope.keep(part.table)
         return model
 
 
@@ -114,8 +117,9 @@ def score_documents(docs: DataFrame, model: KatzModel) -> DataFrame:
 
     A text is never cut, and takes about 30 times its size in one task.
     """
-    corpus = encode_corpus(docs, F.lit(False), model.vocabulary, model.settings.block_bytes)
-    return _score(corpus, model).drop("is_training")
+    with scratch_scope(docs.sparkSession) as scope:
+        corpus = encode_corpus(docs, F.lit(False), model.settings.sizes, model.vocabulary)
+        return scope.keep(_score(corpus, model)).drop("is_training")
 
 
 def fit_and_score(
@@ -126,25 +130,22 @@ def fit_and_score(
     The texts are read and split once, and only the scores stay in the scratch space.
     """
     with scratch_scope(docs.sparkSession) as scope:
-        corpus = encode_corpus(docs, is_training, None, settings.block_bytes)
+        corpus = encode_corpus(docs, is_training, settings.sizes)
         return scope.keep(_score(corpus, _fit(corpus, settings)))
 
 
 def _fit(corpus: Corpus, settings: KatzSettings) -> KatzModel:
-    spectrum = corpus.vocabulary.groupBy("n").count().toArrow().sort_by([("n", "descending")])
-    unigrams = Unigrams(*(column.to_numpy() for column in spectrum.columns))
-    shared = corpus.blocks.sparkSession.sparkContext.broadcast(unigrams)
-    source = partial(_training_ngrams, settings.order)
-    levels = _fit_levels(corpus.blocks, source, settings.order, shared, settings)
-    return KatzModel(corpus.vocabulary, shared, levels, settings)
+    source, unigrams = partial(_training_ngrams, settings.order), corpus.vocabulary.unigrams
+    levels = _fit_levels(corpus.blocks, source, settings.order, unigrams, settings.sizes)
+    return KatzModel(corpus.vocabulary, levels, settings)
 
 
 def _fit_levels(
     holders: DataFrame,
     counted: Callable[[Columns, int], tuple[np.ndarray, np.ndarray]],
     order: int,
-    unigrams: Broadcast[Unigrams],
-    settings: KatzSettings,
+    unigrams: Unigrams,
+    sizes: TaskSizes,
 ) -> tuple[Level, ...]:
     """Count downwards from ``order``, each order from the one above, and weigh on the way back.
 
@@ -154,21 +155,21 @@ def _fit_levels(
         return ()
     context = holders.sparkSession.sparkContext
     with scratch_scope(holders.sparkSession) as scope:
-        splitters = context.broadcast(_choose_splitters(holders, counted, order, settings))
-        route = Route(splitters.value.shape[1] + 1, settings.fan_out)
+        splitters = context.broadcast(_choose_splitters(holders, counted, order, sizes))
+        route = Route(splitters.value.shape[1] + 1, sizes.fan_out)
 
         def send_counts(holder: int, columns: Columns) -> pa.Table:
             grams, counts = counted(columns, 1)
             return route.send(holder, ngrams.shards_of(splitters.value, grams), [*grams, counts])
 
-        arrived = route.deliver(_for_each(holders, send_counts, PARCELS))
+        arrived = route.deliver(for_each(holders, send_counts, PARCELS))
         counts = stage(arrived.applyInArrow(_count_shard, _COUNTS), "counts", large_rows=True)
         spectrum = counts.select(F.posexplode("n_with_count")).groupBy("pos").sum("col")
         discounts = good_turing_discounts(dict(spectrum.collect()))
 
         shortened = counts.selectExpr("address", "n_entries", "lower AS parcel")
-        lower = _fit_levels(shortened, _listed_ngrams, order - 1, unigrams, settings)
-        answers = _look_up(shortened, lambda columns: np.array(columns[:-1]), route, lower, unigrams)
+        lower = _fit_levels(shortened, _listed_ngrams, order - 1, unigrams, sizes)
+        answers = _look_up(shortened, lambda own: np.array(own[:-1]), route, lower, unigrams)
         shards = counts.select("address", "parcel").groupBy("address").cogroup(answers)
         weighed = shards.applyInArrow(partial(_weigh_shard, discounts, splitters), _TABLE)
         table = scope.keep(stage(weighed, f"order-{order}", large_rows=True))
@@ -179,10 +180,10 @@ def _fit_levels(
 
 
 def _choose_splitters(
-    holders: DataFrame, counted: Callable, order: int, settings: KatzSettings
+    holders: DataFrame, counted: Callable, order: int, sizes: TaskSizes
 ) -> np.ndarray:
     n_entries = holders.agg(F.sum("n_entries")).first()[0] or 0
-    n_shards = min(math.ceil(n_entries / settings.shard_ngrams), _MAX_SHARDS)
+    n_shards = min(math.ceil(n_entries / sizes.shard_entries), _MAX_SHARDS)
     if n_shards <= 1:
         return np.zeros((order, 0), np.int64)
     step = math.ceil(n_entries / (n_shards * _SAMPLES_PER_SHARD))
@@ -191,16 +192,16 @@ def _choose_splitters(
         grams = pa.array(counted(columns, step)[0].T.tolist(), pa.list_(pa.int64()))
         return pa.table({"gram": grams, "holder": np.full(len(grams), holder)})
 
-    sample = stage(_for_each(holders, draw, "gram array<long>, holder long"), "sample")
+    sample = stage(for_each(holders, draw, "gram array<long>, holder long"), "sample")
     ranked = number_rows(sample, ["gram", "holder"], "rank")
     chosen = ranked.where(f"rank % {math.ceil(n_entries / step / n_shards)} = 0").toArrow()
     return ngrams.distinct(list_parts(chosen["gram"])[0].reshape(-1, order).T)[0]
 
 
-def _merge_boundaries(table: DataFrame, order: int) -> tuple[np.ndarray, ContextSums]:
+def _merge_boundaries(table: DataFrame, order: int) -> Columns:
     merged = table.select(F.inline("boundaries")).groupBy("context").sum().toArrow()
     contexts, places = ngrams.distinct(list_parts(merged["context"])[0].reshape(-1, order - 1).T)
-    return contexts, ContextSums(*(np.bincount(places, sums) for sums in merged.columns[1:]))
+    return contexts, *(np.bincount(places, sums) for sums in merged.columns[1:])
 
 
 def _look_up(
@@ -208,7 +209,7 @@ def _look_up(
     wanted: Callable[[Columns], np.ndarray],
     way_back: Route,
     levels: Sequence[Level],
-    unigrams: Broadcast[Unigrams],
+    unigrams: Unigrams,
     n_waves: int = 1,
 ) -> GroupedData:
     """By holder, parcels from which ``_probabilities`` reads those of its sorted n-grams."""
@@ -216,10 +217,10 @@ def _look_up(
 
         def answer_words(holder: int, columns: Columns) -> pa.Table:
             words = wanted(columns)[0]
-            answers = [np.arange(len(words)), unigrams.value.probability(words)]
+            answers = [np.arange(len(words)), unigrams.probability(words)]
             return parcel_rows([(holder, holder, answers)])
 
-        return _for_each(holders, answer_words, PARCELS).groupBy("address")
+        return for_each(holders, answer_words, PARCELS).groupBy("address")
 
     *lower, level = levels
     route, splitters = level.route, level.splitters
@@ -232,7 +233,7 @@ def _look_up(
         return route.send(holder, shards[places], asked)
 
     def search(wave: int) -> DataFrame:
-        requests = route.deliver(_for_each(holders, partial(ask, wave), PARCELS))
+        requests = route.deliver(for_each(holders, partial(ask, wave), PARCELS))
         shards = level.table.where(f"address % {n_waves} = {wave}").groupBy("address")
         task = partial(_search_shard, level.discounts, level.boundaries, way_back)
         found = shards.cogroup(requests).applyInArrow(task, f"{PARCELS}, is_answer boolean")
@@ -247,41 +248,27 @@ def _look_up(
 
 
 def _score(corpus: Corpus, model: KatzModel) -> DataFrame:
-    blocks, settings = corpus.blocks, model.settings
-    way_back = Route((blocks.agg(F.max("address")).first()[0] or 0) + 1, settings.fan_out)
+    blocks, order, unigrams = corpus.blocks, model.settings.order, model.vocabulary.unigrams
 
     def wanted(columns: Columns) -> np.ndarray:
         block = Block(*columns)
-        return block.ids[_distinct_ngrams(block, settings.order)[0]]
+        return block.ids.take(ngrams.count(ngrams.ngrams_of(block.codes, block.lengths, order))[0])
 
     with scratch_scope(blocks.sparkSession) as scope:
-        answers = _look_up(blocks, wanted, way_back, model.levels, model.unigrams, settings.waves)
-        task = partial(_score_block, settings.order, model.unigrams)
+        n_waves = model.settings.waves
+        answers = _look_up(blocks, wanted, corpus.route, model.levels, unigrams, n_waves)
+        task = partial(_score_block, order, unigrams)
         scores = blocks.groupBy("address").cogroup(answers).applyInArrow(task, _SCORES)
-        train_tokens = F.lit(model.unigrams.value.n_tokens).cast("bigint")
+        train_tokens = F.lit(unigrams.n_tokens).cast("bigint")
         return scope.keep(stage(scores.withColumn("train_tokens", train_tokens), "scores"))
 
 
-def _for_each(
-    holders: DataFrame, step: Callable[[int, Columns], pa.Table], schema: str
-) -> DataFrame:
-    """The rows that ``step`` makes of each holder's address and unpacked columns."""
-
-    @releasing_memory
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for address, parcel in zip(*batch.columns, strict=True):
-                yield from step(address.as_py(), unpack(parcel)).to_batches()
-
-    return holders.select("address", "parcel").mapInArrow(run, schema)
-
-
 def _training_ngrams(order: int, columns: Columns, step: int) -> tuple[np.ndarray, np.ndarray]:
     block = Block(*columns)
-    taken = np.flatnonzero(np.repeat(block.is_training, block.lengths))[::step]
+    taken = np.flatnonzero(np.repeat(block.is_training > 0, block.lengths))[::step]
     every = ngrams.ngrams_of(block.codes, block.lengths, order)
-    grams, places = ngrams.distinct(every.take(taken, axis=1))
-    return block.ids[grams], np.bincount(places)
+    grams, counts = ngrams.count(every.take(taken, axis=1))
+    return block.ids.take(grams), counts
 
 
 def _listed_ngrams(columns: Columns, step: int) -> tuple[np.ndarray, np.ndarray]:
@@ -289,10 +276,6 @@ def _listed_ngrams(columns: Columns, step: int) -> tuple[np.ndarray, np.ndarray]
     return taken[:-1], taken[-1]
 
 
-def _distinct_ngrams(block: Block, order: int) -> tuple[np.ndarray, np.ndarray]:
-    return ngrams.distinct(ngrams.ngrams_of(block.codes, block.lengths, order))
-
-
 def _count_shard(parcels: pa.Table) -> pa.Table:
     """A shard's n-grams with their counts, and as ``lower`` its share of the next lower order."""
     *words, counts = receive(parcels)
@@ -338,7 +321,7 @@ def _weigh_shard(
 
 def _search_shard(
     discounts: np.ndarray,
-    boundaries: Broadcast[tuple[np.ndarray, ContextSums]],
+    boundaries: Broadcast[Columns],
     way_back: Route,
     shard: pa.Table,
     requests: pa.Table,
@@ -353,7 +336,7 @@ def _search_shard(
     *words, counts, totals, weights = unpack(shard["parcel"][0]) if shard.num_rows else empty
     grams, runs = np.array(words), run_offsets(*words[:-1])
     contexts = grams[:-1].take(runs[:-1], axis=1)
-    shared, shared_sums = boundaries.value
+    shared, shared_sums = boundaries.value[0], ContextSums(*boundaries.value[1:])
     is_shared, rows = ngrams.find(shared, contexts)
     totals[is_shared] = shared_sums.totals()[rows]
 
@@ -386,16 +369,15 @@ def _probabilities(answers: pa.Table) -> np.ndarray:
     return np.bincount(places, values)
 
 
-def _score_block(
-    order: int, unigrams: Broadcast[Unigrams], holder: pa.Table, answers: pa.Table
-) -> pa.Table:
-    block, words = Block(*unpack(holder["parcel"][0])), unigrams.value
+def _score_block(order: int, words: Unigrams, holder: pa.Table, answers: pa.Table) -> pa.Table:
+    block = Block(*unpack(holder["parcel"][0]))
+    _, places = ngrams.distinct(ngrams.ngrams_of(block.codes, block.lengths, order))
     counts = words.count(block.ids)
     smoothed_total = words.n_tokens + BASELINE_SMOOTHING * (words.n_words.sum() + 1)
     per_token = {
         "n_known": np.sign(counts)[block.codes],
         "base_score": np.log10((counts + BASELINE_SMOOTHING) / smoothed_total)[block.codes],
-        "score": np.log10(_probabilities(answers))[_distinct_ngrams(block, order)[1]],
+        "score": np.log10(_probabilities(answers))[places],
     }
     starts = offsets_of(block.lengths)[:-1]
     return pa.table(

@@ -10,6 +10,9 @@ import numpy as np
 
 from quotelens.llm.arrays import offsets_of, owners, run_offsets
 
+# The ids of what comes before a text and of words outside the vocabulary. Words have the next ones.
+START_ID, UNKNOWN_ID, FIRST_WORD_ID = 0, 1, 2
+
 
 def ngrams_of(codes: np.ndarray, lengths: np.ndarray, order: int) -> np.ndarray:
     """The n-gram that ends at each token of some texts. Code 0 stands before a text's start."""
@@ -37,6 +40,25 @@ def distinct(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return grams.take(order[runs[:-1]], axis=1), places
 
 
+def count(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct n-grams in order, and how often each occurs.
+
+    Where an n-gram fits one number, sorting those alone is several times faster than ``distinct``.
+    """
+    bits = int(grams.max(initial=0)).bit_length()
+    if bits * len(grams) > 63:
+        return add_counts(grams, np.ones(grams.shape[1]))
+    keys = np.zeros(grams.shape[1], np.int64)
+    for row in grams:
+        keys <<= bits
+        keys |= row
+    keys.sort()
+    runs = run_offsets(keys)
+    found = keys.take(runs[:-1]) >> bits * np.arange(len(grams))[::-1, None]
+    found &= (1 << bits) - 1
+    return found, np.diff(runs)
+
+
 def add_counts(grams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct n-grams in order, and the sum of each one's counts."""
     grams, places = distinct(grams)
@@ -52,23 +74,26 @@ def find(table: np.ndarray, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def shards_of(splitters: np.ndarray, grams: np.ndarray) -> np.ndarray:
-    """For sorted n-grams, how many of the sorted splitters are not above each."""
+    """For sorted n-grams, how many of the sorted splitters are not above each, by bisection."""
     if not grams.size:
         return np.zeros(0, np.int64)
     first, last = np.searchsorted(splitters[0], [grams[0, 0], grams[0, -1] + 1])
-    keys = _sort_keys(np.hstack([grams, splitters[:, first:last]]), "stable")
-    cuts = np.searchsorted(*np.split(keys, [grams.shape[1]]))
-    return first + owners(np.concatenate([[0], cuts, [grams.shape[1]]]))
+    near, cuts = splitters[:, first:last], np.zeros(last - first, np.int64)
+    places = 2 ** np.arange(len(grams))[::-1]
+    for step in 2 ** np.arange(grams.shape[1].bit_length())[::-1]:
+        is_below = places @ np.sign(grams.take(cuts + step - 1, axis=1, mode="clip") - near) < 0
+        cuts += step * (is_below & (cuts + step <= grams.shape[1]))
+    return np.repeat(np.arange(first, last + 1), np.diff(cuts, prepend=0, append=grams.shape[1]))
 
 
-def _sort_keys(grams: np.ndarray, sort_kind: str = "quicksort") -> np.ndarray:
+def _sort_keys(grams: np.ndarray) -> np.ndarray:
     """One number per n-gram that sorts as it does. Ranks stand in where 63 bits would not do."""
     keys = np.zeros(grams.shape[1], np.int64)
     for row in grams if len(keys) else ():
         low = int(row.min())
         span = int(row.max()) - low + 1
         if keys.max() >= 2**62 // span:
-            order = np.argsort(keys, kind=sort_kind)
+            order = np.argsort(keys)
             keys[order] = owners(run_offsets(keys[order]))
         keys *= span
         keys += row

@@ -8,7 +8,7 @@ parcels go to regions of addresses first, and are dealt on from there.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -17,15 +17,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from quotelens.llm.arrays import run_offsets
+from quotelens.llm.arrays import releasing_memory, run_offsets
 
 FAN_OUT = 1024
 
 PARCELS = "address long, sender long, parcel binary"
 _SCHEMA = pa.schema({"address": pa.int64(), "sender": pa.int64(), "parcel": pa.binary()})
 
+Columns = Sequence[np.ndarray]
 
-def pack(columns: Sequence[np.ndarray]) -> bytes:
+
+def pack(columns: Columns) -> bytes:
     """Columns of integers or doubles, of any lengths, as bytes.
 
     Integers are stored above their minimum, with like bytes together so that they compress well.
@@ -65,7 +67,7 @@ def unpack(parcel: bytes | pa.Scalar) -> list[np.ndarray]:
     return columns
 
 
-def parcel_rows(rows: Sequence[tuple[int, int, Sequence[np.ndarray]]]) -> pa.Table:
+def parcel_rows(rows: Sequence[tuple[int, int, Columns]]) -> pa.Table:
     """Rows of ``PARCELS``, from an address, a sender and the columns of each."""
     columns = [[row[0] for row in rows], [row[1] for row in rows], [pack(row[2]) for row in rows]]
     return pa.table(columns, schema=_SCHEMA)
@@ -77,6 +79,20 @@ def receive(parcels: pa.Table) -> list[np.ndarray]:
     return [np.concatenate(parts) for parts in zip(*contents, strict=True)]
 
 
+def for_each(
+    holders: DataFrame, step: Callable[[int, Columns], pa.Table], schema: str
+) -> DataFrame:
+    """The rows that ``step`` makes of each row's ``address`` and unpacked ``parcel``."""
+
+    @releasing_memory
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for address, parcel in zip(*batch.columns, strict=True):
+                yield from step(address.as_py(), unpack(parcel)).to_batches()
+
+    return holders.select("address", "parcel").mapInArrow(run, schema)
+
+
 @dataclass(frozen=True)
 class Route:
     """The way to the addresses from 0 up to ``n_addresses``."""
@@ -84,7 +100,11 @@ class Route:
     n_addresses: int
     fan_out: int = FAN_OUT
 
-    def send(self, sender: int, addresses: np.ndarray, columns: Sequence[np.ndarray]) -> pa.Table:
+    def __post_init__(self) -> None:
+        if self.fan_out < 2:
+            raise ValueError("fan_out must be at least 2")
+
+    def send(self, sender: int, addresses: np.ndarray, columns: Columns) -> pa.Table:
         """Within a task: the parcels that take each entry of the columns to its address."""
         return _deal(sender, addresses, columns, self._region_sizes()[0])
 
@@ -110,14 +130,12 @@ class Route:
         return [branching**hop for hop in reversed(range(n_hops))]
 
 
-def _deal(
-    sender: int, addresses: np.ndarray, columns: Sequence[np.ndarray], region_size: int
-) -> pa.Table:
+def _deal(sender: int, addresses: np.ndarray, columns: Columns, region_size: int) -> pa.Table:
     regions = addresses
     if region_size > 1:
         regions, columns = addresses // region_size, [addresses, *columns]
     if (regions[1:] < regions[:-1]).any():
-        order = np.argsort(regions, kind="stable")
+        order = np.argsort(regions.astype(np.min_scalar_type(regions.max())), kind="stable")
         regions, columns = regions[order], [column[order] for column in columns]
     runs = pairwise(run_offsets(regions).tolist())
     return parcel_rows([(regions[a], sender, [column[a:b] for column in columns]) for a, b in runs])

@@ -1,14 +1,16 @@
-"""A corpus as blocks of word ids, with an exact vocabulary ranked by frequency.
+"""A corpus as blocks of word ids, with a vocabulary of all its words ranked by frequency.
 
 A text's tokens are its words between ASCII white space, with A to Z in lower case, and then
-``END``. A block lists each of its words once, so only those are counted and looked up by Spark,
-and no word has more rows than there are blocks.
+``END``. Words are told apart by a 64-bit hash. A block lists each of its words once, and only those
+travel to the vocabulary's shards, so no word has more entries there than there are blocks.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -17,34 +19,57 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotelens.llm.arrays import list_column, list_offsets, rebatch, releasing_memory
-from quotelens.llm.parcels import pack, unpack
+from quotelens.llm import arrays
+from quotelens.llm.discounts import Unigrams
+from quotelens.llm.ngrams import FIRST_WORD_ID, START_ID, UNKNOWN_ID
+from quotelens.llm.parcels import (
+    FAN_OUT,
+    PARCELS,
+    Columns,
+    Route,
+    for_each,
+    pack,
+    parcel_rows,
+    receive,
+    unpack,
+)
 from quotelens.llm.tables import doc_id, stage, text
-from quotelens.operators.ordering import number_rows
+from quotelens.operators.ordering import running_total
 from quotelens.session import scratch_scope
 
 # No word in lower case is spelt like this.
 END = "END"
 
-# The ids of what comes before a text and of words outside the vocabulary. Words have the next ones.
-START_ID, UNKNOWN_ID, FIRST_WORD_ID = 0, 1, 2
+_SPLIT = "place long, n_words long, doc_ids array<long>, parcel binary, words binary"
+_COUNTED = "address long, parcel binary, counts array<long>, n_words array<long>"
+_BLOCKS = "address long, n_entries long, doc_ids array<long>, parcel binary"
 
-BLOCK_BYTES = 8 << 20
 
-_SPLIT = "place long, doc_ids array<long>, words array<string>, counts array<long>, parcel binary"
-_BLOCKS = "address long, n_entries long, doc_ids array<long>, parcel binary"
+@dataclass(frozen=True)
+class TaskSizes:
+    """A task holds a block of about ``block_bytes`` of text, or a shard of ``shard_entries``."""
+
+    block_bytes: int = 8 << 20
+    shard_entries: int = 600_000
+    fan_out: int = FAN_OUT
 
 
 @dataclass(frozen=True)
-class Corpus:
-    """``vocabulary`` has ``word``, its count ``n`` and its ``id``, which rises as the count falls.
+class Vocabulary:
+    """A ``table`` with the sorted hashes and the ids of each shard's words, and the ids' counts."""
 
-    ``blocks`` has a row per block: its ``address``, its number of tokens ``n_entries``, its
-    ``doc_ids``, and as ``parcel`` the packed columns of a ``Block``.
-    """
+    table: DataFrame
+    route: Route
+    unigrams: Unigrams
 
-    vocabulary: DataFrame
+
+@dataclass(frozen=True)
+class Corpus:
+    """A row per block: its ``address``, ``n_entries`` tokens, ``doc_ids`` and packed ``Block``."""
+
+    vocabulary: Vocabulary
     blocks: DataFrame
+    route: Route
 
 
 class Block(NamedTuple):
@@ -57,59 +82,112 @@ class Block(NamedTuple):
 
 
 def encode_corpus(
-    docs: DataFrame,
-    is_training: Column,
-    vocabulary: DataFrame | None = None,
-    block_bytes: int = BLOCK_BYTES,
+    docs: DataFrame, is_training: Column, sizes: TaskSizes, vocabulary: Vocabulary | None = None
 ) -> Corpus:
-    """Encode all documents with a ``vocabulary``, by default that of those for which it holds."""
+    """Encode all documents with a ``vocabulary``, by default that of the training documents."""
     marked = docs.select(doc_id(), text(), is_training.eqNullSafe(True).alias("is_training"))
     with scratch_scope(docs.sparkSession) as scope:
-        task = releasing_memory(lambda batches: _split(batches, block_bytes))
+        task = arrays.releasing_memory(lambda batches: _split(batches, sizes.block_bytes))
         split = marked.mapInArrow(task, _SPLIT).withColumn("task", F.spark_partition_id())
         split = stage(split, "word-blocks", large_rows=True)
-        n_tasks = (split.agg(F.max("task")).first()[0] or 0) + 1
+        extent = split.selectExpr("max(task) + 1", "max(place) + 1", "sum(n_words)").first()
+        n_tasks, n_places, n_listed = (number or 1 for number in extent)
         split = split.withColumn("address", F.col("place") * n_tasks + F.col("task"))
+        to_blocks = Route(n_tasks * n_places, sizes.fan_out)
+        words = split.selectExpr("address", "words AS parcel")
         if vocabulary is None:
-            vocabulary = scope.keep(_rank_words(split))
-        words = split.select("address", F.posexplode("words").alias("code", "word"))
-        known = words.join(vocabulary, "word").select("address", "code", "id")
-        tokens = split.select("address", F.size("words").alias("n_words"), "doc_ids", "parcel")
-        both = tokens.groupBy("address").cogroup(stage(known, "known-words").groupBy("address"))
+            n_shards = math.ceil(n_listed / sizes.shard_entries)
+            vocabulary = _rank_words(words, Route(n_shards, sizes.fan_out))
+            scope.keep(vocabulary.table)
+
+        to_shards = vocabulary.route
+        asked = to_shards.deliver(for_each(words, partial(_ask, to_shards), PARCELS))
+        shards = vocabulary.table.groupBy("address").cogroup(asked)
+        found = stage(shards.applyInArrow(partial(_answer, to_blocks), PARCELS), "word-ids")
+        both = split.drop("words").groupBy("address").cogroup(to_blocks.deliver(found))
         blocks = stage(both.applyInArrow(_translate, _BLOCKS), "id-blocks", large_rows=True)
-        return Corpus(vocabulary, scope.keep(blocks))
+        return Corpus(vocabulary, scope.keep(blocks), to_blocks)
 
 
 def _split(batches: Iterable[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
-    for place, batch in enumerate(rebatch(batches, "text", block_bytes)):
+    for place, batch in enumerate(arrays.rebatch(batches, "text", block_bytes)):
         texts = pc.ascii_lower(batch["text"]).cast(pa.string())
         ended = pc.ascii_ltrim_whitespace(pc.binary_join_element_wise(texts, END, " "))
         tokens = pc.ascii_split_whitespace(ended)
-        encoded, lengths = tokens.flatten().dictionary_encode(), np.diff(list_offsets(tokens))
-        words, codes = encoded.dictionary, encoded.indices.to_numpy()
+        encoded, lengths = tokens.flatten().dictionary_encode(), tokens.value_lengths().to_numpy()
+        (data, offsets), codes = arrays.byte_parts(encoded.dictionary), encoded.indices.to_numpy()
+        hashes = arrays.hash_words(data, offsets[:-1], np.diff(offsets)).view(np.int64)
         is_training = batch["is_training"].to_numpy(zero_copy_only=False)
-        counts = np.bincount(codes[np.repeat(is_training, lengths)], minlength=len(words))
-        lists = {"doc_ids": batch["doc_id"], "words": words, "counts": counts}
+        counts = np.bincount(codes[np.repeat(is_training, lengths)], minlength=len(hashes))
         yield pa.record_batch(
-            {"place": [place]}
-            | {name: list_column(values, [0, len(values)]) for name, values in lists.items()}
-            | {"parcel": [pack([lengths, is_training, codes])]}
+            {
+                "place": [place],
+                "n_words": [len(hashes)],
+                "doc_ids": arrays.list_column(batch["doc_id"], [0, len(batch)]),
+                "parcel": [pack([lengths, is_training, codes])],
+                "words": [pack([hashes, counts])],
+            }
         )
 
 
-def _rank_words(split: DataFrame) -> DataFrame:
-    seen = split.selectExpr("inline(arrays_zip(words, counts))").where("counts > 0")
-    counted = seen.groupBy(F.col("words").alias("word")).agg((-F.sum("counts")).alias("rarity"))
-    ranked = number_rows(stage(counted, "word-counts"), ["rarity", "word"], "rank")
-    listed = ranked.selectExpr("word", "-rarity AS n", f"rank - 1 + {FIRST_WORD_ID} AS id")
-    return stage(listed, "vocabulary")
+def _rank_words(words: DataFrame, route: Route) -> Vocabulary:
+    """Words of one count and shard get consecutive ids, so only such groups need to be ranked."""
+
+    def send_counts(block: int, columns: Columns) -> pa.Table:
+        hashes, counts = (column[columns[1] > 0] for column in columns)
+        return route.send(block, hashes % route.n_addresses, [hashes, counts])
+
+    arrived = route.deliver(for_each(words, send_counts, PARCELS))
+    counted = stage(arrived.applyInArrow(_count_words, _COUNTED), "word-counts", large_rows=True)
+    groups = counted.selectExpr("address", "inline(arrays_zip(counts, n_words))")
+    groups = groups.withColumn("rarity", -F.col("counts"))
+    groups = running_total(groups, ["rarity", "address"], "n_words", "n_before")
+    shards = counted.select("address", "parcel").groupBy("address")
+    shards = shards.cogroup(groups.groupBy("address"))
+    table = stage(shards.applyInArrow(_number_words, PARCELS), "vocabulary", large_rows=True)
+    spectrum = groups.groupBy("counts").sum("n_words").toArrow().sort_by([("counts", "descending")])
+    return Vocabulary(table, route, Unigrams(*(column.to_numpy() for column in spectrum.columns)))
+
+
+def _count_words(parcels: pa.Table) -> pa.Table:
+    listed, listed_counts = receive(parcels)
+    hashes, places = np.unique(listed, return_inverse=True)
+    totals = np.bincount(places, listed_counts).astype(np.int64)
+    counts, n_words = np.unique(totals, return_counts=True)
+    own = {"parcel": [pack([hashes, totals])], "counts": [counts], "n_words": [n_words]}
+    return pa.table({"address": parcels["address"][:1]} | own)
+
+
+def _number_words(shard: pa.Table, groups: pa.Table) -> pa.Table:
+    (hashes, counts), groups = unpack(shard["parcel"][0]), groups.sort_by("rarity")
+    ranks = arrays.ranges(groups["n_before"].to_numpy(), groups["n_words"].to_numpy())
+    ids, address = np.empty_like(hashes), shard["address"][0].as_py()
+    ids[np.argsort(-counts, kind="stable")] = FIRST_WORD_ID + ranks
+    return parcel_rows([(address, address, [hashes, ids])])
+
+
+def _ask(route: Route, block: int, columns: Columns) -> pa.Table:
+    hashes = columns[0]
+    asked = [np.full(len(hashes), block), np.arange(len(hashes)), hashes]
+    return route.send(block, hashes % route.n_addresses, asked)
+
+
+def _answer(to_blocks: Route, shard: pa.Table, requests: pa.Table) -> pa.Table:
+    if not shard.num_rows or not requests.num_rows:
+        return parcel_rows([])
+    (hashes, ids), (blocks, codes, asked) = unpack(shard["parcel"][0]), receive(requests)
+    places = np.searchsorted(hashes[:-1], asked)
+    is_known = hashes[places] == asked
+    answers = [codes[is_known], ids[places[is_known]]]
+    return to_blocks.send(shard["address"][0].as_py(), blocks[is_known], answers)
 
 
-def _translate(tokens: pa.Table, known: pa.Table) -> pa.Table:
+def _translate(tokens: pa.Table, answers: pa.Table) -> pa.Table:
     lengths, is_training, codes = unpack(tokens["parcel"][0])
     word_ids = np.full(tokens["n_words"][0].as_py(), UNKNOWN_ID)
-    word_ids[known["code"].to_numpy()] = known["id"].to_numpy()
+    if answers.num_rows:
+        word_ids.put(*receive(answers))
     ids, places = np.unique(np.append(word_ids, START_ID), return_inverse=True)
-    parcel = pack(Block(lengths, is_training, places[codes], ids))
+    parcel = pack(Block(lengths, is_training, places.take(codes), ids))
     columns = [tokens["address"], [len(codes)], tokens["doc_ids"], [parcel]]
     return pa.table(columns, ["address", "n_entries", "doc_ids", "parcel"])

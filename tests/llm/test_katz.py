@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from quotelens.llm import ngrams, queries
 from quotelens.llm.katz import KatzSettings, fit_and_score, fit_katz, score_documents
 from quotelens.llm.parcels import pack, unpack
+from quotelens.llm.word_ids import TaskSizes
 from quotelens.session import shared_dir
 from tests.llm.brute_force import PlainKatz
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, stored, with_clashes
@@ -59,7 +60,7 @@ def test_the_brute_force_model_adds_up_to_one_after_any_context():
 
 def test_hot_contexts_over_many_shards_and_relays_change_no_score(session):
     training = [*zipf_texts(0, 300), *["always the same"] * 9, *ODD_TEXTS[:-1]]
-    layout = KatzSettings(order=4, block_bytes=2000, shard_ngrams=300, waves=2, fan_out=4)
+    layout = KatzSettings(order=4, sizes=TaskSizes(block_bytes=2000, shard_entries=300, fan_out=4))
     model = fit_katz(documents(session, training), layout)
     assert all(level.route.n_addresses > 4 for level in model.levels)
 
@@ -100,6 +101,7 @@ def test_ngrams_of_huge_ids_are_sorted_found_and_dealt(rows):
     grams, places = ngrams.distinct(given_grams)
     assert list(zip(*grams, strict=True)) == sorted(set(rows))
     assert np.array_equal(grams[:, places], given_grams)
+    assert ngrams.count(given_grams)[1].tolist() == [rows.count(row) for row in sorted(set(rows))]
     is_found, where = ngrams.find(np.array(table).T, given_grams)
     assert is_found.tolist() == [row in table for row in rows]
     assert [table[place] for place in where] == [row for row in rows if row in table]
