@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
@@ -13,7 +14,7 @@ from quotelens.config import ModelSettings
 from quotelens.functions.frames import aggregate, derive
 from quotelens.functions.numeric import double
 from quotelens.functions.statistics import steady_mean, varies
-from quotelens.session import materialize
+from quotelens.session import materialize, run_together
 from quotelens.sizing import on_all_cores
 
 CATEGORICAL_FEATURES = [
@@ -128,11 +129,11 @@ def fit_encoding(train: DataFrame) -> Encoding:
         name: f"struct({steady_mean(name)}, IF({varies(name)}, stddev_pop({name}), 1))"
         for name in NUMERIC_FEATURES
     }
-    moments = aggregate(train, [], n_train="count(*)", **scales).first()
+    jobs = [aggregate(train, [], n_train="count(*)", **scales).first, partial(_levels, train)]
+    moments, levels = run_together(train.sparkSession, jobs)
     if not moments.n_train:
         raise NoTrainingRowsError("No training quote has all numeric features")
-    learned = {name: tuple(moments[name]) for name in scales}
-    return Encoding(_levels(train), learned, moments.n_train)
+    return Encoding(levels, {name: tuple(moments[name]) for name in scales}, moments.n_train)
 
 
 def _indexer(name: str, levels: list[str | None]) -> StringIndexerModel:

@@ -169,7 +169,7 @@ class TestFullSizeRun:
         assert rmse(test[name] - test.unit_price) <= 0.8 * rmse(naive - test.unit_price)
 
     def test_each_ensemble_is_one_model_of_full_size(self, run):
-        for name, depths in ((FOREST, [8] * 300), (BOOSTED, [0] + [3] * 400)):
+        for name, depths in ((FOREST, [8] * 300), (BOOSTED, [3] * 400)):
             assert [tree.depths.max() for tree in load_model(run.output, name).trees] == depths
 
     def test_published_metrics_are_those_of_the_predictions(self, scored, output):

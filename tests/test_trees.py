@@ -122,11 +122,11 @@ def test_a_forest_too_large_to_keep_is_refused(data):
 
 
 def test_boosting_is_the_plain_one_and_overlapping_costs_no_accuracy(rows, data, block):
-    expected = [np.full(len(block.labels), block.labels[block.is_training].mean())]
+    expected = [np.zeros(len(block.labels))]
     for number in range(45):
         weights = (is_sampled(block, number, 0.9) & block.is_training).astype(int)
         step = plain_tree(block.bins, weights, block.labels - expected[-1], 3, 1)[0]
-        expected.append(expected[-1] + 0.05 * step)
+        expected.append(expected[-1] + (0.05 if number else 1) * step)
 
     in_turn = fit_boosted(data, replace(SETTINGS, overlap_boosting=False))
     np.testing.assert_allclose(column(in_turn.transform(rows), PREDICTION), expected[5], rtol=1e-9)
