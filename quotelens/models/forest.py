@@ -11,7 +11,6 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
-from functools import partial
 from itertools import batched
 
 import numpy as np
@@ -102,7 +101,6 @@ def predict_by_deep_forest(
     the splits above the branches reach the driver, a few per ``branch_rows`` rows and tree.
     """
     unit, columns = _vote_unit(data, settings), data.columns(rows)
-    totals = partial(aggregate, value="sum(value)", depth="max(depth)")
     votes = literal_table(rows.sparkSession, [], _VOTES)
     with scratch_scope(rows.sparkSession) as scope:
         for wave in batched(range(settings.forest_trees), max(wave_rows // data.n_train, 1)):
@@ -111,10 +109,11 @@ def predict_by_deep_forest(
             cast = tops.grow_branches(columns, tops.vote_in_branch, _VOTES)
             cast = cast.union(columns.mapInArrow(tops.vote_above_branches, _VOTES))
             cast = cast.selectExpr("row_no", f"rint(value / {unit!r}D) AS value", "depth")
-            votes = votes.union(materialize(totals(cast, ["row_no"]), "votes", _FREE_SHUFFLES))
+            added = aggregate(votes.union(cast), ["row_no"], value="sum(value)", depth="max(depth)")
+            earlier, votes = votes, materialize(added, "votes", _FREE_SHUFFLES)
+            scope.free(earlier)
         price = clip(f"value * {unit!r}D / {settings.forest_trees}", data.lowest, data.highest)
-        prices = totals(votes, ["row_no"]).selectExpr("row_no", f"{price} AS price", "depth")
-        return scope.keep(materialize(prices, "deep-prices"))
+        return scope.keep(votes).selectExpr("row_no", f"{price} AS price", "depth")
 
 
 def bootstrap(block: Block, tree: int) -> Sample:

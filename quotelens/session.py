@@ -111,10 +111,19 @@ class ScratchScope:
 
     def keep(self, frame: DataFrame) -> DataFrame:
         """Let the tables that ``frame`` reads outlive this scope, as part of the enclosing one."""
-        folders = {name for file in frame.inputFiles() for name in file.split("/")[:-1]}
-        self.kept.update(path for path in self.paths if path.rpartition("/")[2] in folders)
+        self.kept.update(self._read_by(frame))
         return frame
 
+    def free(self, frame: DataFrame) -> None:
+        """Free those of this scope's tables that ``frame`` reads, without waiting for its end."""
+        for path in self._read_by(frame):
+            remove_own_folder(frame.sparkSession, path)
+            self.paths.remove(path)
+
+    def _read_by(self, frame: DataFrame) -> list[str]:
+        folders = {name for file in frame.inputFiles() for name in file.split("/")[:-1]}
+        return [path for path in self.paths if path.rpartition("/")[2] in folders]
+
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[ScratchScope]:

@@ -66,6 +66,14 @@ def test_a_kept_table_passes_to_the_enclosing_scope(spark):
     assert not exists(spark, result.inputFiles()[0])
 
 
+def test_a_scope_frees_early_only_what_it_has_made(spark):
+    outside = materialize(spark.range(1), "outside")
+    with scratch_scope(spark) as scope:
+        inside = materialize(spark.range(1), "inside")
+        scope.free(inside.union(outside))
+        assert outside.count() == 1 and not exists(spark, inside.inputFiles()[0])
+
+
 def test_the_settings_of_one_frame_do_not_reach_its_session(spark):
     frame = spark.range(100).repartition("id")
     own = {"spark.sql.shuffle.partitions": "5", "spark.sql.adaptive.enabled": "false"}
