@@ -17,10 +17,10 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,6 +36,7 @@ from quotelens.llm.arrays import (
     run_offsets,
 )
 from quotelens.llm.components import connected_components
+from quotelens.llm.parcels import FAN_OUT, PARCELS, Route, receive
 from quotelens.llm.shingles import WeightedSampler, count_shingles
 from quotelens.llm.tables import (
     doc_id,
@@ -70,6 +71,7 @@ class MinHashSettings:
     band_size: int = 5
     block_bytes: int = 4 << 20
     tile_shingles: int = 200_000
+    fan_out: int = FAN_OUT
     seed: int = 0
 
     def __post_init__(self) -> None:
@@ -149,73 +151,57 @@ def _classes_of_rows(docs: DataFrame, settings: MinHashSettings) -> DataFrame:
 
 
 def _distinct_texts(rows: DataFrame, settings: MinHashSettings) -> DataFrame:
-    def number_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first = TaskContext.get().partitionId() << 32
-        for block, batch in enumerate(rebatch(batches, "text", settings.block_bytes), first):
-            yield batch.append_column("block", pa.array(np.full(batch.num_rows, block)))
+    """Each with the ``task`` that holds it, and the ``place`` of its block in that task."""
+
+    def cut_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for place, batch in enumerate(rebatch(batches, "text", settings.block_bytes)):
+            yield batch.append_column("place", pa.array(np.full(batch.num_rows, place)))
 
     copies = rows.groupBy("digest")
     distinct = copies.agg(F.min("doc_id").alias("id"), F.first("text").alias("text"))
     sized = distinct.withColumn("n_bytes", F.octet_length("text"))
-    schema = "digest binary, id long, text string, n_bytes int, block long"
-    return sized.mapInArrow(number_blocks, schema)
+    schema = "digest binary, id long, text string, n_bytes int, place long"
+    return sized.mapInArrow(cut_blocks, schema).withColumn("task", F.spark_partition_id())
 
 
-def _shared_shingles(texts: DataFrame, n_owners: int, width: int) -> DataFrame:
-    """Rows ``(block, shingles, counts)``: how many texts hold each shingle, if several do."""
+def _shared_shingles(texts: DataFrame, to_owners: Route, to_blocks: Route, width: int) -> DataFrame:
+    """Parcels to each block, of its shingles that several texts hold and of how many do."""
 
     @releasing_memory
     def count_in_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             blocks = batch["block"].to_numpy()
-            edges = run_offsets(blocks)
-            for start, end in zip(edges[:-1], edges[1:], strict=True):
+            for start, end in pairwise(run_offsets(blocks)):
                 held = count_shingles(batch["text"][start:end], width)[0]
                 shingles, counts = np.unique(held, return_counts=True)
-                owner = ((shingles >> 32) * n_owners >> 32) % n_owners
-                yield _parcels(owner, np.full(len(owner), blocks[start]), shingles, counts)
+                owner = ((shingles >> 32) + 2**31) * to_owners.n_addresses >> 32
+                columns = [np.full(len(owner), blocks[start]), shingles, counts]
+                yield from to_owners.send(blocks[start], owner, columns).to_batches()
 
     def add_up(parcels: pa.Table) -> pa.Table:
-        parcels = parcels.sort_by("block")
-        shingles, offsets = list_parts(parcels["shingles"])
+        blocks, shingles, counts = receive(parcels)
         order = np.argsort(shingles)
-        counts = list_parts(parcels["counts"])[0].copy()
         counts[order] = over_pieces(np.add, counts[order], run_offsets(shingles[order]))
-        shared = counts > 1
-        parcel = owners(offsets)[shared]
-        addresses = (parcels[name].to_numpy()[parcel] for name in ("owner", "block"))
-        return pa.table(_parcels(*addresses, shingles[shared], counts[shared]))
-
-    schema = "owner long, block long, shingles array<long>, counts array<long>"
-    sent = texts.select("block", "text").mapInArrow(count_in_blocks, schema)
-    return sent.groupBy("owner").applyInArrow(add_up, schema).drop("owner")
-
-
-def _parcels(
-    owner: np.ndarray, block: np.ndarray, shingles: np.ndarray, counts: np.ndarray
-) -> pa.RecordBatch:
-    """One row for each run of shingles that travel between the same block and owner."""
-    offsets = run_offsets(owner, block)
-    return pa.record_batch(
-        {
-            "owner": owner[offsets[:-1]],
-            "block": block[offsets[:-1]],
-            "shingles": list_column(shingles, offsets),
-            "counts": list_column(counts, offsets),
-        }
-    )
+        owner, shared = parcels["address"][0].as_py(), counts > 1
+        return to_blocks.send(owner, blocks[shared], [shingles[shared], counts[shared]])
+
+    sent = texts.select("block", "text").mapInArrow(count_in_blocks, PARCELS)
+    return to_owners.deliver(sent).applyInArrow(add_up, PARCELS)
 
 
 def _profiles(texts: DataFrame, settings: MinHashSettings) -> DataFrame:
     """Total weight, shared shingles with their weights, and buckets of the texts that may link."""
-    n_texts, n_bytes = texts.selectExpr("count(*)", "nvl(sum(n_bytes), 0)").first()
+    extent = texts.selectExpr("count(*)", "sum(n_bytes)", "max(task) + 1", "max(place) + 1").first()
+    n_texts, n_bytes, n_tasks, n_places = (number or 1 for number in extent)
+    texts = texts.withColumn("block", F.col("place") * n_tasks + F.col("task"))
     n_owners = max(shuffle_partitions(texts), math.ceil(n_bytes / (2 * settings.block_bytes)))
-    shared = stage(_shared_shingles(texts, n_owners, settings.shingle_words), "frequencies")
+    to_owners, to_blocks = (Route(n, settings.fan_out) for n in (n_owners, n_tasks * n_places))
+    shared = _shared_shingles(texts, to_owners, to_blocks, settings.shingle_words)
     profiler = _Profiler(settings, n_texts)
     return (
         texts.select("block", "id", "text")
         .groupBy("block")
-        .cogroup(shared.groupBy("block"))
+        .cogroup(to_blocks.deliver(stage(shared, "frequencies")))
         .applyInArrow(
             lambda block, frequencies: profiler.profile(block, frequencies),
             "id long, total double, own_share double, "
@@ -232,12 +218,11 @@ class _Profiler:
         self.sampler: WeightedSampler | None = None
 
     def profile(self, block: pa.Table, frequencies: pa.Table) -> pa.Table:
-        """The rows of ``_profiles`` for one block and its rows of ``_shared_shingles``."""
+        """The rows of ``_profiles`` for one block and its parcels of ``_shared_shingles``."""
         shingles, counts, offsets = count_shingles(block["text"], self.settings.shingle_words)
-        known = list_parts(frequencies["shingles"])[0]
+        known, n_holders = receive(frequencies) or np.zeros((2, 0), np.int64)
         order = np.argsort(known)
-        known_counts = list_parts(frequencies["counts"])[0][order]
-        frequency = np.maximum(_look_up(known[order], known_counts, shingles), 1)
+        frequency = np.maximum(_look_up(known[order], n_holders[order], shingles), 1)
         weights = counts * inverse_frequency(frequency, self.n_texts)
 
         holder, is_shared = owners(offsets), frequency > 1

@@ -39,7 +39,7 @@ def test_no_link_is_lost_in_a_tiled_family_around_the_threshold(session):
     draw.shuffle(texts)
     expected = near_duplicate_classes(dict(enumerate(texts)))
     assert 10 < len({expected[n] for n, text in enumerate(texts) if "edit" in (text or "")}) < 120
-    settings = MinHashSettings(block_bytes=20_000, tile_shingles=3_000)
+    settings = MinHashSettings(block_bytes=20_000, tile_shingles=3_000, fan_out=5)
     assert classes_of(duplicate_classes(documents(session, texts), settings)) == expected
 
 
