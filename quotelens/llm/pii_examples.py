@@ -180,11 +180,14 @@ def annotated_sentences(docs: DataFrame, n_sentences: int, seed: int) -> DataFra
 def _passages(docs: DataFrame, n_sentences: int, seed: int) -> DataFrame:
     """An ``opening`` and an ``ending`` for each sentence ``id``, from a random place in a text.
 
-    Digits and at signs are taken out, so that a passage holds no personal data of its own.
+    Digits and at signs are taken out, so that a passage holds no personal data of its own. Only
+    about twice as many as are needed leave the scan, however many tasks it has.
     """
     draw = F.xxhash64(F.lit(seed), "text")
     excerpt = F.substring("text", F.pmod(draw, F.length("text") + 1), 2 * _PASSAGE_CHARS)
     excerpts = docs.select(text()).select(draw.alias("draw"), excerpt.alias("excerpt"))
+    share = 2 * n_sentences / max(docs.count(), 1)
+    excerpts = excerpts.where(F.col("draw") / 2.0**64 + 0.5 <= share)
     in_order = Window.orderBy("draw", "excerpt")
     drawn = excerpts.orderBy("draw", "excerpt").limit(n_sentences).select(
         (F.row_number().over(in_order) - 1).alias("first"),
