@@ -1,6 +1,7 @@
 """Properties of the physical plans that results alone cannot show."""
 
 import re
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import Observation
@@ -116,6 +117,20 @@ def test_the_quality_report_takes_no_pass_of_its_own(either_spark, small_data, p
     assert report["duplicates_dropped"] == sum(audit["n_dropped"].to_pylist()) > 0
 
 
+def test_a_pass_that_spark_skips_as_empty_is_still_reported(either_spark, small_data):
+    log = QuoteLog.read(either_spark, small_data)
+    nothing_known = replace(log, contracts=log.contracts.where("contract_type = 'none'"))
+    report = publish_processed(nothing_known, OutputFolder.at(either_spark, None))
+    assert (report["raw"]["rows"], report["processed"]["rows"]) == (log.raw.count(), 0)
+
+
+def test_quotes_that_are_read_on_two_branches_are_reported_once(spark, small_data, monkeypatch):
+    log, output = QuoteLog.read(spark, small_data), OutputFolder.at(spark, None)
+    expected = publish_processed(log, output)
+    monkeypatch.setattr("quotelens.operators.gap_fill.is_small", lambda _: False)
+    assert publish_processed(log, output) == expected
+
+
 def test_observations_that_a_repeated_task_has_spoilt_are_not_reported(spark, monkeypatch):
     observed = Observation.get.fget
     monkeypatch.setattr(Observation, "get", property(lambda own: observed(own) | {"n_rows": 99}))

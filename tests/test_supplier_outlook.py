@@ -70,8 +70,8 @@ def test_short_lists_of_leaders_give_the_frontier_of_all_pairs(either_spark):
         return not rivals, min(rivals)[2] if rivals else None
 
     expected = [("Axle", own["supplier_name"], *replacement(own)) for own in suppliers]
-    verdict = ["is_frontier", "replacement_supplier_name"]
-    shown = found.select("component_type", "supplier_name", *verdict)
+    outcome = ["is_frontier", "replacement_supplier_name"]
+    shown = found.select("component_type", "supplier_name", *outcome)
     assert sorted(shown.collect()) == [*sorted(expected), ("Mirror", "Works 0", True, None)]
 
 

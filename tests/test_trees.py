@@ -138,16 +138,17 @@ def test_boosting_is_the_plain_one_and_overlapping_costs_no_accuracy(rows, data,
 def test_predictions_are_bit_for_bit_equal_on_two_four_and_eight_cores(
     spark, small_data, monkeypatch
 ):
+    monkeypatch.setattr("quotelens.models.boosting._ROWS_WORTH_A_TASK", 1)
     clean, outcomes = materialize(QuoteLog.read(spark, small_data).clean, "clean"), []
     for cores in (2, 4, 8):
         monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
-        monkeypatch.setattr("quotelens.models.boosting._ROWS_WORTH_A_TASK", 1)
-        own_rows = model_rows(clean.coalesce(1))
-        assert own_rows.rdd.getNumPartitions() == cores
-        fitted = map(TrainingSet(own_rows, SETTINGS).fit, (FOREST, BOOSTED))
-        outcomes.append(
-            [(column(own.transform(own_rows), PREDICTION), own.importances()) for own in fitted]
-        )
+        session = spark.newSession()
+        session.conf.set("spark.sql.leafNodeDefaultParallelism", cores)
+        spread = model_rows(session.read.parquet(*clean.inputFiles()).coalesce(1))
+        assert spread.rdd.getNumPartitions() == cores
+        fitted = list(map(TrainingSet(spread, SETTINGS).fit, (FOREST, BOOSTED)))
+        prices = [column(model.transform(spread), PREDICTION) for model in fitted]
+        outcomes.append((prices, [model.importances() for model in fitted]))
     assert outcomes[0] == outcomes[1] == outcomes[2]
 
 
