@@ -1,5 +1,6 @@
 """A stored result is reused for the same input, and only for that."""
 
+import logging
 import os
 from dataclasses import replace
 
@@ -80,6 +81,21 @@ def test_a_run_stopped_during_boosting_fits_only_that_model_again(spark, folders
     assert fitted() == {FOREST}
 
 
+def test_boosting_builds_on_saved_trees_only_for_the_same_rows(spark, tmp_path, folders, caplog):
+    def first_tree(**changes):
+        caplog.clear()
+        with caplog.at_level(logging.INFO, "quotelens.models.boosting"):
+            models.price_model_comparison(spark, *folders, replace(QUICK_MODELS, **changes))
+        (begin,) = (record for record in caplog.records if record.module == "boosting")
+        return begin.args[0]
+
+    assert first_tree(boosting_trees=3) == 0
+    assert first_tree(boosting_trees=4) == 3
+    assert first_tree(boosting_trees=4, learning_rate=0.1) == 0
+    write_log(spark, tmp_path, 61)
+    assert first_tree(boosting_trees=4, learning_rate=0.1) == 0
+
+
 def test_reports_follow_a_changed_log_and_keep_the_indices(spark, tmp_path, folders):
     def n_suppliers():
         listed = runs.report_tables(spark, *folders, QUICK_MODELS)

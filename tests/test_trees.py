@@ -9,11 +9,14 @@ import pytest
 from pyspark import SparkContext
 
 from quotelens.config import ModelSettings
+from quotelens.models import boosting
 from quotelens.models.boosting import fit_boosted, is_sampled
 from quotelens.models.encoding import CATEGORICAL_FEATURES, NUMERIC_FEATURES, PREDICTION, model_rows
 from quotelens.models.ensembles import read_blocks
 from quotelens.models.forest import bootstrap, fit_forest, predict_by_deep_forest
+from quotelens.models.progress import Progress, ProgressFile
 from quotelens.models.regressors import BOOSTED, FOREST, TrainingSet
+from quotelens.models.trees import Tree
 from quotelens.plans.preparation import QuoteLog
 from quotelens.plans.pricing import publish_forest_depths
 from quotelens.queries import models
@@ -135,6 +138,67 @@ def test_boosting_is_the_plain_one_and_overlapping_costs_no_accuracy(rows, data,
     assert np.linalg.norm(errors[0]) == pytest.approx(np.linalg.norm(errors[1]), rel=0.02)
 
 
+def before_each_pass(monkeypatch, action):
+    """Call ``action`` with the numbers of the trees that a pass of boosting is about to deepen."""
+    run_pass = boosting._Residuals.histograms
+
+    def watched(residuals, growing, share):
+        action(list(growing))
+        return run_pass(residuals, growing, share)
+
+    monkeypatch.setattr(boosting._Residuals, "histograms", watched)
+
+
+@pytest.mark.parametrize(("overlap", "first_pass"), [(True, [2, 3, 4]), (False, [4])])
+def test_stopped_boosting_goes_on_to_the_same_trees(
+    spark, data, tmp_path, monkeypatch, overlap, first_pass
+):
+    def stop_at_the_sixth_tree(numbers):
+        if 5 in numbers:
+            raise RuntimeError("stop made up for the test")
+
+    settings, passes = replace(SETTINGS, boosting_trees=6, overlap_boosting=overlap), []
+    saved, unbroken = ProgressFile(spark, f"{tmp_path}/saved", {}), fit_boosted(data, settings)
+    monkeypatch.setattr(boosting, "_TREES_PER_CHECKPOINT", 4)
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(RuntimeError, match="made up"):
+        before_each_pass(patch, stop_at_the_sixth_tree)
+        fit_boosted(data, settings, saved)
+    before_each_pass(monkeypatch, passes.append)
+    assert fit_boosted(data, settings, saved).to_document() == unbroken.to_document()
+    assert passes[0] == first_pass
+
+
+def test_more_boosted_trees_cost_only_their_own_passes(spark, data, tmp_path, monkeypatch):
+    saved, more = ProgressFile(spark, f"{tmp_path}/saved", {}), replace(SETTINGS, boosting_trees=8)
+    at_once, passes = fit_boosted(data, more), []
+    fit_boosted(data, SETTINGS, saved)
+    before_each_pass(monkeypatch, passes.append)
+    assert fit_boosted(data, more, saved).to_document() == at_once.to_document()
+    assert passes == [[3, 4, 5], [4, 5, 6], [5, 6, 7], [6, 7], [7]]
+
+
+def test_progress_that_is_foreign_too_far_or_cut_off_is_not_used(spark, tmp_path):
+    saved, leaf = ProgressFile(spark, f"{tmp_path}/saved", {"rows": "a"}), Tree.of_one_leaf(1)
+    assert saved.read(3).n_started == 0
+    saved.write(Progress([leaf], [leaf, leaf]))
+    assert [saved.read(n_trees).n_started for n_trees in (2, 3, 4)] == [0, 3, 3]
+    assert replace(saved, basis={"rows": "b"}).read(3).n_started == 0
+    (tmp_path / "cut").write_text((tmp_path / "saved").read_text()[:-9])
+    assert replace(saved, path=f"{tmp_path}/cut").read(3).n_started == 0
+
+
+def test_boosting_survives_the_loss_of_every_cached_block(spark, data, monkeypatch):
+    def lose_blocks(_):
+        for rdd in spark.sparkContext._jsc.getPersistentRDDs().values():
+            lost.append(rdd.unpersist(True))
+
+    undisturbed, lost = fit_boosted(data, SETTINGS), []
+    monkeypatch.setattr(boosting, "_TREES_PER_CHECKPOINT", 2)
+    before_each_pass(monkeypatch, lose_blocks)
+    assert fit_boosted(data, SETTINGS).to_document() == undisturbed.to_document()
+    assert len(lost) >= 3
+
+
 def test_predictions_are_bit_for_bit_equal_on_two_four_and_eight_cores(
     spark, small_data, monkeypatch
 ):
