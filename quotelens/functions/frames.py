@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -30,6 +30,14 @@ def null_non_finite(frame: DataFrame) -> DataFrame:
     return derive(frame, **{name: finite(f"`{name}`") for name in doubles})
 
 
+def collect_at_most(frame: DataFrame, n_rows: int, what: str) -> list[Row]:
+    """All rows of a table that has to be small. Raises, without fetching it, if it is longer."""
+    rows = frame.take(n_rows + 1)
+    if len(rows) > n_rows:
+        raise ValueError(f"There may be at most {n_rows} {what}")
+    return rows
+
+
 def literal_table(
     spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
 ) -> DataFrame:

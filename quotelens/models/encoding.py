@@ -11,7 +11,7 @@ from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssemble
 from pyspark.sql import DataFrame
 
 from quotelens.config import ModelSettings
-from quotelens.functions.frames import aggregate, derive
+from quotelens.functions.frames import aggregate, collect_at_most, derive
 from quotelens.functions.numeric import double
 from quotelens.functions.statistics import steady_mean, varies
 from quotelens.session import materialize, run_together
@@ -38,6 +38,10 @@ HAS_ALL_NUMBERS = " AND ".join(f"{name} IS NOT NULL" for name in NUMERIC_FEATURE
 
 PREDICTION = "predicted_unit_price"
 
+# Every task holds all levels, and a histogram has a cell for each. More than this many mean that a
+# column holds free text or ids.
+MAX_LEVELS = 1 << 16
+
 logger = logging.getLogger(__name__)
 
 
@@ -123,7 +127,8 @@ def fit_encoding(train: DataFrame) -> Encoding:
     """Learn one-hot slots and standard scores from training rows.
 
     Each categorical value gets a slot, in code point order with null last, and a value unseen in
-    training gets none. Numbers are scaled by their population standard deviation.
+    training gets none. Numbers are scaled by their population standard deviation. Raises if the
+    features have more than ``MAX_LEVELS`` values between them.
     """
     scales = {
         name: f"struct({steady_mean(name)}, IF({varies(name)}, stddev_pop({name}), 1))"
@@ -143,7 +148,8 @@ def _indexer(name: str, levels: list[str | None]) -> StringIndexerModel:
 
 def _levels(train: DataFrame) -> dict[str, list[str | None]]:
     """All values of each feature. They are part of the model, as its coefficients are."""
-    rows = train.unpivot([], CATEGORICAL_FEATURES, "feature", "level").distinct().collect()
+    distinct = train.unpivot([], CATEGORICAL_FEATURES, "feature", "level").distinct()
+    rows = collect_at_most(distinct, MAX_LEVELS, f"values of {', '.join(CATEGORICAL_FEATURES)}")
     rows.sort(key=lambda row: (row.level is None, row.level or ""))
     return {
         name: [row.level for row in rows if row.feature == name] for name in CATEGORICAL_FEATURES

@@ -6,7 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotelens.config import WEIGHT_SUM_TOLERANCE, ScoreWeights
-from quotelens.functions.frames import aggregate, derive, null_non_finite
+from quotelens.functions.frames import (
+    aggregate,
+    collect_at_most,
+    derive,
+    literal_table,
+    null_non_finite,
+)
 from quotelens.functions.numeric import double
 from quotelens.operators.joins import measured_lookup
 from quotelens.operators.ordering import best_per_group
@@ -20,6 +26,9 @@ from quotelens.operators.scorecard import (
 )
 from quotelens.session import materialize
 
+# Every task holds all scenarios, and gives a row for each of them per supplier.
+MAX_SCENARIOS = 100_000
+
 _WEIGHTS = [dimension.weight for dimension in DIMENSIONS]
 _BY_SUPPLIER = ", ".join(SUPPLIER_KEY)
 
@@ -28,7 +37,7 @@ def validate_scenarios(proposals: DataFrame) -> tuple[DataFrame, list[str]]:
     """The usable weight sets, and the names of the refused ones.
 
     A weight that is not finite counts as null. Five nulls stand for the default weights. Any other
-    set must be complete and add up to 1.
+    set must be complete and add up to 1. Raises if more than ``MAX_SCENARIOS`` are refused.
     """
     blank = f"coalesce({', '.join(_WEIGHTS)}) IS NULL"
     defaults = ScoreWeights()
@@ -39,7 +48,7 @@ def validate_scenarios(proposals: DataFrame) -> tuple[DataFrame, list[str]]:
     adds_up = f"abs({' + '.join(_WEIGHTS)} - 1) <= {double(WEIGHT_SUM_TOLERANCE)}"
     checked = derive(completed, is_valid=f"({adds_up}) IS TRUE")
     invalid = checked.where("NOT is_valid").select("scenario")
-    refused = sorted(row.scenario for row in invalid.collect())
+    refused = sorted(name for (name,) in collect_at_most(invalid, MAX_SCENARIOS, "scenarios"))
     return checked.where("is_valid").drop("is_valid"), refused
 
 
@@ -47,8 +56,11 @@ def score_scenarios(scores: DataFrame, scenarios: DataFrame) -> DataFrame:
     """Final score, rank and decision of each supplier under each validated scenario.
 
     A rank needs only the number of suppliers per rounded score, so no task sorts a scenario.
+    Raises if there are more than ``MAX_SCENARIOS``.
     """
-    all_weights = scenarios.selectExpr("collect_list(struct(*))").scalar()
+    listed = collect_at_most(scenarios, MAX_SCENARIOS, "scenarios")
+    bounded = literal_table(scores.sparkSession, listed, scenarios.schema)
+    all_weights = bounded.selectExpr("collect_list(struct(*))").scalar()
     weighted = scores.select("*", F.inline(all_weights))
     final = weighted_score({name: name for name in _WEIGHTS})
     decided = with_decisions(derive(weighted, final_supplier_score=final))

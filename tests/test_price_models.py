@@ -317,3 +317,11 @@ class TestBacktest:
         assert before[PREDICTION].isna().equals(before.quarter == "2024Q1")
         moved = (after[PREDICTION] - before[PREDICTION]).abs() > 1e-6
         assert set(before.quarter[moved]) == {"2024Q4"}
+
+
+def test_levels_up_to_the_bound_are_all_kept_and_more_raise(spark, monkeypatch):
+    monkeypatch.setattr("quotelens.models.encoding.MAX_LEVELS", 7)
+    countries = [{"country": f"Land {number}"} for number in range(4)]
+    assert len(fit_encoding(quotes(spark, countries[:3])).levels["country"]) == 3
+    with pytest.raises(ValueError, match="at most 7 values"):
+        fit_encoding(quotes(spark, countries))

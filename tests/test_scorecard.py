@@ -111,6 +111,19 @@ def test_bad_scenarios_are_refused_and_ties_share_a_rank(spark, rivals):
     assert [row.score_rank for row in ranked] == [1, 2, 4, None, 2] * 2
 
 
+def test_scenarios_up_to_the_bound_are_all_scored_and_more_raise(spark, rivals, monkeypatch):
+    monkeypatch.setattr("quotelens.operators.rescoring.MAX_SCENARIOS", 2)
+    scores = scorecard.with_dimension_scores(scorecard.roll_up(rivals))
+    blank = table(spark, "weight_scenarios", []).unionByName(
+        spark.range(3).selectExpr("string(id) AS scenario"), allowMissingColumns=True
+    )
+    scenarios, _ = validate_scenarios(blank)
+    for n_scenarios in (0, 2):
+        assert score_scenarios(scores, scenarios.limit(n_scenarios)).count() == 5 * n_scenarios
+    with pytest.raises(ValueError, match="at most 2 scenarios"):
+        score_scenarios(scores, scenarios)
+
+
 def test_previous_score_is_that_of_exactly_the_year_before(spark):
     priced = quote_log(spark, [{"year": year} for year in (2021, 2022, 2024)]).priced
     assert column(score_by_year(priced), "previous_score", order="year") == [None, 50.0, None]
