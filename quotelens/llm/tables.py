@@ -8,7 +8,7 @@ from functools import wraps
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quotelens.session import materialize, scratch_scope
+from quotelens.session import materialize, scratch_scope, with_settings
 from quotelens.sizing import SHUFFLE_PARTITIONS_SETTING
 
 ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -44,6 +44,11 @@ def stage(frame: DataFrame, label: str, large_rows: bool = False) -> DataFrame:
     return materialize(frame, label, _STAGING_SETTINGS | layout)
 
 
+def write_large_rows(frame: DataFrame, path: str) -> None:
+    """Write a new, lasting table in the layout that ``stage`` gives ``large_rows``."""
+    with_settings(frame, _STAGING_SETTINGS | _LARGE_ROW_SETTINGS).write.parquet(path)
+
+
 def freeing_scratch(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     """Make an operator free all the tables that it stages, but those that its result reads."""
 

@@ -11,13 +11,15 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from quotelens.llm import ngrams, queries
 from quotelens.llm.katz import KatzSettings, fit_and_score, fit_katz, score_documents
+from quotelens.llm.katz_store import load_katz, save_katz
 from quotelens.llm.parcels import pack, unpack
 from quotelens.llm.word_ids import TaskSizes
-from quotelens.session import shared_dir
+from quotelens.session import scratch_scope, shared_dir
 from tests.llm.brute_force import PlainKatz
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, stored, with_clashes
 
@@ -86,6 +88,27 @@ def test_a_model_of_nothing_scores_zero_and_no_documents_give_no_scores(session)
     assert score_documents(documents(session, []), model).collect() == []
 
 
+@pytest.mark.parametrize("n_texts", [0, 120])
+def test_a_saved_model_scores_as_by_brute_force_once_its_fit_is_gone(session, tmp_path, n_texts):
+    training, folder = zipf_texts(3, n_texts), str(tmp_path)
+    layout = KatzSettings(waves=1, sizes=TaskSizes(shard_entries=300))
+    with pytest.raises(FileNotFoundError):
+        load_katz(session, folder)
+    with scratch_scope(session):
+        save_katz(fit_katz(documents(session, training), layout), folder)
+
+    model, texts = load_katz(session, folder), [*zipf_texts(4, 60), None, "never learned"]
+    assert model.settings == layout
+    with pytest.raises(AnalysisException, match="already exists"):
+        save_katz(model, folder)
+    rows = sorted(score_documents(documents(session, texts), model).collect())
+    if training:
+        assert all(level.route.n_addresses > 1 for level in model.levels)
+        assert_scores(rows, texts, PlainKatz(training, 3))
+    else:
+        assert [row.score for row in rows] == [0] * len(texts)
+
+
 @examples
 @given(st.lists(st.integers(-(2**63), 2**63 - 1) | st.integers(0, 300)), st.lists(st.floats()))
 def test_packed_columns_come_back(integers, doubles):
