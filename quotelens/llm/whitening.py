@@ -5,6 +5,8 @@ centred vectors, so a large common offset costs no precision. Spark adds the tas
 matrix row, and only that one matrix reaches the driver, where ``spectral`` splits it into
 components. These are broadcast, and whitening is then one pass without a shuffle.
 
+Moments can be saved and merged, so a table that grows is refitted from its new rows alone.
+
 A vector is usable if it has the table's most common length and only finite entries.
 """
 
@@ -16,18 +18,22 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelens.llm.arrays import list_column, list_parts, offsets_of
 from quotelens.llm.spectral import eigen_decomposition
 from quotelens.llm.tables import packed_row, unpack_row
+from quotelens.sources.filesystem import read_record, write_json
 
 # Bounds the covariance on the driver, and the broadcast components, at 128 MiB.
 MAX_DIMENSIONS = 4096
 
 _MATRIX_ROW = "place int, products array<double>"
 
+# Written last, so that only whole moments have one.
+_MEAN_FILE = "mean.json"
+
 
 @dataclass(frozen=True)
 class Moments:
@@ -45,6 +51,21 @@ class Moments:
         """The largest entry by which the covariance differs from that of white vectors."""
         return float(np.abs(self.covariance - np.eye(len(self.centre))).max(initial=0))
 
+    def merge(self, other: Moments) -> Moments:
+        """The moments of both tables together (Chan et al., 1979). Raises if their lengths differ.
+
+        Only the gap between the means is squared, so a common offset still costs no precision.
+        """
+        if not (self.n and other.n):
+            return self if self.n else other
+        if len(self.centre) != len(other.centre):
+            raise ValueError(f"The lengths differ: {len(self.centre)} and {len(other.centre)}")
+        share = other.n / (self.n + other.n)
+        gap = (other.centre - self.centre) + (other.remainder - self.remainder)
+        within = (1 - share) * self.covariance + share * other.covariance
+        covariance = within + share * (1 - share) * np.outer(gap, gap)
+        return Moments(self.n + other.n, self.centre, self.remainder + share * gap, covariance)
+
 
 @dataclass(frozen=True)
 class Whitening:
@@ -83,6 +104,23 @@ def measure(vectors: DataFrame, column: str = "embedding") -> Moments:
     return Moments(n, centre, sums[-1], sums[:-1] - np.outer(sums[-1], sums[-1]))
 
 
+def save_moments(moments: Moments, spark: SparkSession, folder: str) -> None:
+    """Write moments to a folder. Raises, and replaces nothing, if some were saved there before."""
+    rows = pa.Table.from_batches([_matrix_rows(moments.covariance)])
+    spark.createDataFrame(rows, _MATRIX_ROW).write.parquet(f"{folder}/covariance")
+    mean = {"centre": moments.centre.tolist(), "remainder": moments.remainder.tolist()}
+    write_json(spark, f"{folder}/{_MEAN_FILE}", {"n": moments.n} | mean, indent=None)
+
+
+def load_moments(spark: SparkSession, folder: str) -> Moments:
+    """Read what ``save_moments`` has written, bit for bit."""
+    if not (mean := read_record(spark, f"{folder}/{_MEAN_FILE}")):
+        raise FileNotFoundError(f"{folder} holds no complete moments")
+    rows = spark.read.schema(_MATRIX_ROW).parquet(f"{folder}/covariance").toArrow().sort_by("place")
+    covariance = _matrix(rows["products"], len(mean["centre"]))
+    return Moments(mean["n"], np.array(mean["centre"]), np.array(mean["remainder"]), covariance)
+
+
 def fit_whitening(
     vectors: DataFrame, n_components: int | None = None, column: str = "embedding"
 ) -> Whitening:
@@ -91,7 +129,11 @@ def fit_whitening(
     A direction in which the vectors do not vary cannot be scaled to 1 and is left out. Fewer than
     two different vectors therefore give no component. Equal variances get any orthogonal basis.
     """
-    moments = measure(vectors, column)
+    return whitening_of(measure(vectors, column), n_components)
+
+
+def whitening_of(moments: Moments, n_components: int | None = None) -> Whitening:
+    """What ``fit_whitening`` learns from vectors with these moments, without reading any."""
     variances, components = eigen_decomposition(moments.covariance)
     noise = 16 * len(variances) * np.finfo(float).eps * variances.max(initial=0)
     kept = np.flatnonzero(variances > noise)[:n_components]
@@ -142,8 +184,12 @@ def _multiply(centre: np.ndarray, batches: Iterable[pa.RecordBatch]) -> Iterator
         centred = _matrix(batch["vector"], length) - centre
         sums[:-1] += centred.T @ centred
         sums[-1] += centred.sum(axis=0)
-    rows = list_column(sums.ravel(), length * np.arange(length + 2))
-    yield pa.record_batch({"place": np.arange(length + 1, dtype=np.int32), "products": rows})
+    yield _matrix_rows(sums)
+
+
+def _matrix_rows(matrix: np.ndarray) -> pa.RecordBatch:
+    rows = list_column(matrix.ravel(), matrix.shape[1] * np.arange(len(matrix) + 1))
+    return pa.record_batch({"place": np.arange(len(matrix), dtype=np.int32), "products": rows})
 
 
 def _add_up(key: tuple[pa.Scalar], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -3,13 +3,23 @@
 from __future__ import annotations
 
 import math
+from dataclasses import astuple
 
 import numpy as np
 import pytest
+from pyspark.errors import AnalysisException
 
 from quotelens.functions.frames import literal_table
 from quotelens.llm.spectral import eigen_decomposition, polar_factor
-from quotelens.llm.whitening import MAX_DIMENSIONS, fit_whitening, measure, whiten
+from quotelens.llm.whitening import (
+    MAX_DIMENSIONS,
+    fit_whitening,
+    load_moments,
+    measure,
+    save_moments,
+    whiten,
+    whitening_of,
+)
 from tests.llm.corpora import by_id, vectors, with_clashes
 
 SPECTRA = {
@@ -64,6 +74,43 @@ def test_whitening_far_from_the_origin_equals_numpy(session):
     assert measure(found, "whitened").identity_error() < 1e-12
 
 
+def test_saved_moments_and_those_of_new_rows_whiten_like_a_fit_on_all(session, tmp_path):
+    random = np.random.default_rng(3)
+    small = np.rint(random.normal(size=(400, 6)) @ random.normal(size=(6, 6)) * 8)
+    small[300:] += 20
+    rows = enumerate((small + 1e13).tolist())
+    table = literal_table(session, rows, "vec_id long, embedding array<double>")
+    save_moments(measure(table.where("vec_id < 300")), session, str(tmp_path))
+    merged = load_moments(session, str(tmp_path)).merge(measure(table.where("vec_id >= 300")))
+
+    assert merged.n == len(small)
+    np.testing.assert_allclose(merged.covariance, np.cov(small.T, bias=True), atol=1e-10)
+    found, expected = (
+        [row.whitened for row in sorted(whiten(table, model).collect())]
+        for model in (whitening_of(merged, 4), fit_whitening(table, 4))
+    )
+    np.testing.assert_allclose(found, expected, atol=1e-10)
+
+
+def test_moments_of_nothing_merge_with_any_and_those_of_another_length_with_none(session, tmp_path):
+    nothing, short, long = (
+        measure(vectors(session, [(0, vector, None) for vector in own]))
+        for own in ([], [[0.1], [0.7]], [[1.0, 2.0]])
+    )
+    assert nothing.merge(short) is short.merge(nothing) is short
+    with pytest.raises(ValueError, match="lengths differ"):
+        short.merge(long)
+
+    for name, moments in {"nothing": nothing, "short": short}.items():
+        folder = f"{tmp_path}/{name}"
+        with pytest.raises(FileNotFoundError):
+            load_moments(session, folder)
+        save_moments(moments, session, folder)
+        with pytest.raises(AnalysisException, match="already exists"):
+            save_moments(long, session, folder)
+        np.testing.assert_equal(astuple(load_moments(session, folder)), astuple(moments))
+
+
 def test_odd_rows_stay_without_a_result_and_level_directions_are_left_out(session):
     usable = [[1.0, 5.0], [1.0, 5.0], [4.0, 5.0]]
     odd = [None, [], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0], [1.0] * 100_000]
