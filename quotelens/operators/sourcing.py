@@ -6,16 +6,17 @@ from pyspark.sql import DataFrame
 
 from quotelens.functions.frames import aggregate, derive
 from quotelens.functions.numeric import double
+from quotelens.operators import offers
 from quotelens.operators.cleaning import PRICE_FLOOR
 from quotelens.operators.gap_fill import with_carries
-from quotelens.operators.joins import join_dimension, lookup, with_totals
-from quotelens.operators.ordering import best_per_group, number_rows, running_total
+from quotelens.operators.joins import lookup, with_totals
+from quotelens.operators.ordering import best_per_group, running_total
 from quotelens.operators.scorecard import BACKUP, DEVELOP, PRIORITIZE, REDUCE, SUPPLIER_KEY
 from quotelens.session import materialize
 
-# The quotes that compete with each other, and the two rates on which an offer must be no worse.
+# The quotes that compete with each other, and about how many of each side a task holds at once.
 _CONTEST = ["component_type", "contract_type", "date"]
-_ON_TIME, _DEFECTS = "on_time_delivery_rate", "defect_rate"
+PART_ROWS = 250_000
 
 
 def reallocate_volume(quotes: DataFrame, scorecard: DataFrame) -> DataFrame:
@@ -79,67 +80,48 @@ def _queues(quotes: DataFrame, scorecard: DataFrame) -> DataFrame:
     return derive(with_totals(lined_up, queue, head="min(start)"), start="start - head")
 
 
-def missed_savings(quotes: DataFrame) -> DataFrame:
+def missed_savings(quotes: DataFrame, part_rows: int = PART_ROWS) -> DataFrame:
     """Each awarded quote beside the cheapest losing quote of a rival that was no worse, if cheaper.
 
     Rivals quote the same component under the same contract in the same month. No worse means at
     least as punctual with at most as many defects, and cheaper means delivered.
+
+    Both sides of a contest are cut into parts of about ``part_rows``. Each losing part is reduced
+    to the offers that someone could choose, and only these meet the awarded parts.
     """
-    columns = ["row_no", "quote_id", "supplier_id", "order_volume", "final_awarded"]
-    measures = [*_CONTEST, _ON_TIME, _DEFECTS, "landed_unit_cost"]
+    columns = ["row_no", "quote_id", "order_volume", "final_awarded"]
+    measures = ["supplier_id", *_CONTEST, offers.ON_TIME, offers.DEFECTS, offers.COST]
     decided = quotes.where(f"unit_price > {double(PRICE_FLOOR)} AND final_awarded IN (0, 1)")
     decided = materialize(decided.select(*columns, *measures).dropna(subset=measures), "decided")
-    awarded = decided.where("final_awarded = 1")
-    offers = materialize(_best_offers(decided), "offers")
-    joined = join_dimension(
-        awarded, offers, _DEFECTS, "inner", ["row_no"], also_on=[*_CONTEST, _ON_TIME]
+    sides = decided.where("final_awarded = 1").union(_unbeaten(decided, part_rows))
+    parts = aggregate(
+        sides,
+        _CONTEST,
+        n_won=f"ceil(count_if(final_awarded = 1) / {part_rows})",
+        n_lost=f"ceil(count_if(final_awarded = 0) / {part_rows})",
     )
-    best = derive(joined, best="array_min(filter(offers, o -> o.supplier_id != supplier_id))")
-    return best.where("best.landed_unit_cost < landed_unit_cost").selectExpr(
-        "row_no",
-        "quote_id",
-        "supplier_id",
-        "component_type",
-        "date",
-        "landed_unit_cost",
-        "best.row_no AS alternative_row_no",
-        "best.supplier_id AS alternative_supplier_id",
-        "best.landed_unit_cost AS alternative_landed_unit_cost",
-        "(landed_unit_cost - best.landed_unit_cost) * order_volume AS missed_saving",
+    parts = materialize(parts.where("n_won > 0 AND n_lost > 0"), "parts")
+    met = derive(
+        sides.join(lookup(parts), _CONTEST),
+        own="pmod(xxhash64(row_no), IF(final_awarded = 1, n_won, n_lost))",
+        other="explode(sequence(0, IF(final_awarded = 1, n_lost, n_won) - 1))",
     )
-
-
-def _best_offers(decided: DataFrame) -> DataFrame:
-    """Per contest and pair of awarded rates, a few ``offers`` that include every supplier's best.
-
-    No pair of quotes is formed. The punctuality rates are ranked, and the ranks up to an awarded
-    one are the union of one aligned band per set bit of that rank. A losing quote enters the bands
-    that hold it. Within a band, the best offers by defect rate are a running minimum.
-    """
-    rates = derive(decided.select(_ON_TIME).distinct(), lateness=f"-{_ON_TIME}")
-    ranks = materialize(number_rows(rates, ["lateness"], "place").drop("lateness"), "ranks")
-    bits = f"explode(sequence(0, {ranks.count().bit_length()}))"
-    ranked = join_dimension(decided, ranks, _ON_TIME, "inner", ["row_no"])
-
-    def in_bands(rows: DataFrame, number: str, bit_value: int) -> DataFrame:
-        per_bit = derive(rows, bit=bits).where(f"getbit({number}, bit) = {bit_value}")
-        return derive(per_bit, band=f"shiftright({number}, bit + 1)")
-
-    point, step = [*_CONTEST, _ON_TIME, _DEFECTS], [*_CONTEST, "bit", "band", _DEFECTS]
-    awarded_points = ranked.where("final_awarded = 1").select(*point, "place").distinct()
-    asked = in_bands(awarded_points, "place", 1)
-    losing = in_bands(ranked.where("final_awarded = 0"), "place - 1", 0)
-    offer = "min(struct(landed_unit_cost, row_no, supplier_id))"
-    per_supplier = aggregate(losing, [*step, "supplier_id"], offer=offer)
-    leading = best_per_group(per_supplier, step, "offer", 2, "place").select(*step, "offer")
-    steps = leading.unionByName(asked.select(*step).distinct(), allowMissingColumns=True)
-
-    # Whenever two suppliers' offers meet, the worse one is noted. The best of those is the best
-    # offer of any supplier other than the leader.
-    order = f"PARTITION BY {', '.join(step[:-1])} ORDER BY {_DEFECTS}, offer NULLS LAST"
-    before = f"OVER ({order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    beaten = "IF(offer.supplier_id != leader.supplier_id, greatest(offer, leader), NULL)"
-    led = derive(steps, leader=f"min(offer) {before}")
-    standings = derive(led, second=f"min({beaten}) {before}")
-    answered = asked.join(standings.where("offer IS NULL AND leader IS NOT NULL"), step)
-    return aggregate(answered, point, offers="collect_list(leader) || collect_list(second)")
+    tile = "IF(final_awarded = 1, own * n_lost + other, other * n_lost + own) AS tile"
+    alternative = {f"alternative_{name}": name for name in offers.OFFER_COLUMNS}
+    schema = derive(decided.select(*offers.AWARD_COLUMNS, "order_volume"), **alternative).schema
+    tiles = met.selectExpr(*decided.columns, tile).groupBy(*_CONTEST, "tile")
+    best = tiles.applyInArrow(offers.cheaper_alternatives, schema)
+    if not parts.where("n_lost > 1").isEmpty():
+        cheapest = "alternative_landed_unit_cost, alternative_row_no"
+        best = best_per_group(best, ["row_no"], cheapest, 1, "place")
+    saving = "(landed_unit_cost - alternative_landed_unit_cost) * order_volume AS missed_saving"
+    return best.selectExpr(*offers.AWARD_COLUMNS, *alternative, saving)
+
+
+def _unbeaten(decided: DataFrame, part_rows: int) -> DataFrame:
+    """Losing quotes that include the best alternative to any quote of their contest."""
+    losing = derive(decided.where("final_awarded = 0"), quote_id="string(NULL)")
+    sized = with_totals(losing, _CONTEST, n_parts=f"ceil(count(*) / {part_rows})")
+    dealt = sized.selectExpr(*decided.columns, "pmod(xxhash64(row_no), n_parts) AS part")
+    kept = dealt.groupBy(*_CONTEST, "part").applyInArrow(offers.unbeaten_offers, dealt.schema)
+    return materialize(kept.drop("part"), "offers")
