@@ -3,7 +3,8 @@
 The distinct pre-tokens of the corpus are sorted across the cluster, so that those with a common
 prefix reach the same task. There they are inserted in a trie. Each new node computes the forward
 score of its prefix, the log probability of the best segmentation, from what its parent holds, and
-the node at which a pre-token ends gives its token count. No token is ever written out.
+the node at which a pre-token ends gives its token count. No token is ever written out. The trie of
+a batch grows a whole level at a time, so that Python takes a step per level and not per node.
 """
 
 from __future__ import annotations
@@ -11,7 +12,9 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +33,12 @@ _FREQUENT_WORDS = 1 << 18
 _FALLBACK_PENALTY = 10.0
 _DEEPEST_SHARED_PREFIX = 64
 
+# Fewer pre-tokens than this are inserted more quickly one by one.
+_WORDS_WORTH_A_LEVEL = 32
+
+_CODE_POINT_BITS = 21
+_UTF8_STARTS = np.array([0, 0x80, 0x800, 0x10000])
+
 
 @dataclass(frozen=True)
 class UnigramVocabulary:
@@ -97,6 +106,26 @@ class PrefixTrie:
             node = self.extend(node, char)
         return -node[1][1], node[1][0]
 
+    def insert_all(self, pre_tokens: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The token counts and scores of many pre-tokens. Neighbours share their common prefix."""
+        lengths = np.fromiter(map(len, pre_tokens), np.int64)
+        chars = np.frombuffer("".join(pre_tokens).encode("utf-32-le"), "<u4")
+        starts, found = np.cumsum(lengths) - lengths, np.zeros((2, len(lengths)), np.int64)
+        words, empty = np.flatnonzero(lengths), np.zeros((2, 1), np.int64)
+        level, nodes, depth = [(np.array([0]), empty)], np.zeros_like(words), 0
+        while len(words) >= _WORDS_WORTH_A_LEVEL:
+            own = chars[starts[words] + depth]
+            is_new = np.diff(nodes << _CODE_POINT_BITS | own, prepend=-1) != 0
+            level = self.extend_level(level, nodes[is_new], own[is_new])
+            nodes, depth = np.cumsum(is_new) - 1, depth + 1
+            ends = lengths[words] == depth
+            found[:, words[ends]] = level[-1][1][:, nodes[ends]]
+            words, nodes = words[~ends], nodes[~ends]
+        n_tokens, scores = -found[1], found[0]
+        for word in words.tolist():
+            n_tokens[word], scores[word] = self.insert(pre_tokens[word])
+        return n_tokens, scores
+
     def extend(self, node: tuple, char: str) -> tuple:
         """One step of the forward pass: the node for a prefix that is one character longer."""
         _, (score, negated_count), unfinished = node
@@ -110,6 +139,45 @@ class PrefixTrie:
         continued.append((self.pieces, best))
         return {}, best, continued
 
+    def extend_level(self, level: list[tuple], parents: np.ndarray, chars: np.ndarray) -> list:
+        """``extend`` for all nodes of one depth, each given by its parent and its code point.
+
+        A level lists its unfinished pieces by where they start, with a column per node and the
+        place -1 for none. The last are still empty, and so hold the nodes' best segmentations.
+        """
+        edges, is_piece, scores = self._edges
+        n_bytes = _UTF8_STARTS.searchsorted(chars, side="right")
+        best, continued = level[-1][1].take(parents, 1) + n_bytes * [[self.fallback], [-1]], []
+        for places, starts in level:
+            nodes = np.flatnonzero(places[parents] >= 0)
+            wanted = places[parents[nodes]] << _CODE_POINT_BITS | chars[nodes]
+            reached = edges.searchsorted(wanted, side="right") - 1
+            if not (goes_on := edges[reached] == wanted).any():
+                continue
+            places, starts = np.full(len(parents), -1), starts.take(parents, 1)
+            places[nodes[goes_on]] = reached[goes_on]
+            continued.append((places, starts))
+            ends = goes_on & is_piece[reached]
+            nodes, reached = nodes[ends], reached[ends]
+            score, count = starts[0][nodes] + scores[reached], starts[1][nodes] - 1
+            wins = np.where(score == best[0][nodes], count > best[1][nodes], score > best[0][nodes])
+            best[:, nodes[wins]] = score[wins], count[wins]
+        return [*continued, (np.zeros_like(parents), best)]
+
+    @cached_property
+    def _edges(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each place in the vocabulary the edge to it, whether a piece ends, and its score.
+
+        An edge is the place above with a code point. Places count breadth first, so edges ascend.
+        """
+        places, edges = [self.pieces], [-1]
+        for number, place in enumerate(places):
+            for char in sorted(filter(None, place)):
+                places.append(place[char])
+                edges.append(number << _CODE_POINT_BITS | ord(char))
+        is_piece, scores = [None in own for own in places], [own.get(None, 0) for own in places]
+        return np.array(edges), np.array(is_piece), np.array(scores)
+
 
 def pre_token_table(docs: DataFrame, vocabulary: UnigramVocabulary) -> DataFrame:
     """``(word, n, n_tokens, score)`` for each distinct pre-token, which occurs ``n`` times."""
@@ -118,7 +186,7 @@ def pre_token_table(docs: DataFrame, vocabulary: UnigramVocabulary) -> DataFrame
         trie = PrefixTrie(vocabulary)
         for batch in batches:
             trie.clear()
-            n_tokens, scores = zip(*map(trie.insert, batch["word"].to_pylist()), strict=True)
+            n_tokens, scores = trie.insert_all(batch["word"].to_pylist())
             counted = batch.append_column("n_tokens", pa.array(n_tokens, pa.int64()))
             yield counted.append_column("score", pa.array(scores, pa.int64()))
 

@@ -72,3 +72,18 @@ def test_a_shared_prefix_is_scored_once(vocabulary):
         for word in (" token", " tokens", " tokenize", " token"):
             trie.insert(word)
     assert step.call_count == len(" token") + len("s") + len("ize")
+
+
+@pytest.mark.parametrize("arrange", [sorted, list])
+def test_a_batch_is_scored_by_levels_as_it_is_word_by_word(arrange):
+    """The pieces and words are made up, with many ties and characters of one to four bytes."""
+    draw, letters = random.Random(0), "aaabbb \0é€😀"
+    spellings = ("".join(draw.choices(letters, k=draw.randint(1, 5))) for _ in range(60))
+    pieces = {spelling: -draw.randint(1, 4) for spelling in spellings}
+    trie = PrefixTrie(UnigramVocabulary.from_log_probabilities(pieces))
+    words = ["".join(draw.choices(letters, k=draw.randint(0, 70))) for _ in range(5000)]
+    words = arrange([*words, "ab" * 500])
+    with mock.patch.object(trie, "extend", wraps=trie.extend) as step:
+        found = list(zip(*trie.insert_all(words), strict=True))
+    assert step.call_count == len("ab" * 500)
+    assert found == list(map(trie.insert, words))
