@@ -5,7 +5,7 @@ import re
 import pyarrow.parquet as pq
 import pytest
 
-from quotelens.operators import duplicates
+from quotelens.operators import duplicates, gap_fill
 from quotelens.queries import catalogue
 from tests.builders import quotes, write_master_data
 
@@ -50,3 +50,22 @@ def test_only_ids_are_shuffled_to_find_the_copies(spark, log, tmp_path, plans, n
     catalogue()[name](session, str(tmp_path)).collect()
     shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", "".join(plans))
     assert shuffled and not any("row_no" in own and "unit_price" in own for own in shuffled)
+
+
+def test_only_gaps_and_their_donors_are_stored_to_fill_a_log(spark_at_scale, monkeypatch):
+    def watched(*arguments):
+        stored.append(cut(*arguments))
+        return stored[-1]
+
+    stored, cut = [], gap_fill.ordered_slices
+    monkeypatch.setattr(gap_fill, "ordered_slices", watched)
+    rows = spark_at_scale.range(50_000).selectExpr(
+        "id * 7 AS row_no",
+        "id % 3 AS month",
+        "IF(id < 20 OR pmod(xxhash64(id), 50) = 0, NULL, double(id)) AS metal",
+        "IF(id < 50 OR pmod(xxhash64(id, 1), 50) = 0, NULL, double(-id)) AS energy",
+    )
+    filled = gap_fill.fill_gaps(rows, ["metal", "energy"], ["month"])
+    found, given = (own.sort("month", "row_no").toArrow().to_pandas() for own in (filled, rows))
+    assert found.equals(given.ffill().bfill())
+    assert stored[0].count() < 5_000
